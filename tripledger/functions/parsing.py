@@ -13,10 +13,11 @@ from tripledger.functions.money import AMOUNT
 
 # Groups: sign, digits before the point, digits after it, exponent.
 _NUMBER = r"\A\s*+([+-]?)(?=\.?\d)(\d*+)\.?+(\d*+)(?:[eE]([+-]?\d++))?\s*+\z"
-_PLAIN_INTEGER = r"\A\d++\z"
-_PLAIN_AMOUNT = r"\A\d++[.,]?+\d*+\z"
+# The usual spellings, which can be cast as they are.
+_PLAIN_INTEGER = r"\A\d+\z"
+_PLAIN_AMOUNT = r"\A\d+,\d\d\z"
 # Day/month/year. The calendar has no year 0.
-_DATE = r"\A(\d\d?)/(\d\d?)/(?!0000)(\d{4})\z"
+_DATE = r"\A\d\d?/\d\d?/(?!0000)\d{4}\z"
 
 _TOO_MANY_DIGITS = 20
 
@@ -69,4 +70,5 @@ def signed_amount(cell: Column, thousands: str | None = None) -> Column:
 
 def day_first_date(cell: Column) -> Column:
     """The date in ``05/03/2025`` or ``5/3/2025``; null for other forms and impossible days."""
-    return F.when(cell.rlike(_DATE), F.regexp_replace(cell, _DATE, "$3-$2-$1")).try_cast("date")
+    year_first = F.array_join(F.reverse(F.split(cell, "/")), "-")
+    return F.when(cell.rlike(_DATE), year_first).try_cast("date")

@@ -16,6 +16,21 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal(text: str) -> str:
+    """``text`` as an SQL string."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def with_costly_columns(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add new columns that are computed once per row, whatever is done with them later.
+
+    Catalyst copies an ordinary column's expression into every filter on it, including the null
+    checks it infers for joins. It leaves the output of a generator alone.
+    """
+    values = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return df.select("*", F.inline(F.array(values)))
+
+
 def project_strict(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Keep ``columns`` in order; name all the absent ones in a single error."""
     absent = sorted(set(columns) - set(df.columns))
@@ -51,9 +66,10 @@ def null_tokens(
     df: DataFrame, columns: Iterable[str], tokens: Sequence[str] = NULL_TOKENS
 ) -> DataFrame:
     """Turn cells that equal one of ``tokens`` exactly into nulls."""
-    literals = [F.lit(token) for token in tokens]
-    cells = {name: F.col(quoted(name)) for name in columns}
-    return df.withColumns({name: F.when(~c.isin(literals), c) for name, c in cells.items()})
+    listed = ", ".join(map(literal, tokens))
+    return df.withColumns(
+        {c: F.expr(f"if({quoted(c)} IN ({listed}), NULL, {quoted(c)})") for c in columns}
+    )
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tripledger.functions.parsing import day_first_date, signed_amount, whole_number
+from tripledger.operators.columns import with_costly_columns
 
 
 def conform_dates(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -30,7 +31,7 @@ def fill_and_floor(df: DataFrame, columns: Sequence[str], floor: int = 0) -> Dat
 
 def conform_key(df: DataFrame, source: str, key: str) -> DataFrame:
     """Add ``key``, the whole number in ``source``, and drop the rows that have none."""
-    return df.withColumn(key, whole_number(F.col(source))).where(F.isnotnull(key))
+    return with_costly_columns(df, {key: whole_number(F.col(source))}).where(F.isnotnull(key))
 
 
 def derive_duration(df: DataFrame, name: str, start: str, end: str) -> DataFrame:

@@ -21,14 +21,26 @@ from tripledger.runtime import materialize, shuffle_width
 SLICE = "_slice"
 
 _SLICES_PER_TASK = 4
-_MAX_SLICES = 20_000
+_MAX_SLICES = 10_000
+_LOTS_PER_PART = 20
+_MIN_LOTS = 1_000
 
 
 def cut_points(df: DataFrame, position: Column, parts: int) -> list[float]:
-    """Ascending values that cut a numeric ``position`` into at most ``parts`` similar parts."""
-    positions = df.select(position.cast("double").alias("position"))
-    shares = [part / parts for part in range(1, parts)]
-    return sorted(set(positions.approxQuantile("position", shares, 0.25 / parts)))
+    """Ascending values that cut a numeric ``position`` into at most ``parts`` similar parts.
+
+    Rows are dealt into a fixed number of lots and each lot names one random row. Unlike a quantile
+    sketch, this leaves no final task that must merge a large summary from every other.
+    """
+    lots = max(_LOTS_PER_PART * parts, _MIN_LOTS)
+    positions = df.select(
+        position.cast("double").alias("position"),
+        F.floor(F.rand(seed=1) * lots).alias("lot"),
+        F.rand(seed=-1_000_000_007).alias("luck"),
+    )
+    drawn = positions.groupBy("lot").agg(F.min_by("position", "luck")).collect()
+    values = sorted(value for _, value in drawn if value is not None)
+    return sorted({values[len(values) * part // parts] for part in range(1, parts) if values})
 
 
 def with_slice(df: DataFrame, position: Column) -> DataFrame:

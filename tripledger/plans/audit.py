@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from tripledger.functions.money import SUM, money_sum, whole_quotient
 from tripledger.functions.text import fold
-from tripledger.operators.columns import require_not_null, union_all, union_labelled
+from tripledger.operators.columns import (
+    require_not_null,
+    union_all,
+    union_labelled,
+    with_costly_columns,
+)
 from tripledger.operators.joins import find_hot_keys, salted_join
 from tripledger.operators.ordered import running_total
 from tripledger.operators.quantiles import cumulative_counts, quantile
@@ -188,8 +193,8 @@ def tickets_without_leg(tickets: DataFrame, legs: DataFrame) -> DataFrame:
     """
     folded = {"from_city": fold("origin"), "to_city": fold("destination")}
     route = ["trip_key", *folded]
-    tickets = require_not_null(tickets, ["origin", "destination"]).withColumns(folded)
-    traveled = legs.withColumns(folded).select(*route).distinct()
+    tickets = materialize(require_not_null(tickets, ["origin", "destination"]).withColumns(folded))
+    traveled = with_costly_columns(legs, folded).select(*route).distinct()
     uncovered = salted_join(tickets, traveled, route, "left_anti", spread_by="row_id")
 
     with_legs = legs.select("trip_key").distinct().withColumn("finding", F.lit("other_route"))

@@ -2,40 +2,51 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripledger.functions.text import NULL_TOKENS
 from tripledger.operators.columns import resolve_column
-from tripledger.plans.extract import feed_files
+from tripledger.plans.extract import describe_exports, export_paths
+from tripledger.plans.layers import per_feed
 from tripledger.plans.silver import clean_tickets
 from tripledger.schema import FEEDS, TICKETS, Feed
-from tripledger.sources.delimited import CsvScan, cell_text
+from tripledger.sources.delimited import CsvScan
 from tripledger.sources.landing import list_files
 
 
 def _scan(
-    spark: SparkSession, folder: str, year: int, feeds: Sequence[Feed]
+    spark: SparkSession, folder: str, year: int, feeds: Sequence[Feed] = FEEDS
 ) -> tuple[CsvScan, DataFrame]:
-    """A scan of the exports of ``feeds``, and its readable files with their feed and file id."""
-    names = {feed.file_name(year) for feed in feeds}
-    paths = [path for path in list_files(spark, folder) if path.rpartition("/")[2] in names]
-    scan = CsvScan(spark, paths)
-    known = feed_files(spark, paths, year).select("path", "feed", "file_id")
-    return scan, scan.files.join(known, "path")
+    """A scan of the exports of ``feeds``, and the ``feed`` and ``file_id`` of each ``path``."""
+    paths = export_paths(list_files(spark, folder), year, feeds)
+    files = describe_exports(spark, paths, year).select("path", "feed", "file_id")
+    return CsvScan(spark, paths), files
 
 
-def read_feed(spark: SparkSession, folder: str, year: int, feed: Feed) -> DataFrame:
-    """The known columns of a feed's files as text, with each record's position and soundness."""
+def read_feed(
+    spark: SparkSession,
+    folder: str,
+    year: int,
+    feed: Feed,
+    headers: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """The records of a feed's files as text, with their position and whether they are malformed.
+
+    ``headers`` maps the wanted columns to their headers; by default they are the feed's own.
+    """
+    headers = headers or feed.headers
     scan, files = _scan(spark, folder, year, [feed])
-    return scan.rows(files, feed.headers).select("file_id", "record_no", *feed.headers, "malformed")
+    rows = scan.rows(feed.file_name(year), headers).join(files, "path")
+    return rows.select("file_id", "record_no", *headers, "malformed")
 
 
 def header_drift(spark: SparkSession, folder: str, year: int) -> DataFrame:
     """For each feed and header, how many files have and lack it, and where it stands in them."""
-    _, files = _scan(spark, folder, year, FEEDS)
+    scan, files = _scan(spark, folder, year)
+    files = files.join(scan.files, "path")
     position = F.array_position("header", F.col("header_name")).cast("int")
     headers = (
         files.withColumn("header_name", F.explode(F.array_distinct("header")))
@@ -63,16 +74,15 @@ def null_token_counts(spark: SparkSession, folder: str, year: int) -> DataFrame:
 
     A cell that a short record lacks counts as the empty token.
     """
-    scan, files = _scan(spark, folder, year, FEEDS)
+    scan, _ = _scan(spark, folder, year)
     # Only the first of equal headers is loaded, so the others are blanked out.
-    loaded = F.transform(
+    names = F.transform(
         "header", lambda name, place: F.when(F.array_position("header", name) == place + 1, name)
     )
-    records = scan.records(files.withColumn("header", loaded))
-    cells = records.select("feed", "cells", F.posexplode("header").alias("place", "header_name"))
-    token = F.coalesce(cell_text(F.get("cells", "place")), F.lit(""))
+    records = per_feed(FEEDS, lambda feed: scan.records(feed.file_name(year), names=names))
     return (
-        cells.withColumn("token", token)
+        records.select("feed", "cells", F.posexplode("names").alias("place", "header_name"))
+        .withColumn("token", F.coalesce(F.get("cells", "place"), F.lit("")))
         .where(F.isnotnull("header_name") & F.col("token").isin(*NULL_TOKENS))
         .groupBy("feed", "header_name", "token")
         .agg(F.count("*").alias("cell_count"))
@@ -81,9 +91,8 @@ def null_token_counts(spark: SparkSession, folder: str, year: int) -> DataFrame:
 
 def ticket_fares(spark: SparkSession, folder: str, year: int) -> DataFrame:
     """The cleaned fare of each delivered ticket, and which of its two headers supplied it."""
-    scan, files = _scan(spark, folder, year, [TICKETS])
     usual, fallback = TICKETS.headers["fare"], TICKETS.fallback_headers["fare"]
-    rows = scan.rows(files, {**TICKETS.headers, "fallback": fallback})
+    rows = read_feed(spark, folder, year, TICKETS, {**TICKETS.headers, "fallback": fallback})
     used = F.when(F.isnotnull("fare"), usual).when(F.isnotnull("fallback"), fallback)
     resolved = resolve_column(rows.withColumn("fare_header", used), "fare", ["fallback"])
     tickets = clean_tickets(resolved, keep=["file_id", "record_no", "fare_header"])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripledger.functions.money import SUM
 from tripledger.functions.text import fold
+from tripledger.operators.columns import with_costly_columns
 from tripledger.operators.graph import pagerank, shortest_paths
 from tripledger.operators.quantiles import cumulative_counts, quantile
 from tripledger.operators.ranking import top_k
@@ -15,7 +16,7 @@ from tripledger.runtime import materialize
 
 def _between_cities(rows: DataFrame) -> DataFrame:
     """The rows that lead from one named city to another, as folded ``source`` and ``target``."""
-    ends = rows.withColumns({"source": fold("origin"), "target": fold("destination")})
+    ends = with_costly_columns(rows, {"source": fold("origin"), "target": fold("destination")})
     return ends.where("source != '' AND target != '' AND source != target")
 
 
@@ -23,9 +24,7 @@ def city_hub_rank(legs: DataFrame, iterations: int = 20, damping: float = 0.85)
     """Each city's legs in and out, and its PageRank with routes weighted by their legs."""
     spellings = legs.groupBy("origin", "destination").agg(F.count("*").alias("legs"))
     routes = (
-        _between_cities(materialize(spellings))
-        .groupBy("source", "target")
-        .agg(F.sum("legs").alias("weight"))
+        _between_cities(spellings).groupBy("source", "target").agg(F.sum("legs").alias("weight"))
     )
     return pagerank(routes, iterations, damping).toDF("city", "legs_in", "legs_out", "hub_score")
 

@@ -1,14 +1,10 @@
-"""Entry points that play the data set through a streaming job and return what it stored.
-
-The job is stopped after each part of the data and started again from its checkpoint.
-"""
+"""Entry points that play the data set through a streaming job and return what it stored."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -16,11 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tripledger.plans.extract import file_outcomes
 from tripledger.plans.incremental import BATCH
 from tripledger.queries.support import YEAR
+from tripledger.runtime import run_together
 from tripledger.schema import LEGS, PAYMENTS, TRIPS, Feed
 from tripledger.sources.dataset import land_deliveries, read_archive, read_raw
 from tripledger.sources.warehouse import Warehouse
 from tripledger.streaming import alerts, ingest, silver, totals
-from tripledger.streaming.runner import replay
+from tripledger.streaming.runner import replay, replay_in_order
 
 _PARTS = 3
 
@@ -29,8 +26,10 @@ def _played_through(
     spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery], *feeds: Feed
 ) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
-    for streams in replay({feed: read_raw(spark, data_dir, feed) for feed in feeds}, _PARTS):
-        job(warehouse, *streams).awaitTermination()
+    streams = run_together(
+        spark, lambda feed: replay(read_raw(spark, data_dir, feed), feed, _PARTS), feeds
+    )
+    job(warehouse, *streams).awaitTermination()
     return warehouse
 
 
@@ -74,8 +73,11 @@ def stream_destination_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_unmatched_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each streamed payment whose trip has not arrived within 35 days."""
-    # A replay comes in order of loaded_at, so alerts can be raised along the way.
-    job = partial(alerts.follow_unmatched_payments, disorder=timedelta(0))
-    warehouse = _played_through(spark, data_dir, job, PAYMENTS, TRIPS)
+    warehouse = Warehouse.scratch(spark)
+    raw = {feed: read_raw(spark, data_dir, feed) for feed in (PAYMENTS, TRIPS)}
+    # The rows come in order of loaded_at, so alerts can be raised along the way.
+    for streams in replay_in_order(raw, _PARTS):
+        job = alerts.follow_unmatched_payments(warehouse, *streams, disorder=timedelta(0))
+        job.awaitTermination()
     alerts.close_unmatched_payments(warehouse)
     return warehouse.read(alerts.ALERTS).drop(BATCH)

@@ -1,43 +1,36 @@
 """CSV files whose headers drift and whose quoted cells may span lines.
 
 ``spark.read.csv`` binds every file to one header by position, and with ``multiLine`` it gives a
-whole file to one task. An export is often a single huge file per year, so this reader lets Spark
-split files at any line and then works out where the records are: a line starts a record exactly
-if an even number of quotes precedes it in the file. Each split counts its own quotes and records,
-and a window over the splits of a file carries the counts along.
+whole file to one task. An export is often a single huge file per year, so here Spark splits the
+files at any line, and a small job finds the records before Spark's CSV parser reads their cells.
+A line starts a record exactly if an even number of quotes precedes it in the file: each split
+counts its own quotes and records, and a window over a file's splits carries the counts along.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripledger.functions.text import clean_header
 from tripledger.operators.columns import null_tokens
 from tripledger.runtime import materialize
 
-_SPLIT = ["path", "file_name", "split"]
-
-
-def _is_odd(count: Column) -> Column:
-    return count.bitwiseAND(1) == 1
-
-
-def cell_text(cell: Column) -> Column:
-    """What a cell says: without its enclosing quotes, and with doubled quotes made single."""
-    inner = F.replace(F.substr(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(cell.startswith('"') & cell.endswith('"'), inner).otherwise(cell)
+_SPLIT = ["path", "split"]
+_MAX_CELLS = 1_000_000
 
 
 class CsvScan:
     """One pass over a set of CSV files, from which headers and records can then be taken.
 
     Records end at LF or CRLF. Empty lines outside quotes and a leading UTF-8 byte order mark are
-    skipped. A file is unreadable if it has no header line or ends inside a quoted cell.
+    skipped. A file is unreadable if it ends inside a quoted cell or has no header in its first
+    split, which is megabytes long.
     """
 
     def __init__(
@@ -50,88 +43,89 @@ class CsvScan:
         """Read the files whose URIs are ``paths``. The encoding must extend ASCII."""
         self._separator = separator
         self._lines = materialize(_count_within_splits(_read_lines(spark, paths, encoding)))
-        splits = _carry_across_splits(self._lines)
-        headers = self._records(splits, []).where("record_no = 0")
-        names = F.transform("cells", clean_header).alias("header")
-        self._splits = materialize(splits.join(headers.select("path", names), "path"))
+        headers = _headers(self._lines, separator)
+        self._splits = materialize(_carry_across_splits(self._lines).join(headers, "path"))
 
     @property
     def files(self) -> DataFrame:
-        """The readable files: ``path``, ``file_name``, cleaned ``header`` and ``record_count``."""
-        firsts = self._splits.where("is_first")
-        return firsts.select("path", "file_name", "header", "record_count")
+        """The readable files, with ``path``, cleaned ``header`` and ``record_count``."""
+        return self._splits.where("split = 0").select("path", "header", "record_count")
 
-    def records(self, files: DataFrame) -> DataFrame:
-        """The data records of ``files``, each with its file's columns.
+    def header_names(self, file_name: str) -> list[str]:
+        """All headers under which the files called ``file_name`` have records."""
+        return sorted(column.name for column in self._columns if column.file_name == file_name)
 
-        ``files`` holds rows of ``self.files``, to which columns may have been added. The result
-        also has ``record_no``, from 1 in each file, and ``cells`` as written (see ``cell_text``).
+    def records(self, file_name: str, **per_file: Column) -> DataFrame:
+        """The data records of the readable files called ``file_name``.
+
+        Each has its ``path``, a ``record_no`` from 1 in its file, ``cells`` in which empty and
+        missing ones are null, and ``malformed`` if it has more or fewer cells than the header.
+        ``per_file`` adds columns that are worked out once from the file's ``header``.
         """
-        carried = [name for name in files.columns if name != "path"]
-        splits = self._splits.select(*_SPLIT, "starts_inside", "records_before")
-        chosen = splits.join(files, ["path", "file_name"])
-        return self._records(chosen, carried).where("record_no > 0")
+        own = F.col("file_name") == file_name
+        splits = self._splits.where(own).withColumns({**per_file, "width": F.size("header")})
+        kept = ["path", "record_no", *per_file]
+        records = _join_lines(self._lines.where(own).join(splits, _SPLIT), [*kept, "width"])
+
+        # Padding gives the sound records of every file the same number of cells, so the parser
+        # flags exactly the others.
+        width = max((c.place + 1 for c in self._columns if c.file_name == file_name), default=1)
+        padded = F.concat("line", F.repeat(F.lit(self._separator), width - F.col("width")))
+        cells = [f"cell_{place}" for place in range(width)]
+        layout = ", ".join(f"{name} string" for name in (*cells, "flaw"))
+        dialect = {
+            "sep": self._separator,
+            "escape": '"',
+            "columnNameOfCorruptRecord": "flaw",
+            "maxColumns": str(_MAX_CELLS),
+        }
+        return records.withColumn("parsed", F.from_csv(padded, layout, dialect)).select(
+            *kept,
+            F.array(*(f"parsed.{name}" for name in cells)).alias("cells"),
+            F.isnotnull("parsed.flaw").alias("malformed"),
+        )
 
-    def rows(self, files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+    def rows(self, file_name: str, headers: Mapping[str, str]) -> DataFrame:
         """``records`` with a text column for each entry of ``headers`` (column name to header).
 
-        A cell is null if it is absent or a null token, and of equal headers the first counts.
-        ``malformed`` marks records with more or fewer cells than their header.
+        A cell is null if it is absent or a null token. Of equal headers, the first counts.
         """
-        places = F.array(*(F.array_position("header", header) for header in headers.values()))
-        records = self.records(files.withColumn("places", places.cast("array<int>")))
-        cells = {
-            name: cell_text(F.get("cells", F.get("places", number) - 1))
-            for number, name in enumerate(headers)
-        }
-        malformed = F.size("cells") != F.size("header")
-        bound = records.select(
-            *(name for name in files.columns if name != "header"),
-            "record_no",
-            *(cell.alias(name) for name, cell in cells.items()),
-            malformed.alias("malformed"),
+        places = F.transform(
+            F.lit(list(headers.values())),
+            lambda name: F.array_position("header", name).cast("int") - 1,
         )
-        return null_tokens(bound, cells)
-
-    def _records(self, splits: DataFrame, carried: Sequence[str]) -> DataFrame:
-        """Number the records of ``splits`` from 0 and rejoin the few that span several lines."""
-        starts_inside, line = F.col("starts_inside"), F.col("line")
-        started = F.when(starts_inside, F.col("started_odd")).otherwise(F.col("started_even"))
-        continued = F.col("odd_before") != starts_inside
-        lines = self._lines.join(splits, _SPLIT).withColumn(
-            "record_no", F.col("records_before") + started - 1
+        cells = (
+            F.expr(f"get(cells, places[{number}])").alias(name)
+            for number, name in enumerate(headers)
         )
+        records = self.records(file_name, places=places)
+        return null_tokens(records.select("path", "record_no", *cells, "malformed"), headers)
 
-        record = ["path", *carried, "record_no"]
-        complete = ~continued & ~_is_odd(F.col("quotes"))
-        single = lines.where(complete & (line != "")).select(*record, "line")
-        pieces = F.sort_array(F.collect_list(F.struct("split", "line_no", "line")))
-        rejoined = (
-            lines.where(~complete)
-            .groupBy(*record)
-            .agg(F.array_join(pieces["line"], "\n").alias("line"))
-        )
+    @cached_property
+    def _columns(self) -> list[Row]:
+        """Each header ``name`` with records under it, and its last ``place``, per ``file_name``."""
+        headers = self._splits.where("split = 0 AND record_count > 0")
+        names = headers.select("file_name", F.posexplode("header").alias("place", "name"))
+        return names.groupBy("file_name", "name").agg(F.max("place").alias("place")).collect()
 
-        separator = re.escape(self._separator)
-        cell = f'((?:[^"{separator}]++|"[^"]*+")*+){separator}'
-        cells = F.regexp_extract_all(F.concat(line, F.lit(self._separator)), F.lit(cell))
-        return single.unionByName(rejoined).select(*record, cells.alias("cells"))
+
+def _is_odd(count: Column) -> Column:
+    return count.bitwiseAND(1) == 1
 
 
 def _read_lines(spark: SparkSession, paths: Sequence[str], encoding: str) -> DataFrame:
     """The lines of the files without their line ends. ``line_no`` rises within a split."""
     literal_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(path)) for path in paths]
-    text = F.decode(F.col("value").cast("binary"), encoding)
-    lines = spark.read.text(literal_paths, lineSep="\n").select(
+    value, size = F.col("value"), F.octet_length("value")
+    content = F.substring(value.cast("binary"), 1, size - value.endswith("\r").cast("int"))
+    return spark.read.text(literal_paths, lineSep="\n").select(
         F.col("_metadata.file_path").alias("path"),
         "_metadata.file_name",
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("line_no"),
-        text.alias("line"),
+        F.decode(content, encoding).alias("line"),
+        (size - F.octet_length(F.replace(value, F.lit('"')))).alias("quotes"),
     )
-    line = F.col("line")
-    without_return = F.when(line.endswith("\r"), F.substring(line, 1, F.length(line) - 1))
-    return lines.withColumn("line", without_return.otherwise(line))
 
 
 def _count_within_splits(lines: DataFrame) -> DataFrame:
@@ -140,37 +134,64 @@ def _count_within_splits(lines: DataFrame) -> DataFrame:
     ``started_even`` is right if it begins outside quotes, and ``started_odd`` if inside.
     """
     so_far = Window.partitionBy(_SPLIT).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    quotes = F.regexp_count("line", F.lit('"'))
     filled, odd_before = F.col("line") != "", F.col("odd_before")
-    return (
-        lines.withColumn("quotes", quotes)
-        .withColumn("odd_before", _is_odd(F.sum("quotes").over(so_far) - F.col("quotes")))
-        .withColumns(
-            {
-                "started_even": F.count_if(filled & ~odd_before).over(so_far),
-                "started_odd": F.count_if(filled & odd_before).over(so_far),
-            }
-        )
+    quotes_before = F.sum("quotes").over(so_far) - F.col("quotes")
+    return lines.withColumn("odd_before", _is_odd(quotes_before)).withColumns(
+        {
+            "started_even": F.count_if(filled & ~odd_before).over(so_far),
+            "started_odd": F.count_if(filled & odd_before).over(so_far),
+        }
     )
 
 
 def _carry_across_splits(lines: DataFrame) -> DataFrame:
     """One row per split of each file with balanced quotes, saying how the split begins."""
-    splits = lines.groupBy(_SPLIT).agg(
+    splits = lines.groupBy(*_SPLIT, "file_name").agg(
         F.sum("quotes").alias("quotes"),
         F.max("started_even").alias("started_even"),
         F.max("started_odd").alias("started_odd"),
     )
     file = Window.partitionBy("path")
     so_far = file.orderBy("split")
-    starts_inside = _is_odd(F.sum("quotes").over(so_far) - F.col("quotes"))
-    started = F.when(F.col("starts_inside"), F.col("started_odd")).otherwise(F.col("started_even"))
-    carried = splits.withColumn("starts_inside", starts_inside).select(
+    quotes_before = F.sum("quotes").over(so_far) - F.col("quotes")
+    carried = splits.withColumn("starts_inside", _is_odd(quotes_before)).select(
         *_SPLIT,
+        "file_name",
         "starts_inside",
-        (F.row_number().over(so_far) == 1).alias("is_first"),
-        (F.sum(started).over(so_far) - started).alias("records_before"),
-        (F.sum(started).over(file) - 1).alias("record_count"),
+        (F.sum(_started()).over(so_far) - _started()).alias("records_before"),
+        (F.sum(_started()).over(file) - 1).alias("record_count"),
         _is_odd(F.sum("quotes").over(file)).alias("cut_off"),
     )
     return carried.where("NOT cut_off").drop("cut_off")
+
+
+def _started() -> Column:
+    return F.when(F.col("starts_inside"), F.col("started_odd")).otherwise(F.col("started_even"))
+
+
+def _joined_lines() -> Column:
+    """Aggregate: the lines of one record as one text."""
+    return F.array_join(F.sort_array(F.collect_list(F.struct("split", "line_no", "line"))).line, "\n")
+
+
+def _headers(lines: DataFrame, separator: str) -> DataFrame:
+    """The cleaned ``header`` of each ``path``: its first record, cut at unquoted separators."""
+    name = f'((?:"[^"]*"|[^"{re.escape(separator)}]+)*+){re.escape(separator)}'
+    names = F.regexp_extract_all(F.concat("line", F.lit(separator)), F.lit(name))
+    return (
+        lines.where("split = 0 AND started_even = 1 AND (odd_before OR line != '')")
+        .groupBy("path")
+        .agg(_joined_lines().alias("line"), F.sum("quotes").alias("quotes"))
+        .where(~_is_odd(F.col("quotes")))
+        .select("path", F.transform(names, clean_header).alias("header"))
+    )
+
+
+def _join_lines(lines: DataFrame, record: Sequence[str]) -> DataFrame:
+    """One ``line`` per data record. Only the few records that span several lines are shuffled."""
+    numbered = lines.withColumn("record_no", F.col("records_before") + _started() - 1)
+    data = numbered.where("record_no > 0")
+    complete = (F.col("odd_before") == F.col("starts_inside")) & ~_is_odd(F.col("quotes"))
+    single = data.where(complete & (F.col("line") != "")).select(*record, "line")
+    spanning = data.where(~complete).groupBy(*record).agg(_joined_lines().alias("line"))
+    return single.unionByName(spanning)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tripledger.operators.columns import quoted
+from tripledger.operators.columns import literal, quoted
 from tripledger.runtime import run_together, scratch_path
 
 _GENERATION = "tripledger.generation"
@@ -40,7 +40,7 @@ class Warehouse:
         """Open ``namespace``. If it is absent, create it at ``location`` or Spark's default."""
         self.spark = spark
         self.namespace = namespace
-        at = f"LOCATION {_literal(location)}" if location else ""
+        at = f"LOCATION {literal(location)}" if location else ""
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(namespace)} {at}")
         about = dict(spark.sql(f"DESCRIBE NAMESPACE EXTENDED {quoted(namespace)}").collect())
         self._location = about["Location"].rstrip("/")
@@ -154,14 +154,14 @@ class Warehouse:
         layout = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name_of(table)} ({_column_list(schema)}) "
-            f"USING parquet {layout} LOCATION {_literal(folder)}"
+            f"USING parquet {layout} LOCATION {literal(folder)}"
         )
 
     def _publish(self, table: str, schema: StructType, folder: str) -> None:
         if not self.exists(table):
             self._register(table, schema, folder)
         elif _column_list(self.read(table).schema) == _column_list(schema):
-            self._alter(table, f"SET LOCATION {_literal(folder)}")
+            self._alter(table, f"SET LOCATION {literal(folder)}")
         elif self.spark.catalog.getTable(self.name_of(table)).tableType == "EXTERNAL":
             # The catalog cannot change schema and location in one step.
             self.spark.sql(f"DROP TABLE {self.name_of(table)}")
@@ -178,12 +178,8 @@ class Warehouse:
         for value, folder in folders.items():
             partition = f"PARTITION ({quoted(column)} = {'NULL' if value is None else int(value)})"
             if value in existing:
-                self._alter(table, f"{partition} SET LOCATION {_literal(folder)}")
+                self._alter(table, f"{partition} SET LOCATION {literal(folder)}")
             else:
-                additions.append(f"{partition} LOCATION {_literal(folder)}")
+                additions.append(f"{partition} LOCATION {literal(folder)}")
         if additions:
             self._alter(table, "ADD " + " ".join(additions))
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

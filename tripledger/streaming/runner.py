@@ -16,9 +16,12 @@ from tripledger.schema import Feed
 from tripledger.sources.warehouse import Warehouse
 
 
-def raw_stream(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
+def raw_stream(
+    spark: SparkSession, folder: str, feed: Feed, files_per_batch: int | None = None
+) -> DataFrame:
     """The raw rows of ``feed`` in the Parquet files that appear in ``folder``."""
-    return spark.readStream.schema(feed.raw_schema).parquet(folder)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(feed.raw_schema).options(**limit).parquet(folder)
 
 
 def start_job(
@@ -43,7 +46,16 @@ def start_job(
     )
 
 
-def replay(raw: dict[Feed, DataFrame], parts: int = 3) -> Iterator[list[DataFrame]]:
+def replay(raw: DataFrame, feed: Feed, parts: int = 3) -> DataFrame:
+    """A stream that brings the stored rows ``raw`` in about ``parts`` batches, in no set order."""
+    spark = raw.sparkSession
+    folder = scratch_path(spark, f"replay-{feed.name}")
+    raw.write.option("maxRecordsPerFile", math.ceil(raw.count() / parts)).parquet(folder)
+    files = spark.read.schema(raw.schema).parquet(folder).inputFiles()
+    return raw_stream(spark, folder, feed, math.ceil(len(files) / parts))
+
+
+def replay_in_order(raw: dict[Feed, DataFrame], parts: int = 3) -> Iterator[list[DataFrame]]:
     """Feed stored raw tables to a streaming job in ``parts`` steps, in order of ``loaded_at``.
 
     Yields the same list of streams, one per table, each time more rows have arrived in them.
