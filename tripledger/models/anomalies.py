@@ -27,11 +27,13 @@ _MIN_PEERS = 20
 # Most payments match their trip to the cent, so a spread needs a floor to mean anything.
 _MIN_LOG_SPREAD = 0.25
 _QUARTILE_RANGE_IN_SIGMAS = 1.349
-_UNKNOWN_TRIP_SCORE = 3.0
+# The score of a payment whose trip is unknown or states no such cost, and the least score that
+# is worth naming as a reason.
+_NOTABLE = 3.0
 
 
 def payment_anomaly_scores(payments: DataFrame, trips: DataFrame) -> DataFrame:
-    """Every payment with its three scores, their Euclidean length and the largest one's name.
+    """Every payment with its three scores, their Euclidean length and any notable reason.
 
     ``payments`` must have kept ``row_id`` and ``paying_agency``. Only paying more than usual
     scores: a small amount is an instalment or an unreadable cell, and loses no money.
@@ -43,31 +45,30 @@ def payment_anomaly_scores(payments: DataFrame, trips: DataFrame) -> DataFrame:
         usual = F.col(yardstick)
         return F.greatest((F.col(value) - usual["median"]) / usual["spread"], F.lit(0.0))
 
-    unknown_trip = F.isnull("log_ratio")
-    scored = compared.select(
-        "row_id",
-        "trip_key",
-        "paying_agency",
-        "payment_type",
-        "amount",
-        unknown_trip.alias("unknown_trip"),
-        excess("log_amount", "type").alias("type_score"),
-        excess("log_amount", "payer").alias("payer_score"),
-        F.when(unknown_trip, _UNKNOWN_TRIP_SCORE)
-        .otherwise(excess("log_ratio", "trip"))
-        .alias("trip_score"),
-    )
-    largest = F.greatest("type_score", "payer_score", "trip_score")
+    unclaimed = (F.col("amount") > 0) & F.isnull("log_ratio")
+    scores = {
+        "type_score": excess("log_amount", "type"),
+        "payer_score": excess("log_amount", "payer"),
+        "trip_score": F.when(unclaimed, _NOTABLE).otherwise(excess("log_ratio", "trip")),
+    }
+    largest = F.greatest(*scores)
     main_reason = (
-        F.when(largest == 0, None)
+        F.when(largest < _NOTABLE, None)
         .when(largest == F.col("type_score"), "high_for_type")
         .when(largest == F.col("payer_score"), "high_for_payer")
         .when(F.col("unknown_trip"), "unknown_trip")
+        .when(unclaimed, "not_stated_on_trip")
         .otherwise("high_for_trip")
     )
-    overall = F.hypot(F.hypot("type_score", "payer_score"), "trip_score")
-    return scored.withColumns({"anomaly_score": overall, "main_reason": main_reason}).drop(
-        "unknown_trip"
+    return compared.withColumns(scores).select(
+        "row_id",
+        "trip_key",
+        "paying_agency",
+        "payment_type",
+        "amount",
+        *scores,
+        F.hypot(F.hypot("type_score", "payer_score"), "trip_score").alias("anomaly_score"),
+        main_reason.alias("main_reason"),
     )
 
 
@@ -86,8 +87,9 @@ def _measure(payments: DataFrame, trips: DataFrame) -> DataFrame:
         .select(
             *payments.columns,
             "peers",
+            F.isnull("total_amount").alias("unknown_trip"),
             F.log1p("amount").alias("log_amount"),
-            (F.log1p("amount") - F.log1p(stated)).alias("log_ratio"),
+            (F.log1p("amount") - F.log1p(F.nullifzero(stated))).alias("log_ratio"),
         )
     )
 

@@ -16,7 +16,8 @@ def best_kmeans(points: DataFrame, k: int, weight: str | None = None) -> KMeansM
     """The tightest of a few k-means fits to the ``features`` of ``points``."""
 
     def fit(seed: int) -> KMeansModel:
-        kmeans = KMeans(k=k, seed=seed, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE)
+        # Spark's block solver fails if there are fewer than k distinct points.
+        kmeans = KMeans(k=k, seed=seed, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE, solver="row")
         return (kmeans.setWeightCol(weight) if weight else kmeans).fit(points)
 
     models = run_together(points.sparkSession, fit, range(_STARTS))

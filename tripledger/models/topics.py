@@ -1,9 +1,22 @@
-"""The purposes of travel, found by clustering the free-text reasons."""
+"""The purposes of travel, found by clustering the free-text reasons.
+
+Two short reasons with one purpose often share no word, so word counts alone cluster badly. The
+counts are first projected on their principal components, as in latent semantic analysis, which
+brings together the words that keep the same company.
+"""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import IDF, CountVectorizerModel, Normalizer, StopWordsRemover
+from pyspark.ml.feature import (
+    PCA,
+    CountVectorizerModel,
+    ElementwiseProduct,
+    Normalizer,
+    StopWordsRemover,
+)
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,12 +27,42 @@ from tripledger.operators.columns import union_all
 from tripledger.operators.ranking import top_k
 from tripledger.runtime import materialize
 
-_VOCABULARY_SIZE = 2_000
+_MAX_VOCABULARY = 1_000
+# Words far rarer than the commonest one, mostly place names, say nothing about purposes.
+_MIN_RELATIVE_USE = 0.02
 # A reason states its purpose first and goes on with stock phrases about logistics.
 _OPENING_WEIGHT = 3
 _KEYWORDS = 8
 
 
+def trip_reason_topics(trips: DataFrame, topics: int = 10) -> DataFrame:
+    """One row per purpose of travel, with its keywords and the number and cost of its trips.
+
+    Every trip counts in exactly one row; those whose reason says nothing share a null
+    ``topic_no``. Equal reasons are read once and weighted by their number of trips.
+    """
+    reasons = trips.groupBy("reason").agg(
+        F.count("*").alias("trips"), F.sum("total_amount").alias("cost")
+    )
+    words = _weighted_words(F.col("folded")).alias("words")
+    texts = materialize(reasons.withColumn("folded", fold("reason")).select("trips", "cost", words))
+
+    vocabulary = _vocabulary(texts)
+    telling = F.coalesce(F.exists("words", lambda word: word.isin(list(vocabulary))), F.lit(False))
+    labelled = texts.where(~telling).withColumn("topic_no", F.lit(None).cast("int"))
+    if vocabulary:
+        clustered = _cluster(texts.where(telling), vocabulary, topics)
+        labelled = union_all([labelled, clustered.select(labelled.columns)])
+
+    totals = labelled.groupBy("topic_no").agg(
+        F.sum("trips").alias("trip_count"), money_sum("cost").alias("total_cost")
+    )
+    avg_cost = mean_amount(F.col("total_cost"), F.col("trip_count")).alias("avg_cost")
+    return totals.join(_keywords(labelled, list(vocabulary)), "topic_no", "left").select(
+        "topic_no", "keywords", "trip_count", "total_cost", avg_cost
+    )
+
+
 def _distinct_words(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit(r"\p{L}{3,}"), 0))
 
@@ -30,69 +73,47 @@ def _weighted_words(folded: Column) -> Column:
     return F.concat(_distinct_words(folded), F.flatten(F.array_repeat(opening, _OPENING_WEIGHT)))
 
 
-def _vocabulary(texts: DataFrame) -> list[str]:
-    """The words that the most trips use, without Portuguese stop words."""
+def _vocabulary(texts: DataFrame) -> dict[str, int]:
+    """The words that the most trips use, but for stop words, with the texts that have each."""
     stop_words = F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("portuguese")))
+    stopped = texts.sparkSession.tvf.explode(F.split(fold(stop_words), " ")).toDF("word")
     usage = (
         texts.select(F.explode(F.array_distinct("words")).alias("word"), "trips")
         .groupBy("word")
-        .agg(F.sum("trips").alias("trips"))
+        .agg(F.sum("trips").alias("trips"), F.count("*").alias("texts"))
+        .join(stopped, "word", "left_anti")
     )
-    stopped = texts.sparkSession.range(1).select(F.explode(F.split(fold(stop_words), " ")))
-    telling = usage.join(stopped.toDF("word"), "word", "left_anti")
-    return [row.word for row in top_k(telling, "trips", "word", _VOCABULARY_SIZE).collect()]
+    common = top_k(usage, "trips", "word", _MAX_VOCABULARY).collect()
+    return {w.word: w.texts for w in common if w.trips >= _MIN_RELATIVE_USE * common[0].trips}
 
 
-def _assign_topics(texts: DataFrame, topics: int) -> DataFrame:
-    """Add ``topic_no`` and ``keywords``, which are null for a text with no telling word."""
-    unassigned = texts.withColumns(
-        {"topic_no": F.lit(None).cast("int"), "keywords": F.lit(None).cast("string")}
-    )
-    vocabulary = _vocabulary(texts)
-    if not vocabulary:
-        return unassigned
-
-    known = F.split(F.lit(" ".join(vocabulary)), " ")
-    telling = F.coalesce(F.arrays_overlap("words", known), F.lit(False))
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts")
-    tf_idf = Pipeline(
+def _cluster(texts: DataFrame, vocabulary: dict[str, int], topics: int) -> DataFrame:
+    """``texts`` with a ``topic_no``."""
+    if texts.limit(2).count() < 2:
+        return texts.withColumn("topic_no", F.lit(0))
+    # With texts and words both scaled, a rare or terse purpose makes as strong a component as any.
+    scale = [1 / math.sqrt(count) for count in vocabulary.values()]
+    embedding = Pipeline(
         stages=[
-            counter,
-            IDF(inputCol="counts", outputCol="weights"),
-            Normalizer(inputCol="weights", outputCol="features"),
+            CountVectorizerModel.from_vocabulary(list(vocabulary), "words", "counts"),
+            Normalizer(inputCol="counts", outputCol="shares"),
+            ElementwiseProduct(scalingVec=scale, inputCol="shares", outputCol="scaled"),
+            PCA(k=min(topics, len(vocabulary)), inputCol="scaled", outputCol="components"),
+            Normalizer(inputCol="components", outputCol="features"),
         ]
     )
-    points = texts.where(telling)
-    points = materialize(tf_idf.fit(points).transform(points).select("trips", "cost", "features"))
-
-    model = best_kmeans(points, topics, weight="trips")
-    keywords = [
-        ", ".join(vocabulary[i] for i in (-center).argsort()[:_KEYWORDS] if center[i] > 0)
-        for center in model.clusterCenters()
-    ]
-    assigned = model.transform(points).withColumns(
-        {"topic_no": F.col("prediction"), "keywords": F.get(F.lit(keywords), "prediction")}
-    )
-    return union_all([assigned.drop("features"), unassigned.where(~telling)])
-
-
-def trip_reason_topics(trips: DataFrame, topics: int = 10) -> DataFrame:
-    """One row per purpose of travel, with its keywords and the number and cost of its trips.
-
-    Every trip counts in exactly one row; those whose reason says nothing share a null
-    ``topic_no``. Equal reasons are read once and weighted by their number of trips.
-    """
-    reasons = trips.groupBy("reason").agg(
-        F.count("*").alias("trips"), F.sum("total_amount").alias("cost")
-    )
-    texts = materialize(
-        reasons.withColumn("folded", fold("reason")).select(
-            "trips", "cost", _weighted_words(F.col("folded")).alias("words")
-        )
-    )
-    totals = (
-        _assign_topics(texts, topics)
-        .groupBy("topic_no", "keywords")
-        .agg(F.sum("trips").alias("trip_count"), money_sum("cost").alias("total_cost"))
+    points = materialize(embedding.fit(texts).transform(texts).select(*texts.columns, "features"))
+    clustered = best_kmeans(points, topics, weight="trips").transform(points)
+    return clustered.withColumnRenamed("prediction", "topic_no")
+
+
+def _keywords(labelled: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """The words of ``vocabulary`` that weigh most in each topic."""
+    weights = (
+        labelled.select("topic_no", "trips", F.explode("words").alias("word"))
+        .where(F.col("word").isin(vocabulary))
+        .groupBy("topic_no", "word")
+        .agg((-F.sum("trips")).alias("lightness"))
     )
-    return totals.withColumn("avg_cost", mean_amount(F.col("total_cost"), F.col("trip_count")))
+    heaviest = F.slice(F.sort_array(F.collect_list(F.struct("lightness", "word"))), 1, _KEYWORDS)
+    return weights.groupBy("topic_no").agg(F.array_join(heaviest["word"], ", ").alias("keywords"))

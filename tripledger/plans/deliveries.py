@@ -39,7 +39,8 @@ def read_feed(
     """
     headers = headers or feed.headers
     scan, files = _scan(spark, folder, year, [feed])
-    rows = scan.rows(feed.file_name(year), headers).join(files, "path")
+    scan.carry(files.select("path", "file_id"))
+    rows = scan.rows(feed.file_name(year), headers)
     return rows.select("file_id", "record_no", *headers, "malformed")
 
 

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripledger.models import anomalies, forecast, segments, topics, transport_mode, trip_cost
+from tripledger.plans.silver import clean_trips
 from tripledger.queries.support import CUTOFF, loaded_before, read_silver, stored
 from tripledger.runtime import materialize, scratch_path
 from tripledger.schema import LEGS, PAYMENTS, TRIPS
+from tripledger.sources.dataset import read_raw
 
 
 def trip_cost_model(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
@@ -48,4 +50,6 @@ def trip_reason_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 def payment_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each payment is for its type, its payer and its trip."""
     payments = read_silver(spark, data_dir, PAYMENTS, "row_id", "paying_agency")
-    return anomalies.payment_anomaly_scores(payments, read_silver(spark, data_dir, TRIPS))
+    # A claim of 1.234,56 must not read as 0, or its payment would look unfounded.
+    trips = clean_trips(read_raw(spark, data_dir, TRIPS), thousands=".")
+    return anomalies.payment_anomaly_scores(payments, trips)

@@ -42,6 +42,7 @@ class CsvScan:
     ):
         """Read the files whose URIs are ``paths``. The encoding must extend ASCII."""
         self._separator = separator
+        self._carried: list[str] = []
         self._lines = materialize(_count_within_splits(_read_lines(spark, paths, encoding)))
         headers = _headers(self._lines, separator)
         self._splits = materialize(_carry_across_splits(self._lines).join(headers, "path"))
@@ -51,6 +52,15 @@ class CsvScan:
         """The readable files, with ``path``, cleaned ``header`` and ``record_count``."""
         return self._splits.where("split = 0").select("path", "header", "record_count")
 
+    def carry(self, files: DataFrame) -> None:
+        """Give all records the columns that ``files`` has for their ``path``.
+
+        They are joined to the splits, because a join of records by path would be as skewed as
+        the files are unequal.
+        """
+        self._splits = materialize(self._splits.join(files, "path"))
+        self._carried += [name for name in files.columns if name != "path"]
+
     def header_names(self, file_name: str) -> list[str]:
         """All headers under which the files called ``file_name`` have records."""
         return sorted(column.name for column in self._columns if column.file_name == file_name)
@@ -64,7 +74,7 @@ class CsvScan:
         """
         own = F.col("file_name") == file_name
         splits = self._splits.where(own).withColumns({**per_file, "width": F.size("header")})
-        kept = ["path", "record_no", *per_file]
+        kept = ["path", *self._carried, "record_no", *per_file]
         records = _join_lines(self._lines.where(own).join(splits, _SPLIT), [*kept, "width"])
 
         # Padding gives the sound records of every file the same number of cells, so the parser
@@ -99,7 +109,8 @@ class CsvScan:
             for number, name in enumerate(headers)
         )
         records = self.records(file_name, places=places)
-        return null_tokens(records.select("path", "record_no", *cells, "malformed"), headers)
+        bound = records.select("path", *self._carried, "record_no", *cells, "malformed")
+        return null_tokens(bound, headers)
 
     @cached_property
     def _columns(self) -> list[Row]:
@@ -171,7 +182,8 @@ def _started() -> Column:
 
 def _joined_lines() -> Column:
     """Aggregate: the lines of one record as one text."""
-    return F.array_join(F.sort_array(F.collect_list(F.struct("split", "line_no", "line"))).line, "\n")
+    in_order = F.sort_array(F.collect_list(F.struct("split", "line_no", "line")))
+    return F.array_join(in_order["line"], "\n")
 
 
 def _headers(lines: DataFrame, separator: str) -> DataFrame:
