@@ -106,7 +106,7 @@ def csv_file(rng: random.Random, feed: Feed, records: int) -> bytes:
         return ";".join(quoted) + rng.choice(["\n", "\r\n", "\r\n", "\n\r\n"])
 
     columns = [(header, column) for column, header in feed.headers.items() if rng.random() < 0.93]
-    extras = ["Observação", "observação", "a.b `c`", "status", "ROW_ID", "path", "", "x;y", "a,b"]
+    extras = ["Razão", "razão", "a.b `c`", "status", "ROW_ID", "path", "", "x;y", "${a,b}"]
     columns += [(header, "reason") for header in rng.sample(extras, 2)] + columns[:1]
     if feed is TICKETS and rng.random() < 0.7:
         columns.append(("Valor", "fare"))

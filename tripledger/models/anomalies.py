@@ -73,7 +73,7 @@ def payment_anomaly_scores(payments: DataFrame, trips: DataFrame) -> DataFrame:
 
 
 def _measure(payments: DataFrame, trips: DataFrame) -> DataFrame:
-    """Add each payment's ``peers``, its ``log_amount`` and its ``log_ratio`` to the trip's claim."""
+    """Add each payment's ``peers``, ``log_amount`` and ``log_ratio`` to its trip's claim."""
     amounts = [*_STATED_AMOUNTS.values(), "total_amount"]
     claims = trips.groupBy("trip_key").agg(*(F.sum(name).alias(name) for name in amounts))
     peers = F.struct(fold("payment_type").alias("type"), fold("paying_agency").alias("payer"))

@@ -163,4 +163,5 @@ def _fit_shape(costs: np.ndarray, months: int) -> np.ndarray:
     logs = np.log(costs[seen])
     penalty = np.diag([_TREND_PENALTY, *[_SEASON_PENALTY] * 12])
     known = terms[seen]
-    return np.exp(terms @ np.linalg.solve(known.T @ known + penalty, known.T @ (logs - logs.mean())))
+    effects = np.linalg.solve(known.T @ known + penalty, known.T @ (logs - logs.mean()))
+    return np.exp(terms @ effects)

@@ -52,6 +52,40 @@ def reconcile_trip_amounts(trips: DataFrame, payments: DataFrame, tickets: DataF
     )
 
 
+def cancelled_trip_spend(trips: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per agency, what was paid for cancelled trips, refunded, and is still to be recovered.
+
+    A trip key counts as cancelled if all its trips are, and belongs to the one with the smallest
+    id. A refund settles only its own trip.
+    """
+    cancelled = (
+        require_not_null(trips, ["trip_key"])
+        .groupBy("trip_key")
+        .agg(
+            F.min_by("agency_name", "trip_id").alias("agency_name"),
+            F.every(fold("status").eqNullSafe("nao realizada")).alias("cancelled"),
+        )
+        .where("cancelled")
+    )
+    is_refund, amount = fold("payment_type").eqNullSafe("restituicao"), F.col("amount")
+    booked = payments.groupBy("trip_key").agg(
+        F.sum(F.when(~is_refund, amount)).alias("paid"),
+        F.sum(F.when(is_refund, amount)).alias("refunded"),
+    )
+    paid, refunded = F.zeroifnull("paid"), F.zeroifnull("refunded")
+    return (
+        cancelled.join(booked, "trip_key", "left")
+        .groupBy("agency_name")
+        .agg(
+            F.count("*").alias("cancelled_trips"),
+            F.count_if(paid > refunded).alias("unsettled_trips"),
+            money_sum(paid).alias("paid_sum"),
+            money_sum(refunded).alias("refunded_sum"),
+            money_sum(F.greatest(paid - refunded, F.lit(0))).alias("outstanding_sum"),
+        )
+    )
+
+
 def trips_for_review(trips: DataFrame, percent: int = 95) -> DataFrame:
     """The trips above their agency's exact ``percent`` quantile of duration, cost or both."""
     measures = ["duration_days", "total_amount"]

@@ -117,7 +117,9 @@ def constrained_load(warehouse: Warehouse, raw: Mapping[Feed, DataFrame]) -> Dat
     )
     judged = {TRIPS: trips, **dict(zip(CHILD_FEEDS, children))}
 
-    sound = run_together(spark, lambda feed: _as_declared(judged[feed].where(accepted), feed), judged)
+    sound = run_together(
+        spark, lambda feed: _as_declared(judged[feed].where(accepted), feed), judged
+    )
     tables = {f"constrained_{feed.name}": rows for feed, rows in zip(judged, sound)}
     for feed, rows in judged.items():
         tables[f"constrained_{feed.name}_quarantine"] = rows.where(~accepted)

@@ -51,9 +51,11 @@ def ticket_lead_time(trips: DataFrame, tickets: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("tickets"), F.sum("fare").alias("fares"))
     )
     urgent = fold("urgent")
-    urgency = F.when(urgent == "sim", "urgent").when(urgent == "nao", "regular").otherwise("unknown")
-    starts = trips.groupBy("trip_key", "start_date", urgency.alias("urgency")).agg(
-        F.count("*").alias("trips")
+    urgency = F.when(urgent == "sim", "urgent").when(urgent == "nao", "regular")
+    starts = (
+        trips.withColumn("urgency", urgency.otherwise("unknown"))
+        .groupBy("trip_key", "start_date", "urgency")
+        .agg(F.count("*").alias("trips"))
     )
 
     lead = F.datediff("start_date", "issue_date")

@@ -98,11 +98,19 @@ def top_agencies(trips: DataFrame, **options: Any) -> DataFrame:
     return TOP_AGENCIES.of(tally(trips, "agency_name", "total_amount"), **options)
 
 
-def top_destinations(trips: DataFrame, legs: DataFrame, **options: Any) -> DataFrame:
-    """The three destinations with the highest mean trip cost; a trip counts once per leg."""
-    costs = tally(trips, "trip_key", "total_amount")
+def destination_costs(trips: DataFrame, legs: DataFrame, per_trip: bool = False) -> DataFrame:
+    """The tally of trip costs by destination. A trip counts once per leg unless ``per_trip``."""
     visits = count_children(legs, "trip_key", "destination")
-    return TOP_DESTINATIONS.of(tally_pairs(costs, visits), **options)
+    if per_trip:
+        visits = visits.withColumn("children", F.lit(1))
+    return tally_pairs(tally(trips, "trip_key", "total_amount"), visits)
+
+
+def top_destinations(
+    trips: DataFrame, legs: DataFrame, per_trip: bool = False, **options: Any
+) -> DataFrame:
+    """The three destinations with the highest mean of ``destination_costs``."""
+    return TOP_DESTINATIONS.of(destination_costs(trips, legs, per_trip), **options)
 
 
 def longest_trip(trips: DataFrame, k: int = LONGEST_TRIP.k) -> DataFrame:
@@ -149,10 +157,15 @@ def store_answers(warehouse: Warehouse, answers: Mapping[Answer, DataFrame]) ->
     warehouse.replace_all({answer.table: rows for answer, rows in answers.items()})
 
 
-def build_gold(warehouse: Warehouse, **options: Any) -> None:
+def read_answer(warehouse: Warehouse, answer: Answer) -> DataFrame:
+    """A stored gold table, best row first."""
+    return top_k(warehouse.read(answer.table), answer.figure, answer.subject, answer.k)
+
+
+def build_gold(warehouse: Warehouse, fold_text: bool = False, skip_null: bool = False) -> None:
     """Replace the seven gold tables with answers from the stored silver tables."""
     trips, legs, payments = (warehouse.read(feed.silver_table) for feed in (TRIPS, LEGS, PAYMENTS))
-    grouped = grouped_answers(trips, legs, payments, **options)
+    grouped = grouped_answers(trips, legs, payments, fold_text=fold_text, skip_null=skip_null)
     store_answers(warehouse, {**grouped, LONGEST_TRIP: longest_trip(trips)})
 
 

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripledger.functions.money import money_sum
 from tripledger.functions.parsing import day_first_date, signed_amount
+from tripledger.functions.text import fold
 from tripledger.operators import constraints
-from tripledger.operators.columns import union_all
+from tripledger.operators.columns import require_not_null, union_all, union_labelled
 from tripledger.operators.constraints import Rule
 from tripledger.operators.joins import salted_join
 from tripledger.operators.profiling import cell_counts, profile_columns
+from tripledger.operators.ranking import best_first
 from tripledger.plans import declared
 from tripledger.plans.layers import per_feed
 from tripledger.plans.silver import kept_rows, keyed_rows, trip_key, valid_trip_rows
@@ -82,6 +85,41 @@ def orphaned_children(raw: RawLayer) -> DataFrame:
     return orphans.select("feed", "row_id", "trip_key")
 
 
+def finding_counts(raw: RawLayer) -> DataFrame:
+    """The number of ``findings`` of each of the checks above, by ``constraint`` and ``feed``."""
+    findings = {
+        "primary_key": trip_key_conflicts(raw[TRIPS]).withColumn("feed", F.lit(TRIPS.name)),
+        "unique": leg_sequence_conflicts(raw[LEGS]).withColumn("feed", F.lit(LEGS.name)),
+        "not_null": missing_values(raw),
+        "non_negative": negative_values(raw),
+        "type_bounds": oversized_values(raw),
+        "foreign_key": orphaned_children(raw),
+    }
+    by_constraint = union_labelled("constraint", findings).groupBy("constraint", "feed")
+    return by_constraint.agg(F.count("*").alias("findings"))
+
+
+def agency_code_conflicts(trips: DataFrame) -> DataFrame:
+    """The cost of silver trips under an agency name that is not the usual one for their code.
+
+    The rankings go by name, so this cost counts for the wrong agency if the code is right. Names
+    are folded, and a code's usual name is that of most of its trips.
+    """
+    names = (
+        require_not_null(trips, ["agency_code"])
+        .groupBy("agency_code", "agency_name")
+        .agg(F.count("*").alias("trips"), F.sum("total_amount").alias("cost"))
+        .groupBy("agency_code", fold("agency_name").alias("stated_name"))
+        .agg(F.sum("trips").alias("trip_count"), money_sum("cost").alias("total_cost"))
+    )
+    commonest_first = Window.partitionBy("agency_code").orderBy(
+        best_first("trip_count", "stated_name")
+    )
+    usual_name = F.first("stated_name").over(commonest_first).alias("usual_name")
+    compared = names.select("agency_code", usual_name, "stated_name", "trip_count", "total_cost")
+    return compared.where("stated_name != usual_name")
+
+
 def drop_reason(feed: Feed) -> Column:
     """Why silver drops a raw row on its own account, or null if it does not."""
     reason = F.when(F.isnull("trip_id"), "missing_id")

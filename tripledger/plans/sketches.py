@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tripledger.functions.money import AMOUNT, from_cents, to_cents
 from tripledger.operators.columns import require_not_null
 from tripledger.plans.silver import named_trips
-from tripledger.runtime import shuffle_width
 
 # 2^14 HyperLogLog registers: at most 16 KB, with a standard error of 0.8%.
 _HLL_LOG_REGISTERS = 14
@@ -18,11 +17,13 @@ _HLL_LOG_REGISTERS = 14
 _KLL_SIZE = 16_384
 # A frequent-items sketch with c counters is off by at most 3.5 / c of all rows.
 _COUNTERS_PER_SHARE = 8
+# With up to a million input tasks, no task merges more than this many sketches of one group.
+_MERGE_GROUPS = 1_000
 
 
-def _merge_group(df: DataFrame) -> Column:
+def _merge_group() -> Column:
     """Merging sketches by this first keeps one task from receiving a sketch from every other."""
-    return F.pmod(F.spark_partition_id(), F.lit(shuffle_width(df.sparkSession))).alias("merge_group")
+    return F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)).alias("merge_group")
 
 
 def traveler_sketches(trips: DataFrame) -> DataFrame:
@@ -31,8 +32,11 @@ def traveler_sketches(trips: DataFrame) -> DataFrame:
     names = F.hll_sketch_agg(F.xxhash64("traveler_name"), _HLL_LOG_REGISTERS)
     return (
         named_trips(trips)
-        .groupBy("agency_name", F.year("start_date").alias("start_year"))
-        .agg(F.count("*").alias("trip_count"), names.alias("names"))
+        .select("*", F.year("start_date").alias("start_year"), _merge_group())
+        .groupBy("agency_name", "start_year", "merge_group")
+        .agg(F.count("*").alias("trips"), names.alias("names"))
+        .groupBy("agency_name", "start_year")
+        .agg(F.sum("trips").alias("trip_count"), F.hll_union_agg("names").alias("names"))
     )
 
 
@@ -56,7 +60,7 @@ def payment_quantiles(payments: DataFrame, percents: tuple[int, ...] = (50, 90,
     ``percentile_approx`` would pass large ones through a double.
     """
     partial = (
-        payments.select("payment_type", "amount", _merge_group(payments))
+        payments.select("payment_type", "amount", _merge_group())
         .groupBy("payment_type", "merge_group")
         .agg(F.kll_sketch_agg_bigint(to_cents(F.col("amount")), _KLL_SIZE).alias("sketch"))
     )
@@ -81,7 +85,7 @@ def frequent_routes(legs: DataFrame, error: float = 0.001) -> DataFrame:
     counters = F.lit(math.ceil(_COUNTERS_PER_SHARE / error))
     ends = ["origin", "destination"]
     routes = require_not_null(legs, ends).select(
-        F.concat(F.length("origin"), F.lit(":"), *ends).alias("route"), _merge_group(legs)
+        F.concat(F.length("origin"), F.lit(":"), *ends).alias("route"), _merge_group()
     )
     partial = routes.groupBy("merge_group").agg(
         F.count("*").alias("legs"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripledger.functions.money import SUM, money_sum
@@ -10,13 +10,14 @@ from tripledger.operators.columns import require_not_null, union_all
 from tripledger.operators.joins import salted_join
 from tripledger.operators.ordered import with_rank
 from tripledger.operators.ranking import best_first, dedup_first, top_k_per_group
-from tripledger.operators.tallies import count_children, tally, tally_mean, tally_pairs
+from tripledger.operators.tallies import tally_mean
+from tripledger.plans.gold import destination_costs
 from tripledger.plans.silver import clean_amounts, dated_trips, kept_rows, named_trips, type_trips
 from tripledger.runtime import materialize
 from tripledger.schema import TRIP_AMOUNTS, TRIPS
 
 
-def _count_and_cost(trips: DataFrame, *keys) -> DataFrame:
+def _count_and_cost(trips: DataFrame, *keys: Column | str) -> DataFrame:
     return trips.groupBy(*keys).agg(
         F.count("*").alias("trip_count"), money_sum("total_amount").alias("total_cost")
     )
@@ -41,10 +42,7 @@ def agency_cost_restated(raw_trips: DataFrame) -> DataFrame:
 
 def destination_cost_per_trip(trips: DataFrame, legs: DataFrame) -> DataFrame:
     """The mean cost of the trips to each destination, a trip counting once however many legs."""
-    visits = require_not_null(legs, ["destination"]).select("trip_key", "destination").distinct()
-    costs = tally_pairs(
-        tally(trips, "trip_key", "total_amount"), count_children(visits, "trip_key", "destination")
-    )
+    costs = destination_costs(trips, require_not_null(legs, ["destination"]), per_trip=True)
     means = costs.select("subject", "row_count", tally_mean())
     means = materialize(means.toDF("destination", "trip_count", "avg_cost"))
     return with_rank(means, "cost_rank", "avg_cost")
@@ -191,7 +189,7 @@ def daily_trips_under_way(trips: DataFrame) -> DataFrame:
     short one, and the window sees at most one row per agency and calendar day.
     """
 
-    def event(day: str, starts: int, ends: int):
+    def event(day: str, starts: int, ends: int) -> Column:
         return F.struct(F.col(day).alias("day"), F.lit(starts).alias("s"), F.lit(ends).alias("e"))
 
     events = F.inline(F.array(event("start_date", 1, 0), event("end_date", 0, 1)))

@@ -3,3 +3,34 @@
 ``data_dir`` is a data set (see ``tripledger.sources.dataset``). It is only read. Queries that
 store tables do so in a new namespace in the shared folder, and return what they read back.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+_AREAS = (
+    "loading",
+    "silver",
+    "gold",
+    "quality",
+    "maintenance",
+    "reports",
+    "audit",
+    "streams",
+    "models",
+)
+
+
+def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every entry point by its name."""
+    modules = (importlib.import_module(f"{__name__}.{area}") for area in _AREAS)
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
+    }

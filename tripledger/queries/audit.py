@@ -17,6 +17,12 @@ def reconcile_trip_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.reconcile_trip_amounts(*silver)
 
 
+def cancelled_trip_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each agency paid for cancelled trips and has not got back."""
+    trips, payments = read_silver(spark, data_dir, TRIPS), read_silver(spark, data_dir, PAYMENTS)
+    return audit.cancelled_trip_spend(trips, payments)
+
+
 def trips_for_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that are unusually long or costly for their agency."""
     return audit.trips_for_review(read_silver(spark, data_dir, TRIPS))

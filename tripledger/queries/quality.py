@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripledger.plans import quality
 from tripledger.plans.declared import constrained_load
+from tripledger.queries.support import read_silver
 from tripledger.schema import LEGS, TRIPS
 from tripledger.sources.dataset import read_raw, read_raw_layer
 from tripledger.sources.warehouse import Warehouse
@@ -41,6 +42,11 @@ def check_type_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.oversized_values(read_raw_layer(spark, data_dir))
 
 
+def agency_code_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips and cost filed under an agency name that disagrees with their agency code."""
+    return quality.agency_code_conflicts(read_silver(spark, data_dir, TRIPS))
+
+
 def constrained_silver_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the declared model with every constraint in force, and count each load's outcomes."""
     return constrained_load(Warehouse.scratch(spark), read_raw_layer(spark, data_dir))

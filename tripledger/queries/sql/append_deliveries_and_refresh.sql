@@ -5,7 +5,9 @@ WITH all_rows AS (
 children AS (@keyed(all_rows)),
 silver AS (
     SELECT feed, total_amount AS figure FROM (@typed_trips(all_rows)) WHERE feed = 'trips'
-    QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY appended, row_id, file_id, record_no) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY trip_id ORDER BY appended, row_id, file_id, record_no
+    ) = 1
     UNION ALL SELECT feed, NULL FROM children WHERE feed = 'legs'
     UNION ALL SELECT feed, @cleaned(amount) FROM children WHERE feed = 'payments' AND amount NOTNULL
     UNION ALL SELECT feed, @cleaned(fare) FROM children WHERE feed = 'tickets'

@@ -1,4 +1,5 @@
-SELECT year(start_date)::INT AS start_year, count(*) AS trip_count, @total(total_amount) AS total_cost
+SELECT year(start_date)::INT AS start_year, count(*) AS trip_count,
+    @total(total_amount) AS total_cost
 FROM (
     SELECT start_date, total_amount FROM silver_trips WHERE year(start_date) IS DISTINCT FROM 2025
     UNION ALL

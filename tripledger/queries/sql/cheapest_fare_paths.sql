@@ -1,5 +1,6 @@
 WITH RECURSIVE routes AS MATERIALIZED (
-    SELECT source, target, count(*) AS tickets, list(fare ORDER BY fare)[(count(*) + 1) // 2] AS fare
+    SELECT source, target, count(*) AS tickets,
+        list(fare ORDER BY fare)[(count(*) + 1) // 2] AS fare
     FROM (@between_cities(silver_tickets)) WHERE fare > 0 GROUP BY source, target
 ),
 hub AS (SELECT source FROM routes GROUP BY source ORDER BY sum(tickets) DESC, source LIMIT 1),
@@ -11,7 +12,8 @@ paths AS (
         SELECT * FROM (
             SELECT step + 1 AS step, city, path_fare, hops FROM paths
             UNION ALL
-            SELECT step + 1, target, path_fare + fare, hops + 1 FROM paths JOIN routes ON source = city
+            SELECT step + 1, target, path_fare + fare, hops + 1
+            FROM paths JOIN routes ON source = city
         )
         QUALIFY row_number() OVER (PARTITION BY city ORDER BY path_fare, hops) = 1
     )

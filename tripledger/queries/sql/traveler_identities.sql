@@ -22,4 +22,5 @@ reached AS (
     SELECT other, origin FROM reached JOIN links USING (profile)
 )
 SELECT row_id, person_id, count(DISTINCT name) OVER (PARTITION BY person_id) AS name_count
-FROM members JOIN (SELECT profile, min(origin) AS person_id FROM reached GROUP BY ALL) USING (profile)
+FROM members
+JOIN (SELECT profile, min(origin) AS person_id FROM reached GROUP BY ALL) USING (profile)

@@ -20,7 +20,7 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Recording a Python call site for every column expression triples plan-building time.
+    # Recording a Python call site for every column expression makes building plans slow.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -33,7 +33,8 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks that share a shuffle in this session."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def shared_folder(spark: SparkSession) -> str:

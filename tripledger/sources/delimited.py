@@ -23,6 +23,8 @@ from tripledger.runtime import materialize
 
 _SPLIT = ["path", "split"]
 _MAX_CELLS = 1_000_000
+# A code point that no text contains. The parser's own choice is NUL, which it then drops.
+_NO_CHARACTER = chr(0xFFFE)
 
 
 class CsvScan:
@@ -86,6 +88,7 @@ class CsvScan:
         dialect = {
             "sep": self._separator,
             "escape": '"',
+            "charToEscapeQuoteEscaping": _NO_CHARACTER,
             "columnNameOfCorruptRecord": "flaw",
             "maxColumns": str(_MAX_CELLS),
         }

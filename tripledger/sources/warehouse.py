@@ -14,6 +14,8 @@ from tripledger.operators.columns import literal, quoted
 from tripledger.runtime import run_together, scratch_path
 
 _GENERATION = "tripledger.generation"
+# <location>/<generation>/<table>/<write>, as made by ``Warehouse._new_folder``.
+_DATA_FOLDER = re.compile(r".*/[0-9a-f]{12}/[^/]+/[0-9a-f]{32}(?=/)")
 # The folder name that Spark gives to the partition of null values.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -128,6 +130,16 @@ class Warehouse:
                 self.spark.sql(f"DROP {kind} {self.name_of(table.name)}")
         self._generation = self._start_generation()
 
+    def superseded_folders(self) -> list[str]:
+        """The data folders that no table points at any more, to expire while no job is writing."""
+
+        def folders(files: DataFrame) -> set[str]:
+            return {found[0] for found in map(_DATA_FOLDER.match, files.inputFiles()) if found}
+
+        everything = self.spark.read.load(self._location, "binaryFile", recursiveFileLookup=True)
+        in_use = (folders(self.read(table)) for table in self.tables())
+        return sorted(folders(everything).difference(*in_use))
+
     def _start_generation(self) -> str:
         """Name the subfolder for all that is written from now until the next reset."""
         generation = uuid.uuid4().hex[:12]
@@ -158,16 +170,18 @@ class Warehouse:
         )
 
     def _publish(self, table: str, schema: StructType, folder: str) -> None:
-        if not self.exists(table):
-            self._register(table, schema, folder)
-        elif _column_list(self.read(table).schema) == _column_list(schema):
-            self._alter(table, f"SET LOCATION {literal(folder)}")
-        elif self.spark.catalog.getTable(self.name_of(table)).tableType == "EXTERNAL":
-            # The catalog cannot change schema and location in one step.
+        if self.exists(table):
+            described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name_of(table)}").collect()
+            about = {row.col_name: row.data_type for row in described}
+            if about["Type"] != "EXTERNAL" or "# Partition Information" in about:
+                raise ValueError(f"{self.name_of(table)} is not an unpartitioned external table")
+            if _column_list(self.read(table).schema) == _column_list(schema):
+                self._alter(table, f"SET LOCATION {literal(folder)}")
+                return
+            # The catalog cannot change schema and location in one step, so for this moment the
+            # table is absent.
             self.spark.sql(f"DROP TABLE {self.name_of(table)}")
-            self._register(table, schema, folder)
-        else:
-            raise ValueError(f"{self.name_of(table)} exists and is not an external table")
+        self._register(table, schema, folder)
 
     def _publish_partitions(
         self, table: str, schema: StructType, column: str, folders: Mapping[int | None, str]
