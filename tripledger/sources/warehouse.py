@@ -81,7 +81,11 @@ class Warehouse:
 
     def create(self, table: str, schema: StructType, partition_by: str | None = None) -> None:
         """Create an empty table, unless it exists."""
-        self._register(table, schema, self._new_folder(table), partition_by)
+        if not self.exists(table):
+            folder = self._new_folder(table)
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).mkdirs(path)
+            self._register(table, schema, folder, partition_by)
 
     def widen(self, table: str, schema: StructType) -> None:
         """Add the columns of ``schema`` that ``table`` lacks. They are null in existing rows."""
