@@ -25,6 +25,20 @@ def test_missing_and_broken_files_do_not_stop_the_others(warehouse, tmp_path):
     assert tickets == [(1, "2,00", "1,00"), (2, "3,00", "3,00")]
 
 
+def test_a_file_repaired_in_place_is_loaded_on_request(spark, warehouse, tmp_path):
+    def trips_outcome(**options):
+        outcomes = extract(warehouse, str(tmp_path), 2025, **options).where("feed = 'trips'")
+        return rows_of(outcomes, "status", "rows_loaded")
+
+    export(tmp_path, TRIPS, "trip_id", ['"1'])
+    assert trips_outcome() == [("failed", 0)]
+    export(tmp_path, TRIPS, "trip_id", ['"1"'])
+    assert trips_outcome() == [("failed", 0)]
+    assert trips_outcome(retry_failed=True) == trips_outcome(retry_failed=True) == [("loaded", 1)]
+    with pytest.raises(ValueError, match="already extracted"):
+        import_raw(warehouse, {TRIPS: raw(spark, TRIPS, "trip_id", ["2"])})
+
+
 def test_loads_follow_earlier_rows_and_keep_unknown_columns(spark, warehouse, tmp_path):
     import_raw(warehouse, {TRIPS: raw(spark, TRIPS, "row_id load_id trip_id", [500, 4, "old"])})
     export(tmp_path / "file_id=10", TRIPS, "trip_id Nota", ["c", "note"])

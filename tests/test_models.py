@@ -73,11 +73,11 @@ def test_cost_model_beats_the_median_on_later_trips(spark, sample_data):
     assert error < 0.5 * median(abs(float(cost) - usual) for _, cost, _ in scored)
 
 
-def test_cost_features_do_not_depend_on_amounts(spark, odd_data):
+def test_trip_profiles_do_not_depend_on_amounts(spark, odd_data):
     trips, legs = read_silver(spark, odd_data, TRIPS), read_silver(spark, odd_data, LEGS)
     amounts = {name: F.lit(Decimal(1)) for name in trips.columns if name.endswith("_amount")}
     before, after = (
-        dict(trip_cost.trip_features(rows, legs).select("trip_id", "features").collect())
+        rows_of(trip_cost.trip_profiles(rows, legs), "trip_id", *trip_cost.PROFILE)
         for rows in (trips, trips.where("total_amount > 0").withColumns(amounts))
     )
     assert before and before == after
@@ -87,11 +87,11 @@ def test_cost_model_from_a_single_trip(spark, tmp_path):
     columns = "trip_id agency_name start_date end_date other_amount"
     trips = clean_trips(raw(spark, TRIPS, columns, ["x", "A", "1/1/2025", "1/1/2025", "12"]))
     legs = frame(spark, "trip_key bigint, transport_mode string, destination_state string", [])
-    examples, path = trip_cost.trip_features(trips, legs), str(tmp_path / "model")
+    examples, path = trip_cost.trip_profiles(trips, legs), str(tmp_path / "model")
     assert not trip_cost.train(examples.limit(0), path)
     assert rows_of(trip_cost.score(examples, None)) == [("x", 12, None)]
     assert trip_cost.train(examples, path)
-    assert rows_of(trip_cost.score(examples, path)) == [("x", 12, 12.0)]
+    assert rows_of(trip_cost.score(examples, path)) == [("x", 12, pytest.approx(12, rel=1e-11))]
 
 
 def test_mode_model_beats_the_commonest_mode_on_later_legs(spark, sample_data):

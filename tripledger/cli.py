@@ -52,7 +52,7 @@ def _create(args: argparse.Namespace) -> None:
 
 def _extract(args: argparse.Namespace) -> int:
     """Load new CSV exports into the raw tables."""
-    outcomes = materialize(extract(_warehouse(args), args.folder, args.year))
+    outcomes = materialize(extract(_warehouse(args), args.folder, args.year, args.retry_failed))
     _show(outcomes.orderBy("delivery_id", "feed"))
     return int(args.strict and not outcomes.where("status != 'loaded'").isEmpty())
 
@@ -125,9 +125,8 @@ def _queries(_: argparse.Namespace) -> None:
 
 def _query(args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of Parquet tables."""
-    rows = queries.catalog()[args.name](
-        SparkSession.getActiveSession() or build_session(), args.data_dir
-    )
+    spark = SparkSession.getActiveSession() or build_session()
+    rows = queries.catalog()[args.name](spark, args.data_dir)
     if args.output:
         rows.write.parquet(args.output)
     else:
@@ -155,6 +154,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--import-from", metavar="DATA_DIR", help="copy these raw Parquet tables in")
     sub = on_exports(command(_extract))
     sub.add_argument("--strict", action="store_true", help="exit 1 if a file failed or is missing")
+    sub.add_argument("--retry-failed", action="store_true", help="read failed files again")
     sub = on_exports(command(_watch))
     sub.add_argument("--every", help='keep watching at an interval such as "5 minutes"')
     command(_check)

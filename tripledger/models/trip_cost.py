@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.functions.text import fold
+from tripledger.operators.columns import with_costly_columns
 from tripledger.operators.joins import salted_join
 from tripledger.plans.silver import dated_trips
 from tripledger.runtime import materialize
@@ -22,65 +23,80 @@ from tripledger.runtime import materialize
 _AIR = "aereo"
 _TICKETED_SURFACE = ("rodoviario", "ferroviario", "fluvial")
 
+# All that the model knows about a trip. No amount is among it.
+PROFILE = ("duration_days", "urgent", "legs", "air_legs", "surface_legs", "foreign_legs")
+
 _FEATURE_SLOTS = 512
 _RIDGE = 1e-3
 _MAX_LOG_COST = math.log(1e17)
 
 
-def trip_features(trips: DataFrame, legs: DataFrame) -> DataFrame:
-    """The trips with sound dates and a cost, and the ``features`` of each; no amount is one."""
-    kinds = legs.groupBy(
-        "trip_key", "transport_mode", F.isnull("destination_state").alias("abroad")
-    ).count()
+def trip_profiles(trips: DataFrame, legs: DataFrame) -> DataFrame:
+    """The trips with sound dates and a cost: id, start, cost and the ``PROFILE`` columns."""
     mode = F.col("mode")
     leg_kinds = {
         "legs": F.lit(True),
         "air_legs": mode == _AIR,
         "surface_legs": mode.isin(*_TICKETED_SURFACE),
-        "foreign_legs": F.col("abroad") & (mode == _AIR),
+        "foreign_legs": (mode == _AIR) & F.isnull("destination_state"),
     }
     itineraries = (
-        kinds.withColumn("mode", fold("transport_mode"))
+        with_costly_columns(legs, {"mode": fold("transport_mode")})
         .groupBy("trip_key")
-        .agg(*(F.sum(F.when(kind, F.col("count"))).alias(name) for name, kind in leg_kinds.items()))
-    )
-    costed = materialize(
-        dated_trips(trips)
-        .where("total_amount > 0")
-        .select("trip_id", "trip_key", "start_date", "duration_days", "urgent", "total_amount")
+        .agg(*(F.count_if(kind).alias(name) for name, kind in leg_kinds.items()))
     )
+    shown = ["trip_id", "start_date", "total_amount"]
+    urgent = fold("urgent").eqNullSafe("sim").alias("urgent")
+    costed = dated_trips(trips).where("total_amount > 0")
+    costed = materialize(costed.select(*shown, "trip_key", "duration_days", urgent))
     described = salted_join(costed, itineraries, ["trip_key"], "left", spread_by="trip_id")
+    return described.fillna(0, list(leg_kinds)).select(*shown, *PROFILE)
 
-    def band(count: str, per_doubling: int) -> Column:
-        return F.floor(F.log2(F.col(count) + 1) * per_doubling).cast("string")
-
-    days = F.log(F.col("duration_days") + 0.5)
-    inputs = {
-        "log_days": days,
-        **{f"log_{name}": F.log1p(name) for name in leg_kinds},
-        **{f"days_by_{name}": days * F.log1p(name) for name in leg_kinds},
-        "shape": F.concat_ws("/", band("duration_days", 2), band("air_legs", 2)),
-        "reach": F.concat_ws("/", band("legs", 1), band("foreign_legs", 1)),
-        "haste": F.concat_ws("/", fold("urgent"), band("air_legs", 1)),
-    }
-    hasher = FeatureHasher(numFeatures=_FEATURE_SLOTS, inputCols=list(inputs), outputCol="features")
-    featured = hasher.transform(described.fillna(0, list(leg_kinds)).withColumns(inputs))
-    return featured.select("trip_id", "start_date", "total_amount", "features")
 
+def train(profiles: DataFrame, path: str) -> bool:
+    """Learn from rows of ``trip_profiles`` and save the model. False if there are none.
 
-def train(examples: DataFrame, path: str) -> bool:
-    """Learn from rows of ``trip_features`` and save the model. False if there are none."""
-    if examples.isEmpty():
+    Trips with the same profile are fitted as one weighted point. Exact sums and a fixed order
+    make the model independent of how the trips happen to be stored.
+    """
+    if profiles.isEmpty():
         return False
-    regression = LinearRegression(labelCol="log_cost", regParam=_RIDGE, solver="normal")
-    regression.fit(examples.withColumn("log_cost", F.log("total_amount"))).save(path)
+    log_cost = F.avg(F.log("total_amount").cast("decimal(18,12)")).cast("double").alias("log_cost")
+    points = profiles.groupBy(*PROFILE).agg(F.count("*").alias("trips"), log_cost).orderBy(*PROFILE)
+    regression = LinearRegression(
+        labelCol="log_cost", weightCol="trips", regParam=_RIDGE, solver="normal"
+    )
+    regression.fit(_with_features(points)).save(path)
     return True
 
 
-def score(examples: DataFrame, path: str | None) -> DataFrame:
+def score(profiles: DataFrame, path: str | None) -> DataFrame:
     """Each trip's cost and the ``predicted_amount`` of the model at ``path``, null without one."""
     predicted = F.lit(None).cast("double")
     if path:
-        examples = LinearRegressionModel.load(path).transform(examples)
-        predicted = F.round(F.exp(F.least("prediction", F.lit(_MAX_LOG_COST))), 2)
-    return examples.select("trip_id", "total_amount", predicted.alias("predicted_amount"))
+        profiles = LinearRegressionModel.load(path).transform(_with_features(profiles))
+        predicted = F.exp(F.least("prediction", F.lit(_MAX_LOG_COST)))
+    return profiles.select("trip_id", "total_amount", predicted.alias("predicted_amount"))
+
+
+def _with_features(profiles: DataFrame) -> DataFrame:
+    """Add ``features``: logarithms for the general slope, and crossed bands for what bends it."""
+
+    def band(count: str, per_doubling: int) -> Column:
+        return F.floor(F.log2(F.col(count) + 1) * per_doubling)
+
+    def crossed(one: Column, other: Column) -> Column:
+        return F.struct(one, other).cast("string")
+
+    days = F.log(F.col("duration_days") + 0.5)
+    leg_counts = [name for name in PROFILE if name.endswith("legs")]
+    inputs = {
+        "log_days": days,
+        **{f"log_{name}": F.log1p(name) for name in leg_counts},
+        **{f"days_by_{name}": days * F.log1p(name) for name in leg_counts},
+        "shape": crossed(band("duration_days", 2), band("air_legs", 2)),
+        "reach": crossed(band("legs", 1), band("foreign_legs", 1)),
+        "haste": crossed(F.col("urgent"), band("air_legs", 1)),
+    }
+    hasher = FeatureHasher(numFeatures=_FEATURE_SLOTS, inputCols=list(inputs), outputCol="features")
+    return hasher.transform(profiles.withColumns(inputs))

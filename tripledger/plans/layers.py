@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripledger.operators.columns import project_strict, union_labelled
+from tripledger.plans.extract import LOAD_LOG
 from tripledger.runtime import run_together
 from tripledger.schema import FEEDS, Feed
 from tripledger.sources.warehouse import Warehouse
@@ -32,6 +33,8 @@ def import_raw(warehouse: Warehouse, raw: Mapping[Feed, DataFrame]) -> None:
 
     Each load replaces the partition of its ``load_id``, so a repeated import adds nothing.
     """
+    if warehouse.partitions(LOAD_LOG):
+        raise ValueError("imported ids could clash with those of the files already extracted")
 
     def copy(feed: Feed) -> None:
         rows = project_strict(raw[feed], feed.raw_schema.names)

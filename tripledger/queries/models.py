@@ -18,10 +18,10 @@ from tripledger.sources.dataset import read_raw
 def trip_cost_model(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Learn costs from the trips that start before ``cutoff``, save the model, score the rest."""
     trips, legs = read_silver(spark, data_dir, TRIPS), read_silver(spark, data_dir, LEGS)
-    examples = materialize(trip_cost.trip_features(trips, legs))
+    profiles = materialize(trip_cost.trip_profiles(trips, legs))
     is_past, path = F.col("start_date") < cutoff, scratch_path(spark, "trip-cost-model")
-    trained = trip_cost.train(examples.where(is_past), path)
-    return trip_cost.score(examples.where(~is_past), path if trained else None)
+    trained = trip_cost.train(profiles.where(is_past), path)
+    return trip_cost.score(profiles.where(~is_past), path if trained else None)
 
 
 def transport_mode_model(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:

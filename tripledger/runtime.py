@@ -22,6 +22,9 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column expression makes building plans slow.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Let batches and streaming jobs reuse generated code instead of compiling it again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
@@ -57,6 +60,14 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tripledger-{application}/{purpose}-{uuid.uuid4().hex}"
 
 
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """Create ``folder`` on the file system where Spark would look for it, and return its URI."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    filesystem = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    filesystem.mkdirs(path)
+    return filesystem.makeQualified(path).toUri().toASCIIString()
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder and return a reader of the result.
 

@@ -17,6 +17,8 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tripledger.runtime import make_folder
+
 _MAX_NAME_LENGTH = 200
 
 
@@ -47,8 +49,8 @@ def unpack_archive(archive: DataFrame, folder: str) -> None:
     ``archive`` has ``delivery_id``, ``file_id``, ``file_name`` and ``file_bytes``. A file gets its
     name only when it is complete, so neither a watcher nor a retried task sees half of it.
     """
-    filesystem, root = FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
-    filesystem.create_dir(root)
+    uri = make_folder(archive.sparkSession, folder)
+    filesystem, root = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
     def write(files: Iterator[Row]) -> None:
         for file in files:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tripledger.operators.columns import literal, quoted
-from tripledger.runtime import run_together, scratch_path
+from tripledger.runtime import make_folder, run_together, scratch_path
 
 _GENERATION = "tripledger.generation"
 # <location>/<generation>/<table>/<write>, as made by ``Warehouse._new_folder``.
@@ -83,8 +83,7 @@ class Warehouse:
         """Create an empty table, unless it exists."""
         if not self.exists(table):
             folder = self._new_folder(table)
-            path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
-            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).mkdirs(path)
+            make_folder(self.spark, folder)
             self._register(table, schema, folder, partition_by)
 
     def widen(self, table: str, schema: StructType) -> None:
