@@ -42,6 +42,15 @@ def test_only_files_with_a_header_and_balanced_quotes_are_readable(spark, tmp_pa
     assert scan.records("data.csv").isEmpty()
 
 
+@pytest.mark.parametrize("split_bytes", [9, 2**27])
+def test_a_quote_inside_an_unquoted_cell_is_text(spark, tmp_path, settings, split_bytes):
+    settings("spark.sql.files.maxPartitionBytes", split_bytes)
+    text = 'a;b\n5" disk;x\n1;"two\n;"\nmid;dle\n3" nail;y\nsay "hi";"\n"\n'
+    wanted = list(csv.reader(io.StringIO(text), delimiter=";"))[1:]
+    scan = scan_of(spark, tmp_path, {"sound": text.encode(), "cut": b'a\n5" disk\n"cut off'})
+    assert rows_of(scan.records("data.csv"), "record_no", "cells") == list(enumerate(wanted, 1))
+
+
 def test_other_separator_and_encoding(spark, tmp_path):
     scan = scan_of(spark, tmp_path, {"1": "é|b\n€;|2".encode()}, separator="|", encoding="UTF-8")
     assert rows_of(scan.rows("data.csv", {"e": "é", "b": "b"}), "e", "b") == [("€;", "2")]

@@ -31,7 +31,8 @@ def not_null(column: str) -> Rule:
 
 def non_negative(column: str) -> Rule:
     """The amount written in the cell must not round to less than 0."""
-    return Rule(column, "negative", signed_amount(F.col(column)) < 0)
+    cell = F.col(column)
+    return Rule(column, "negative", cell.contains("-") & (signed_amount(cell) < 0))
 
 
 def max_length(column: str, code_points: int) -> Rule:
@@ -41,8 +42,10 @@ def max_length(column: str, code_points: int) -> Rule:
 def magnitude_below(column: str, limit: int) -> Rule:
     """The amount written in the cell must round to less than ``limit`` in size."""
     cell = F.col(column)
+    # Only a long cell or one with an exponent can be too large, so most are never parsed.
+    suspect = (F.octet_length(cell) >= len(str(limit))) | cell.contains("e") | cell.contains("E")
     too_large = F.coalesce(F.abs(signed_amount(cell)) >= limit, is_amount(cell))
-    return Rule(column, "out_of_range", too_large)
+    return Rule(column, "out_of_range", suspect & too_large)
 
 
 def check_rules(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:

@@ -19,6 +19,15 @@ _PARTS_PER_TASK = 8
 _SALT = "_salt"
 
 
+def touched_by(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of ``history`` whose ``key`` occurs in ``batch``.
+
+    An outer or anti join of a batch with a long history shuffles all of the history. Narrowing it
+    like this first lets Spark broadcast the batch's keys, whenever it finds them small enough.
+    """
+    return history.join(batch.select(key).distinct(), key, "left_semi")
+
+
 def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Estimate which keys would fill more than half of an evenly loaded shuffle task.
 

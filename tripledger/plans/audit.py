@@ -155,7 +155,10 @@ def _chain(stretches: DataFrame, keys: list[str], order: str) -> DataFrame:
 
 
 def legs_outside_trip_dates(trips: DataFrame, typed_legs: DataFrame) -> DataFrame:
-    """The trips with legs that depart before their first day or after their last."""
+    """The trips with legs that depart before their first day or after their last.
+
+    Legs are counted per key and day first, so a trip meets at most one row per calendar day.
+    """
     period = ["trip_id", "start_date", "end_date"]
     departures = (
         require_not_null(typed_legs, ["origin_date"])

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.operators.columns import union_all, union_labelled
+from tripledger.operators.joins import touched_by
 from tripledger.operators.ranking import dedup_first
 from tripledger.operators.tallies import add_tallies, count_children, tally, tally_pairs
 from tripledger.plans import gold
@@ -76,7 +77,7 @@ def record_trips(state: BatchState, raw_trips: DataFrame, any_order: bool) -> Da
     ignored. If rows may come in ``any_order``, one with a lower ``row_id`` replaces it.
     """
     incoming = clean_trips(raw_trips, keep=["row_id"]).select(*_TRIP_STATE, F.lit(1).alias("sign"))
-    logged = state.earlier("trips", like=incoming)
+    logged = touched_by(state.earlier("trips", like=incoming), raw_trips, "trip_id")
     if not any_order:
         return state.store("trips", incoming.join(logged, "trip_id", "left_anti"))
 
@@ -113,7 +114,7 @@ def destination_changes(state: BatchState, trip_changes: DataFrame, visits: Data
 
     all_visits = state.earlier("visits", like=visits).unionByName(visits)
     visited = visits.select(F.col("key").alias("trip_key"))
-    earlier_trips = state.earlier("trips", like=trip_changes).join(visited, "trip_key", "left_semi")
+    earlier_trips = touched_by(state.earlier("trips", like=trip_changes), visited, "trip_key")
     return union_all(
         [tally_pairs(costs(trip_changes), all_visits), tally_pairs(costs(earlier_trips), visits)]
     )

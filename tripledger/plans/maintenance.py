@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tripledger.functions.text import content_digest
 from tripledger.operators.columns import union_all
-from tripledger.operators.joins import salted_join
+from tripledger.operators.joins import salted_join, touched_by
 from tripledger.operators.ordered import version_history
 from tripledger.operators.ranking import dedup_first
 from tripledger.plans.layers import per_feed
@@ -30,7 +30,8 @@ def merge_new_trips(warehouse: Warehouse, table: str, raw_batch: DataFrame, labe
     trips = clean_trips(raw_batch, keep=["row_id"]).withColumn("source_batch", F.lit(label))
     merges = warehouse.partitions(table)
     if merges:
-        trips = trips.join(warehouse.read(table), "trip_id", "left_anti")
+        known = touched_by(warehouse.read(table), raw_batch, "trip_id")
+        trips = trips.join(known, "trip_id", "left_anti")
     warehouse.put_partition(table, trips, "merge_no", max(merges, default=0) + 1)
 
 
@@ -47,7 +48,8 @@ def upsert_latest_trips(warehouse: Warehouse, table: str, raw_batch: DataFrame)
         return
 
     stored = warehouse.read(table)
-    versions = stored.select("trip_id", F.col("row_id").alias("stored_row_id"), "change_kind")
+    known = touched_by(stored, raw_batch, "trip_id")
+    versions = known.select("trip_id", F.col("row_id").alias("stored_row_id"), "change_kind")
     change_kind = (
         F.when(F.isnull("stored_row_id"), "inserted")
         .when(F.col("row_id") > F.col("stored_row_id"), "updated")

@@ -3,8 +3,8 @@
 ``spark.read.csv`` binds every file to one header by position, and with ``multiLine`` it gives a
 whole file to one task. An export is often a single huge file per year, so here Spark splits the
 files at any line, and a small job finds the records before Spark's CSV parser reads their cells.
-A line starts a record exactly if an even number of quotes precedes it in the file: each split
-counts its own quotes and records, and a window over a file's splits carries the counts along.
+A line starts a record unless it begins inside a quoted cell. Each split counts its records for
+both ways that it may begin, and a window over a file's splits then picks the way that applies.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from functools import cached_property
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tripledger.functions.text import clean_header
@@ -22,6 +22,9 @@ from tripledger.operators.columns import null_tokens
 from tripledger.runtime import materialize
 
 _SPLIT = ["path", "split"]
+# The two ways that a line or a split may begin: outside or inside a quoted cell.
+_WAYS = ("outside", "inside")
+_OPEN_QUOTE = '"(?:[^"]++|"")*+'
 _MAX_CELLS = 1_000_000
 # A code point that no text contains. The parser's own choice is NUL, which it then drops.
 _NO_CHARACTER = chr(0xFFFE)
@@ -31,8 +34,8 @@ class CsvScan:
     """One pass over a set of CSV files, from which headers and records can then be taken.
 
     Records end at LF or CRLF. Empty lines outside quotes and a leading UTF-8 byte order mark are
-    skipped. A file is unreadable if it ends inside a quoted cell or has no header in its first
-    split, which is megabytes long.
+    skipped. A file is unreadable if it has an odd number of quotes, ends inside a quoted cell or
+    has no header in its first split, which is megabytes long.
     """
 
     def __init__(
@@ -45,7 +48,8 @@ class CsvScan:
         """Read the files whose URIs are ``paths``. The encoding must extend ASCII."""
         self._separator = separator
         self._carried: list[str] = []
-        self._lines = materialize(_count_within_splits(_read_lines(spark, paths, encoding)))
+        lines = _read_lines(spark, paths, encoding)
+        self._lines = materialize(_count_within_splits(lines, separator))
         headers = _headers(self._lines, separator)
         self._splits = materialize(_carry_across_splits(self._lines).join(headers, "path"))
 
@@ -142,47 +146,85 @@ def _read_lines(spark: SparkSession, paths: Sequence[str], encoding: str) -> Dat
     )
 
 
-def _count_within_splits(lines: DataFrame) -> DataFrame:
-    """Count the records started so far in a split, both ways that the split may begin.
+def _follow_quotes(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Work out which of a series of lines or splits begin inside a quoted cell.
 
-    ``started_even`` is right if it begins outside quotes, and ``started_odd`` if inside.
+    A step says whether it ends inside one as ``open_from_<way>``, for each way that it may begin.
+    It gains ``continued_if_<way>``, for each way that the series may begin. A step keeps the
+    state, flips it or settles it, so only the flips since the last settling step matter.
     """
-    so_far = Window.partitionBy(_SPLIT).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    filled, odd_before = F.col("line") != "", F.col("odd_before")
-    quotes_before = F.sum("quotes").over(so_far) - F.col("quotes")
-    return lines.withColumn("odd_before", _is_odd(quotes_before)).withColumns(
-        {
-            "started_even": F.count_if(filled & ~odd_before).over(so_far),
-            "started_odd": F.count_if(filled & odd_before).over(so_far),
-        }
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    opens, stays_open = F.col("open_from_outside"), F.col("open_from_inside")
+    settling = F.when(opens == stays_open, F.col("flips") + opens.cast("int"))
+    continued = {
+        f"continued_if_{way}": _is_odd(F.col("flips") + F.coalesce("settled", F.lit(start)))
+        for start, way in enumerate(_WAYS)
+    }
+    return (
+        steps.withColumn("flips", F.count_if(opens & ~stays_open).over(earlier))
+        .withColumn("settled", F.last(settling, ignorenulls=True).over(earlier))
+        .withColumns(continued)
+        .drop("flips", "settled")
     )
 
 
-def _carry_across_splits(lines: DataFrame) -> DataFrame:
-    """One row per split of each file with balanced quotes, saying how the split begins."""
-    splits = lines.groupBy(*_SPLIT, "file_name").agg(
-        F.sum("quotes").alias("quotes"),
-        F.max("started_even").alias("started_even"),
-        F.max("started_odd").alias("started_odd"),
+def _ends_open(continued: Column) -> Column:
+    return F.when(continued, F.col("open_from_inside")).otherwise(F.col("open_from_outside"))
+
+
+def _as_split_begins(name: str) -> Column:
+    """Of the columns ``<name>_if_<way>``, the one for the way that the split does begin."""
+    inside, outside = F.col(f"{name}_if_inside"), F.col(f"{name}_if_outside")
+    return F.when(F.col("begins_inside"), inside).otherwise(outside)
+
+
+def _cell_pattern(separator: str) -> str:
+    """One whole cell. A quote has a meaning only as its first character."""
+    return f'(?:{_OPEN_QUOTE}"|(?!"))[^{re.escape(separator)}]*+'
+
+
+def _count_within_splits(lines: DataFrame, separator: str) -> DataFrame:
+    """Add ``started_if_<way>``, the records started so far in a split that begins that way."""
+    unclosed = rf"\A(?:{_cell_pattern(separator)}{re.escape(separator)})*+{_OPEN_QUOTE}\z"
+    odd = _is_odd(F.col("quotes"))
+    steps = lines.withColumns(
+        {"open_from_outside": odd & F.col("line").rlike(unclosed), "open_from_inside": ~odd}
     )
+    in_order = Window.partitionBy(_SPLIT).orderBy("line_no")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    starts = {way: (F.col("line") != "") & ~F.col(f"continued_if_{way}") for way in _WAYS}
+    return _follow_quotes(steps, in_order).withColumns(
+        {f"started_if_{way}": F.count_if(starts[way]).over(so_far) for way in _WAYS}
+    )
+
+
+def _carry_across_splits(lines: DataFrame) -> DataFrame:
+    """One row per split of each file that is not cut off, saying how the split begins."""
+    summary = {"quotes": F.sum("quotes")}
+    for way in _WAYS:
+        summary[f"started_if_{way}"] = F.max(f"started_if_{way}")
+        summary[f"open_from_{way}"] = F.max_by(_ends_open(F.col(f"continued_if_{way}")), "line_no")
+    splits = lines.groupBy(*_SPLIT, "file_name").agg(*(c.alias(n) for n, c in summary.items()))
+
     file = Window.partitionBy("path")
     so_far = file.orderBy("split")
-    quotes_before = F.sum("quotes").over(so_far) - F.col("quotes")
-    carried = splits.withColumn("starts_inside", _is_odd(quotes_before)).select(
-        *_SPLIT,
-        "file_name",
-        "starts_inside",
-        (F.sum(_started()).over(so_far) - _started()).alias("records_before"),
-        (F.sum(_started()).over(file) - 1).alias("record_count"),
-        _is_odd(F.sum("quotes").over(file)).alias("cut_off"),
+    started = _as_split_begins("started")
+    left_open = F.max_by(_ends_open(F.col("begins_inside")), "split").over(file)
+    carried = (
+        _follow_quotes(splits, so_far)
+        .withColumnRenamed("continued_if_outside", "begins_inside")
+        .select(
+            *_SPLIT,
+            "file_name",
+            "begins_inside",
+            (F.sum(started).over(so_far) - started).alias("records_before"),
+            (F.sum(started).over(file) - 1).alias("record_count"),
+            (left_open | _is_odd(F.sum("quotes").over(file))).alias("cut_off"),
+        )
     )
     return carried.where("NOT cut_off").drop("cut_off")
 
 
-def _started() -> Column:
-    return F.when(F.col("starts_inside"), F.col("started_odd")).otherwise(F.col("started_even"))
-
-
 def _joined_lines() -> Column:
     """Aggregate: the lines of one record as one text."""
     in_order = F.sort_array(F.collect_list(F.struct("split", "line_no", "line")))
@@ -190,23 +232,24 @@ def _joined_lines() -> Column:
 
 
 def _headers(lines: DataFrame, separator: str) -> DataFrame:
-    """The cleaned ``header`` of each ``path``: its first record, cut at unquoted separators."""
-    name = f'((?:"[^"]*"|[^"{re.escape(separator)}]+)*+){re.escape(separator)}'
+    """The cleaned ``header`` of each ``path``: the cells of its first record."""
+    name = f"({_cell_pattern(separator)}){re.escape(separator)}"
     names = F.regexp_extract_all(F.concat("line", F.lit(separator)), F.lit(name))
+    unfinished = F.max_by(_ends_open(F.col("continued_if_outside")), "line_no")
     return (
-        lines.where("split = 0 AND started_even = 1 AND (odd_before OR line != '')")
+        lines.where("split = 0 AND started_if_outside = 1 AND (continued_if_outside OR line != '')")
         .groupBy("path")
-        .agg(_joined_lines().alias("line"), F.sum("quotes").alias("quotes"))
-        .where(~_is_odd(F.col("quotes")))
+        .agg(_joined_lines().alias("line"), unfinished.alias("unfinished"))
+        .where("NOT unfinished")
         .select("path", F.transform(names, clean_header).alias("header"))
     )
 
 
 def _join_lines(lines: DataFrame, record: Sequence[str]) -> DataFrame:
     """One ``line`` per data record. Only the few records that span several lines are shuffled."""
-    numbered = lines.withColumn("record_no", F.col("records_before") + _started() - 1)
-    data = numbered.where("record_no > 0")
-    complete = (F.col("odd_before") == F.col("starts_inside")) & ~_is_odd(F.col("quotes"))
+    record_no = F.col("records_before") + _as_split_begins("started") - 1
+    data = lines.withColumn("record_no", record_no).where("record_no > 0")
+    complete = ~_as_split_begins("continued") & ~F.col("open_from_outside")
     single = data.where(complete & (F.col("line") != "")).select(*record, "line")
     spanning = data.where(~complete).groupBy(*record).agg(_joined_lines().alias("line"))
     return single.unionByName(spanning)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripledger.operators.columns import union_labelled
-from tripledger.operators.joins import salted_join
+from tripledger.operators.joins import salted_join, touched_by
 from tripledger.plans.incremental import BATCH, BatchState
 from tripledger.plans.silver import clean_payments, keyed_rows, valid_trip_rows
 from tripledger.runtime import materialize
@@ -51,7 +51,7 @@ def follow_unmatched_payments(
 
         payments = materialize(batch.where("feed = 'payments'").select(_ALERT_COLUMNS))
         payments = state.previous("waiting", like=payments).unionByName(payments)
-        awaited = _first_arrivals(arrivals.join(payments.select("trip_key").distinct(), "trip_key"))
+        awaited = _first_arrivals(touched_by(arrivals, payments, "trip_key"))
         unmatched = (
             salted_join(payments, awaited, ["trip_key"], "left", spread_by="row_id")
             .where(F.isnull("arrived_at") | (F.col("arrived_at") > deadline))

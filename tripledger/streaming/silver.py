@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripledger.operators.columns import union_all
+from tripledger.operators.joins import touched_by
 from tripledger.plans.incremental import BATCH
 from tripledger.plans.quality import rejected_rows
 from tripledger.plans.silver import clean_payments, clean_trips
@@ -44,7 +45,8 @@ def merge_trips(warehouse: Warehouse, raw_batch: DataFrame, batch_no: int) -> No
         return
 
     stored = warehouse.read(LIVE_TRIPS)
-    homes = stored.select("trip_id", F.col("row_id").alias("stored_row_id"), BATCH)
+    known = touched_by(stored, raw_batch, "trip_id")
+    homes = known.select("trip_id", F.col("row_id").alias("stored_row_id"), BATCH)
     winners = materialize(
         incoming.join(homes, "trip_id", "left")
         .where("stored_row_id IS NULL OR row_id < stored_row_id")
