@@ -7,9 +7,11 @@ import re
 import pytest
 
 from tests.builders import plan_of
+from tripledger.operators.joins import touched_by
 from tripledger.plans import gold
 from tripledger.queries.support import read_silver
 from tripledger.schema import CHILD_FEEDS, LEGS, TRIP_AMOUNTS, TRIPS
+from tripledger.sources.dataset import read_raw
 
 
 @pytest.fixture(autouse=True)
@@ -37,6 +39,13 @@ def test_a_ranking_reads_only_its_columns_and_sorts_nothing_globally(spark, samp
     assert "rangepartitioning" not in plan
 
 
+def test_a_small_batch_does_not_shuffle_the_history(spark, sample_data, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", 2**20)
+    history = spark.range(10**12).selectExpr("string(id) AS trip_id")
+    plan = plan_of(touched_by(history, read_raw(spark, sample_data, TRIPS), "trip_id"))
+    assert "Exchange" not in plan.split("Range")[0]
+
+
 def test_legs_are_counted_and_their_key_parsed_once_before_they_meet_trips(spark, sample_data):
     trips, legs = (read_silver(spark, sample_data, feed) for feed in (TRIPS, LEGS))
     legs_side = plan_of(gold.top_destinations(trips, legs)).split("Join")[1].split("FileScan")[0]

@@ -50,7 +50,7 @@ def traveler_identities(raw_trips: DataFrame) -> DataFrame:
     rows = named_trips(raw_trips).select(
         "row_id",
         fold("traveler_name").alias("name"),
-        # Intermediate results go to the shared folder, where tax ids have no place.
+        # Intermediate results go to the shared folder, so they do not spell the tax id out.
         F.sha2("traveler_tax_id", 256).alias("tax_id"),
         "agency_code",
     )

@@ -24,6 +24,7 @@ from tripledger.runtime import materialize
 _SPLIT = ["path", "split"]
 # The two ways that a line or a split may begin: outside or inside a quoted cell.
 _WAYS = ("outside", "inside")
+# A quoted cell up to, but without, its closing quote.
 _OPEN_QUOTE = '"(?:[^"]++|"")*+'
 _MAX_CELLS = 1_000_000
 # A code point that no text contains. The parser's own choice is NUL, which it then drops.
