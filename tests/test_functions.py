@@ -27,7 +27,9 @@ def test_whole_numbers(spark):
     cases = {
         "007": 7,
         " \t7\r\n": 7,
+        "\v7\f": 7,
         "+7.": 7,
+        "-0.5": 0,
         "12.7": 12,
         "-12.7": -12,
         "12." + "9" * 60: 12,

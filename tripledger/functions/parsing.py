@@ -13,8 +13,9 @@ from tripledger.functions.money import AMOUNT
 
 # Groups: sign, digits before the point, digits after it, exponent.
 _NUMBER = r"\A\s*+([+-]?)(?=\.?\d)(\d*+)\.?+(\d*+)(?:[eE]([+-]?\d++))?\s*+\z"
-# The usual spellings, which can be cast as they are.
+# The usual spellings, which are read many times faster than the general form.
 _PLAIN_INTEGER = r"\A\d+\z"
+_NO_EXPONENT = r"\A\s*[+-]?\d+(?:\.\d*)?\s*\z"
 _PLAIN_AMOUNT = r"\A\d+,\d\d\z"
 # Day/month/year. The calendar has no year 0.
 _DATE = r"\A\d\d?/\d\d?/(?!0000)\d{4}\z"
@@ -35,6 +36,7 @@ def whole_number(cell: Column, integer_type: str = "bigint") -> Column:
     width = F.least(F.greatest(width, F.lit(0)), F.lit(_TOO_MANY_DIGITS)).cast("int")
     return (
         F.when(cell.rlike(_PLAIN_INTEGER), cell)
+        .when(cell.rlike(_NO_EXPONENT), F.substring_index(cell, ".", 1))
         .when(cell.rlike(_NUMBER), F.concat(sign, F.lit("0"), F.rpad(significant, width, "0")))
         .try_cast(integer_type)
     )

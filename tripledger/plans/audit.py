@@ -157,29 +157,38 @@ def _chain(stretches: DataFrame, keys: list[str], order: str) -> DataFrame:
 def legs_outside_trip_dates(trips: DataFrame, typed_legs: DataFrame) -> DataFrame:
     """The trips with legs that depart before their first day or after their last.
 
-    Legs are counted per key and day first, so a trip meets at most one row per calendar day.
+    Trips are never paired with legs. A running count of each key's departures per calendar day
+    is read off on the eve and on the last day of each of the key's distinct periods.
     """
-    period = ["trip_id", "start_date", "end_date"]
+    period = ["trip_key", "start_date", "end_date"]
+    trips = materialize(dated_trips(trips).select("trip_id", *period))
     departures = (
         require_not_null(typed_legs, ["origin_date"])
         .groupBy("trip_key", "origin_date")
-        .agg(F.count("*").alias("legs"))
+        .agg(F.count("*").alias("legs"), F.col("origin_date").alias("day"))
     )
-    days_early = F.datediff("start_date", "origin_date")
-    days_late = F.datediff("origin_date", "end_date")
-    trips = materialize(dated_trips(trips).select("trip_key", *period))
-    return (
-        salted_join(trips, departures, ["trip_key"], spread_by="trip_id")
-        .groupBy("trip_key", *period)
+    eve_and_end = F.explode(F.array(F.date_sub("start_date", 1), "end_date")).alias("day")
+    readings = trips.select(period).distinct().select("*", eve_and_end, F.lit(0).alias("legs"))
+
+    key = Window.partitionBy("trip_key")
+    timeline = union_all([departures, readings]).select(
+        *period,
+        F.sum("legs").over(key.orderBy("day")).alias("departed"),
+        F.sum("legs").over(key).alias("leg_count"),
+        F.datediff("start_date", F.min("origin_date").over(key)).alias("days_early"),
+        F.datediff(F.max("origin_date").over(key), "end_date").alias("days_late"),
+    )
+    findings = (
+        timeline.where("days_early > 0 OR days_late > 0")
+        .groupBy(*period, "leg_count")
         .agg(
-            F.sum("legs").alias("leg_count"),
-            F.sum(F.when(days_early > 0, F.col("legs")).otherwise(0)).alias("early_legs"),
-            F.sum(F.when(days_late > 0, F.col("legs")).otherwise(0)).alias("late_legs"),
-            F.max(F.greatest(days_early, days_late)).alias("max_days_off"),
+            F.min("departed").alias("early_legs"),
+            (F.col("leg_count") - F.max("departed")).alias("late_legs"),
+            F.max(F.greatest("days_early", "days_late")).alias("max_days_off"),
         )
-        .where("max_days_off > 0")
-        .drop("trip_key")
     )
+    found = salted_join(trips, findings, period, spread_by="trip_id")
+    return found.select("trip_id", *findings.drop("trip_key").columns)
 
 
 def overlapping_trips(trips: DataFrame) -> DataFrame:

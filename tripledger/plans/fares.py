@@ -43,7 +43,7 @@ def ticket_lead_time(trips: DataFrame, tickets: DataFrame) -> DataFrame:
     """The mean fare by the trip's urgency and the days from ticket issue to trip start.
 
     ``tickets`` must have kept ``issue_date``. Both sides are counted per key and day before they
-    meet, so a hot key joins at most once per calendar day.
+    meet, so the calendar limits what a hot key can join, however many rows it has.
     """
     issued = (
         conform_dates(tickets.where("fare > 0"), ["issue_date"])
