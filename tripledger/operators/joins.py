@@ -54,6 +54,7 @@ def salted_join(
     *,
     spread_by: str,
     hot: HotKeys | None = None,
+    also_on: Sequence[str] = (),
 ) -> DataFrame:
     """Join ``many``, in which keys may be hot, to ``few``, which has few rows per key.
 
@@ -62,6 +63,7 @@ def salted_join(
     this: it skips joins that reuse the shuffle of an aggregate, which ``few`` usually is.
 
     ``hot`` saves probing ``many`` when its hot keys are known or cheaper to find elsewhere.
+    ``also_on`` are further columns that must be equal but play no part in what is hot.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the rows that salting copies")
@@ -75,4 +77,4 @@ def salted_join(
     parts = F.when(key.isin(list(hot)), parts_of[key]).otherwise(1)
     spread = many.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), parts).cast("int"))
     copied = few.withColumn(_SALT, F.explode(F.sequence(F.lit(0), parts - 1)))
-    return spread.join(copied, [*on, _SALT], how).drop(_SALT)
+    return spread.join(copied, [*on, *also_on, _SALT], how).drop(_SALT)
