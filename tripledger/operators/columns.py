@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from tripledger.functions.text import NULL_TOKENS
 
@@ -21,6 +22,11 @@ def literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def column_list(fields: Iterable[StructField]) -> str:
+    """``fields`` as the columns of an SQL table."""
+    return ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in fields)
+
+
 def with_costly_columns(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add new columns that are computed once per row, whatever is done with them later.
 

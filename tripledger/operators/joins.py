@@ -5,10 +5,10 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripledger.runtime import shuffle_width
+from tripledger.runtime import materialize_by, shuffle_width
 
 HotKeys = Mapping[int, int]
 """The hash of each hot key, with the number of parts to split its rows into."""
@@ -71,10 +71,36 @@ def salted_join(
     if not hot:
         return many.join(few, list(on), how)
 
+    parts = _parts(many, on, hot)
+    spread, copied = _spread(many, parts, spread_by), _copied(few, parts)
+    return spread.join(copied, [*on, *also_on, _SALT], how).drop(_SALT)
+
+
+class StoredSide:
+    """The large, fixed side of a join that is repeated, salted and bucketed once by ``key``."""
+
+    def __init__(self, many: DataFrame, key: str, spread_by: str, hot: HotKeys) -> None:
+        self._on, self._parts = [key, _SALT], _parts(many, [key], hot)
+        self._rows = materialize_by(_spread(many, self._parts, spread_by), self._on)
+
+    def join(self, few: DataFrame) -> DataFrame:
+        """An inner join that shuffles only ``few``."""
+        return self._rows.join(_copied(few, self._parts), self._on).drop(_SALT)
+
+
+def _parts(many: DataFrame, on: Sequence[str], hot: HotKeys) -> Column:
+    """Into how many parts the rows of a key are split."""
+    if not hot:
+        return F.lit(1)
     # Equal keys of different types hash differently, so both sides hash the types of ``many``.
     key = F.xxhash64(*(F.col(name).try_cast(many.schema[name].dataType) for name in on))
     parts_of = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
-    parts = F.when(key.isin(list(hot)), parts_of[key]).otherwise(1)
-    spread = many.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), parts).cast("int"))
-    copied = few.withColumn(_SALT, F.explode(F.sequence(F.lit(0), parts - 1)))
-    return spread.join(copied, [*on, *also_on, _SALT], how).drop(_SALT)
+    return F.when(key.isin(list(hot)), parts_of[key]).otherwise(1)
+
+
+def _spread(many: DataFrame, parts: Column, spread_by: str) -> DataFrame:
+    return many.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), parts).cast("int"))
+
+
+def _copied(few: DataFrame, parts: Column) -> DataFrame:
+    return few.withColumn(_SALT, F.explode(F.sequence(F.lit(0), parts - 1)))

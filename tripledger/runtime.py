@@ -2,14 +2,25 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
+import threading
+import time
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+import zipfile
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
+from datetime import timedelta
+from pathlib import Path
 from typing import TypeVar
 
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tripledger.operators.columns import column_list, literal, quoted
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -27,6 +38,11 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
+_CODE_ARCHIVE = "tripledger-workers.zip"
+_shipping = threading.Lock()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or return the running one. The jobs also work with any other session."""
@@ -60,14 +76,67 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tripledger-{application}/{purpose}-{uuid.uuid4().hex}"
 
 
+def idle_scratch_folders(spark: SparkSession, idle_for: timedelta) -> list[str]:
+    """The scratch folders of any application that nothing has been added to for ``idle_for``.
+
+    An intermediate result is not needed once its job or micro-batch has ended, so with a time
+    longer than any of those takes, these folders can be expired.
+    """
+    filesystem, pattern = _located(spark, f"{shared_folder(spark)}/tripledger-*/step-*")
+    limit = 1000 * (time.time() - idle_for.total_seconds())
+    idle = (entry for entry in filesystem.globStatus(pattern) if entry.getModificationTime() <= limit)
+    return sorted(entry.getPath().toString() for entry in idle)
+
+
+def _located(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The file system where Spark would look for ``path``, and the path in Hadoop's form."""
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
 def make_folder(spark: SparkSession, folder: str) -> str:
-    """Create ``folder`` on the file system where Spark would look for it, and return its URI."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    filesystem = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    """Create ``folder`` and return its URI."""
+    filesystem, path = _located(spark, folder)
     filesystem.mkdirs(path)
     return filesystem.makeQualified(path).toUri().toASCIIString()
 
 
+def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths under ``folder`` that match ``pattern``."""
+    filesystem, path = _located(spark, f"{folder}/{pattern}")
+    return [entry.getPath().toString() for entry in filesystem.globStatus(path) or ()]
+
+
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    filesystem, path = _located(spark, folder)
+    return filesystem.getContentSummary(path).getLength()
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Make the library importable in Python tasks, and keep their batches of long texts small.
+
+    A batch size that the session has set itself is left as it is.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    with _shipping:
+        if not any(path.endswith(_CODE_ARCHIVE) for path in spark.sparkContext.listFiles):
+            spark.sparkContext.addPyFile(_write_code_archive(spark))
+
+
+def _write_code_archive(spark: SparkSession) -> str:
+    package, content = Path(__file__).parent, io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for source in package.rglob("*.py"):
+            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+
+    folder = scratch_path(spark, "code")
+    filesystem, path = _located(spark, f"{folder}/{_CODE_ARCHIVE}")
+    with closing(filesystem.create(path)) as stream:
+        stream.write(content.getvalue())
+    return f"{make_folder(spark, folder)}/{_CODE_ARCHIVE}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder and return a reader of the result.
 
@@ -79,6 +148,50 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def materialize_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``materialize`` in buckets sorted by ``keys``, so that joins on them shuffle only the rest."""
+    spark = df.sparkSession
+    path, buckets = scratch_path(spark, "step"), shuffle_width(spark)
+    write_buckets(df.repartition(buckets, *keys), path, keys, buckets)
+    return read_buckets(spark, df.schema, path, keys, buckets)
+
+
+def write_buckets(df: DataFrame, folder: str, keys: Sequence[str], buckets: int) -> None:
+    """Write ``df`` to a new folder as Parquet files that are bucketed and sorted by ``keys``."""
+    table = f"buckets_{uuid.uuid4().hex}"
+    df.write.format("parquet").bucketBy(buckets, *keys).sortBy(*keys).saveAsTable(table, path=folder)
+    # Bucketing needs a catalog entry. The table is external, so its files outlive the entry.
+    df.sparkSession.sql(f"DROP TABLE {table}")
+
+
+def read_buckets(
+    spark: SparkSession, schema: StructType, folder: str, keys: Sequence[str], buckets: int
+) -> DataFrame:
+    """What ``write_buckets`` wrote, read in such a way that Spark knows of the buckets."""
+    table, columns = f"buckets_{uuid.uuid4().hex}", ", ".join(map(quoted, keys))
+    spark.sql(
+        f"CREATE TABLE {table} ({column_list(schema)}) USING parquet CLUSTERED BY ({columns}) "
+        f"SORTED BY ({columns}) INTO {buckets} BUCKETS LOCATION {literal(folder)}"
+    )
+    reader = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")
+    return reader
+
+
+def pinned(df: DataFrame, tasks: Iterable[int] | None = None) -> DataFrame:
+    """``df`` with its physical plan fixed: every use has the same file splits and shuffle output.
+
+    Nothing is stored and the lineage is kept, so what an executor loses is computed again.
+    ``tasks`` names the partitions to keep; the others are not even read.
+    """
+    spark, plan = df.sparkSession, df._jdf
+    rows = plan.queryExecution().toRdd()
+    if tasks is not None:
+        wanted = spark._jvm.PythonUtils.toSeq(sorted(tasks)).toSet()
+        rows = spark._jvm.org.apache.spark.rdd.PartitionPruningRDD.create(rows, wanted)
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(rows, plan.schema(), False), spark)
+
+
 def run_together(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
