@@ -10,15 +10,22 @@ from __future__ import annotations
 
 import re
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tripledger.operators.columns import literal
 from tripledger.operators.joins import salted_join
-from tripledger.runtime import materialize, scratch_path, shuffle_width
+from tripledger.runtime import (
+    glob,
+    materialize,
+    read_buckets,
+    scratch_path,
+    shuffle_width,
+    write_buckets,
+)
 
 MIN_LENGTH = 40
 MIN_DOCUMENTS = 5
@@ -26,7 +33,7 @@ MIN_DOCUMENTS = 5
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _ENTRY = "hash binary, documents bigint, keeper bigint"
-_RUN_NAME = re.compile(r"batches-(\d+)-(\d+)-level-(\d+)-buckets-(\d+)-\w+")
+_RUN_FOLDER = re.compile(r".*/batches-(\d+)-(\d+)-level-(\d+)-buckets-(\d+)-\w+")
 
 
 @dataclass(frozen=True, order=True)
@@ -37,7 +44,7 @@ class Run:
     last: int
     level: int
     buckets: int
-    folder: str
+    folder: str = field(compare=False)
 
 
 class LineIndex:
@@ -59,7 +66,6 @@ class LineIndex:
         for run in sorted(self._complete_runs(), key=lambda run: (run.first, -run.last)):
             if not self.runs or run.first > self.runs[-1].last:
                 self.runs.append(run)
-        self._readers: dict[Run, DataFrame] = {}
 
     def add(self, batch: int, lines: DataFrame) -> None:
         """Take in the ``hashed_lines`` of documents that no earlier batch held.
@@ -110,30 +116,17 @@ class LineIndex:
         return self.runs[0].buckets if self.runs else shuffle_width(self.spark)
 
     def _write(self, entries: DataFrame, first: int, last: int, level: int) -> Run:
-        unique, buckets = uuid.uuid4().hex, self._buckets()
-        folder = f"{self.folder}/batches-{first}-{last}-level-{level}-buckets-{buckets}-{unique}"
-        writer = entries.write.format("parquet").bucketBy(buckets, "hash").sortBy("hash")
-        writer.saveAsTable(f"line_run_{unique}", path=folder)
-        # Bucketing needs a catalog entry. The table is external, so its files outlive the entry.
-        self.spark.sql(f"DROP TABLE line_run_{unique}")
-        return Run(first, last, level, buckets, folder)
+        name = f"batches-{first}-{last}-level-{level}-buckets-{self._buckets()}-{uuid.uuid4().hex}"
+        run = Run(first, last, level, self._buckets(), f"{self.folder}/{name}")
+        write_buckets(entries, run.folder, ["hash"], run.buckets)
+        return run
 
     def _read(self, run: Run) -> DataFrame:
-        if run not in self._readers:
-            table = f"line_run_{uuid.uuid4().hex}"
-            self.spark.sql(
-                f"CREATE TABLE {table} ({_ENTRY}) USING parquet CLUSTERED BY (hash) "
-                f"SORTED BY (hash) INTO {run.buckets} BUCKETS LOCATION {literal(run.folder)}"
-            )
-            self._readers[run] = self.spark.table(table)
-            self.spark.sql(f"DROP TABLE {table}")
-        return self._readers[run]
+        return read_buckets(self.spark, StructType.fromDDL(_ENTRY), run.folder, ["hash"], run.buckets)
 
     def _complete_runs(self) -> list[Run]:
-        markers = self.spark._jvm.org.apache.hadoop.fs.Path(self.folder, "batches-*/_SUCCESS")
-        found = markers.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(markers)
-        names = (_RUN_NAME.fullmatch(file.getPath().getParent().getName()) for file in found or ())
-        return [Run(*map(int, name.groups()), f"{self.folder}/{name[0]}") for name in names if name]
+        found = map(_RUN_FOLDER.match, glob(self.spark, self.folder, "batches-*/_SUCCESS"))
+        return [Run(*map(int, folder.groups()), folder[0]) for folder in found if folder]
 
 
 def is_long_line(line: Column, min_length: int = MIN_LENGTH) -> Column:

@@ -17,8 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripledger.llm.vantage_tree import Search, arrange
-from tripledger.llm.workers import prepare_workers
-from tripledger.runtime import materialize
+from tripledger.runtime import materialize, prepare_workers
 
 _INDEX = "vec_id long, embedding array<double>, shard int, place long, radius double"
 

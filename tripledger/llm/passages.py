@@ -25,8 +25,7 @@ from pyspark.sql import functions as F
 
 from tripledger.llm.arrays import chunks, lists, offsets, opens_run
 from tripledger.llm.words import Words
-from tripledger.llm.workers import prepare_workers
-from tripledger.runtime import shuffle_width
+from tripledger.runtime import prepare_workers, shuffle_width
 
 # Perfect difference sets by their period: each difference occurs once, so no cover is smaller.
 COVERS = {

@@ -19,8 +19,7 @@ from tripledger.llm.arrays import strings
 from tripledger.llm.label_model import SpanClassifier, train
 from tripledger.llm.labelers import evidence
 from tripledger.llm.spans import candidate_spans
-from tripledger.llm.workers import prepare_workers
-from tripledger.runtime import materialize
+from tripledger.runtime import materialize, prepare_workers
 
 _CANDIDATES = "array<struct<kind: string, start: int, end: int, certain: boolean, evidence: long>>"
 _CANDIDATE = pa.struct(

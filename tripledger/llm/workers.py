@@ -2,11 +2,7 @@
 
 from __future__ import annotations
 
-import io
-import threading
-import zipfile
 from collections.abc import Callable
-from pathlib import Path
 from typing import TypeVar
 
 import pyarrow as pa
@@ -14,44 +10,10 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tripledger.llm.arrays import chunks
-from tripledger.runtime import scratch_path
+from tripledger.runtime import prepare_workers
 
 Model = TypeVar("Model")
 
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 4 << 20
-_ARCHIVE = "tripledger-workers.zip"
-_shipping = threading.Lock()
-
-
-def prepare_workers(spark: SparkSession) -> None:
-    """Make the library importable on the executors, and keep batches of long texts small.
-
-    A batch size that the session has set itself is left as it is.
-    """
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
-    with _shipping:
-        if not any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
-            spark.sparkContext.addPyFile(_write_archive(spark))
-
-
-def _write_archive(spark: SparkSession) -> str:
-    package = Path(__file__).parents[1]
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in package.rglob("*.py"):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-
-    path = spark._jvm.org.apache.hadoop.fs.Path(scratch_path(spark, "code"), _ARCHIVE)
-    filesystem = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    stream = filesystem.create(path)
-    try:
-        stream.write(content.getvalue())
-    finally:
-        stream.close()
-    return filesystem.makeQualified(path).toUri().toASCIIString()
-
 
 def model_udf(
     spark: SparkSession,
