@@ -7,8 +7,9 @@ import io
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.builders import rows_of
+from tests.builders import plan_of, rows_of
 from tripledger.sources.delimited import CsvScan
 from tripledger.sources.landing import list_files
 
@@ -47,10 +48,53 @@ def test_a_quote_inside_an_unquoted_cell_is_text(spark, tmp_path, settings, spli
     settings("spark.sql.files.maxPartitionBytes", split_bytes)
     text = 'a;b\n5" disk;x\n1;"two\n;"\nmid;dle\n3" nail;y\nsay "hi";"\n"\n'
     wanted = list(csv.reader(io.StringIO(text), delimiter=";"))[1:]
-    scan = scan_of(spark, tmp_path, {"sound": text.encode(), "cut": b'a\n5" disk\n"cut off'})
+    scan = scan_of(spark, tmp_path, {"sound": text.encode()})
     assert rows_of(scan.records("data.csv"), "record_no", "cells") == list(enumerate(wanted, 1))
 
 
+def by_the_standard_library(text: str) -> list[tuple]:
+    """The records of a file with three columns: number, first three cells and number of cells."""
+    _, *records = filter(None, csv.reader(io.StringIO(text), delimiter=";"))
+    padded = (([cell or None for cell in [*cells, "", ""][:3]], len(cells)) for cells in records)
+    return [(record_no, *record) for record_no, record in enumerate(padded, start=1)]
+
+
+@pytest.mark.parametrize("split_bytes", [160, 2**27])
+def test_stray_quotes_beside_multi_line_cells(spark, tmp_path, settings, split_bytes):
+    settings("spark.sql.files.maxPartitionBytes", split_bytes)
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
+    rng = random.Random(1)
+    bodies = ['1;"a\nb";5"\n2;x;3\n3;y;7"\n4;z;1', '1;tela 5";"a\nb"\n2;tela 7";3', '5" disk\n"open;end']
+    for _ in range(6):
+        body = "".join(rng.choices(["a", "b c", ";", ";", '"', ';"', '";', '""', "\n"], k=400))
+        bodies.append(body + 'x"' * (body.count('"') % 2) + "x")
+    texts = [f"a;b;c\n{body}" for body in bodies]
+
+    scan = scan_of(spark, tmp_path, {str(n): text.encode() for n, text in enumerate(texts)})
+    found = rows_of(scan.records("data.csv"), "path", "record_no", "cells", "record_cells")
+    assert [row[1:] for row in found] == [row for t in texts for row in by_the_standard_library(t)]
+
+
+@pytest.mark.parametrize("split_bytes", [16, 2**27])
+def test_the_header_may_lie_in_any_splits(spark, tmp_path, settings, split_bytes):
+    settings("spark.sql.files.maxPartitionBytes", split_bytes)
+    name = "a header\nof many\n\nlines\n" * 2 + "end"
+    scan = scan_of(spark, tmp_path, {"1": ("\r\n" * 20 + f'"{name}";b\n1;2').encode()})
+    assert rows_of(scan.files, "header", "record_count") == [([name, "b"], 1)]
+    assert rows_of(scan.rows("data.csv", {"a": name, "b": "b"}), "a", "b") == [("1", "2")]
+
+
+def test_lines_are_neither_stored_nor_shuffled_and_keep_their_splits(spark, tmp_path, settings):
+    settings("spark.sql.files.maxPartitionBytes", 20_000)
+    scan = scan_of(spark, tmp_path, {"1": b"a;b\n" + b"some;payload\n" * 5_000})
+    settings("spark.sql.files.maxPartitionBytes", 7_000)
+    records = scan.records("data.csv")
+    assert "Exchange hash" not in plan_of(records)
+    assert records.groupBy(F.spark_partition_id()).count().count() == 4
+    assert records.select("record_no").distinct().count() == 5_000
+    assert "payload" not in str(spark.read.parquet(*scan.files.inputFiles()).collect())
+
+
 def test_other_separator_and_encoding(spark, tmp_path):
     scan = scan_of(spark, tmp_path, {"1": "é|b\n€;|2".encode()}, separator="|", encoding="UTF-8")
     assert rows_of(scan.rows("data.csv", {"e": "é", "b": "b"}), "e", "b") == [("€;", "2")]
@@ -58,7 +102,7 @@ def test_other_separator_and_encoding(spark, tmp_path):
 
 def test_long_cells_and_very_wide_records(spark, tmp_path):
     text = 'word "quoted"\n' * 20_000
-    content = 'a;b\n1;"' + text.replace('"', '""') + '"\n' + "2;" * 50_000
+    content = 'a;b\n1;"' + text.replace('"', '""') + '"\n' + "2;" * 1_100_000
     rows = scan_of(spark, tmp_path, {"1": content.encode()}).rows("data.csv", {"b": "b"})
     assert rows_of(rows, "record_no", "b", "malformed") == [(1, text, False), (2, "2", True)]
 
@@ -83,4 +127,4 @@ def test_round_trip_wherever_the_files_are_split(spark, tmp_path, settings, spli
             for record_no, record in enumerate(records, start=1)
         ]
     found = scan_of(spark, tmp_path, files).records("data.csv")
-    assert [row[1:] for row in rows_of(found)] == wanted
+    assert [row[1:4] for row in rows_of(found)] == wanted

@@ -71,20 +71,18 @@ def header_drift(spark: SparkSession, folder: str, year: int) -> DataFrame:
 
 
 def null_token_counts(spark: SparkSession, folder: str, year: int) -> DataFrame:
-    """The cells that loading turns into nulls, counted by feed, header and token.
+    """The cells that stand for a missing value, counted by feed, header and token.
 
-    A cell that a short record lacks counts as the empty token.
+    Every column counts, also under a repeated header. A cell that a short record lacks counts as
+    the empty token.
     """
     scan, _ = _scan(spark, folder, year)
-    # Only the first of equal headers is loaded, so the others are blanked out.
-    names = F.transform(
-        "header", lambda name, place: F.when(F.array_position("header", name) == place + 1, name)
-    )
+    names = F.col("header")
     records = per_feed(FEEDS, lambda feed: scan.records(feed.file_name(year), names=names))
     return (
         records.select("feed", "cells", F.posexplode("names").alias("place", "header_name"))
         .withColumn("token", F.coalesce(F.get("cells", "place"), F.lit("")))
-        .where(F.isnotnull("header_name") & F.col("token").isin(*NULL_TOKENS))
+        .where(F.col("token").isin(*NULL_TOKENS))
         .groupBy("feed", "header_name", "token")
         .agg(F.count("*").alias("cell_count"))
     )

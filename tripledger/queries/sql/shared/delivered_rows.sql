@@ -28,5 +28,5 @@ SELECT
     coalesce(usual_fare, amount) AS fare
 FROM (
     SELECT feed, file_id, record_no, malformed, map_from_entries(list((header_name, cell))) AS cell
-    FROM file_cells GROUP BY ALL
+    FROM file_cells WHERE counts GROUP BY ALL
 )

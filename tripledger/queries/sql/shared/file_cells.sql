@@ -3,6 +3,7 @@ SELECT
     file_id,
     record_no,
     header_name,
+    counts,
     len(cells) <> width AS malformed,
     coalesce(cells[place], '') AS written,
     CASE WHEN written NOT IN (

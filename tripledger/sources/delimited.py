@@ -2,41 +2,48 @@
 
 ``spark.read.csv`` binds every file to one header by position, and with ``multiLine`` it gives a
 whole file to one task. An export is often a single huge file per year, so here Spark splits the
-files at any line, and a small job finds the records before Spark's CSV parser reads their cells.
-A line starts a record unless it begins inside a quoted cell. Each split counts its records for
-both ways that it may begin, and a window over a file's splits then picks the way that applies.
+files at any line and reads them twice. The first pass leaves one summary per split, from which a
+window over each file's splits tells whether they begin inside a quoted cell. The second pass joins
+lines into numbered records, whose cells Spark's CSV parser reads. No line is stored, and only the
+records that cross from one split into another are shuffled.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
-from functools import cached_property
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from functools import cached_property, partial
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tripledger.functions.text import clean_header
-from tripledger.operators.columns import null_tokens
-from tripledger.runtime import materialize
-
-_SPLIT = ["path", "split"]
-# The two ways that a line or a split may begin: outside or inside a quoted cell.
-_WAYS = ("outside", "inside")
-# A quoted cell up to, but without, its closing quote.
-_OPEN_QUOTE = '"(?:[^"]++|"")*+'
-_MAX_CELLS = 1_000_000
+from tripledger.operators.columns import null_tokens, union_all, union_labelled
+from tripledger.runtime import materialize, pinned, prepare_workers, run_together
+from tripledger.sources.landing import describe_files
+from tripledger.sources.record_bounds import RECORDS, SUMMARY, Split, cut_records, summarize
+
+# What stands between the quotes of a quoted cell.
+_QUOTED = '(?:[^"]++|"")*+'
+# The most cells that Spark's parser takes by default.
+_PARSER_CELLS = 20_480
 # A code point that no text contains. The parser's own choice is NUL, which it then drops.
 _NO_CHARACTER = chr(0xFFFE)
+# Up to this many files, a few hundred bytes each, their headers are broadcast to the records.
+_BROADCAST_FILES = 200_000
 
 
 class CsvScan:
-    """One pass over a set of CSV files, from which headers and records can then be taken.
+    """A set of CSV files, from which headers and records can be taken.
 
-    Records end at LF or CRLF. Empty lines outside quotes and a leading UTF-8 byte order mark are
-    skipped. A file is unreadable if it has an odd number of quotes, ends inside a quoted cell or
-    has no header in its first split, which is megabytes long.
+    Records end at LF or CRLF, and a quote has a meaning only as a cell's first character. Empty
+    lines outside quotes and a leading UTF-8 byte order mark are skipped. A file is unreadable if it
+    has no header or an odd number of quotes. Like Spark's own planner, the scan keeps a few numbers
+    per split in memory.
     """
 
     def __init__(
@@ -46,27 +53,37 @@ class CsvScan:
         separator: str = ";",
         encoding: str = "ISO-8859-1",
     ):
-        """Read the files whose URIs are ``paths``. The encoding must extend ASCII."""
-        self._separator = separator
-        self._carried: list[str] = []
-        lines = _read_lines(spark, paths, encoding)
-        self._lines = materialize(_count_within_splits(lines, separator))
-        headers = _headers(self._lines, separator)
-        self._splits = materialize(_carry_across_splits(self._lines).join(headers, "path"))
+        """Look through the files whose URIs are ``paths``. The encoding must extend ASCII."""
+        prepare_workers(spark)
+        self._spark, self._separator, self._encoding = spark, separator, encoding
+        self._few_files, self._carried = len(paths) <= _BROADCAST_FILES, []
+        by_name = defaultdict(list, {} if paths else {"": []})
+        for path in paths:
+            by_name[path.rpartition("/")[2]].append(path)
+        lines = run_together(spark, partial(_read_lines, spark), by_name.values())
+        self._lines = dict(zip(by_name, lines))
+
+        summaries = union_all(lines).mapInArrow(
+            partial(summarize, separator=ord(separator)), from_arrow_schema(SUMMARY)
+        )
+        named = describe_files(spark, paths).select("path", "file_name", _file_hash("path"))
+        splits = materialize(_carry_across_splits(summaries).join(named, "file"))
+        self._splits: dict[str, dict[tuple[int, int], Split]] = defaultdict(dict)
+        rows = splits.select("file_name", "file", "split", "header_runs_on", *Split._fields).collect()
+        for row in rows:
+            self._splits[row.file_name][row.file, row.split] = Split(*row[4:])
+        self._files = self._with_header(splits, {row.file_name for row in rows if row.header_runs_on})
 
     @property
     def files(self) -> DataFrame:
         """The readable files, with ``path``, cleaned ``header`` and ``record_count``."""
-        return self._splits.where("split = 0").select("path", "header", "record_count")
+        return self._files.select("path", "header", "record_count")
 
     def carry(self, files: DataFrame) -> None:
-        """Give all records the columns that ``files`` has for their ``path``.
-
-        They are joined to the splits, because a join of records by path would be as skewed as
-        the files are unequal.
-        """
-        self._splits = materialize(self._splits.join(files, "path"))
+        """Keep only the ``files`` listed by ``path``, and give their records its other columns."""
+        self._files = materialize(self._files.join(files, "path"))
         self._carried += [name for name in files.columns if name != "path"]
+        vars(self).pop("_columns", None)
 
     def header_names(self, file_name: str) -> list[str]:
         """All headers under which the files called ``file_name`` have records."""
@@ -76,31 +93,21 @@ class CsvScan:
         """The data records of the readable files called ``file_name``.
 
         Each has its ``path``, a ``record_no`` from 1 in its file, ``cells`` in which empty and
-        missing ones are null, and ``malformed`` if it has more or fewer cells than the header.
-        ``per_file`` adds columns that are worked out once from the file's ``header``.
+        missing ones are null, its own and its header's number of cells, and ``malformed`` if those
+        differ. ``per_file`` adds columns that are worked out once from the file's ``header``.
         """
-        own = F.col("file_name") == file_name
-        splits = self._splits.where(own).withColumns({**per_file, "width": F.size("header")})
-        kept = ["path", *self._carried, "record_no", *per_file]
-        records = _join_lines(self._lines.where(own).join(splits, _SPLIT), [*kept, "width"])
+        files = self._files.where(F.col("file_name") == file_name)
+        files = files.withColumns({**per_file, "header_cells": F.size("header")})
+        kept = ["path", *self._carried, *per_file]
+        files = files.select("file", *kept, "header_cells")
+        texts = self._whole_records(file_name).unionByName(self._crossing_records(file_name))
+        data = texts.where("record_no > 0")
+        records = data.join(F.broadcast(files) if self._few_files else files, "file")
 
-        # Padding gives the sound records of every file the same number of cells, so the parser
-        # flags exactly the others.
         width = max((c.place + 1 for c in self._columns if c.file_name == file_name), default=1)
-        padded = F.concat("line", F.repeat(F.lit(self._separator), width - F.col("width")))
-        cells = [f"cell_{place}" for place in range(width)]
-        layout = ", ".join(f"{name} string" for name in (*cells, "flaw"))
-        dialect = {
-            "sep": self._separator,
-            "escape": '"',
-            "charToEscapeQuoteEscaping": _NO_CHARACTER,
-            "columnNameOfCorruptRecord": "flaw",
-            "maxColumns": str(_MAX_CELLS),
-        }
-        return records.withColumn("parsed", F.from_csv(padded, layout, dialect)).select(
-            *kept,
-            F.array(*(f"parsed.{name}" for name in cells)).alias("cells"),
-            F.isnotnull("parsed.flaw").alias("malformed"),
+        malformed = (F.col("record_cells") != F.col("header_cells")).alias("malformed")
+        return _with_cells(records, width, self._separator).select(
+            *kept, "record_no", "cells", malformed, "record_cells", "header_cells"
         )
 
     def rows(self, file_name: str, headers: Mapping[str, str]) -> DataFrame:
@@ -120,137 +127,143 @@ class CsvScan:
         bound = records.select("path", *self._carried, "record_no", *cells, "malformed")
         return null_tokens(bound, headers)
 
+    def first_overlong_records(self) -> DataFrame:
+        """For each ``path`` that has any, the first record with more cells than the header."""
+        records = union_labelled("file_name", {name: self.records(name) for name in self._lines})
+        found = F.struct(F.col("record_no").alias("bad_record_no"), "record_cells", "header_cells")
+        overlong = records.where("record_cells > header_cells").groupBy("path")
+        return overlong.agg(F.min(found).alias("first")).select("path", "first.*")
+
     @cached_property
     def _columns(self) -> list[Row]:
         """Each header ``name`` with records under it, and its last ``place``, per ``file_name``."""
-        headers = self._splits.where("split = 0 AND record_count > 0")
+        headers = self._files.where("record_count > 0")
         names = headers.select("file_name", F.posexplode("header").alias("place", "name"))
         return names.groupBy("file_name", "name").agg(F.max("place").alias("place")).collect()
 
+    def _with_header(self, splits: DataFrame, with_long_header: set[str]) -> DataFrame:
+        """One row per file. Its header is the first record of whichever split that begins in."""
+        files = splits.where("has_header").withColumn("line", F.decode("first_record", self._encoding))
+        if with_long_header:
+            crossing = union_all(map(self._crossing_records, with_long_header)).where("record_no = 0")
+            files = files.join(crossing.select("file", F.col("line").alias("whole")), "file", "left")
+            files = materialize(files.withColumn("line", F.coalesce("whole", "line")))
+        header = F.transform(_written_cells(self._separator), clean_header).alias("header")
+        return files.select("file", "path", "file_name", header, "record_count")
 
-def _is_odd(count: Column) -> Column:
-    return count.bitwiseAND(1) == 1
+    def _whole_records(self, file_name: str) -> DataFrame:
+        texts = self._cut(file_name, self._splits[file_name], whole=True)
+        return texts.select("file", "record_no", F.decode("text", self._encoding).alias("line"))
+
+    def _crossing_records(self, file_name: str) -> DataFrame:
+        splits = self._splits[file_name]
+        crossed = {at: split for at, split in splits.items() if split.begins_inside or split.runs_on}
+        part = F.struct("split", F.decode("text", self._encoding).alias("line"))
+        line = F.array_join(F.sort_array(F.collect_list(part))["line"], "\n").alias("line")
+        return self._cut(file_name, crossed, whole=False).groupBy("file", "record_no").agg(line)
+
+    def _cut(self, file_name: str, splits: Mapping[tuple[int, int], Split], whole: bool) -> DataFrame:
+        if not splits:
+            return self._spark.createDataFrame([], RECORDS).limit(0)
+        wanted, separator = self._spark.sparkContext.broadcast(splits), ord(self._separator)
+
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return cut_records(batches, separator, wanted.value, whole)
 
+        lines = pinned(self._lines[file_name], {split.task for split in splits.values()})
+        return lines.mapInArrow(cut, RECORDS)
 
-def _read_lines(spark: SparkSession, paths: Sequence[str], encoding: str) -> DataFrame:
-    """The lines of the files without their line ends. ``line_no`` rises within a split."""
+
+def _file_hash(path: str) -> Column:
+    return F.xxhash64(path).alias("file")
+
+
+def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The lines of the files without their line ends, split alike whenever they are read."""
     literal_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(path)) for path in paths]
     value, size = F.col("value"), F.octet_length("value")
     content = F.substring(value.cast("binary"), 1, size - value.endswith("\r").cast("int"))
-    return spark.read.text(literal_paths, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("path"),
-        "_metadata.file_name",
+    lines = spark.read.text(literal_paths, lineSep="\n").select(
+        F.spark_partition_id().alias("task"),
+        _file_hash("_metadata.file_path"),
         F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.decode(content, encoding).alias("line"),
-        (size - F.octet_length(F.replace(value, F.lit('"')))).alias("quotes"),
+        content.alias("line"),
     )
+    return pinned(lines)
+
 
+def _is_odd(count: Column) -> Column:
+    return count.bitwiseAND(1) == 1
 
-def _follow_quotes(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
-    """Work out which of a series of lines or splits begin inside a quoted cell.
 
-    A step says whether it ends inside one as ``open_from_<way>``, for each way that it may begin.
-    It gains ``continued_if_<way>``, for each way that the series may begin. A step keeps the
-    state, flips it or settles it, so only the flips since the last settling step matter.
+def _carry_across_splits(summaries: DataFrame) -> DataFrame:
+    """The splits of the readable files, with what the splits before them decide.
+
+    A split keeps the state of being inside a cell, flips it or settles it, so only the flips since
+    the last settling split matter.
     """
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    file = Window.partitionBy("file")
+    earlier = file.orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     opens, stays_open = F.col("open_from_outside"), F.col("open_from_inside")
     settling = F.when(opens == stays_open, F.col("flips") + opens.cast("int"))
-    continued = {
-        f"continued_if_{way}": _is_odd(F.col("flips") + F.coalesce("settled", F.lit(start)))
-        for start, way in enumerate(_WAYS)
-    }
+    settled = F.zeroifnull(F.last(settling, ignorenulls=True).over(earlier))
+    ends_open = F.when(F.col("begins_inside"), stays_open).otherwise(opens)
     return (
-        steps.withColumn("flips", F.count_if(opens & ~stays_open).over(earlier))
-        .withColumn("settled", F.last(settling, ignorenulls=True).over(earlier))
-        .withColumns(continued)
-        .drop("flips", "settled")
+        summaries.withColumn("flips", F.count_if(opens & ~stays_open).over(earlier))
+        .withColumn("begins_inside", _is_odd(F.col("flips") + settled))
+        .withColumn("started", F.expr("if(begins_inside, started_if_inside, started_if_outside)"))
+        .withColumns(
+            {
+                "records_before": F.zeroifnull(F.sum("started").over(earlier)),
+                "record_count": F.sum("started").over(file) - 1,
+                "runs_on": ends_open & (F.col("split") < F.max("split").over(file)),
+                "cut_off": _is_odd(F.sum("quotes").over(file)),
+            }
+        )
+        .where("record_count >= 0 AND NOT cut_off")
+        .withColumn("has_header", F.expr("records_before = 0 AND started > 0"))
+        .withColumn("header_runs_on", F.expr("has_header AND started = 1 AND runs_on"))
+        .withColumn("first_record", F.expr("if(has_header, first_record, NULL)"))
     )
 
 
-def _ends_open(continued: Column) -> Column:
-    return F.when(continued, F.col("open_from_inside")).otherwise(F.col("open_from_outside"))
-
-
-def _as_split_begins(name: str) -> Column:
-    """Of the columns ``<name>_if_<way>``, the one for the way that the split does begin."""
-    inside, outside = F.col(f"{name}_if_inside"), F.col(f"{name}_if_outside")
-    return F.when(F.col("begins_inside"), inside).otherwise(outside)
+def _written_cells(separator: str) -> Column:
+    """The cells of ``line`` as they are written, quotes and all."""
+    mark = re.escape(separator)
+    cell = f'((?:"{_QUOTED}"|(?!"))[^{mark}]*+){mark}'
+    return F.regexp_extract_all(F.concat("line", F.lit(separator)), F.lit(cell))
 
 
-def _cell_pattern(separator: str) -> str:
-    """One whole cell. A quote has a meaning only as its first character."""
-    return f'(?:{_OPEN_QUOTE}"|(?!"))[^{re.escape(separator)}]*+'
+def _unquoted(cell: Column) -> Column:
+    inner, rest = (F.regexp_extract(cell, rf'(?s)\A(?:"({_QUOTED})")?(.*)', n) for n in (1, 2))
+    return F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)
 
 
-def _count_within_splits(lines: DataFrame, separator: str) -> DataFrame:
-    """Add ``started_if_<way>``, the records started so far in a split that begins that way."""
-    unclosed = rf"\A(?:{_cell_pattern(separator)}{re.escape(separator)})*+{_OPEN_QUOTE}\z"
-    odd = _is_odd(F.col("quotes"))
-    steps = lines.withColumns(
-        {"open_from_outside": odd & F.col("line").rlike(unclosed), "open_from_inside": ~odd}
-    )
-    in_order = Window.partitionBy(_SPLIT).orderBy("line_no")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    starts = {way: (F.col("line") != "") & ~F.col(f"continued_if_{way}") for way in _WAYS}
-    return _follow_quotes(steps, in_order).withColumns(
-        {f"started_if_{way}": F.count_if(starts[way]).over(so_far) for way in _WAYS}
-    )
-
-
-def _carry_across_splits(lines: DataFrame) -> DataFrame:
-    """One row per split of each file that is not cut off, saying how the split begins."""
-    summary = {"quotes": F.sum("quotes")}
-    for way in _WAYS:
-        summary[f"started_if_{way}"] = F.max(f"started_if_{way}")
-        summary[f"open_from_{way}"] = F.max_by(_ends_open(F.col(f"continued_if_{way}")), "line_no")
-    splits = lines.groupBy(*_SPLIT, "file_name").agg(*(c.alias(n) for n, c in summary.items()))
-
-    file = Window.partitionBy("path")
-    so_far = file.orderBy("split")
-    started = _as_split_begins("started")
-    left_open = F.max_by(_ends_open(F.col("begins_inside")), "split").over(file)
-    carried = (
-        _follow_quotes(splits, so_far)
-        .withColumnRenamed("continued_if_outside", "begins_inside")
-        .select(
-            *_SPLIT,
-            "file_name",
-            "begins_inside",
-            (F.sum(started).over(so_far) - started).alias("records_before"),
-            (F.sum(started).over(file) - 1).alias("record_count"),
-            (left_open | _is_odd(F.sum("quotes").over(file))).alias("cut_off"),
-        )
-    )
-    return carried.where("NOT cut_off").drop("cut_off")
+def _with_cells(records: DataFrame, width: int, separator: str) -> DataFrame:
+    """Add the first ``width`` ``cells`` of each ``line``, and its number of ``record_cells``.
 
-
-def _joined_lines() -> Column:
-    """Aggregate: the lines of one record as one text."""
-    in_order = F.sort_array(F.collect_list(F.struct("split", "line_no", "line")))
-    return F.array_join(in_order["line"], "\n")
-
-
-def _headers(lines: DataFrame, separator: str) -> DataFrame:
-    """The cleaned ``header`` of each ``path``: the cells of its first record."""
-    name = f"({_cell_pattern(separator)}){re.escape(separator)}"
-    names = F.regexp_extract_all(F.concat("line", F.lit(separator)), F.lit(name))
-    unfinished = F.max_by(_ends_open(F.col("continued_if_outside")), "line_no")
-    return (
-        lines.where("split = 0 AND started_if_outside = 1 AND (continued_if_outside OR line != '')")
-        .groupBy("path")
-        .agg(_joined_lines().alias("line"), unfinished.alias("unfinished"))
-        .where("NOT unfinished")
-        .select("path", F.transform(names, clean_header).alias("header"))
+    Padding gives the sound records of every file ``width`` cells, so that Spark's parser flags the
+    others. It cannot count their cells, and it leaves the quotes in a cell that has text after the
+    closing one. Such records, and those too long for it, are read by the slower pattern.
+    """
+    names = [f"cell_{place}" for place in range(width)]
+    layout = ", ".join(f"{name} string" for name in (*names, "flaw"))
+    dialect = {
+        "sep": separator,
+        "escape": '"',
+        "charToEscapeQuoteEscaping": _NO_CHARACTER,
+        "columnNameOfCorruptRecord": "flaw",
+    }
+    padded = F.concat("line", F.repeat(F.lit(separator), width - F.col("header_cells")))
+    parsed = F.when(F.octet_length("line") < _PARSER_CELLS - width, F.from_csv(padded, layout, dialect))
+    doubts = ", ".join(f"startswith(parsed.{name}, '\"')" for name in names)
+    doubtful = F.expr(f"greatest(parsed IS NULL, parsed.flaw IS NOT NULL, {doubts})")
+    by_pattern = F.when(doubtful, F.transform(_written_cells(separator), _unquoted))
+
+    cells = ", ".join(
+        f"if(by_pattern IS NULL, parsed.{name}, nullif(get(by_pattern, {place}), ''))"
+        for place, name in enumerate(names)
     )
-
-
-def _join_lines(lines: DataFrame, record: Sequence[str]) -> DataFrame:
-    """One ``line`` per data record. Only the few records that span several lines are shuffled."""
-    record_no = F.col("records_before") + _as_split_begins("started") - 1
-    data = lines.withColumn("record_no", record_no).where("record_no > 0")
-    complete = ~_as_split_begins("continued") & ~F.col("open_from_outside")
-    single = data.where(complete & (F.col("line") != "")).select(*record, "line")
-    spanning = data.where(~complete).groupBy(*record).agg(_joined_lines().alias("line"))
-    return single.unionByName(spanning)
+    counted = F.coalesce(F.array_size("by_pattern"), "header_cells")
+    read = records.withColumn("parsed", parsed).withColumn("by_pattern", by_pattern)
+    return read.withColumns({"cells": F.expr(f"array({cells})"), "record_cells": counted})

@@ -28,18 +28,19 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
     return sorted(uri.replace(":///", ":/", 1) for uri in listing.inputFiles())
 
 
-def describe_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """One row per ``path``, with the ``file_name``, ``delivery_id`` and ``file_id`` it spells."""
+def numbered_folder(path: str, name: str) -> Column:
+    """The number of the folder ``<name>=<n>`` in the column ``path``; null if there is none."""
+    return F.regexp_extract(path, rf"/{name}=(-?\d+)/", 1).try_cast("bigint").alias(name)
 
-    def numbered_folder(name: str) -> Column:
-        return F.regexp_extract("path", rf"/{name}=(-?\d+)/", 1).try_cast("bigint").alias(name)
 
+def describe_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """One row per ``path``, with the ``file_name``, ``delivery_id`` and ``file_id`` it spells."""
     listing = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
     return listing.select(
         "path",
         F.substring_index("path", "/", -1).alias("file_name"),
-        numbered_folder("delivery_id"),
-        numbered_folder("file_id"),
+        numbered_folder("path", "delivery_id"),
+        numbered_folder("path", "file_id"),
     )
 
 
@@ -54,10 +55,9 @@ def unpack_archive(archive: DataFrame, folder: str) -> None:
 
     def write(files: Iterator[Row]) -> None:
         for file in files:
-            # Whatever the archive calls a file, it must stay in its folder and visible to Spark.
-            name = quote(file.file_name, safe="")[:_MAX_NAME_LENGTH]
-            name = name if re.match("[A-Za-z0-9]", name) else f"file{name}"
-            home = f"{root}/delivery_id={file.delivery_id}/file_id={file.file_id}"
+            *subfolders, name = _safe_names(file.file_name)
+            ids = f"delivery_id={file.delivery_id}/file_id={file.file_id}"
+            home = "/".join([root, ids, *subfolders])
             unfinished = f"{home}/.{uuid.uuid4().hex}"
             filesystem.create_dir(home)
             with filesystem.open_output_stream(unfinished) as stream:
@@ -65,3 +65,11 @@ def unpack_archive(archive: DataFrame, folder: str) -> None:
             filesystem.move(unfinished, f"{home}/{name}")
 
     archive.select("delivery_id", "file_id", "file_name", "file_bytes").foreachPartition(write)
+
+
+def _safe_names(file_name: str) -> list[str]:
+    """A path for any name that stays in its folder, is visible to Spark and fits a file system."""
+    name = quote(file_name, safe="")
+    ends = range(len(name), 0, -_MAX_NAME_LENGTH) or [0]
+    parts = (name[max(end - _MAX_NAME_LENGTH, 0) : end] for end in reversed(ends))
+    return [part if re.match("[A-Za-z0-9]", part) else f"file{part}" for part in parts]
