@@ -1,7 +1,10 @@
 from __future__ import annotations
 
+from contextlib import suppress
+from datetime import timedelta
+from itertools import count
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 from urllib.parse import urlparse
 
 import pytest
@@ -9,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame, raw, rows_of
 from tripledger.plans.layers import create_layers, import_raw
-from tripledger.runtime import materialize, shared_folder
+from tripledger.runtime import idle_scratch_folders, materialize, shared_folder
 from tripledger.schema import FEEDS, TRIPS
 from tripledger.sources.warehouse import Warehouse
 
@@ -34,6 +37,42 @@ def test_a_reader_keeps_its_version_and_a_table_can_be_built_from_itself(spark,
     assert rows_of(warehouse.read("t"), "text") == [("10",), ("11",)]
 
 
+@pytest.mark.parametrize("partitioned", [False, True])
+def test_a_change_of_schema_stopped_at_any_statement_shows_old_or_new(spark, warehouse, partitioned):
+    def store(rows):
+        if partitioned:
+            warehouse.put_partitions("t", rows, "part", whole=True)
+        else:
+            warehouse.replace("t", rows)
+
+    def stop_when_due(statement):
+        if next(statements) == stop:
+            raise InterruptedError
+        return sql(statement)
+
+    old = frame(spark, "a int, part int", [(1, 1), (2, 2)])
+    new = frame(spark, "b string, c string, part int", [("x", "y", 2), ("x", "y", 3)])
+    store(old)
+    store(old)
+    sql, seen = spark.sql, []
+    for stop in range(5):
+        statements = count()
+        with patch.object(spark, "sql", stop_when_due), suppress(InterruptedError):
+            store(new)
+        seen.append([rows_of(old), rows_of(new)].index(rows_of(warehouse.read("t"))))
+    assert seen == sorted(seen) and set(seen) == {0, 1}
+
+
+def test_a_refused_change_leaves_the_columns_as_they_were(spark, warehouse):
+    warehouse.replace("whole", spark.range(1))
+    warehouse.put_partition("parts", spark.range(1), "part", 1, hidden=["part"])
+    rows = frame(spark, "id string, more int", [("x", 1)])
+    for table, complaint in (("whole", "not partitioned"), ("parts", "another type")):
+        with pytest.raises(ValueError, match=complaint):
+            warehouse.put_partition(table, rows, "part", 2)
+        assert warehouse.read(table).columns == ["id"]
+
+
 def test_replace_all_publishes_nothing_if_one_write_fails(spark, warehouse):
     warehouse.replace("good", spark.range(1))
     with pytest.raises(Exception, match="write failed"):
@@ -86,6 +125,12 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert all(shared_folder(spark) in file for file in materialize(spark.range(1)).inputFiles())
 
 
+def test_finished_scratch_folders_are_listed_once_they_are_old_enough(spark):
+    folder = Path(urlparse(materialize(spark.range(1)).inputFiles()[0]).path).parent
+    assert f"file:{folder}" in idle_scratch_folders(spark, timedelta(0))
+    assert f"file:{folder}" not in idle_scratch_folders(spark, timedelta(hours=1))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
     cluster.sparkContext.getCheckpointDir.return_value = None

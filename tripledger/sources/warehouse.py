@@ -4,48 +4,67 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field
+from urllib.parse import unquote
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tripledger.operators.columns import literal, quoted
-from tripledger.runtime import make_folder, run_together, scratch_path
+from tripledger.operators.columns import column_list, literal, quoted
+from tripledger.runtime import folder_bytes, glob, make_folder, run_together, scratch_path
 
 _GENERATION = "tripledger.generation"
-# <location>/<generation>/<table>/<write>, as made by ``Warehouse._new_folder``.
-_DATA_FOLDER = re.compile(r".*/[0-9a-f]{12}/[^/]+/[0-9a-f]{32}(?=/)")
+# <location>/<generation>/<table>/<write>[/<column>=<value>], as made by ``Warehouse._write``.
+_DATA_FOLDER = re.compile(r".*/[0-9a-f]{12}/[^/]+/[0-9a-f]{32}(/[^/=]+=[^/]+)?(?=/)")
 # The folder name that Spark gives to the partition of null values.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+Partition = int | None
 
-def _column_list(fields: StructType | list[StructField]) -> str:
-    return ", ".join(f"{quoted(f.name)} {f.dataType.simpleString()}" for f in fields)
 
-
-def _partition_value(folder: str) -> int | None:
+def _partition_value(folder: str) -> Partition:
     text = folder.rpartition("=")[2]
     return None if text in (_NULL_PARTITION, "null") else int(text)
 
 
+@dataclass(frozen=True)
+class _Contents:
+    """One version of a table: files in ``folder``, or in the ``partitions`` of ``column``."""
+
+    schema: StructType
+    folder: str
+    column: str | None = None
+    partitions: Mapping[Partition, str] = field(default_factory=dict)
+    hidden: Collection[str] = ()
+
+
 class Warehouse:
     """The tables of one namespace.
 
-    Spark's overwrite mode empties a table before it knows that the write will succeed. Here
-    every write goes to a new folder, and only then is the table or partition pointed at it.
-    Readers see the old contents or the new, and a failed job can simply be run again. Tables
-    are external and no file is ever deleted. Each table must have one writer at a time.
+    Spark's overwrite mode empties a table before it knows that the write will succeed. Here every
+    write goes to a new folder, and a table is a view of its current version, which is an external
+    table in the namespace ``<namespace>_versions``. A change registers the next version and then
+    switches the view in one step, whatever it does to rows, partitions and columns. Readers see the
+    old contents or the new, and a failed job can simply be run again. No file is ever deleted.
+    Each table must have one writer at a time.
+
+    ``hidden`` columns are the writers' bookkeeping. They are stored, but not part of the view.
     """
 
     def __init__(self, spark: SparkSession, namespace: str, location: str | None = None):
         """Open ``namespace``. If it is absent, create it at ``location`` or Spark's default."""
         self.spark = spark
         self.namespace = namespace
+        self._versions = f"{namespace}_versions"
         at = f"LOCATION {literal(location)}" if location else ""
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(namespace)} {at}")
         about = dict(spark.sql(f"DESCRIBE NAMESPACE EXTENDED {quoted(namespace)}").collect())
         self._location = about["Location"].rstrip("/")
+        at = f"LOCATION {literal(f'{self._location}/versions')}"
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(self._versions)} {at}")
         known = re.search(rf"\({re.escape(_GENERATION)},(\w+)\)", about.get("Properties", ""))
         self._generation = known[1] if known else self._start_generation()
 
@@ -59,8 +78,7 @@ class Warehouse:
         return f"{quoted(self.namespace)}.{quoted(table)}"
 
     def tables(self) -> list[str]:
-        listed = self.spark.sql(f"SHOW TABLES IN {quoted(self.namespace)}").collect()
-        return sorted(row.tableName for row in listed if not row.isTemporary)
+        return self._tables_in(self.namespace)
 
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self.name_of(table))
@@ -68,79 +86,112 @@ class Warehouse:
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.name_of(table))
 
-    def partitions(self, table: str) -> set[int | None]:
+    def stored(self, table: str) -> DataFrame:
+        """``table`` with its hidden columns."""
+        return self.spark.table(self._version_name(table, self._version(table)))
+
+    def partitions(self, table: str) -> set[Partition]:
         """The partition values of ``table``, from the catalog alone; empty if it is absent."""
-        if not self.exists(table):
-            return set()
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name_of(table)}").collect()
-        return {_partition_value(row.partition) for row in listed}
+        return set(self._partition_folders(table, self._version(table)))
+
+    def partition_bytes(self, table: str) -> dict[Partition, int]:
+        folders = self._partition_folders(table, self._version(table))
+        return {value: folder_bytes(self.spark, folder) for value, folder in folders.items()}
+
+    def partition_files(self, table: str) -> dict[Partition, list[str]]:
+        folders = self._partition_folders(table, self._version(table))
+        return {value: glob(self.spark, folder, "part-*") for value, folder in folders.items()}
 
     def checkpoint_folder(self, job: str) -> str:
         """Where a streaming job keeps its progress. A reset starts every job afresh."""
         return f"{self._location}/{self._generation}/checkpoints/{job}"
 
-    def create(self, table: str, schema: StructType, partition_by: str | None = None) -> None:
-        """Create an empty table, unless it exists."""
-        if not self.exists(table):
-            folder = self._new_folder(table)
-            make_folder(self.spark, folder)
-            self._register(table, schema, folder, partition_by)
-
-    def widen(self, table: str, schema: StructType) -> None:
-        """Add the columns of ``schema`` that ``table`` lacks. They are null in existing rows."""
-        known = set(self.read(table).columns)
-        if new_fields := [f for f in schema if f.name not in known]:
-            self._alter(table, f"ADD COLUMNS ({_column_list(new_fields)})")
+    def create(
+        self, table: str, schema: StructType, column: str, hidden: Collection[str] = ()
+    ) -> None:
+        """Create an empty table partitioned by ``column``, or add the columns that it lacks."""
+        self._publish_partitions(table, schema, column, {}, hidden)
 
     def attach(self, table: str, path: str) -> None:
         """Make existing Parquet files the contents of ``table`` without copying them."""
-        self._publish(table, self.spark.read.parquet(path).schema, path)
+        self._publish_whole(table, self.spark.read.parquet(path).schema, path)
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace the contents and schema of an unpartitioned table, and return it as stored."""
-        self._publish(table, rows.schema, self._write(table, rows))
+        self._publish_whole(table, rows.schema, self._write(table, rows))
         return self.read(table)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables. None is published before all have been written."""
-        folders = run_together(self.spark, lambda name: self._write(name, tables[name]), tables)
-        for (table, rows), folder in zip(tables.items(), folders):
-            self._publish(table, rows.schema, folder)
-
-    def put_partition(self, table: str, rows: DataFrame, column: str, value: int | None) -> None:
+        written = run_together(self.spark, lambda name: self._write(name, tables[name]), tables)
+        folders = dict(zip(tables, written))
+
+        def publish(table: str) -> None:
+            self._publish_whole(table, tables[table].schema, folders[table])
+
+        run_together(self.spark, publish, tables)
+
+    def put_partition(
+        self,
+        table: str,
+        rows: DataFrame,
+        column: str,
+        value: Partition,
+        *,
+        drop: Collection[Partition] = (),
+        whole: bool = False,
+        hidden: Collection[str] = (),
+    ) -> None:
         """Make ``rows``, even if there are none, the partition where ``column`` is ``value``.
 
-        The table is created if it is absent and gains any columns that it lacks.
+        The table is created if it is absent and gains any columns that it lacks. In the same step
+        it loses the partitions ``drop``, or with ``whole`` all its former rows and columns.
         """
         if column not in rows.columns:
             rows = rows.withColumn(column, F.lit(value).cast("bigint"))
-        folder = self._write(table, rows.drop(column))
-        self._publish_partitions(table, rows.schema, column, {value: folder})
+        folders = {value: self._write(table, rows.drop(column))}
+        self._publish_partitions(table, rows.schema, column, folders, hidden, drop, whole)
+
+    def put_partitions(
+        self,
+        table: str,
+        rows: DataFrame,
+        column: str,
+        *,
+        drop: Collection[Partition] = (),
+        clear: Collection[Partition] = (),
+        whole: bool = False,
+        hidden: Collection[str] = (),
+    ) -> None:
+        """``put_partition`` for every value that the whole-number ``column`` has in ``rows``.
 
-    def put_partitions(self, table: str, rows: DataFrame, column: str) -> None:
-        """``put_partition`` for every value that the whole-number ``column`` has in ``rows``."""
+        Those of the partitions ``clear`` that get no rows stay in the table, empty.
+        """
         root = self._write(table, rows, column)
-        files = self.spark.read.schema(rows.schema).parquet(root).inputFiles()
-        names = {path.split("/")[-2] for path in files}
-        folders = {_partition_value(name): f"{root}/{name}" for name in names}
-        self._publish_partitions(table, rows.schema, column, folders)
+        folders = {value: f"{root}/{column}={value}" for value in clear}
+        for folder in folders.values():
+            make_folder(self.spark, folder)
+        folders |= {_partition_value(folder): folder for folder in glob(self.spark, root, "*=*")}
+        self._publish_partitions(table, rows.schema, column, folders, hidden, drop, whole)
 
     def reset(self) -> None:
-        """Drop the namespace's external tables and views from the catalog. Their files stay."""
-        for table in self.spark.catalog.listTables(quoted(self.namespace)):
-            kind = {"EXTERNAL": "TABLE", "VIEW": "VIEW"}.get(table.tableType)
-            if kind:
-                self.spark.sql(f"DROP {kind} {self.name_of(table.name)}")
+        """Drop the namespace's views and external tables from the catalog. Their files stay."""
+        for namespace in (self.namespace, self._versions):
+            for table in self._tables_in(namespace):
+                kind = self._metadata(namespace, table).tableType().name()
+                if kind != "MANAGED":
+                    noun = "VIEW" if kind == "VIEW" else "TABLE"
+                    self.spark.sql(f"DROP {noun} {quoted(namespace)}.{quoted(table)}")
         self._generation = self._start_generation()
 
     def superseded_folders(self) -> list[str]:
-        """The data folders that no table points at any more, to expire while no job is writing."""
+        """The data folders that no table points at any more, to expire while no job is running."""
 
         def folders(files: DataFrame) -> set[str]:
             return {found[0] for found in map(_DATA_FOLDER.match, files.inputFiles()) if found}
 
         everything = self.spark.read.load(self._location, "binaryFile", recursiveFileLookup=True)
-        in_use = (folders(self.read(table)) for table in self.tables())
+        in_use = (folders(self.read(table)) for table in self.tables() if self._version(table))
         return sorted(folders(everything).difference(*in_use))
 
     def _start_generation(self) -> str:
@@ -152,51 +203,112 @@ class Warehouse:
         )
         return generation
 
-    def _new_folder(self, table: str) -> str:
-        return f"{self._location}/{self._generation}/{table}/{uuid.uuid4().hex}"
-
     def _write(self, table: str, rows: DataFrame, partition_by: str | None = None) -> str:
-        folder = self._new_folder(table)
+        folder = f"{self._location}/{self._generation}/{table}/{uuid.uuid4().hex}"
         rows.write.parquet(folder, partitionBy=partition_by)
         return folder
 
-    def _alter(self, table: str, change: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self.name_of(table)} {change}")
+    def _publish_whole(self, table: str, schema: StructType, folder: str) -> None:
+        version = self._version(table)
+        if version and self._partition_column(table, version):
+            raise ValueError(f"{self.name_of(table)} is not an unpartitioned table")
+        self._switch(table, version + 1, _Contents(schema, folder))
 
-    def _register(
-        self, table: str, schema: StructType, folder: str, partition_by: str | None = None
+    def _publish_partitions(
+        self,
+        table: str,
+        schema: StructType,
+        column: str,
+        folders: Mapping[Partition, str],
+        hidden: Collection[str],
+        drop: Collection[Partition] = (),
+        whole: bool = False,
     ) -> None:
-        layout = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
+        version = self._version(table)
+        if version and not whole:
+            if self._partition_column(table, version) != column:
+                raise ValueError(f"{self.name_of(table)} is not partitioned by {column}")
+            known, earlier = self.stored(table).schema, self._partition_folders(table, version)
+            schema = _with_fields_of(known, [new for new in schema if new.name != column])
+            if schema == known and earlier.keys().isdisjoint([*folders, *drop]):
+                # Adding partitions is a single step already, and needs no new version.
+                self._add_partitions(self._version_name(table, version), column, folders)
+                return
+            hidden = {*hidden, *known.names} - set(self.read(table).columns)
+            folders = {value: earlier[value] for value in earlier.keys() - drop} | dict(folders)
+        home = f"{self._location}/versions"
+        self._switch(table, version + 1, _Contents(schema, home, column, folders, hidden))
+
+    def _switch(self, table: str, version: int, contents: _Contents) -> None:
+        """Register ``version`` and point the view at it. The one before stays for its readers."""
+        name, column = self._version_name(table, version), contents.column
+        layout = f"PARTITIONED BY ({quoted(column)})" if column else ""
+        shown = ", ".join(quoted(c) for c in contents.schema.names if c not in contents.hidden)
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name_of(table)} ({_column_list(schema)}) "
-            f"USING parquet {layout} LOCATION {literal(folder)}"
+            f"CREATE TABLE {name} ({column_list(contents.schema)}) "
+            f"USING parquet {layout} LOCATION {literal(contents.folder)}"
         )
+        self._add_partitions(name, column, contents.partitions)
+        # CREATE OR REPLACE would drop the view before it creates it again.
+        verb = "ALTER" if version > 1 else "CREATE"
+        self.spark.sql(f"{verb} VIEW {self.name_of(table)} AS SELECT {shown} FROM {name}")
+        if version > 2:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self._version_name(table, version - 2)}")
+
+    def _add_partitions(self, name: str, column: str, folders: Mapping[Partition, str]) -> None:
+        additions = [
+            f"PARTITION ({quoted(column)} = {'NULL' if value is None else int(value)}) "
+            f"LOCATION {literal(folder)}"
+            for value, folder in folders.items()
+        ]
+        if additions:
+            self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(additions)}")
+
+    def _version_name(self, table: str, version: int) -> str:
+        return f"{quoted(self._versions)}.{quoted(f'{table}_v{version}')}"
+
+    def _version(self, table: str) -> int:
+        """The number of the version that ``table`` shows, or 0 if it is no table of ours."""
+        if not self._catalog().tableExists(self._identifier(self.namespace, table)):
+            return 0
+        text = self._metadata(self.namespace, table).viewText()
+        shown = text.isDefined() and re.search(r"_versions`\.`\w+_v(\d+)`$", text.get())
+        return int(shown[1]) if shown else 0
+
+    def _partition_column(self, table: str, version: int) -> str:
+        return self._metadata(self._versions, f"{table}_v{version}").partitionColumnNames().mkString()
+
+    def _partition_folders(self, table: str, version: int) -> dict[Partition, str]:
+        """SQL would give away only one partition's folder per statement."""
+        if not (version and self._partition_column(table, version)):
+            return {}
+        identifier = self._identifier(self._versions, f"{table}_v{version}")
+        listed = self._catalog().listPartitions(identifier, self.spark._jvm.scala.Option.empty())
+        partitions = map(listed.apply, range(listed.size()))
+        return {
+            _partition_value(partition.spec().values().head()): unquote(str(partition.location()))
+            for partition in partitions
+        }
+
+    def _tables_in(self, namespace: str) -> list[str]:
+        listed = self.spark.sql(f"SHOW TABLES IN {quoted(namespace)}").collect()
+        return sorted(row.tableName for row in listed if not row.isTemporary)
 
-    def _publish(self, table: str, schema: StructType, folder: str) -> None:
-        if self.exists(table):
-            described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name_of(table)}").collect()
-            about = {row.col_name: row.data_type for row in described}
-            if about["Type"] != "EXTERNAL" or "# Partition Information" in about:
-                raise ValueError(f"{self.name_of(table)} is not an unpartitioned external table")
-            if _column_list(self.read(table).schema) == _column_list(schema):
-                self._alter(table, f"SET LOCATION {literal(folder)}")
-                return
-            # The catalog cannot change schema and location in one step, so for this moment the
-            # table is absent.
-            self.spark.sql(f"DROP TABLE {self.name_of(table)}")
-        self._register(table, schema, folder)
+    def _catalog(self) -> JavaObject:
+        return self.spark._jsparkSession.sessionState().catalog()
 
-    def _publish_partitions(
-        self, table: str, schema: StructType, column: str, folders: Mapping[int | None, str]
-    ) -> None:
-        self.create(table, schema, partition_by=column)
-        self.widen(table, schema)
-        existing, additions = self.partitions(table), []
-        for value, folder in folders.items():
-            partition = f"PARTITION ({quoted(column)} = {'NULL' if value is None else int(value)})"
-            if value in existing:
-                self._alter(table, f"{partition} SET LOCATION {literal(folder)}")
-            else:
-                additions.append(f"{partition} LOCATION {literal(folder)}")
-        if additions:
-            self._alter(table, "ADD " + " ".join(additions))
+    def _identifier(self, namespace: str, table: str) -> JavaObject:
+        parser = self.spark._jsparkSession.sessionState().sqlParser()
+        return parser.parseTableIdentifier(f"{quoted(namespace)}.{quoted(table)}")
+
+    def _metadata(self, namespace: str, table: str) -> JavaObject:
+        return self._catalog().getTableMetadata(self._identifier(namespace, table))
+
+
+def _with_fields_of(known: StructType, arriving: list[StructField]) -> StructType:
+    """``known`` followed by the new fields. A field cannot change its type under stored files."""
+    for new in arriving:
+        if new.name in known.names and column_list([new]) != column_list([known[new.name]]):
+            raise ValueError(f"column {new.name} is stored with another type")
+    return StructType([*known, *(new for new in arriving if new.name not in known.names)])
