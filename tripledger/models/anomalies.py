@@ -2,7 +2,8 @@
 
 A payment is held against three yardsticks: payments of its type, payments of its type by the same
 payer, and what its trip states for that kind of cost. Each comparison is a robust z-score of a
-logarithm, from exact quartiles, so the outliers being sought do not hide themselves.
+logarithm, from exact quartiles, so the outliers being sought do not hide themselves. A yardstick
+from few payments leans on the next wider one: a payer's on its type's, a type's on all payments'.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ _STATED_AMOUNTS = {
     "outros gastos": "other_amount",
 }
 
-_MIN_PEERS = 20
+# With this many peers, a group's own figures count as much as those of the wider group.
+_HALF_TRUST_PEERS = 5
 # Most payments match their trip to the cent, so a spread needs a floor to mean anything.
 _MIN_LOG_SPREAD = 0.25
 _QUARTILE_RANGE_IN_SIGMAS = 1.349
@@ -96,31 +98,47 @@ def _measure(payments: DataFrame, trips: DataFrame) -> DataFrame:
 
 def _yardsticks(measured: DataFrame) -> DataFrame:
     """For each value of ``peers``, the median and spread by ``type``, ``payer`` and ``trip``."""
-    whole_type = F.col("peers").withField("payer", F.lit(None).cast("string"))
+    nobody = F.lit(None).cast("string")
+    whole_type = F.col("peers").withField("payer", nobody)
+    everyone = whole_type.withField("type", nobody)
+    # Each view has a group, a value, and the wider view that it leans on.
     views = {
-        "type": (whole_type, "log_amount"),
-        "payer": (F.col("peers"), "log_amount"),
-        "trip": (whole_type, "log_ratio"),
+        "amounts": (everyone, "log_amount", None),
+        "type": (whole_type, "log_amount", "amounts"),
+        "payer": (F.col("peers"), "log_amount", "type"),
+        "ratios": (everyone, "log_ratio", "paid_as_stated"),
+        "trip": (whole_type, "log_ratio", "ratios"),
     }
     readings = (
         F.struct(F.lit(view).alias("view"), group.alias("group"), F.round(value, 2).alias("value"))
-        for view, (group, value) in views.items()
+        for view, (group, value, _) in views.items()
     )
     values = measured.where("amount > 0").select(F.inline(F.array(*readings)))
     spread = (quantile("value", 75) - quantile("value", 25)) / _QUARTILE_RANGE_IN_SIGMAS
-    usual = F.struct(
-        quantile("value", 50).alias("median"),
-        F.greatest(spread, F.lit(_MIN_LOG_SPREAD)).alias("spread"),
-    )
+    usual = _yardstick(quantile("value", 50), F.greatest(spread, F.lit(_MIN_LOG_SPREAD)))
     norms = materialize(
         cumulative_counts(values, ["view", "group"], "value")
-        .where(F.col("group_rows") >= _MIN_PEERS)
         .groupBy("view", "group")
-        .agg(usual.alias("usual"))
+        .agg(usual.alias("own"), (F.max("group_rows") - 1).alias("others"))
     )
 
     yardsticks = measured.select("peers").distinct()
-    for view, (group, _) in views.items():
-        own = norms.where(F.col("view") == view).select("group", F.col("usual").alias(view))
-        yardsticks = yardsticks.withColumn("group", group).join(own, "group", "left").drop("group")
-    return yardsticks.withColumn("payer", F.coalesce("payer", "type"))
+    yardsticks = yardsticks.withColumn("paid_as_stated", _yardstick(F.lit(0.0), F.lit(_MIN_LOG_SPREAD)))
+    for view, (group, _, wider) in views.items():
+        own = norms.where(F.col("view") == view).drop("view")
+        joined = yardsticks.withColumn("group", group).join(own, "group", "left")
+        usual = _leaning_on(F.col(wider)) if wider else F.col("own")
+        yardsticks = joined.withColumn(view, usual).drop(*own.columns)
+    return yardsticks
+
+
+def _yardstick(median: Column, spread: Column) -> Column:
+    return F.struct(median.alias("median"), spread.alias("spread"))
+
+
+def _leaning_on(wider: Column) -> Column:
+    """A group's ``own`` yardstick, drawn towards the wider one the fewer ``others`` it has."""
+    own, trust = F.col("own"), F.col("others") / (F.col("others") + _HALF_TRUST_PEERS)
+    median = trust * own["median"] + (1 - trust) * wider["median"]
+    spread = own["spread"] ** trust * wider["spread"] ** (1 - trust)
+    return F.when(F.isnull(own), wider).otherwise(_yardstick(median, spread))

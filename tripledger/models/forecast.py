@@ -6,13 +6,18 @@ The cost loaded for an agency and month is modelled as
 
 Shape (season and trend) and loaded share are estimated from all agencies together, because most
 are too small to show either. Without the share, recent months would look like a drop in spending.
+
+Every month takes part. Its weight fades with its distance from the forecast, and with its number of
+trips where that is far below the usual, as in months that hold only mistyped dates.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,38 +26,40 @@ from tripledger.functions.text import fold
 from tripledger.operators.ranking import best_first, dedup_first
 from tripledger.runtime import materialize
 
-_HISTORY_MONTHS = 60
 _HALF_LIFE_MONTHS = 12
-# A month at either end of the history with less than this share of the busiest month's trips
-# holds stray dates or has hardly begun to load.
-_STRAY_SHARE = 0.05
+# A month with this share of the usual number of trips has half the usual weight.
+_THIN_MONTH = 0.15
+# A trend is not expected to last, and levels off over about this many years.
+_TREND_YEARS = 10
 # Ridge penalties that keep a short history from implying a wild season or trend.
-_SEASON_PENALTY = 0.1
-_TREND_PENALTY = 1.0
+_SEASON_PENALTY = 0.05
+_TREND_PENALTY = 0.5
 # The normal quantile for an 80% interval.
 _INTERVAL_Z = 1.28
 
 
 @dataclass(frozen=True)
 class _Calendar:
-    """What all agencies share. Arrays start at ``first_month``, counted from year 0."""
+    """What all agencies share. Months are counted from year 0."""
 
-    first_month: int
-    shape: np.ndarray
-    loaded_share: np.ndarray
+    last_month: int
     future_shape: np.ndarray
+    history: pa.Table
+    """Each ``month`` with trips: its ``weight``, and its ``exposure``, shape times loaded share."""
+    unloaded_exposure: float
 
 
 def _month_number(day: str) -> Column:
     return F.year(day) * 12 + F.month(day) - 1
 
 
-def agency_spend_forecast(trips: DataFrame, months: int = 6) -> DataFrame:
-    """Each agency's expected cost in each of the ``months`` after the last month with trips.
+def agency_spend_forecast(trips: DataFrame, months: int = 6, as_of: date | None = None) -> DataFrame:
+    """Each agency's expected cost in each of the ``months`` after the month of ``as_of``.
 
-    ``trips`` must have kept ``loaded_at``. Spellings of an agency are merged under the commonest.
-    ``low_cost`` and ``high_cost`` bound an 80% interval, and ``unloaded_cost`` estimates what the
-    agency has spent on past trips that are still to be loaded.
+    By default that is the month in which the trips peter out. ``trips`` must have kept
+    ``loaded_at``. Spellings of an agency are merged under the commonest. ``low_cost`` and
+    ``high_cost`` bound an 80% interval, and ``unloaded_cost`` estimates what the agency has spent on
+    past trips that are still to be loaded.
     """
     cells = materialize(
         trips.where(F.isnotnull("start_date"))
@@ -64,23 +71,22 @@ def agency_spend_forecast(trips: DataFrame, months: int = 6) -> DataFrame:
         .agg(F.count("*").alias("trips"), F.sum("total_amount").alias("cost"))
         .withColumn("agency", fold("agency_name"))
     )
-    calendar = _fit_calendar(cells, months)
+    calendar = _fit_calendar(cells, months, as_of)
     spellings = cells.groupBy("agency", "agency_name").agg(F.sum("trips").alias("trips"))
     names = dedup_first(spellings, ["agency"], best_first("trips", "agency_name"))
 
     ahead = F.posexplode(F.lit(calendar.future_shape.tolist())).alias("ahead", "shape")
-    month = F.col("ahead") + (calendar.first_month + len(calendar.shape))
+    month = F.col("ahead") + (calendar.last_month + 1)
     expected = F.col("level") * F.col("shape")
     margin = _INTERVAL_Z * F.sqrt(F.col("variance") * F.col("shape"))
-    unloaded = float(calendar.shape @ (1 - calendar.loaded_share))
     figures = {
         "forecast_cost": expected,
         "low_cost": F.greatest(expected - margin, F.lit(0.0)),
         "high_cost": expected + margin,
-        "unloaded_cost": F.col("level") * unloaded,
+        "unloaded_cost": F.col("level") * calendar.unloaded_exposure,
     }
     return (
-        _agency_levels(cells, calendar)
+        _agency_levels(cells, calendar.history)
         .join(names, "agency")
         .select("*", ahead)
         .select(
@@ -91,77 +97,85 @@ def agency_spend_forecast(trips: DataFrame, months: int = 6) -> DataFrame:
     )
 
 
-def _agency_levels(cells: DataFrame, calendar: _Calendar) -> DataFrame:
-    """Each agency's ``level`` and its ``variance`` per unit of shape, favoring recent months.
+def _agency_levels(cells: DataFrame, history: pa.Table) -> DataFrame:
+    """Each agency's ``level`` and its ``variance`` per unit of shape.
 
-    The level is weighted cost over weighted exposure, in which months without trips count too.
+    The level is weighted cost over weighted exposure, in which months without its trips count too.
     """
-    exposure = calendar.shape * calendar.loaded_share
-    weights = 0.5 ** (np.arange(len(exposure))[::-1] / _HALF_LIFE_MONTHS)
-    total_exposure = float(weights @ exposure)
-
-    def of_month(values: np.ndarray) -> Column:
-        return F.get(F.lit(values.tolist()), F.col("month") - calendar.first_month)
-
-    cost = F.col("cost")
-    level = F.zeroifnull(F.sum(of_month(weights) * cost)) / total_exposure
-    squares = F.zeroifnull(F.sum(of_month(weights / exposure) * cost * cost))
+    weights = history["weight"].to_numpy()
+    total_exposure = float(weights @ history["exposure"].to_numpy())
+    level = F.expr("sum(weight * cost)") / total_exposure
+    squares = F.expr("sum(weight / exposure * cost * cost)")
     variance = F.greatest(squares - level * level * total_exposure, F.lit(0.0)) / weights.sum()
     return (
         cells.groupBy("agency", "month")
         .agg(F.sum("cost").cast("double").alias("cost"))
+        .join(cells.sparkSession.createDataFrame(history), "month")
         .groupBy("agency")
         .agg(level.alias("level"), variance.alias("variance"))
     )
 
 
-def _fit_calendar(cells: DataFrame, months: int) -> _Calendar:
-    """Fit the shared terms to a square of totals by start month and delay, a few thousand cells."""
-    today = cells.agg(F.max("load_month")).first()[0] or 0
-    oldest = today - _HISTORY_MONTHS + 1
-    delay = F.greatest(F.col("load_month") - F.col("month"), F.lit(0))
-    totals = (
-        cells.where(F.col("month").between(oldest, today))
-        .groupBy(F.col("month") - oldest, delay)
-        .agg(F.sum("trips"), F.sum("cost").cast("double"))
-    )
-    trips, costs = np.zeros((2, _HISTORY_MONTHS, _HISTORY_MONTHS))
-    for month, months_late, trip_count, cost in totals.collect():
-        trips[month, months_late], costs[month, months_late] = trip_count, cost
+def _fit_calendar(cells: DataFrame, ahead: int, as_of: date | None) -> _Calendar:
+    """Fit the shared terms to the totals by start and load month, which the calendar bounds."""
+    totals = cells.groupBy("month", "load_month").agg(F.sum("trips"), F.sum("cost").cast("double"))
+    started, loaded, trips, costs = map(np.array, zip(*totals.collect() or [(0, 0, 1, 0.0)]))
+    months, month_of = np.unique(started, return_inverse=True)
+    volumes = np.bincount(month_of, trips)
+
+    last_month = as_of.year * 12 + as_of.month - 1 if as_of else _last_busy_month(started, trips)
+    distances = np.abs(months - last_month)
+    thin = _THIN_MONTH * _usual(volumes)
+    recency = 0.5 ** ((distances - distances.min()) / _HALF_LIFE_MONTHS)
+    weights = recency * volumes**2.0 / (volumes**2.0 + thin**2)
+
+    ages = np.maximum(_last_busy_month(loaded, trips) - months, 0)
+    delays = np.clip(loaded - started, 0, ages[month_of])
+    shares = _loaded_shares(delays, ages[month_of], trips * weights[month_of], _THIN_MONTH * thin)[ages]
 
-    per_month = trips.sum(axis=1)
-    busy = np.flatnonzero(per_month >= _STRAY_SHARE * per_month.max())
-    history = slice(busy[0], busy[-1] + 1)
-    loaded_share = _loaded_shares(trips)[history]
-    shape = _fit_shape(costs.sum(axis=1)[history] / loaded_share, months)
-    return _Calendar(oldest + int(busy[0]), shape[:-months], loaded_share, shape[-months:])
+    steps = np.concatenate([months, last_month + 1 + np.arange(ahead)]) - last_month
+    past, future = np.split(_fit_shape(steps, np.bincount(month_of, costs) / shares, weights), [-ahead])
+    history = pa.table({"month": months, "weight": weights, "exposure": past * shares})
+    fullness = np.minimum(volumes / shares / _usual(volumes), 1) * (months <= last_month)
+    return _Calendar(last_month, future, history, float(past * fullness @ (1 - shares)))
 
 
-def _loaded_shares(arrivals: np.ndarray) -> np.ndarray:
-    """The share of each month's trips loaded by the last month, by the chain-ladder method.
+def _usual(volumes: np.ndarray) -> float:
+    """The number of trips in the month of an average trip."""
+    return float(np.average(volumes, weights=volumes))
 
-    ``arrivals[m, d]`` counts the trips of month m loaded d months later. The growth from one
-    delay to the next is measured on the months old enough to have seen both.
+
+def _last_busy_month(month: np.ndarray, trips: np.ndarray) -> int:
+    """The month after which the trips come, on average, more thinly than in a thin month."""
+    months, month_of = np.unique(month, return_inverse=True)
+    volumes = np.bincount(month_of, trips)
+    return int(months[np.argmax(volumes.cumsum() - _THIN_MONTH * _usual(volumes) * months)])
+
+
+def _loaded_shares(
+    delays: np.ndarray, ages: np.ndarray, trips: np.ndarray, least_evidence: float
+) -> np.ndarray:
+    """By a month's age, the share of its trips that are loaded, by the chain-ladder method.
+
+    The growth from one delay to the next is measured on the months old enough to have seen both,
+    and is damped where these have fewer trips than ``least_evidence``.
     """
-    so_far = arrivals.cumsum(axis=1)
-    size = len(so_far)
-    growth = np.ones(size)
-    for delay in range(size - 1):
-        before, after = so_far[: size - delay - 1, delay : delay + 2].sum(axis=0)
-        growth[delay] = after / before if before else 1.0
-    return 1 / np.cumprod(growth[::-1])
-
-
-def _fit_shape(costs: np.ndarray, months: int) -> np.ndarray:
-    """Season times trend for the months of ``costs`` and ``months`` more, 1 on average."""
-    steps = np.arange(len(costs) + months)
-    years = (steps - (len(costs) - 1) / 2) / 12
+    size = ages.max() + 2
+    arriving = np.bincount(delays, trips, size)
+    before = np.cumsum(np.bincount(delays + 1, trips, size) - np.bincount(ages + 1, trips, size))
+    growth = 1 + arriving / np.maximum(before, least_evidence)
+    return 1 / np.cumprod(growth[:0:-1])[::-1]
+
+
+def _fit_shape(steps: np.ndarray, costs: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Season times trend for the months ``steps``, of which the first have ``costs``."""
+    years = _TREND_YEARS * np.tanh(steps / (12 * _TREND_YEARS))
     terms = np.column_stack([years, np.eye(12)[steps % 12]])
-    seen = np.flatnonzero(costs > 0)
+    seen = np.flatnonzero((costs > 0) & (weights > 0))
     if not seen.size:
         return np.ones(len(steps))
-    logs = np.log(costs[seen])
+    logs, weights = np.log(costs[seen]), weights[seen]
+    terms -= np.average(terms[seen], axis=0, weights=weights)
     penalty = np.diag([_TREND_PENALTY, *[_SEASON_PENALTY] * 12])
-    known = terms[seen]
-    effects = np.linalg.solve(known.T @ known + penalty, known.T @ (logs - logs.mean()))
-    return np.exp(terms @ effects)
+    known = terms[seen].T * weights
+    return np.exp(terms @ np.linalg.solve(known @ terms[seen] + penalty, known @ logs))

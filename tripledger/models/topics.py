@@ -1,119 +1,98 @@
 """The purposes of travel, found by clustering the free-text reasons.
 
-Two short reasons with one purpose often share no word, so word counts alone cluster badly. The
-counts are first projected on their principal components, as in latent semantic analysis, which
-brings together the words that keep the same company.
+Two short reasons with one purpose often share no word, so word counts alone cluster badly. They
+are first projected into a latent semantic space, which brings together the words that keep the
+same company. Every word of every reason takes part, and a reason weighs by its share of the trips
+and its share of the cost, so that a rare but costly purpose is found as well as a common one.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import (
-    PCA,
-    CountVectorizerModel,
-    ElementwiseProduct,
-    Normalizer,
-    StopWordsRemover,
-)
+from pyspark.ml.feature import Normalizer, StopWordsRemover
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.functions.money import mean_amount, money_sum
 from tripledger.functions.text import fold
 from tripledger.models.clustering import best_kmeans
+from tripledger.models.latent import SLOTS, leading_directions, with_coordinates
 from tripledger.operators.columns import union_all
-from tripledger.operators.ranking import top_k
+from tripledger.operators.ranking import best_first, top_k_per_group
 from tripledger.runtime import materialize
 
-_MAX_VOCABULARY = 1_000
-# Words far rarer than the commonest one, mostly place names, say nothing about purposes.
-_MIN_RELATIVE_USE = 0.02
 # A reason states its purpose first and goes on with stock phrases about logistics.
-_OPENING_WEIGHT = 3
+_OPENING_WEIGHT = 4.0
+# A word of far less than this share of all weight says little, like most place names.
+_SMOOTHING = 0.01
 _KEYWORDS = 8
 
 
 def trip_reason_topics(trips: DataFrame, topics: int = 10) -> DataFrame:
     """One row per purpose of travel, with its keywords and the number and cost of its trips.
 
-    Every trip counts in exactly one row; those whose reason says nothing share a null
-    ``topic_no``. Equal reasons are read once and weighted by their number of trips.
+    Every trip counts in exactly one row; those whose reason has no words but stop words share a
+    null ``topic_no``. Equal reasons are read once.
     """
     reasons = trips.groupBy("reason").agg(
         F.count("*").alias("trips"), F.sum("total_amount").alias("cost")
     )
-    words = _weighted_words(F.col("folded")).alias("words")
-    texts = materialize(reasons.withColumn("folded", fold("reason")).select("trips", "cost", words))
-
-    vocabulary = _vocabulary(texts)
-    telling = F.coalesce(F.exists("words", lambda word: word.isin(list(vocabulary))), F.lit(False))
-    labelled = texts.where(~telling).withColumn("topic_no", F.lit(None).cast("int"))
-    if vocabulary:
-        clustered = _cluster(texts.where(telling), vocabulary, topics)
-        labelled = union_all([labelled, clustered.select(labelled.columns)])
+    texts = materialize(_with_words(reasons.withColumn("folded", fold("reason"))))
+    worded = F.coalesce(F.size("words") > 0, F.lit(False))
+    labelled = union_all([texts.where(~worded), _cluster(texts.where(worded), topics)])
 
     totals = labelled.groupBy("topic_no").agg(
         F.sum("trips").alias("trip_count"), money_sum("cost").alias("total_cost")
     )
     avg_cost = mean_amount(F.col("total_cost"), F.col("trip_count")).alias("avg_cost")
-    return totals.join(_keywords(labelled, list(vocabulary)), "topic_no", "left").select(
+    return totals.join(_keywords(labelled), "topic_no", "left").select(
         "topic_no", "keywords", "trip_count", "total_cost", avg_cost
     )
 
 
 def _distinct_words(text: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(text, F.lit(r"\p{L}{3,}"), 0))
+    stop_words = F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("portuguese")))
+    words = F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0)
+    return F.array_except(words, F.split(fold(stop_words), " "))
 
 
-def _weighted_words(folded: Column) -> Column:
-    """Every word of the whole text once, and those of its opening sentence a few times more."""
+def _with_words(reasons: DataFrame) -> DataFrame:
+    """The distinct ``words`` of each whole text, with ``values`` that form a unit vector."""
+    folded, leading = F.col("folded"), F.col("leading")
     opening = _distinct_words(F.regexp_extract(folded, r"\A[^.!?\n]*", 0))
-    return F.concat(_distinct_words(folded), F.flatten(F.array_repeat(opening, _OPENING_WEIGHT)))
-
-
-def _vocabulary(texts: DataFrame) -> dict[str, int]:
-    """The words that the most trips use, but for stop words, with the texts that have each."""
-    stop_words = F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("portuguese")))
-    stopped = texts.sparkSession.tvf.explode(F.split(fold(stop_words), " ")).toDF("word")
-    usage = (
-        texts.select(F.explode(F.array_distinct("words")).alias("word"), "trips")
-        .groupBy("word")
-        .agg(F.sum("trips").alias("trips"), F.count("*").alias("texts"))
-        .join(stopped, "word", "left_anti")
-    )
-    common = top_k(usage, "trips", "word", _MAX_VOCABULARY).collect()
-    return {w.word: w.texts for w in common if w.trips >= _MIN_RELATIVE_USE * common[0].trips}
-
-
-def _cluster(texts: DataFrame, vocabulary: dict[str, int], topics: int) -> DataFrame:
-    """``texts`` with a ``topic_no``."""
-    if texts.limit(2).count() < 2:
-        return texts.withColumn("topic_no", F.lit(0))
-    # With texts and words both scaled, a rare or terse purpose makes as strong a component as any.
-    scale = [1 / math.sqrt(count) for count in vocabulary.values()]
-    embedding = Pipeline(
-        stages=[
-            CountVectorizerModel.from_vocabulary(list(vocabulary), "words", "counts"),
-            Normalizer(inputCol="counts", outputCol="shares"),
-            ElementwiseProduct(scalingVec=scale, inputCol="shares", outputCol="scaled"),
-            PCA(k=min(topics, len(vocabulary)), inputCol="scaled", outputCol="components"),
-            Normalizer(inputCol="components", outputCol="features"),
-        ]
+    length = F.sqrt(F.size("words") + (_OPENING_WEIGHT**2 - 1) * leading)
+    values = F.transform(
+        "words", lambda _, place: F.when(place < leading, _OPENING_WEIGHT).otherwise(1.0) / length
     )
-    points = materialize(embedding.fit(texts).transform(texts).select(*texts.columns, "features"))
-    clustered = best_kmeans(points, topics, weight="trips").transform(points)
-    return clustered.withColumnRenamed("prediction", "topic_no")
-
-
-def _keywords(labelled: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """The words of ``vocabulary`` that weigh most in each topic."""
-    weights = (
-        labelled.select("topic_no", "trips", F.explode("words").alias("word"))
-        .where(F.col("word").isin(vocabulary))
-        .groupBy("topic_no", "word")
-        .agg((-F.sum("trips")).alias("lightness"))
+    worded = reasons.withColumns({"words": _distinct_words(folded), "leading": F.size(opening)})
+    return worded.select("trips", "cost", "words", values.alias("values"))
+
+
+def _cluster(texts: DataFrame, topics: int) -> DataFrame:
+    """``texts`` with a ``topic_no`` and their ``weight``."""
+    spent = F.abs("cost").cast("double")
+    count, all_trips, all_spent = texts.agg(F.count("*"), F.sum("trips"), F.sum(spent)).first()
+    if count < 2:
+        return texts.withColumns({"topic_no": F.lit(0), "weight": F.lit(1.0)})
+
+    weighted = texts.withColumns(
+        {
+            "weight": (F.col("trips") / all_trips + spent / (all_spent or 1)) / 2,
+            "slots": F.transform("words", lambda word: F.pmod(F.hash(word), F.lit(SLOTS))),
+        }
     )
-    heaviest = F.slice(F.sort_array(F.collect_list(F.struct("lightness", "word"))), 1, _KEYWORDS)
-    return weights.groupBy("topic_no").agg(F.array_join(heaviest["word"], ", ").alias("keywords"))
+    placed = with_coordinates(weighted, leading_directions(weighted, topics, _SMOOTHING))
+    placed = placed.withColumn("point", array_to_vector("coordinates"))
+    points = Normalizer(inputCol="point", outputCol="features").transform(placed)
+    points = materialize(points.select(*texts.columns, "weight", "features"))
+    clustered = best_kmeans(points, topics, weight="weight").transform(points)
+    return clustered.drop("features").withColumnRenamed("prediction", "topic_no")
+
+
+def _keywords(labelled: DataFrame) -> DataFrame:
+    """The words that weigh most in each topic."""
+    uses = labelled.select("topic_no", "weight", F.inline(F.arrays_zip("words", "values")))
+    weights = uses.groupBy("topic_no", "words").agg(F.expr("sum(weight * `values`) AS weight"))
+    heaviest = top_k_per_group(weights, ["topic_no"], best_first("weight", "words"), _KEYWORDS)
+    in_order = F.sort_array(F.collect_list(F.struct("rank_no", "words")))
+    return heaviest.groupBy("topic_no").agg(F.array_join(in_order["words"], ", ").alias("keywords"))
