@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,8 +52,9 @@ def traveler_identities(raw_trips: DataFrame) -> DataFrame:
     rows = named_trips(raw_trips).select(
         "row_id",
         fold("traveler_name").alias("name"),
-        # Intermediate results go to the shared folder, so they do not spell the tax id out.
-        F.sha2("traveler_tax_id", 256).alias("tax_id"),
+        # Intermediate results go to the shared folder. Tax ids are few enough to try them all, so
+        # their digests are salted with a secret that is forgotten when the job ends.
+        F.sha2(F.concat(F.lit(secrets.token_hex()), "traveler_tax_id"), 256).alias("tax_id"),
         "agency_code",
     )
     alias = F.coalesce(_alias("tax_id"), _alias("agency_code"))

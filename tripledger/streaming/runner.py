@@ -46,9 +46,14 @@ def start_job(
     )
 
 
+def _without_tax_ids(raw: DataFrame) -> DataFrame:
+    """No job reads them from a stream, and a replay's copy lies in the shared scratch folder."""
+    return raw.drop("traveler_tax_id")
+
+
 def replay(raw: DataFrame, feed: Feed, parts: int = 3) -> DataFrame:
     """A stream that brings the stored rows ``raw`` in about ``parts`` batches, in no set order."""
-    spark = raw.sparkSession
+    spark, raw = raw.sparkSession, _without_tax_ids(raw)
     folder = scratch_path(spark, f"replay-{feed.name}")
     raw.write.option("maxRecordsPerFile", math.ceil(raw.count() / parts)).parquet(folder)
     files = spark.read.schema(raw.schema).parquet(folder).inputFiles()
@@ -61,6 +66,7 @@ def replay_in_order(raw: dict[Feed, DataFrame], parts: int = 3) -> Iterator[list
     Yields the same list of streams, one per table, each time more rows have arrived in them.
     This lets a new job catch up with history in batches of a manageable size.
     """
+    raw = {feed: _without_tax_ids(rows) for feed, rows in raw.items()}
     leader = next(iter(raw.values()))
     spark = leader.sparkSession
     folders = {feed: scratch_path(spark, f"replay-{feed.name}") for feed in raw}
