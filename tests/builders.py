@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -10,7 +10,7 @@ from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -24,15 +24,18 @@ def frame(spark: SparkSession, columns: str, rows: Iterable[Sequence]) -> DataFr
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def raw(spark: SparkSession, feed: Feed, columns: str, *rows: Sequence) -> DataFrame:
+def raw_table(feed: Feed, columns: str, *rows: Sequence) -> pa.Table:
     """Raw rows with values for the space-separated ``columns``; by default they arrive in order."""
     records = [
         {"row_id": number, "load_id": 1, "loaded_at": datetime(2025, 1, 1)}
         | dict(zip(columns.split(), row, strict=True))
         for number, row in enumerate(rows, start=1)
     ]
-    table = pa.Table.from_pylist(records, to_arrow_schema(feed.raw_schema))
-    return spark.createDataFrame(table, feed.raw_schema)
+    return pa.Table.from_pylist(records, to_arrow_schema(feed.raw_schema))
+
+
+def raw(spark: SparkSession, feed: Feed, columns: str, *rows: Sequence) -> DataFrame:
+    return spark.createDataFrame(raw_table(feed, columns, *rows), feed.raw_schema)
 
 
 def export(folder: Path, feed: Feed, columns: str, *rows: Sequence, year: int = 2025) -> Path:
@@ -55,6 +58,19 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def before_each_write(look_at: Callable[[DataFrame], None]) -> Iterator[None]:
+    """Show ``look_at`` every result that a job stores, be it a table or an intermediate one."""
+    write = DataFrameWriter.parquet
+
+    def looked_at(self: DataFrameWriter, *args: object, **options: object) -> None:
+        look_at(self._df)
+        write(self, *args, **options)
+
+    with patch.object(DataFrameWriter, "parquet", looked_at):
+        yield
+
+
 @contextmanager
 def stopping_at(table: str, after: int = 0) -> Iterator[None]:
     """Expect the job inside to die when it writes ``table``, having written it ``after`` times."""

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
+from collections import Counter
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.builders import plan_of
-from tripledger.operators.joins import touched_by
-from tripledger.plans import gold
+from tests.builders import before_each_write, plan_of, raw
+from tripledger.operators.joins import StoredSide, salted_join, touched_by
+from tripledger.plans import declared, fares, gold, matching, network
 from tripledger.queries.support import read_silver
 from tripledger.schema import CHILD_FEEDS, LEGS, TRIP_AMOUNTS, TRIPS
 from tripledger.sources.dataset import read_raw
+from tripledger.streaming.runner import replay, replay_in_order
 
 
 @pytest.fixture(autouse=True)
@@ -51,3 +56,51 @@ def test_legs_are_counted_and_their_key_parsed_once_before_they_meet_trips(spark
     legs_side = plan_of(gold.top_destinations(trips, legs)).split("Join")[1].split("FileScan")[0]
     assert "partial_count" in legs_side
     assert sum("RLIKE" in node for node in legs_side.splitlines()) == 1
+
+
+def test_the_cells_of_a_declared_table_are_read_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda cell: reads.add(1) or cell)
+    legs = raw(spark, LEGS, "trip_id", *[["1"]] * 30).withColumn("trip_id", counted("trip_id"))
+    assert len(declared.declared_children(legs, LEGS).collect()) == reads.value == 30
+
+
+def busiest_task_share(joined) -> float:
+    tasks = Counter(row[0] for row in joined.select(F.spark_partition_id(), "*").collect())
+    return max(tasks.values()) / tasks.total()
+
+
+def recording(function, results):
+    return lambda *args, **options: results.append(function(*args, **options)) or results[-1]
+
+
+def test_the_days_of_a_hot_trip_are_paired_in_several_tasks(spark, settings):
+    settings("spark.sql.adaptive.enabled", False)
+    day = "date_add(DATE '2025-01-01', int(id % 200))"
+    trips = spark.range(40).selectExpr("7L AS trip_key", "'SIM' AS urgent", f"{day} AS start_date")
+    issued = f"date_format({day}, 'dd/MM/yyyy') AS issue_date"
+    tickets, joins = spark.range(9_000).selectExpr("7L AS trip_key", "1.00 AS fare", issued), []
+    with patch.object(fares, "salted_join", recording(salted_join, joins)):
+        bands = fares.ticket_lead_time(trips, tickets)
+    assert sum(band.ticket_count for band in bands.collect()) == 40 * 9_000
+    assert busiest_task_share(joins[0]) < 0.3
+
+
+def test_ranking_cities_neither_shuffles_the_routes_nor_gives_a_hub_to_one_task(spark, settings):
+    settings("spark.sql.adaptive.enabled", False)
+    legs, joins = spark.range(9_000).selectExpr("'hub' AS origin", "string(id) AS destination"), []
+    with patch.object(StoredSide, "join", recording(StoredSide.join, joins)):
+        network.city_hub_rank(legs, iterations=1)
+    assert "Exchange" not in plan_of(joins[0]).split("FileScan")[0]
+    assert busiest_task_share(joins[0]) < 0.3
+
+
+def test_no_scratch_file_holds_a_tax_id_or_its_plain_digest(spark):
+    tax_id, written = "***.123.456-**", []  # Made up for the test.
+    trips = raw(spark, TRIPS, "traveler_name traveler_tax_id", ("ANA", tax_id), ("ANNA", tax_id))
+    with before_each_write(lambda rows: written.append(str(rows.collect()))):
+        assert {row.person_id for row in matching.traveler_identities(trips).collect()} == {1}
+        replay(trips, TRIPS)
+        list(replay_in_order({TRIPS: trips}))
+    for secret in (tax_id, hashlib.sha256(tax_id.encode()).hexdigest()):
+        assert secret not in "".join(written)

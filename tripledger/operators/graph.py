@@ -1,16 +1,18 @@
 """Iterative graph algorithms on edge tables with columns ``source`` and ``target``.
 
 Nodes may be of any orderable type but not null. State is written to the shared folder every few
-steps, so plans stay short and a lost executor costs at most those steps.
+steps, so plans stay short and a lost executor costs at most those steps. The edges are
+bucketed once, so that the steps shuffle only the nodes' state.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.operators.columns import union_all
-from tripledger.operators.joins import find_hot_keys, salted_join
+from tripledger.operators.joins import StoredSide, find_hot_keys, salted_join
 from tripledger.runtime import materialize
 
 _STEPS_PER_WRITE = 5
@@ -33,6 +35,10 @@ def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """``weighted_degrees`` with a PageRank ``score``, for distinct edges with a ``weight``.
 
     Scores start equal and always add up to 1. A dead end shares its score among all nodes.
+
+    What dead ends and damping hand out in a step is the same for every node. So the scores are a
+    mix of the distributions that an equal start reaches after 0, 1, 2 and more steps along edges
+    alone. Those need no global sum in between, and their totals give the mix afterwards.
     """
     edges = materialize(edges)
     nodes = materialize(weighted_degrees(edges))
@@ -40,42 +46,42 @@ def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     if size == 0:
         return nodes.withColumn("score", F.lit(0.0))
 
-    links = materialize(_links_through_pool(edges, nodes, size))
-    start = F.when(F.isnull("target.node"), dead_ends / size).otherwise(1 / size)
-    scores = links.where(F.isnull("source.node")).select("target", start.alias("score"))
-    next_score = (1 - damping) * start + damping * F.sum(F.col("score") * F.col("share"))
-    for step in range(1, iterations + 1):
-        passed = scores.withColumnRenamed("target", "source").join(links, "source")
-        scores = passed.groupBy("target").agg(next_score.alias("score"))
-        if step % _STEPS_PER_WRITE == 0:
-            scores = materialize(scores)
-    return nodes.join(scores.select("target.node", "score"), "node")
-
-
-def _links_through_pool(edges: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
-    """The ``share`` of its score that each source passes to each target.
-
-    One extra node, the pool, always holds the combined score of the dead ends: it receives
-    whatever they receive, and passes an equal share to every node. An iteration is then one join
-    and one aggregation, with no global sum in between. Nodes are wrapped in a struct so that the
-    pool, whose ``node`` is null, can be joined on.
-    """
-
-    def wrapped(node: Column) -> Column:
-        return F.struct(node.alias("node"))
-
-    pool = wrapped(F.lit(None).cast(nodes.schema["node"].dataType))
-    share = F.col("weight") / F.col("weight_out")
-    along_edges = edges.join(nodes.withColumnRenamed("node", "source"), "source").select(
-        _edge(wrapped(F.col("source")), wrapped(F.col("target")), share=share)
-    )
-    from_pool = nodes.select(_edge(pool, wrapped(F.col("node")), share=F.lit(1 / size)))
-    links = along_edges.unionByName(from_pool)
-
-    targets = nodes.select(wrapped(F.col("node")).alias("target"), "weight_out")
-    to_dead_ends = F.sum(F.when(F.col("weight_out") == 0, F.col("share")).otherwise(0.0))
-    to_pool = links.join(targets, "target").groupBy("source").agg(to_dead_ends.alias("share"))
-    return links.unionByName(to_pool.withColumn("target", pool))
+    reached = _reached(_shares(edges, nodes), nodes.withColumn("mass", F.lit(1 / size)), iterations)
+    totals = dict(reached.groupBy("step").sum("mass").collect())
+    mix = np.ones(1)
+    for _ in range(iterations):
+        passed_on = damping * mix
+        kept = sum(share * totals[step] for step, share in enumerate(passed_on, start=1))
+        mix = np.append(1 - kept, passed_on)
+    score = F.sum(F.get(F.lit(mix.tolist()), "step") * F.col("mass")).alias("score")
+    return nodes.join(reached.groupBy("node").agg(score), "node")
+
+
+def _shares(edges: DataFrame, nodes: DataFrame) -> StoredSide:
+    """The ``share`` of a source that goes to each target, and a link that ``stays`` for each node."""
+    hubs = find_hot_keys(edges, ["source"])
+    sources = nodes.withColumnRenamed("node", "source")
+    weighed = salted_join(edges, sources, ["source"], spread_by="target", hot=hubs)
+    goes = weighed.selectExpr("source", "target", "weight / weight_out AS share", "false AS stays")
+    stays = nodes.select(_edge(F.col("node"), F.col("node"), share=F.lit(0.0), stays=F.lit(True)))
+    return StoredSide(goes.unionByName(stays), "source", "target", hubs)
+
+
+def _reached(links: StoredSide, start: DataFrame, steps: int) -> DataFrame:
+    """The ``mass`` of each ``node`` after each ``step`` from 0 to ``steps``."""
+    reached = [start.select("node", F.lit(0).alias("step"), "mass")]
+    for done in range(0, steps, _STEPS_PER_WRITE):
+        masses, names = reached[-1].where(F.col("step") == done).drop("step"), ["mass"]
+        for _ in range(min(_STEPS_PER_WRITE, steps - done)):
+            # Each node's link to itself carries its masses since the last write along.
+            sums = [f"sum(if(stays, {name}, 0)) AS {name}" for name in names[1:]]
+            names.append(f"mass_{len(names)}")
+            sums.append(f"sum({names[-2]} * share) AS {names[-1]}")
+            passed = links.join(masses.withColumnRenamed("node", "source"))
+            masses = passed.groupBy(F.col("target").alias("node")).agg(*map(F.expr, sums))
+        by_step = materialize(masses).select("node", F.posexplode(F.array(*names[1:])))
+        reached.append(by_step.selectExpr("node", f"pos + {done + 1} AS step", "col AS mass"))
+    return union_all(reached)
 
 
 def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
@@ -90,7 +96,7 @@ def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
     nodes = edges.select(F.col("target").alias("node")).union(starts.select("node")).distinct()
     stays = nodes.select(_edge(F.col("node"), F.col("node"), price=free, length=F.lit(0)))
     goes = edges.select("source", "target", F.col("cost").alias("price"), F.lit(1).alias("length"))
-    moves = materialize(goes.unionByName(stays))
+    moves = StoredSide(goes.unionByName(stays), "source", "target", find_hot_keys(edges, ["source"]))
 
     # Ordered by cost and hops; on a tie the old path wins, so the node does not count as improved.
     path = F.struct(
@@ -103,7 +109,7 @@ def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
     )
     while True:
         for _ in range(_STEPS_PER_WRITE):
-            tried = best.withColumnRenamed("node", "source").join(moves, "source")
+            tried = moves.join(best.withColumnRenamed("node", "source"))
             best = (
                 tried.where("improved OR length = 0")
                 .groupBy(F.col("target").alias("node"))

@@ -2,8 +2,8 @@
 
 The order is cut into slices of about equal size. Each slice is worked on by itself, and a small
 summary of every slice carries the result across the cuts. The cuts are approximate quantiles:
-they affect the balance of the tasks, not the result. Inputs are read more than once, so
-``materialize`` those that are costly to compute.
+they affect the balance of the tasks, not the result. Finding them reads the input once more, so
+``materialize`` one that is costly to compute, or name a cheaper table to take the cuts from.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripledger.runtime import materialize, shuffle_width
+from tripledger.runtime import materialize, pinned, shuffle_width
 
 SLICE = "_slice"
 
@@ -43,10 +43,10 @@ def cut_points(df: DataFrame, position: Column, parts: int) -> list[float]:
     return sorted({values[len(values) * part // parts] for part in range(1, parts) if values})
 
 
-def with_slice(df: DataFrame, position: Column) -> DataFrame:
+def with_slice(df: DataFrame, position: Column, cuts_from: DataFrame | None = None) -> DataFrame:
     """Add ``SLICE``, a number from 0 that never falls as the non-null ``position`` rises."""
     slices = min(_SLICES_PER_TASK * shuffle_width(df.sparkSession), _MAX_SLICES)
-    cuts = cut_points(df, position, slices) or [0.0]
+    cuts = cut_points(df if cuts_from is None else cuts_from, position, slices) or [0.0]
     slicer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_at", outputCol=SLICE)
     sliced = slicer.transform(df.withColumn("_at", position.cast("double")))
     return sliced.withColumn(SLICE, F.col(SLICE).cast("int")).drop("_at")
@@ -59,17 +59,25 @@ def _total_of_earlier_slices(sliced: DataFrame, value: Column) -> Column:
     return F.get(F.lit(list(accumulate(in_order, initial=0))), SLICE)
 
 
-def running_total(df: DataFrame, name: str, value: Column, order: str) -> DataFrame:
-    """Add the sum of ``value`` up to and including each row, along the unique number ``order``."""
-    sliced = with_slice(df, F.col(order))
+def running_total(
+    df: DataFrame, name: str, value: Column, order: str, cuts_from: DataFrame | None = None
+) -> DataFrame:
+    """Add the sum of ``value`` up to and including each row, along the unique number ``order``.
+
+    The totals of the slices are taken from the same shuffle as the result, so ``df`` is computed
+    once, and for the cuts only if there is no table ``cuts_from`` with much the same ``order``.
+    """
     so_far = Window.partitionBy(SLICE).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     within = F.sum(F.coalesce(value, F.lit(0))).over(so_far)
-    return sliced.withColumn(name, _total_of_earlier_slices(sliced, value) + within).drop(SLICE)
+    sliced = pinned(with_slice(df, F.col(order), cuts_from).withColumn(name, within))
+    return sliced.withColumn(name, _total_of_earlier_slices(sliced, value) + F.col(name)).drop(SLICE)
 
 
-def surrogate_key(df: DataFrame, name: str, order: str) -> DataFrame:
+def surrogate_key(
+    df: DataFrame, name: str, order: str, cuts_from: DataFrame | None = None
+) -> DataFrame:
     """Put a key in front that counts 1 to n without gaps, along the unique number ``order``."""
-    return running_total(df, name, F.lit(1), order).select(name, *df.columns)
+    return running_total(df, name, F.lit(1), order, cuts_from).select(name, *df.columns)
 
 
 def with_rank(df: DataFrame, name: str, metric: str, tie_break: Sequence[str] = ()) -> DataFrame:

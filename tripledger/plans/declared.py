@@ -84,7 +84,7 @@ def _leg_sequence() -> Column:
     return whole_number(F.col("leg_sequence"), "int")
 
 
-def typed_children(raw: DataFrame, feed: Feed) -> DataFrame:
+def typed_children(raw: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
     """The legs, payments or tickets that have a trip key, with ``row_id`` and all cells typed.
 
     Unlike in silver, negative amounts stay and unreadable ones are null rather than 0.
@@ -93,12 +93,27 @@ def typed_children(raw: DataFrame, feed: Feed) -> DataFrame:
     rows = conform_money(rows, _among(AMOUNTS, feed))
     if feed is LEGS:
         rows = rows.withColumn("leg_sequence", _leg_sequence())
-    return rows.select("row_id", "trip_key", *(name for name in feed.cells if name != "trip_id"))
+    return rows.select("row_id", "trip_key", *feed.cells, *keep).drop("trip_id")
 
 
-def declared_children(raw: DataFrame, feed: Feed) -> DataFrame:
+def declared_children(raw: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
     """``typed_children`` with a surrogate id that counts them in order of arrival."""
-    return surrogate_key(typed_children(raw, feed), SURROGATE_KEYS[feed], "row_id")
+    typed = typed_children(raw, feed, keep)
+    return surrogate_key(typed, SURROGATE_KEYS[feed], "row_id", cuts_from=raw)
+
+
+def refresh_declared(warehouse: Warehouse) -> None:
+    """Rebuild the three declared tables from the raw layer.
+
+    Rows that were extracted from files keep their ``source_file`` and ``record_no``.
+    """
+
+    def refresh(feed: Feed) -> None:
+        raw = warehouse.read(feed.raw_table)
+        lineage = [name for name in ("source_file", "record_no") if name in raw.columns]
+        warehouse.replace(feed.declared_table, declared_children(raw, feed, lineage))
+
+    run_together(warehouse.spark, refresh, CHILD_FEEDS)
 
 
 def constrained_load(warehouse: Warehouse, raw: Mapping[Feed, DataFrame]) -> DataFrame:

@@ -9,7 +9,9 @@ from tripledger.functions.money import SUM, mean_amount, money_sum
 from tripledger.functions.text import fold
 from tripledger.operators.columns import require_not_null
 from tripledger.operators.conform import conform_dates
+from tripledger.operators.joins import find_hot_keys, salted_join
 from tripledger.operators.quantiles import cumulative_counts, quantile, reaches
+from tripledger.runtime import materialize
 
 # Each band of lead time with its last day. The last band has no end.
 _LEAD_BANDS = {"after_start": -1, "0-2": 2, "3-6": 6, "7-14": 14, "15-29": 29}
@@ -43,12 +45,12 @@ def ticket_lead_time(trips: DataFrame, tickets: DataFrame) -> DataFrame:
     """The mean fare by the trip's urgency and the days from ticket issue to trip start.
 
     ``tickets`` must have kept ``issue_date``. Both sides are counted per key and day before they
-    meet, so the calendar limits what a hot key can join, however many rows it has.
+    meet, and the days of a key with many tickets are spread over several tasks.
     """
-    issued = (
-        conform_dates(tickets.where("fare > 0"), ["issue_date"])
-        .groupBy("trip_key", "issue_date")
-        .agg(F.count("*").alias("tickets"), F.sum("fare").alias("fares"))
+    priced = conform_dates(tickets.where("fare > 0"), ["issue_date"])
+    priced = materialize(priced.select("trip_key", "issue_date", "fare"))
+    issued = priced.groupBy("trip_key", "issue_date").agg(
+        F.count("*").alias("tickets"), F.sum("fare").alias("fares")
     )
     urgent = fold("urgent")
     urgency = F.when(urgent == "sim", "urgent").when(urgent == "nao", "regular")
@@ -62,8 +64,9 @@ def ticket_lead_time(trips: DataFrame, tickets: DataFrame) -> DataFrame:
     band = F.when(F.isnull(lead), "unknown")
     for name, last_day in _LEAD_BANDS.items():
         band = band.when(lead <= last_day, name)
+    hot = find_hot_keys(priced, ["trip_key"])
     bands = (
-        issued.join(starts, "trip_key")
+        salted_join(issued, starts, ["trip_key"], spread_by="issue_date", hot=hot)
         .groupBy("urgency", band.otherwise(_LAST_LEAD_BAND).alias("lead_band"))
         .agg(
             F.sum(F.col("tickets") * F.col("trips")).alias("ticket_count"),

@@ -19,6 +19,7 @@ from tripledger.operators.ranking import best_first
 from tripledger.plans import declared
 from tripledger.plans.layers import per_feed
 from tripledger.plans.silver import kept_rows, keyed_rows, trip_key, valid_trip_rows
+from tripledger.runtime import materialize
 from tripledger.schema import (
     CHILD_FEEDS,
     LEGS,
@@ -45,7 +46,8 @@ def trip_key_conflicts(raw_trips: DataFrame) -> DataFrame:
 def leg_sequence_conflicts(raw_legs: DataFrame) -> DataFrame:
     """The legs that share their trip and sequence number with another, the first included."""
     keys = ["trip_key", "leg_sequence"]
-    conflicts = constraints.check_unique(declared.typed_children(raw_legs, LEGS), keys, "row_id")
+    legs = materialize(declared.typed_children(raw_legs, LEGS).select("row_id", *keys))
+    conflicts = constraints.check_unique(legs, keys, "row_id")
     return conflicts.select("row_id", *keys, "copies")
 
 
@@ -81,7 +83,7 @@ def orphaned_children(raw: RawLayer) -> DataFrame:
     )
     # Every delivery of a trip has the same key, so there is no need to pick the first.
     trips = keyed_rows(valid_trip_rows(raw[TRIPS]))
-    orphans = constraints.check_foreign_key(children, trips, ["trip_key"], "row_id")
+    orphans = constraints.check_foreign_key(materialize(children), trips, ["trip_key"], "row_id")
     return orphans.select("feed", "row_id", "trip_key")
 
 
