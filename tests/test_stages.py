@@ -7,12 +7,16 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import raw, rows_of, stopping_at
+from tests.builders import export, raw, rows_of, stopping_at
 from tripledger.operators import constraints
 from tripledger.plans import declared, gold, maintenance, silver
+from tripledger.plans.full_run import full_run
 from tripledger.plans.incremental import GOLD_HISTORY, apply_batch
+from tripledger.plans.views import create_views
 from tripledger.schema import CHILD_FEEDS, FEEDS, LEGS, PAYMENTS, TICKETS, TRIPS
 from tripledger.sources.dataset import read_raw_layer
+from tripledger.streaming.runner import replay
+from tripledger.streaming.silver import follow_payments, follow_trips
 
 
 def trips(spark, *rows):
@@ -68,40 +72,79 @@ def test_constrained_tables_meet_their_constraints_and_lose_no_row(spark, wareho
 
 
 def test_merge_inserts_each_trip_once_and_rewrites_nothing(spark, warehouse):
-    maintenance.merge_new_trips(warehouse, "t", trips(spark, (5, "a", "1")), "base")
-    base_files = set(warehouse.read("t").inputFiles())
+    maintenance.merge_new_trips(warehouse, trips(spark, (5, "a", "1")), "base")
+    base_files = set(warehouse.read(TRIPS.silver_table).inputFiles())
     increment = trips(spark, (1, "a", "2"), (7, "b", "3"), (6, "b", "4"))
-    with stopping_at("t"):
-        maintenance.merge_new_trips(warehouse, "t", increment, "lost")
+    with stopping_at(TRIPS.silver_table):
+        maintenance.merge_new_trips(warehouse, increment, "lost")
     for label in ("new", "again"):
-        maintenance.merge_new_trips(warehouse, "t", increment, label)
-    stored = warehouse.read("t")
+        maintenance.merge_new_trips(warehouse, increment, label)
+    stored = warehouse.stored(TRIPS.silver_table)
     assert rows_of(stored, "total_amount", "source_batch") == [(1, "base"), (4, "new")]
     assert base_files < set(stored.inputFiles())
 
 
 def test_upsert_takes_the_latest_row_and_can_be_repeated(spark, warehouse):
-    maintenance.upsert_latest_trips(warehouse, "t", trips(spark, (5, "a", "1"), (6, "b", "2")))
+    maintenance.upsert_latest_trips(warehouse, trips(spark, (5, "a", "1"), (6, "b", "2")), "base")
     corrections = trips(spark, (1, "a", "3"), (7, "b", None), (8, "c", "4"), (9, "c", "5"))
-    with stopping_at("t"):
-        maintenance.upsert_latest_trips(warehouse, "t", corrections)
-    for _ in range(2):
-        maintenance.upsert_latest_trips(warehouse, "t", corrections)
-        stored = rows_of(warehouse.read("t"), "trip_id", "total_amount", "change_kind")
-        assert stored == [("a", 1, "kept"), ("b", 0, "updated"), ("c", 5, "inserted")]
-
-
-def test_backfill_leaves_the_files_of_other_years_alone(spark, warehouse):
-    deliveries = [("a", "1/1/2024"), ("a", "1/1/2025"), ("b", "1/1/2025"), ("c", None)]
-    columns = "trip_id start_date agency_name other_amount"
-    rows = raw(spark, TRIPS, columns, *((*delivery, "A", "1.234,56") for delivery in deliveries))
-    maintenance.store_trips_by_year(warehouse, "t", silver.clean_trips(rows))
-    other_years = {file for file in warehouse.read("t").inputFiles() if "=2025/" not in file}
-
-    maintenance.backfill_year(warehouse, "t", rows, 2025)
-    stored = rows_of(warehouse.read("t"), "start_year", "trip_id", "total_amount")
-    assert stored == [(2024, "a", 0), (2025, "b", Decimal("1234.56")), (None, "c", 0)]
-    assert other_years < set(warehouse.read("t").inputFiles())
+    with stopping_at(TRIPS.silver_table):
+        maintenance.upsert_latest_trips(warehouse, corrections)
+    for label in ("fix", "again"):
+        maintenance.upsert_latest_trips(warehouse, corrections, label)
+        stored = warehouse.stored(TRIPS.silver_table)
+        assert rows_of(stored, "trip_id", "total_amount", "source_batch", "change_kind") == [
+            ("a", 1, "base", "inserted"),
+            ("b", 0, "fix", "updated"),
+            ("c", 5, "fix", "inserted"),
+        ]
+
+
+def dated(spark, *deliveries):
+    columns = "row_id trip_id start_date agency_name other_amount"
+    return raw(spark, TRIPS, columns, *((*delivery, "A", "1.234,56") for delivery in deliveries))
+
+
+def files_of(warehouse, condition):
+    rows = warehouse.stored(TRIPS.silver_table).where(condition)
+    return rows_of(rows, "trip_id", "_metadata.file_path")
+
+
+def test_backfills_and_corrections_leave_the_files_of_other_years_alone(spark, warehouse):
+    rows = dated(spark, (1, "a", "1/1/2024"), (2, "a", "1/1/2025"), (3, "b", "1/1/2025"), (4, "c", None))
+    maintenance.merge_new_trips(warehouse, rows)
+    other_years = files_of(warehouse, "trip_id != 'b'")
+
+    maintenance.upsert_latest_trips(warehouse, dated(spark, (9, "b", "1/1/2026")))
+    maintenance.backfill_year(warehouse, rows, 2025)
+    stored = warehouse.read(TRIPS.silver_table).select(F.year("start_date"), "trip_id", "total_amount")
+    assert rows_of(stored) == [(2024, "a", 0), (2025, "b", Decimal("1234.56")), (None, "c", 0)]
+    assert files_of(warehouse, "trip_id != 'b'") == other_years
+
+
+def test_all_writers_share_the_silver_table_that_gold_and_sql_read(spark, warehouse, tmp_path):
+    def spent():
+        gold.build_gold(warehouse)
+        create_views(warehouse)
+        assert warehouse.read(TRIPS.silver_table).schema == TRIPS.silver_schema
+        [(total,)] = spark.sql(f"SELECT sum(valor_total) FROM {warehouse.name_of('silver_viagem')}").collect()
+        assert rows_of(warehouse.read("gold_orgao_maior_gasto")) == [("A", total)]
+        return total
+
+    columns = "trip_id agency_name start_date other_amount"
+    export(tmp_path, TRIPS, columns, ["1", "A", "1/1/2025", "1.000,00"], ["2", "A", None, "1"])
+    export(tmp_path, PAYMENTS, "trip_id amount", ["1", "10"])
+    full_run(warehouse, str(tmp_path), 2025)
+    maintenance.merge_new_trips(warehouse, trips(spark, (7, "3", "20"), (8, "2", "999")))
+    maintenance.backfill_year(warehouse, warehouse.read(TRIPS.raw_table), 2025)
+    follow_trips(warehouse, replay(trips(spark, (9, "4", "300")), TRIPS, 1)).awaitTermination()
+    maintenance.upsert_latest_trips(warehouse, trips(spark, (10, "2", "4")))
+    payments = raw(spark, PAYMENTS, "trip_id amount", ["1", "10"], ["1", "40"])
+    follow_payments(warehouse, replay(payments, PAYMENTS, 1)).awaitTermination()
+    assert spent() == 1_324
+    assert rows_of(warehouse.read(gold.TOP_PAYMENT_TYPE.table)) == [(None, 25)]
+
+    silver.refresh_silver(warehouse)
+    assert spent() == 1
 
 
 def test_incremental_gold_counts_a_stopped_or_repeated_batch_once(spark, warehouse):

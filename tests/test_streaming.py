@@ -61,10 +61,10 @@ def test_an_earlier_delivery_that_comes_late_replaces_the_stored_trip(warehouse,
     deliver(TRIPS, (5, "a", "A", "5"), (6, "b", "A", "6"))
     run(silver.follow_trips, TRIPS)
     deliver(TRIPS, (2, "a", "A", "2"), (1, "b", None, "1"), (7, "b", "A", "7"), (8, "c", "A", "8"))
-    with stopping_at(silver.LIVE_TRIPS):
+    with stopping_at(TRIPS.silver_table):
         run(silver.follow_trips, TRIPS)
     run(silver.follow_trips, TRIPS)
-    stored = rows_of(warehouse.read(silver.LIVE_TRIPS), "trip_id", "total_amount")
+    stored = rows_of(warehouse.read(TRIPS.silver_table), "trip_id", "total_amount")
     assert stored == [("a", 2), ("b", 6), ("c", 8)]
 
 
@@ -72,8 +72,8 @@ def test_merging_a_batch_of_trips_again_changes_nothing(spark, warehouse):
     batches = [[(5, "a", "A", "5")], [(2, "a", "A", "2"), (8, "c", "A", "8")]]
     for batch_no in (0, 0, 1, 1):
         batch = raw(spark, TRIPS, COLUMNS[TRIPS], *batches[batch_no])
-        silver.merge_trips(warehouse, batch, batch_no)
-    assert rows_of(warehouse.read(silver.LIVE_TRIPS), "row_id") == [(2,), (8,)]
+        silver.merge_trips(warehouse, batch)
+    assert rows_of(warehouse.stored(TRIPS.silver_table), "row_id") == [(2,), (8,)]
 
 
 def test_a_crash_between_the_two_payment_outputs_repeats_nothing(warehouse, deliver, run):
@@ -166,5 +166,5 @@ def test_without_a_promise_of_order_alerts_wait_for_the_end(warehouse, deliver,
 def test_replay_brings_every_row_once_in_several_batches(spark, warehouse):
     payments = raw(spark, PAYMENTS, "trip_id amount", *[("1", "1")] * 50).coalesce(1)
     silver.follow_payments(warehouse, replay(payments, PAYMENTS, parts=3)).awaitTermination()
-    assert warehouse.partitions(silver.LIVE_PAYMENTS) == {0, 1, 2}
-    assert rows_of(warehouse.read(silver.LIVE_PAYMENTS), "row_id") == rows_of(payments, "row_id")
+    assert warehouse.partitions(silver.PAYMENT_QUARANTINE) == {0, 1, 2}
+    assert rows_of(warehouse.stored(PAYMENTS.silver_table), "row_id") == rows_of(payments, "row_id")

@@ -1,8 +1,8 @@
 """Keeping the gold answers current batch by batch, without cleaning earlier batches again.
 
-A job's state lives in tables with one partition per batch. Batch n reads only what earlier
-batches wrote and writes only its own partitions, so a batch that is cut short and applied again
-counts exactly once.
+A job's state lives in tables partitioned by batch. Batch n reads only what earlier batches wrote
+and adds only its own partitions, so a batch that is cut short and applied again counts exactly
+once. Earlier partitions are merged as they pile up, and read only near the batch's keys.
 """
 
 from __future__ import annotations
@@ -17,8 +17,9 @@ from tripledger.operators.joins import touched_by
 from tripledger.operators.ranking import dedup_first
 from tripledger.operators.tallies import add_tallies, count_children, tally, tally_pairs
 from tripledger.plans import gold
-from tripledger.plans.silver import clean_legs, clean_payments, clean_trips
+from tripledger.plans.silver import clean_legs, clean_payments, clean_trips, trip_key
 from tripledger.runtime import run_together
+from tripledger.sources.growing import key_ranges, parts_to_merge
 from tripledger.sources.warehouse import Warehouse
 
 BATCH = "batch_no"
@@ -43,19 +44,34 @@ class BatchState:
     job: str
     batch_no: int
 
-    def store(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` this batch's part of a table, and return them as stored."""
-        self.warehouse.put_partition(self._table(name), rows, BATCH, self.batch_no)
+    def log(self, name: str, rows: DataFrame, key: str) -> DataFrame:
+        """Add ``rows`` to a table that grows, in order of ``key``, and return them as stored."""
+        table = self._table(name)
+        sizes = self.warehouse.partition_bytes(table)
+        if merged := parts_to_merge({n: size for n, size in sizes.items() if n < self.batch_no}):
+            parts = self._read(name, F.col(BATCH).isin(merged))
+            in_order = parts.repartitionByRange(key, F.xxhash64("*")).sortWithinPartitions(key)
+            self.warehouse.put_partition(table, in_order, BATCH, merged[-1], drop=merged)
+        self.warehouse.put_partition(table, rows.sortWithinPartitions(key), BATCH, self.batch_no)
         return self._read(name, F.col(BATCH) == self.batch_no)
 
-    def earlier(self, name: str, like: DataFrame) -> DataFrame:
-        """What all earlier batches stored; at first, no rows with the columns of ``like``."""
+    def carry(self, name: str, rows: DataFrame) -> DataFrame:
+        """Leave ``rows`` for the next batch to find as ``previous``, and return them as stored."""
+        outdated = sorted(self._earlier_batches(name))[:-1]
+        self.warehouse.put_partition(self._table(name), rows, BATCH, self.batch_no, drop=outdated)
+        return self._read(name, F.col(BATCH) == self.batch_no)
+
+    def earlier(self, name: str, like: DataFrame, near: DataFrame, key: str) -> DataFrame:
+        """What earlier batches logged, at least for every ``key`` of ``near``.
+
+        At first, this is no rows with the columns of ``like``.
+        """
         if not self._earlier_batches(name):
             return like.limit(0)
-        return self._read(name, F.col(BATCH) < self.batch_no)
+        return self._read(name, F.col(BATCH) < self.batch_no).where(key_ranges(near, key))
 
     def previous(self, name: str, like: DataFrame) -> DataFrame:
-        """What the batch before stored; at first, no rows with the columns of ``like``."""
+        """What the batch before carried; at first, no rows with the columns of ``like``."""
         if not (batches := self._earlier_batches(name)):
             return like.limit(0)
         return self._read(name, F.col(BATCH) == max(batches))
@@ -77,9 +93,10 @@ def record_trips(state: BatchState, raw_trips: DataFrame, any_order: bool) -> Da
     ignored. If rows may come in ``any_order``, one with a lower ``row_id`` replaces it.
     """
     incoming = clean_trips(raw_trips, keep=["row_id"]).select(*_TRIP_STATE, F.lit(1).alias("sign"))
-    logged = touched_by(state.earlier("trips", like=incoming), raw_trips, "trip_id")
+    nearby = state.earlier("trips", incoming, raw_trips.withColumn("trip_key", trip_key()), "trip_key")
+    logged = touched_by(nearby, raw_trips, "trip_id")
     if not any_order:
-        return state.store("trips", incoming.join(logged, "trip_id", "left_anti"))
+        return state.log("trips", incoming.join(logged, "trip_id", "left_anti"), "trip_key")
 
     def packed(trips: DataFrame, name: str) -> DataFrame:
         return trips.select("trip_id", F.struct(*incoming.columns).alias(name))
@@ -90,12 +107,12 @@ def record_trips(state: BatchState, raw_trips: DataFrame, any_order: bool) -> Da
         "old IS NULL OR new.row_id < old.row_id"
     )
     changes = winners.select(F.inline(F.array("new", F.col("old").withField("sign", F.lit(-1)))))
-    return state.store("trips", changes.where(F.isnotnull("sign")))
+    return state.log("trips", changes.where(F.isnotnull("sign")), "trip_key")
 
 
 def record_visits(state: BatchState, legs: DataFrame) -> DataFrame:
     """Log and return a batch's number of silver legs per trip key and destination."""
-    return state.store("visits", count_children(legs, "trip_key", "destination"))
+    return state.log("visits", count_children(legs, "trip_key", "destination"), "key")
 
 
 def agency_changes(trip_changes: DataFrame) -> DataFrame:
@@ -112,9 +129,11 @@ def destination_changes(state: BatchState, trip_changes: DataFrame, visits: Data
     def costs(trips: DataFrame) -> DataFrame:
         return tally(trips, "trip_key", "total_amount", weight="sign")
 
-    all_visits = state.earlier("visits", like=visits).unionByName(visits)
+    changed = trip_changes.select(F.col("trip_key").alias("key"))
+    all_visits = state.earlier("visits", visits, changed, "key").unionByName(visits)
     visited = visits.select(F.col("key").alias("trip_key"))
-    earlier_trips = touched_by(state.earlier("trips", like=trip_changes), visited, "trip_key")
+    nearby = state.earlier("trips", trip_changes, visited, "trip_key")
+    earlier_trips = touched_by(nearby, visited, "trip_key")
     return union_all(
         [tally_pairs(costs(trip_changes), all_visits), tally_pairs(costs(earlier_trips), visits)]
     )
@@ -154,11 +173,11 @@ def apply_batch(
     }
     added = union_labelled("tally", changes)
     tallies = add_tallies([state.previous("tallies", like=added), added], keys=["tally"])
-    tallies = state.store("tallies", tallies)
+    tallies = state.carry("tallies", tallies)
 
     longest = gold.longest_trip(trips)
     longest = gold.longest_trip(state.previous("longest", like=longest).unionByName(longest))
-    answers = {gold.LONGEST_TRIP: state.store("longest", longest)}
+    answers = {gold.LONGEST_TRIP: state.carry("longest", longest)}
     for ranking in gold.RANKINGS:
         answers[ranking] = ranking.of(tallies.where(F.col("tally") == ranking.subject))
     gold.store_answers(warehouse, answers)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tripledger.operators.columns import project_strict, union_labelled
 from tripledger.plans.extract import LOAD_LOG
 from tripledger.runtime import run_together
-from tripledger.schema import FEEDS, Feed
+from tripledger.schema import FEEDS, LAST_LOAD, Feed
+from tripledger.sources.silver_store import SilverTable
 from tripledger.sources.warehouse import Warehouse
 
 
@@ -23,22 +24,32 @@ def create_layers(warehouse: Warehouse, reset: bool = False) -> None:
     """Create the four raw and four silver tables. Existing ones are kept unless ``reset``."""
     if reset:
         warehouse.reset()
-    for feed in FEEDS:
-        warehouse.create(feed.raw_table, feed.raw_schema, partition_by="load_id")
-        warehouse.create(feed.silver_table, feed.silver_schema)
+
+    def create(feed: Feed) -> None:
+        if not warehouse.exists(feed.raw_table):
+            schema = feed.raw_schema.add(LAST_LOAD, "long")
+            warehouse.create(feed.raw_table, schema, LAST_LOAD, hidden=[LAST_LOAD])
+        SilverTable(warehouse, feed).create()
+
+    run_together(warehouse.spark, create, FEEDS)
 
 
 def import_raw(warehouse: Warehouse, raw: Mapping[Feed, DataFrame]) -> None:
     """Copy loads made elsewhere into the raw layer, before any files are extracted into it.
 
-    Each load replaces the partition of its ``load_id``, so a repeated import adds nothing.
+    Each load replaces the stored load of its ``load_id``, so a repeated import adds nothing.
     """
     if warehouse.partitions(LOAD_LOG):
         raise ValueError("imported ids could clash with those of the files already extracted")
 
     def copy(feed: Feed) -> None:
         rows = project_strict(raw[feed], feed.raw_schema.names)
-        warehouse.put_partitions(feed.raw_table, rows, "load_id")
+        if warehouse.partitions(feed.raw_table):
+            imported = [load_id for (load_id,) in rows.select("load_id").distinct().collect()]
+            others = warehouse.read(feed.raw_table).where(~F.col("load_id").isin(imported))
+            rows = rows.unionByName(others)
+        by_load = rows.withColumn(LAST_LOAD, F.col("load_id"))
+        warehouse.put_partitions(feed.raw_table, by_load, LAST_LOAD, whole=True, hidden=[LAST_LOAD])
 
     run_together(warehouse.spark, copy, raw)
 
@@ -57,6 +68,22 @@ def table_inventory(warehouse: Warehouse) -> DataFrame:
     return union_labelled("table_name", {table: size(table) for table in warehouse.tables()})
 
 
+def raw_fingerprints(warehouse: Warehouse, feeds: Iterable[Feed] = FEEDS) -> DataFrame:
+    """Figures by which to check a copy of the raw layer: rows, nulls, text and the latest load."""
+
+    def fingerprint(feed: Feed) -> DataFrame:
+        nulls = sum(F.isnull(name).cast("int") for name in feed.cells)
+        length = sum(F.zeroifnull(F.length(name)) for name in feed.cells)
+        return warehouse.read(feed.raw_table).agg(
+            F.count("*").alias("raw_rows"),
+            F.zeroifnull(F.sum(nulls)).alias("null_cells"),
+            F.zeroifnull(F.sum(length)).alias("text_length"),
+            F.max("loaded_at").alias("last_loaded_at"),
+        )
+
+    return per_feed(feeds, fingerprint)
+
+
 def ingest_audit(raw: Mapping[Feed, DataFrame]) -> DataFrame:
     """The rows of each feed and load, their running total, and when the load began and ended."""
     arrivals = per_feed(raw, lambda feed: raw[feed].select("load_id", "loaded_at"))

@@ -9,59 +9,35 @@ from pyspark.sql import functions as F
 
 from tripledger.functions.text import content_digest
 from tripledger.operators.columns import union_all
-from tripledger.operators.joins import salted_join, touched_by
+from tripledger.operators.joins import salted_join
 from tripledger.operators.ordered import version_history
 from tripledger.operators.ranking import dedup_first
 from tripledger.plans.layers import per_feed
 from tripledger.plans.silver import clean_trips, type_trips, valid_trip_rows
 from tripledger.runtime import materialize, run_together
-from tripledger.schema import Feed
+from tripledger.schema import TRIPS, Feed
+from tripledger.sources.silver_store import Replace, SilverTable
 from tripledger.sources.warehouse import Warehouse
 
 TRACKED_COLUMNS = ("status", "agency_name", "start_date", "end_date", "total_amount")
 
 
-def merge_new_trips(warehouse: Warehouse, table: str, raw_batch: DataFrame, label: str) -> None:
-    """Insert the trips of ``raw_batch`` that ``table`` lacks, with ``label`` as ``source_batch``.
+def merge_new_trips(warehouse: Warehouse, raw_batch: DataFrame, label: str = "merge") -> None:
+    """Insert the trips of ``raw_batch`` that silver lacks, with ``label`` as ``source_batch``.
 
-    They become one new partition, so stored trips are neither changed nor rewritten, and only
-    their ids are read.
+    Stored trips never change, and only those near the batch's keys are read.
     """
-    trips = clean_trips(raw_batch, keep=["row_id"]).withColumn("source_batch", F.lit(label))
-    merges = warehouse.partitions(table)
-    if merges:
-        known = touched_by(warehouse.read(table), raw_batch, "trip_id")
-        trips = trips.join(known, "trip_id", "left_anti")
-    warehouse.put_partition(table, trips, "merge_no", max(merges, default=0) + 1)
+    SilverTable(warehouse, TRIPS).merge(clean_trips(raw_batch, keep=["row_id"]), label)
 
 
-def upsert_latest_trips(warehouse: Warehouse, table: str, raw_batch: DataFrame) -> None:
-    """Bring ``table`` to the latest delivery of every trip, stored or in ``raw_batch``.
+def upsert_latest_trips(warehouse: Warehouse, raw_batch: DataFrame, label: str = "upsert") -> None:
+    """Bring silver to the latest delivery of every trip, stored or in ``raw_batch``.
 
-    ``change_kind`` records what the batch did to each trip: 'inserted', 'updated' or 'kept'.
-    Applying the same batch again leaves the table as it is.
+    The trips that the batch inserts or updates get ``label`` as ``source_batch``, and only their
+    segments are rewritten. Applying the same batch again leaves the table as it is.
     """
     latest = dedup_first(valid_trip_rows(raw_batch), ["trip_id"], [F.desc("row_id")])
-    incoming = type_trips(latest, keep=["row_id"])
-    if not warehouse.exists(table):
-        warehouse.replace(table, incoming.withColumn("change_kind", F.lit("inserted")))
-        return
-
-    stored = warehouse.read(table)
-    known = touched_by(stored, raw_batch, "trip_id")
-    versions = known.select("trip_id", F.col("row_id").alias("stored_row_id"), "change_kind")
-    change_kind = (
-        F.when(F.isnull("stored_row_id"), "inserted")
-        .when(F.col("row_id") > F.col("stored_row_id"), "updated")
-        .otherwise(F.col("change_kind"))
-    )
-    winners = materialize(
-        incoming.join(versions, "trip_id", "left")
-        .where("stored_row_id IS NULL OR row_id >= stored_row_id")
-        .select(*incoming.columns, change_kind.alias("change_kind"))
-    )
-    kept = stored.join(winners, "trip_id", "left_anti").withColumn("change_kind", F.lit("kept"))
-    warehouse.replace(table, kept.unionByName(winners))
+    SilverTable(warehouse, TRIPS).merge(type_trips(latest, ["row_id"]), label, Replace.IF_LATER)
 
 
 def trip_versions(raw_trips: DataFrame) -> DataFrame:
@@ -70,19 +46,13 @@ def trip_versions(raw_trips: DataFrame) -> DataFrame:
     return version_history(deliveries, "trip_id", "row_id", TRACKED_COLUMNS, "loaded_at")
 
 
-def store_trips_by_year(warehouse: Warehouse, table: str, trips: DataFrame) -> None:
-    """Store silver trips partitioned by ``start_year``, which is null for trips without a date."""
-    by_year = trips.withColumn("start_year", F.year("start_date"))
-    warehouse.put_partitions(table, by_year, "start_year")
-
-
-def backfill_year(warehouse: Warehouse, table: str, raw_trips: DataFrame, year: int) -> None:
-    """Replace one year of ``store_trips_by_year``, now reading ``1.234,56`` as 1234.56.
+def backfill_year(warehouse: Warehouse, raw_trips: DataFrame, year: int) -> None:
+    """Rebuild the silver trips that start in ``year``, now reading ``1.234,56`` as 1234.56.
 
     A trip's first delivery is chosen before its year is looked at, so no trip changes year.
     """
-    trips = clean_trips(raw_trips, thousands=".").withColumn("start_year", F.year("start_date"))
-    warehouse.put_partition(table, trips.where(F.col("start_year") == year), "start_year", year)
+    trips = clean_trips(raw_trips, keep=["row_id"], thousands=".")
+    SilverTable(warehouse, TRIPS).rebuild_year(trips.where(F.year("start_date") == year), year)
 
 
 def without_reloaded_rows(raw: DataFrame, feed: Feed) -> DataFrame:

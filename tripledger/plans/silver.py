@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +38,7 @@ from tripledger.schema import (
     WITHHELD_NAME,
     Feed,
 )
+from tripledger.sources.silver_store import SilverTable
 from tripledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -105,15 +107,19 @@ def clean_legs(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return project_present(kept_rows(raw, LEGS), [*LEGS.silver_columns, *keep])
 
 
-def clean_payments(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def clean_payments(
+    raw: DataFrame, keep: Sequence[str] = (), thousands: str | None = None
+) -> DataFrame:
     """The payments that have a trip key and an amount cell; an unreadable amount is 0."""
-    payments = clean_amounts(kept_rows(raw, PAYMENTS), ["amount"])
+    payments = clean_amounts(kept_rows(raw, PAYMENTS), ["amount"], thousands)
     return project_present(payments, [*PAYMENTS.silver_columns, *keep])
 
 
-def clean_tickets(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def clean_tickets(
+    raw: DataFrame, keep: Sequence[str] = (), thousands: str | None = None
+) -> DataFrame:
     """The tickets that have a trip key; a missing or unreadable fare is 0."""
-    tickets = clean_amounts(resolve_column(kept_rows(raw, TICKETS), "fare"), ["fare"])
+    tickets = clean_amounts(resolve_column(kept_rows(raw, TICKETS), "fare"), ["fare"], thousands)
     return project_present(tickets, [*TICKETS.silver_columns, *keep])
 
 
@@ -130,15 +136,29 @@ def dated_trips(trips: DataFrame) -> DataFrame:
     return trips.where(F.col("start_date") <= F.col("end_date"))
 
 
-def refresh_silver(warehouse: Warehouse, feeds: Sequence[Feed] = FEEDS) -> list[Feed]:
+def refresh_silver(
+    warehouse: Warehouse,
+    feeds: Sequence[Feed] = FEEDS,
+    *,
+    thousands: str | None = None,
+    subtract_refunds: bool = False,
+) -> list[Feed]:
     """Rebuild the silver table of each feed that has a raw table, and return those feeds.
 
     Each table is replaced whole or not at all. An error ends the run and leaves the tables that
-    were refreshed, so running it again completes the layer.
+    were refreshed, so running it again completes the layer. The options are those of
+    ``type_trips``; ``thousands`` applies to payments and fares as well.
     """
+    cleaners = {
+        TRIPS: partial(clean_trips, thousands=thousands, subtract_refunds=subtract_refunds),
+        LEGS: clean_legs,
+        PAYMENTS: partial(clean_payments, thousands=thousands),
+        TICKETS: partial(clean_tickets, thousands=thousands),
+    }
 
     def refresh(feed: Feed) -> None:
-        warehouse.replace(feed.silver_table, CLEANERS[feed](warehouse.read(feed.raw_table)))
+        rows = cleaners[feed](warehouse.read(feed.raw_table), ["row_id"])
+        SilverTable(warehouse, feed).rebuild(rows)
 
     present = [feed for feed in feeds if warehouse.exists(feed.raw_table)]
     for feed in set(feeds) - set(present):

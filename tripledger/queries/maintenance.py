@@ -2,41 +2,77 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripledger.operators.columns import union_labelled
 from tripledger.operators.tallies import tally
-from tripledger.plans import maintenance
+from tripledger.plans import gold, maintenance
 from tripledger.plans.incremental import BATCH, GOLD_HISTORY, apply_batch
 from tripledger.plans.silver import clean_trips
 from tripledger.queries.support import CUTOFF, YEAR, loaded_before, stored
+from tripledger.runtime import materialize
 from tripledger.schema import LEGS, PAYMENTS, TRIPS
 from tripledger.sources.dataset import read_raw, read_raw_layer
+from tripledger.sources.silver_store import SilverTable
 from tripledger.sources.warehouse import Warehouse
+from tripledger.streaming.runner import replay
+from tripledger.streaming.silver import follow_trips
+
+
+def _refresh(warehouse: Warehouse, raw_trips: DataFrame) -> None:
+    SilverTable(warehouse, TRIPS).rebuild(clean_trips(raw_trips, keep=["row_id"]))
 
 
 def merge_new_trips(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Store the trips loaded before ``cutoff``, then merge in the new ones among the rest."""
-    warehouse, table = Warehouse.scratch(spark), TRIPS.silver_table
+    warehouse = Warehouse.scratch(spark)
     raw, is_base = read_raw(spark, data_dir, TRIPS), loaded_before(cutoff)
-    maintenance.merge_new_trips(warehouse, table, raw.where(is_base), "base")
-    maintenance.merge_new_trips(warehouse, table, raw.where(~is_base), "increment")
+    maintenance.merge_new_trips(warehouse, raw.where(is_base), "base")
+    maintenance.merge_new_trips(warehouse, raw.where(~is_base), "increment")
     shown = ["agency_name", "start_date", "duration_days", "total_amount"]
-    return warehouse.read(table).select("trip_id", "row_id", "source_batch", *shown)
+    return warehouse.stored(TRIPS.silver_table).select("trip_id", "row_id", "source_batch", *shown)
 
 
 def upsert_latest_trips(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Store the latest version of the trips loaded before ``cutoff``, then upsert the rest."""
-    warehouse, table = Warehouse.scratch(spark), "latest_trips"
+    warehouse = Warehouse.scratch(spark)
     raw, is_base = read_raw(spark, data_dir, TRIPS), loaded_before(cutoff)
-    maintenance.upsert_latest_trips(warehouse, table, raw.where(is_base))
-    maintenance.upsert_latest_trips(warehouse, table, raw.where(~is_base))
-    shown = maintenance.TRACKED_COLUMNS
-    return warehouse.read(table).select("trip_id", "row_id", *shown, "change_kind")
+    maintenance.upsert_latest_trips(warehouse, raw.where(is_base), "base")
+    maintenance.upsert_latest_trips(warehouse, raw.where(~is_base))
+    change_kind = F.expr("if(source_batch = 'base', 'kept', change_kind) AS change_kind")
+    trips = warehouse.stored(TRIPS.silver_table)
+    return trips.select("trip_id", "row_id", *maintenance.TRACKED_COLUMNS, change_kind)
+
+
+def maintain_silver_trips(
+    spark: SparkSession, data_dir: str, year: int = YEAR, cutoff: date = CUTOFF
+) -> DataFrame:
+    """Take one silver table through every kind of change, and rank the agencies after each."""
+    warehouse, raw = Warehouse.scratch(spark), read_raw(spark, data_dir, TRIPS)
+    is_old, is_late = loaded_before(date(year, 1, 1)), ~loaded_before(cutoff)
+    changes = {
+        "refresh": lambda: _refresh(warehouse, raw.where(is_old)),
+        "merge": lambda: maintenance.merge_new_trips(warehouse, raw.where(~is_old & ~is_late)),
+        "stream": lambda: follow_trips(warehouse, replay(raw, TRIPS)).awaitTermination(),
+        "backfill": lambda: maintenance.backfill_year(warehouse, raw, year),
+        "upsert": lambda: maintenance.upsert_latest_trips(warehouse, raw.where(is_late)),
+        "rebuild": lambda: _refresh(warehouse, raw),
+    }
+
+    def costs_after(change: Callable[[], object]) -> DataFrame:
+        change()
+        trips = warehouse.read(TRIPS.silver_table)
+        ranking = warehouse.replace(gold.TOP_AGENCIES.table, gold.top_agencies(trips))
+        ranks = gold.summarize({gold.TOP_AGENCIES: ranking}).select("subject", "rank_no")
+        return materialize(tally(trips, "agency_name", "total_amount").join(ranks, "subject", "left"))
+
+    stages = union_labelled("stage", {stage: costs_after(change) for stage, change in changes.items()})
+    return stages.toDF("stage", "agency_name", "trip_count", "total_cost", "gold_rank")
 
 
 def trip_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,11 +96,11 @@ def incremental_gold_refresh(
 
 def backfill_trip_year(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Store the trips by year, rebuild ``year`` with corrected amounts, and total each year."""
-    warehouse, table = Warehouse.scratch(spark), "trips_by_year"
-    raw = read_raw(spark, data_dir, TRIPS)
-    maintenance.store_trips_by_year(warehouse, table, clean_trips(raw))
-    maintenance.backfill_year(warehouse, table, raw, year)
-    years = tally(warehouse.read(table), "start_year", "total_amount")
+    warehouse, raw = Warehouse.scratch(spark), read_raw(spark, data_dir, TRIPS)
+    _refresh(warehouse, raw)
+    maintenance.backfill_year(warehouse, raw, year)
+    trips = warehouse.read(TRIPS.silver_table).withColumn("start_year", F.year("start_date"))
+    years = tally(trips, "start_year", "total_amount")
     return years.toDF("start_year", "trip_count", "total_cost")
 
 

@@ -44,7 +44,7 @@ def stream_export_ingest(spark: SparkSession, data_dir: str, year: int = YEAR) -
 def stream_silver_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver trips, merged batch by batch from a stream."""
     warehouse = _played_through(spark, data_dir, silver.follow_trips, TRIPS)
-    return warehouse.read(silver.LIVE_TRIPS).select(*TRIPS.silver_columns)
+    return warehouse.read(TRIPS.silver_table)
 
 
 def stream_silver_payments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,9 @@ WITHHELD_NAME = "NOME RESERVADO"
 
 # What the loader adds to every raw row. A lower row_id means an earlier arrival.
 ARRIVAL_TYPES = {"row_id": LongType(), "load_id": LongType(), "loaded_at": TimestampNTZType()}
+# The hidden partition column of a raw table. A partition holds one load or, once it has been
+# compacted, all the loads after the partition before it.
+LAST_LOAD = "last_load_id"
 
 # Silver columns that are not text.
 _SILVER_TYPES: dict[str, DataType] = {
@@ -64,6 +67,10 @@ class Feed:
     def silver_table(self) -> str:
         return f"silver_{self.name}"
 
+    @property
+    def declared_table(self) -> str:
+        return f"declared_{self.name}"
+
     @property
     def raw_schema(self) -> StructType:
         return _schema((*ARRIVAL_TYPES, *self.cells), ARRIVAL_TYPES)
@@ -177,3 +184,19 @@ TICKETS = Feed(
 
 CHILD_FEEDS = (LEGS, PAYMENTS, TICKETS)
 FEEDS = (TRIPS, *CHILD_FEEDS)
+
+# The headers of the columns that only the declared model reads. They are loaded on request.
+DECLARED_HEADERS = {
+    **{column: header for feed in FEEDS for column, header in feed.headers.items()},
+    "leg_sequence": "Ordem do trecho",
+    "origin_date": "Origem - Data",
+    "destination_date": "Destino - Data",
+    "origin_state": "Origem - UF",
+    "origin_country": "Origem - País",
+    "destination_country": "Destino - País",
+    "per_diem_count": "Quantidade de diárias",
+    "paying_agency": "Órgão pagador",
+    "paying_unit": "Unidade pagadora",
+    "service_fee": "Taxa de serviço",
+    "issue_date": "Data de emissão",
+}

@@ -46,12 +46,12 @@ def follow_unmatched_payments(
         # Odd numbers are left free for closing the job between two batches.
         state = BatchState(warehouse, JOB, 2 * batch_no)
         new_trips = batch.where("feed = 'trips'").withColumnRenamed("loaded_at", "arrived_at")
-        arrivals = state.store("arrivals", _first_arrivals(new_trips))
-        arrivals = state.earlier("arrivals", like=arrivals).unionByName(arrivals)
+        arrivals = state.log("arrivals", _first_arrivals(new_trips), "trip_key")
 
         payments = materialize(batch.where("feed = 'payments'").select(_ALERT_COLUMNS))
         payments = state.previous("waiting", like=payments).unionByName(payments)
-        awaited = _first_arrivals(touched_by(arrivals, payments, "trip_key"))
+        nearby = state.earlier("arrivals", arrivals, payments, "trip_key").unionByName(arrivals)
+        awaited = _first_arrivals(touched_by(nearby, payments, "trip_key"))
         unmatched = (
             salted_join(payments, awaited, ["trip_key"], "left", spread_by="row_id")
             .where(F.isnull("arrived_at") | (F.col("arrived_at") > deadline))
@@ -60,11 +60,13 @@ def follow_unmatched_payments(
 
         overdue = F.lit(False)
         if disorder is not None:
-            latest = arrivals.agg(F.max("arrived_at")).scalar()
+            times = arrivals.select("arrived_at")
+            times = state.previous("clock", like=times).union(times)
+            latest = state.carry("clock", times.agg(F.max("arrived_at").alias("arrived_at"))).scalar()
             overdue = F.coalesce(deadline < latest - F.lit(disorder), overdue)
         judged = materialize(unmatched.withColumn("overdue", overdue))
-        state.store("alerts", judged.where("overdue").drop("overdue"))
-        state.store("waiting", judged.where("NOT overdue").drop("overdue"))
+        state.log("alerts", judged.where("overdue").drop("overdue"), "row_id")
+        state.carry("waiting", judged.where("NOT overdue").drop("overdue"))
 
     streams = {
         "payments": clean_payments(raw_payments, ["row_id", "loaded_at"]).select(_ALERT_COLUMNS),
@@ -84,5 +86,5 @@ def close_unmatched_payments(warehouse: Warehouse) -> None:
         return
     state = BatchState(warehouse, JOB, last + 1)
     waiting = warehouse.read(WAITING).where(F.col(BATCH) == last).drop(BATCH)
-    state.store("alerts", waiting)
-    state.store("waiting", waiting.limit(0))
+    state.log("alerts", waiting, "row_id")
+    state.carry("waiting", waiting.limit(0))

@@ -1,4 +1,4 @@
-"""Silver tables kept current from streams of raw rows."""
+"""The silver tables kept current from streams of raw rows."""
 
 from __future__ import annotations
 
@@ -7,78 +7,62 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripledger.operators.columns import union_all
-from tripledger.operators.joins import touched_by
-from tripledger.plans.incremental import BATCH
+from tripledger.plans.incremental import BatchState
 from tripledger.plans.quality import rejected_rows
 from tripledger.plans.silver import clean_payments, clean_trips
-from tripledger.runtime import materialize, run_together
-from tripledger.schema import PAYMENTS
+from tripledger.runtime import run_together
+from tripledger.schema import PAYMENTS, TRIPS
+from tripledger.sources.silver_store import Replace, SilverTable
 from tripledger.sources.warehouse import Warehouse
 from tripledger.streaming.runner import start_job
 
-LIVE_TRIPS = "silver_live_trips"
-LIVE_PAYMENTS = "silver_live_payments"
-PAYMENT_QUARANTINE = "rejected_live_payments"
+_PAYMENT_JOB = "live_payments"
+PAYMENT_QUARANTINE = f"{_PAYMENT_JOB}_rejected"
 
 
 def follow_trips(
     warehouse: Warehouse, raw_trips: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``LIVE_TRIPS`` equal to the silver trips of all rows so far, plus their ``row_id``.
+    """Merge a stream of raw trips into the silver table, which keeps each trip's first delivery.
 
     The table itself remembers which trips are known, so there is no watermark to be late for.
     """
-    return start_job(
-        warehouse, LIVE_TRIPS, raw_trips, lambda rows, n: merge_trips(warehouse, rows, n), interval
-    )
 
+    def merge(batch: DataFrame, _: int) -> None:
+        merge_trips(warehouse, batch)
 
-def merge_trips(warehouse: Warehouse, raw_batch: DataFrame, batch_no: int) -> None:
-    """Add a batch's new trips as a partition, and swap in rows that precede a stored trip's row.
+    return start_job(warehouse, "live_trips", raw_trips, merge, interval)
 
-    A swap rewrites only the partition that holds the trip, so no reader ever sees a trip twice,
-    and batches that come in order rewrite nothing.
-    """
-    incoming = clean_trips(raw_batch, keep=["row_id"])
-    if not warehouse.exists(LIVE_TRIPS):
-        warehouse.put_partition(LIVE_TRIPS, incoming, BATCH, batch_no)
-        return
-
-    stored = warehouse.read(LIVE_TRIPS)
-    known = touched_by(stored, raw_batch, "trip_id")
-    homes = known.select("trip_id", F.col("row_id").alias("stored_row_id"), BATCH)
-    winners = materialize(
-        incoming.join(homes, "trip_id", "left")
-        .where("stored_row_id IS NULL OR row_id < stored_row_id")
-        .select(*incoming.columns, F.coalesce(BATCH, F.lit(batch_no)).alias(BATCH))
-    )
-    touched = [row[BATCH] for row in winners.select(BATCH).distinct().collect()]
-    staying = stored.where(F.col(BATCH).isin(touched)).join(winners, "trip_id", "left_anti")
-    warehouse.put_partitions(LIVE_TRIPS, staying.unionByName(winners), BATCH)
+
+def merge_trips(warehouse: Warehouse, raw_batch: DataFrame) -> None:
+    """Add a batch's new trips, and swap in rows that precede a stored trip's row."""
+    trips = clean_trips(raw_batch, keep=["row_id"])
+    SilverTable(warehouse, TRIPS).merge(trips, "stream", Replace.IF_EARLIER)
 
 
 def follow_payments(
     warehouse: Warehouse, raw_payments: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Append each payment to ``LIVE_PAYMENTS`` or, with its raw cells, to the quarantine."""
+    """Append each payment to the silver table or, with its raw cells, to the quarantine.
+
+    A payment that a refresh has already put into the table is not added again.
+    """
+    silver = SilverTable(warehouse, PAYMENTS)
 
     def route(batch: DataFrame, batch_no: int) -> None:
-        outputs = {
-            LIVE_PAYMENTS: clean_payments(batch, keep=["row_id"]),
-            PAYMENT_QUARANTINE: rejected_rows(batch, PAYMENTS),
-        }
-        run_together(
-            warehouse.spark,
-            lambda table: warehouse.put_partition(table, outputs[table], BATCH, batch_no),
-            outputs,
-        )
+        state = BatchState(warehouse, _PAYMENT_JOB, batch_no)
+        outputs = [
+            lambda: silver.merge(clean_payments(batch, keep=["row_id"]), "stream"),
+            lambda: state.log("rejected", rejected_rows(batch, PAYMENTS), "row_id"),
+        ]
+        run_together(warehouse.spark, lambda write: write(), outputs)
 
-    return start_job(warehouse, LIVE_PAYMENTS, raw_payments, route, interval)
+    return start_job(warehouse, _PAYMENT_JOB, raw_payments, route, interval)
 
 
 def payment_outcomes(warehouse: Warehouse) -> DataFrame:
-    """Every payment that ``follow_payments`` has seen: 'kept', or the reason it was not."""
-    kept = warehouse.read(LIVE_PAYMENTS).withColumn("outcome", F.lit("kept"))
+    """Every payment in silver or in the stream's quarantine: 'kept', or the reason it was not."""
+    kept = warehouse.stored(PAYMENTS.silver_table).withColumn("outcome", F.lit("kept"))
     quarantined = warehouse.read(PAYMENT_QUARANTINE).select(
         "row_id", F.col("drop_reason").alias("outcome"), "payment_type"
     )

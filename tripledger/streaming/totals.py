@@ -23,7 +23,7 @@ LEG_COUNTS = "live_leg_counts"
 
 def _accumulate(state: BatchState, changes: DataFrame) -> DataFrame:
     """Add a batch's ``changes`` to the job's tally, and return the new tally."""
-    return state.store("tally", add_tallies([state.previous("tally", like=changes), changes]))
+    return state.carry("tally", add_tallies([state.previous("tally", like=changes), changes]))
 
 
 def _without_long_texts(raw_trips: DataFrame) -> DataFrame:
