@@ -51,6 +51,8 @@ def settings(spark: SparkSession) -> Iterator:
 @pytest.fixture(scope="session")
 def sample_data() -> str:
     """A realistic data set of about 6,000 trips."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR must name the folder with the sample data sets")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

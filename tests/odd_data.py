@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tripledger.functions.text import NULL_TOKENS
-from tripledger.schema import FEEDS, TICKETS, Feed
+from tripledger.schema import DECLARED_HEADERS, FEEDS, TICKETS, Feed
 from tripledger.sources.dataset import ARCHIVE_TABLE, table_path
 
 NBSP = "\N{NO-BREAK SPACE}"
@@ -105,7 +105,8 @@ def csv_file(rng: random.Random, feed: Feed, records: int) -> bytes:
         )
         return ";".join(quoted) + rng.choice(["\n", "\r\n", "\r\n", "\n\r\n"])
 
-    columns = [(header, column) for column, header in feed.headers.items() if rng.random() < 0.93]
+    known = ((header, column) for column, header in DECLARED_HEADERS.items() if column in feed.cells)
+    columns = [pair for pair in known if rng.random() < 0.93]
     extras = ["Razão", "razão", "a.b `c`", "status", "ROW_ID", "path", "", "x;y", "${a,b}"]
     columns += [(header, "reason") for header in rng.sample(extras, 2)] + columns[:1]
     if feed is TICKETS and rng.random() < 0.7:

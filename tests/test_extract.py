@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from tests.builders import export, raw, rows_of, stopping_at
-from tripledger.plans.extract import LOAD_LOG, extract
+from tripledger.plans.deliveries import null_token_counts
+from tripledger.plans.extract import LOAD_LOG, LoadOptions, extract, file_outcomes
 from tripledger.plans.layers import import_raw
 from tripledger.schema import LEGS, PAYMENTS, TICKETS, TRIPS
 
@@ -27,8 +28,8 @@ def test_missing_and_broken_files_do_not_stop_the_others(warehouse, tmp_path):
 
 def test_a_file_repaired_in_place_is_loaded_on_request(spark, warehouse, tmp_path):
     def trips_outcome(**options):
-        outcomes = extract(warehouse, str(tmp_path), 2025, **options).where("feed = 'trips'")
-        return rows_of(outcomes, "status", "rows_loaded")
+        outcomes = extract(warehouse, str(tmp_path), 2025, LoadOptions(**options))
+        return rows_of(outcomes.where("feed = 'trips'"), "status", "rows_loaded")
 
     export(tmp_path, TRIPS, "trip_id", ['"1'])
     assert trips_outcome() == [("failed", 0)]
@@ -68,3 +69,20 @@ def test_a_stopped_load_is_finished_without_repeats(warehouse, tmp_path, table):
     extract(warehouse, str(tmp_path), 2025)
     for feed in (TRIPS, LEGS):
         assert rows_of(warehouse.read(feed.raw_table), "load_id", "row_id") == [(1, 1), (1, 2)]
+
+
+def test_a_strict_load_rejects_over_long_records_and_takes_more_headers(warehouse, tmp_path):
+    export(tmp_path / "file_id=1", LEGS, "trip_id Ordem", ["1", "1"], ["2", "1", None], "3456")
+    export(tmp_path / "file_id=2", LEGS, "trip_id Ordem", ["7", '"1;2"'], ["8"])
+    extract(warehouse, str(tmp_path), 2025, LoadOptions(strict=True, more_headers={"leg_sequence": "Ordem"}))
+    shown = ("file_id", "status", "rows_loaded", "bad_record_no", "record_cells", "header_cells")
+    assert rows_of(file_outcomes(warehouse), *shown) == [
+        (1, "rejected", 0, 2, 3, 2),
+        (2, "loaded", 2, None, None, None),
+    ]
+    assert rows_of(warehouse.read(LEGS.raw_table), "row_id", "leg_sequence") == [(1, "1;2"), (2, None)]
+
+
+def test_null_tokens_are_counted_under_a_repeated_header(spark, tmp_path):
+    export(tmp_path, PAYMENTS, "amount amount", ["1", "N/A"])
+    assert rows_of(null_token_counts(spark, str(tmp_path), 2025)) == [("payments", "Valor", "N/A", 1)]

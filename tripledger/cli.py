@@ -6,31 +6,38 @@ import argparse
 import inspect
 import logging
 import os
+import time
 from collections.abc import Callable, Sequence
+from functools import partial
 
+from pandas import Timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tripledger import queries
-from tripledger.plans import layers
-from tripledger.plans.extract import extract
+from tripledger.plans import layers, publish, raw_care
+from tripledger.plans.declared import refresh_declared
+from tripledger.plans.extract import LoadOptions, extract, file_outcomes
 from tripledger.plans.full_run import full_run
 from tripledger.plans.gold import ANSWERS, build_gold, gold_report, read_answer
+from tripledger.plans.maintenance import backfill_year
 from tripledger.plans.quality import finding_counts
 from tripledger.plans.silver import control_totals, refresh_silver
 from tripledger.plans.views import create_views
-from tripledger.runtime import build_session, materialize
-from tripledger.schema import FEEDS
+from tripledger.runtime import build_session, idle_scratch_folders, materialize
+from tripledger.schema import DECLARED_HEADERS, FEEDS, TRIPS
 from tripledger.sources.dataset import read_raw_layer
 from tripledger.sources.jdbc import Database
 from tripledger.sources.warehouse import Warehouse
-from tripledger.streaming.ingest import catch_up, watch_exports
+from tripledger.streaming.ingest import catch_up
 
-_SHOWN_ROWS = 100
 _CREDENTIAL_VARIABLES = {"user": "TRIPLEDGER_DB_USER", "password": "TRIPLEDGER_DB_PASSWORD"}
 
 
 def _show(rows: DataFrame) -> None:
-    rows.show(_SHOWN_ROWS, truncate=60)
+    """Print every row. They are fetched a partition at a time, so there may be any number."""
+    print("", *rows.columns, "", sep=" | ")
+    for row in rows.toLocalIterator():
+        print("", *("NULL" if cell is None else cell for cell in row), "", sep=" | ")
 
 
 def _warehouse(args: argparse.Namespace) -> Warehouse:
@@ -41,19 +48,42 @@ def _warehouse(args: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, args.namespace, args.location)
 
 
+def _database(spark: SparkSession, url: str, connections: int) -> Database:
+    login = {key: os.environ[v] for key, v in _CREDENTIAL_VARIABLES.items() if v in os.environ}
+    return Database(spark, url, login, connections)
+
+
+def _load_options(args: argparse.Namespace) -> LoadOptions:
+    headers = dict(mapping.split("=", 1) for mapping in args.header)
+    more = {**DECLARED_HEADERS, **headers} if args.declared_headers else headers
+    return LoadOptions(args.retry_failed, args.strict, more)
+
+
+def _rules(args: argparse.Namespace) -> dict[str, object]:
+    """Those of the correcting options that the command has."""
+    names = ("thousands", "subtract_refunds", "per_trip")
+    return {name: getattr(args, name) for name in names if name in args}
+
+
 def _create(args: argparse.Namespace) -> None:
     """Create the raw and silver tables."""
     warehouse = _warehouse(args)
     layers.create_layers(warehouse, args.reset)
     if args.import_from:
         layers.import_raw(warehouse, read_raw_layer(warehouse.spark, args.import_from))
+    if args.import_database:
+        database = _database(warehouse.spark, args.import_database, args.connections)
+        publish.import_raw_from_database(warehouse, database)
     _show(layers.table_inventory(warehouse))
 
 
 def _extract(args: argparse.Namespace) -> int:
     """Load new CSV exports into the raw tables."""
-    outcomes = materialize(extract(_warehouse(args), args.folder, args.year, args.retry_failed))
+    warehouse = _warehouse(args)
+    outcomes = materialize(extract(warehouse, args.folder, args.year, _load_options(args)))
     _show(outcomes.orderBy("delivery_id", "feed"))
+    refused = file_outcomes(warehouse).where("status != 'loaded'").orderBy("path")
+    _show(refused.select("path", "status", "bad_record_no", "record_cells", "header_cells"))
     return int(args.strict and not outcomes.where("status != 'loaded'").isEmpty())
 
 
@@ -61,34 +91,64 @@ def _watch(args: argparse.Namespace) -> None:
     """Load CSV exports as they arrive."""
     warehouse = _warehouse(args)
     catch_up(warehouse, args.folder, args.year)
-    if args.every:
-        watch_exports(warehouse, args.folder, args.year, interval=args.every).awaitTermination()
+    while args.every:
+        time.sleep(args.every.total_seconds())
+        catch_up(warehouse, args.folder, args.year)
 
 
 def _check(args: argparse.Namespace) -> None:
-    """Count the raw rows that break the declared constraints."""
+    """Count the raw rows that break the declared constraints, and list loads that broke off."""
     warehouse = _warehouse(args)
-    findings = finding_counts({feed: warehouse.read(feed.raw_table) for feed in FEEDS})
-    _show(findings.orderBy("constraint", "feed"))
+    raw = {feed: warehouse.read(feed.raw_table) for feed in FEEDS}
+    _show(finding_counts(raw).orderBy("constraint", "feed"))
+    _show(raw_care.incomplete_loads(raw).where("finding != 'ok'").orderBy("load_id", "feed"))
 
 
 def _silver(args: argparse.Namespace) -> None:
     """Rebuild the silver tables from raw."""
     warehouse = _warehouse(args)
-    if refreshed := refresh_silver(warehouse):
+    if refreshed := refresh_silver(warehouse, **_rules(args)):
         _show(control_totals(warehouse, refreshed))
 
 
+def _declared(args: argparse.Namespace) -> None:
+    """Rebuild the wide legs, payments and tickets tables from raw."""
+    refresh_declared(_warehouse(args))
+
+
+def _backfill(args: argparse.Namespace) -> None:
+    """Rebuild one year of the silver trips, understanding thousands separators."""
+    warehouse = _warehouse(args)
+    backfill_year(warehouse, warehouse.read(TRIPS.raw_table), args.year)
+
+
 def _gold(args: argparse.Namespace) -> None:
     """Rebuild the gold tables from silver."""
     warehouse = _warehouse(args)
-    build_gold(warehouse, fold_text=args.fold_names, skip_null=args.skip_null)
+    build_gold(warehouse, fold_text=args.fold_names, skip_null=args.skip_null, **_rules(args))
     _show(gold_report(warehouse))
 
 
 def _run(args: argparse.Namespace) -> None:
     """Extract, then rebuild silver and gold."""
-    _show(full_run(_warehouse(args), args.folder, args.year))
+    _show(full_run(_warehouse(args), args.folder, args.year, _load_options(args), **_rules(args)))
+
+
+def _withdraw(args: argparse.Namespace) -> None:
+    """Take loads back out of raw, silver and gold."""
+    _show(raw_care.withdraw_loads(_warehouse(args), args.load_ids, **_rules(args)))
+
+
+def _compact(args: argparse.Namespace) -> None:
+    """Merge the small files of the raw tables, and list those no longer needed."""
+    print(*raw_care.compact_raw_layer(_warehouse(args), args.file_bytes), sep="\n")
+
+
+def _expirable(args: argparse.Namespace) -> None:
+    """List the folders of old table versions and of finished intermediate results."""
+    warehouse = _warehouse(args)
+    idle = idle_scratch_folders(warehouse.spark, args.idle_for)
+    print(*warehouse.superseded_folders(), *idle, sep="\n")
 
 
 def _report(args: argparse.Namespace) -> None:
@@ -109,12 +169,14 @@ def _sql(args: argparse.Namespace) -> None:
 
 
 def _publish(args: argparse.Namespace) -> None:
-    """Replace tables of a relational database with the warehouse's."""
+    """Replace tables of a relational database; by default the seven that reports read."""
     warehouse = _warehouse(args)
-    login = {key: os.environ[v] for key, v in _CREDENTIAL_VARIABLES.items() if v in os.environ}
-    database = Database(warehouse.spark, args.url, login, args.connections)
+    database = _database(warehouse.spark, args.url, args.connections)
+    create_views(warehouse)
     for table in args.tables:
         database.replace(table, warehouse.read(table))
+    if not args.tables:
+        publish.publish_reports(warehouse, database)
 
 
 def _queries(_: argparse.Namespace) -> None:
@@ -149,27 +211,49 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--year", type=int, required=True, help="the year in their file names")
         return sub
 
+    def loading(sub: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        flag = partial(sub.add_argument, action="store_true")
+        flag("--strict", help="reject files with an over-long record")
+        flag("--retry-failed", help="read failed and rejected files again")
+        flag("--declared-headers", help="also fill the columns of the declared model")
+        sub.add_argument("--header", action="append", default=[], metavar="COLUMN=HEADER")
+        return on_exports(sub)
+
+    def silver_rules(sub: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        sub.add_argument("--thousands", metavar="MARK", help="separator to drop from amounts")
+        sub.add_argument("--subtract-refunds", action="store_true", help="instead of adding them")
+        return sub
+
+    def gold_rules(sub: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        sub.add_argument("--per-trip", action="store_true", help="a trip counts once per city")
+        return sub
+
     sub = command(_create)
     sub.add_argument("--reset", action="store_true", help="drop the namespace's tables first")
     sub.add_argument("--import-from", metavar="DATA_DIR", help="copy these raw Parquet tables in")
-    sub = on_exports(command(_extract))
-    sub.add_argument("--strict", action="store_true", help="exit 1 if a file failed or is missing")
-    sub.add_argument("--retry-failed", action="store_true", help="read failed files again")
+    sub.add_argument("--import-database", metavar="JDBC_URL", help="copy its raw tables in")
+    sub.add_argument("--connections", type=int, default=8)
+    loading(command(_extract))
     sub = on_exports(command(_watch))
-    sub.add_argument("--every", help='keep watching at an interval such as "5 minutes"')
+    sub.add_argument("--every", type=Timedelta, help='keep watching, such as every "5 minutes"')
     command(_check)
-    command(_silver)
-    sub = command(_gold)
+    silver_rules(command(_silver))
+    command(_declared)
+    command(_backfill).add_argument("year", type=int)
+    sub = gold_rules(command(_gold))
     sub.add_argument("--fold-names", action="store_true", help="ignore case and accents")
     sub.add_argument("--skip-null", action="store_true", help="do not rank missing names")
-    on_exports(command(_run))
+    gold_rules(silver_rules(loading(command(_run))))
+    gold_rules(silver_rules(command(_withdraw))).add_argument("load_ids", type=int, nargs="+")
+    command(_compact).add_argument("--file-bytes", type=int, default=raw_care.FILE_BYTES)
+    command(_expirable).add_argument("--idle-for", type=Timedelta, default="2 days")
     command(_report)
     sub = command(_sql)
     sub.add_argument("statement")
     sub.add_argument("--store-as", metavar="TABLE", help="replace this table with the result")
     sub = command(_publish)
     sub.add_argument("url", help="JDBC address")
-    sub.add_argument("tables", nargs="+")
+    sub.add_argument("tables", nargs="*", help="by their English or Portuguese names")
     sub.add_argument("--connections", type=int, default=8)
     command(_queries)
     sub = command(_query)

@@ -191,6 +191,41 @@ def legs_outside_trip_dates(trips: DataFrame, typed_legs: DataFrame) -> DataFram
     return found.select("trip_id", *findings.drop("trip_key").columns)
 
 
+def destination_list_mismatch(trips: DataFrame, typed_legs: DataFrame) -> DataFrame:
+    """The trips that list cities which no leg reaches, or whose legs reach unlisted cities.
+
+    Cities are folded. Home, where the first leg starts, need not be listed, and trips that list no
+    city are passed over. Legs are reduced to their distinct cities before they meet their trips.
+    """
+    entries = F.filter(F.split("destinations", ","), lambda entry: entry.contains("/"))
+    cities = F.transform(entries, lambda entry: fold(F.substring_index(entry, "/", 1)))
+    listing = with_costly_columns(trips, {"listed": F.array_remove(cities, "")})
+
+    place = F.struct(F.isnull("leg_sequence").alias("unnumbered"), "leg_sequence", "row_id", "origin")
+    itineraries = (
+        typed_legs.groupBy("trip_key", "destination")
+        .agg(F.count("*").alias("legs"), F.min(place).alias("first"))
+        .groupBy("trip_key")
+        .agg(
+            F.sum("legs").alias("legs"),
+            fold(F.min("first")["origin"]).alias("home"),
+            F.array_remove(F.collect_set(fold("destination")), "").alias("reached"),
+        )
+    )
+
+    def lacking(these: Column, those: Column) -> Column:
+        return F.nullif(F.array_join(F.sort_array(F.array_except(these, those)), ", "), F.lit(""))
+
+    listed, reached = F.col("listed"), F.coalesce("reached", F.array())
+    compared = listing.where("size(listed) > 0").join(itineraries, "trip_key", "left")
+    differences = {
+        "not_reached": lacking(listed, reached),
+        "not_listed": lacking(reached, F.array_append(listed, F.col("home"))),
+    }
+    found = with_costly_columns(compared, differences).dropna("all", subset=list(differences))
+    return found.select("trip_id", F.zeroifnull("legs").alias("leg_count"), *differences)
+
+
 def overlapping_trips(trips: DataFrame) -> DataFrame:
     """The trips that start before the same traveler is back from an earlier one.
 
@@ -255,7 +290,7 @@ def monetary_unit_sample(payments: DataFrame, interval: Decimal = Decimal(50_000
 
     ``payments`` must have kept ``row_id``. ``hits`` is the number of such units in the payment.
     """
-    amounts = payments.where("amount > 0").select("row_id", "trip_key", "amount")
+    amounts = materialize(payments.where("amount > 0").select("row_id", "trip_key", "amount"))
     totals = running_total(amounts, "running_amount", F.col("amount"), "row_id")
     after, step = F.col("running_amount").cast(SUM), F.lit(interval)
     hits = whole_quotient(after, step) - whole_quotient(after - F.col("amount"), step)

@@ -4,20 +4,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tripledger.plans.extract import load_files
+from tripledger.plans.extract import LoadOptions, load_files
 from tripledger.plans.gold import build_gold, gold_report
 from tripledger.plans.silver import refresh_silver
 from tripledger.sources.landing import list_files
 from tripledger.sources.warehouse import Warehouse
 
 
-def full_run(warehouse: Warehouse, folder: str, year: int) -> DataFrame:
+def full_run(
+    warehouse: Warehouse,
+    folder: str,
+    year: int,
+    loading: LoadOptions = LoadOptions(),
+    *,
+    thousands: str | None = None,
+    subtract_refunds: bool = False,
+    per_trip: bool = False,
+) -> DataFrame:
     """Load the new exports of ``year`` under ``folder``, rebuild silver and gold, and report.
 
     Each stage reads the tables that the one before it stored. A run that stopped anywhere can be
-    started again and gives the same tables.
+    started again and gives the same tables. The options are passed on to the stages.
     """
-    load_files(warehouse, list_files(warehouse.spark, folder), year)
-    refresh_silver(warehouse)
-    build_gold(warehouse)
+    load_files(warehouse, list_files(warehouse.spark, folder), year, loading)
+    refresh_silver(warehouse, thousands=thousands, subtract_refunds=subtract_refunds)
+    build_gold(warehouse, per_trip=per_trip)
     return gold_report(warehouse)

@@ -140,12 +140,12 @@ def top_spender(trips: DataFrame, **options: Any) -> DataFrame:
 
 
 def grouped_answers(
-    trips: DataFrame, legs: DataFrame, payments: DataFrame, **options: Any
+    trips: DataFrame, legs: DataFrame, payments: DataFrame, per_trip: bool = False, **options: Any
 ) -> dict[Answer, DataFrame]:
     """All answers but the longest trip."""
     return {
         TOP_AGENCIES: top_agencies(trips, **options),
-        TOP_DESTINATIONS: top_destinations(trips, legs, **options),
+        TOP_DESTINATIONS: top_destinations(trips, legs, per_trip, **options),
         TOP_PAYMENT_TYPE: top_payment_type(payments, **options),
         TOP_TRANSPORT_MODE: top_transport_mode(legs, **options),
         TOP_STATE: top_destination_state(legs, **options),
@@ -159,13 +159,18 @@ def store_answers(warehouse: Warehouse, answers: Mapping[Answer, DataFrame]) ->
 
 def read_answer(warehouse: Warehouse, answer: Answer) -> DataFrame:
     """A stored gold table, best row first."""
-    return top_k(warehouse.read(answer.table), answer.figure, answer.subject, answer.k)
+    return warehouse.read(answer.table).orderBy(best_first(answer.figure, answer.subject))
 
 
-def build_gold(warehouse: Warehouse, fold_text: bool = False, skip_null: bool = False) -> None:
-    """Replace the seven gold tables with answers from the stored silver tables."""
-    trips, legs, payments = (warehouse.read(feed.silver_table) for feed in (TRIPS, LEGS, PAYMENTS))
-    grouped = grouped_answers(trips, legs, payments, fold_text=fold_text, skip_null=skip_null)
+def build_gold(
+    warehouse: Warehouse, fold_text: bool = False, skip_null: bool = False, per_trip: bool = False
+) -> None:
+    """Replace the seven gold tables with answers from the stored silver tables.
+
+    The options are those of ``Ranking.of`` and ``destination_costs``.
+    """
+    trips, *children = (warehouse.read(feed.silver_table) for feed in (TRIPS, LEGS, PAYMENTS))
+    grouped = grouped_answers(trips, *children, per_trip, fold_text=fold_text, skip_null=skip_null)
     store_answers(warehouse, {**grouped, LONGEST_TRIP: longest_trip(trips)})
 
 

@@ -39,6 +39,12 @@ def legs_outside_trip_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.legs_outside_trip_dates(read_silver(spark, data_dir, TRIPS), legs)
 
 
+def destination_list_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips whose list of destinations disagrees with the cities that their legs reach."""
+    legs = typed_children(read_raw(spark, data_dir, LEGS), LEGS)
+    return audit.destination_list_mismatch(read_silver(spark, data_dir, TRIPS), legs)
+
+
 def overlapping_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that start while the same traveler is still away on another."""
     return audit.overlapping_trips(read_silver(spark, data_dir, TRIPS))

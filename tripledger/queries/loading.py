@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripledger.plans import deliveries, layers
-from tripledger.plans.extract import extract, load_files
+from tripledger.plans import declared, deliveries, layers, raw_care
+from tripledger.plans.extract import LoadOptions, extract, file_outcomes, load_files
 from tripledger.plans.full_run import full_run
 from tripledger.plans.silver import control_totals, refresh_silver
 from tripledger.queries.support import YEAR, stored
-from tripledger.schema import FEEDS, TRIPS, Feed
+from tripledger.schema import CHILD_FEEDS, DECLARED_HEADERS, FEEDS, TRIPS, Feed
 from tripledger.sources.dataset import land_deliveries, read_raw_layer
-from tripledger.sources.landing import list_files
+from tripledger.sources.landing import list_files, numbered_folder
 from tripledger.sources.warehouse import Warehouse
 
+_DECLARED_COLUMNS = (
+    "trip_key leg_sequence origin_date origin_country origin_state origin destination_date "
+    "destination_country destination_state destination transport_mode per_diem_count "
+    "proposal_number paying_agency paying_unit payment_type amount fare service_fee issue_date"
+).split()
+
 
 def create_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the eight tables, import the raw rows, run the set-up again and list the tables."""
@@ -35,6 +43,30 @@ def exports_to_gold(spark: SparkSession, data_dir: str, year: int = YEAR) -> Dat
     return full_run(Warehouse.scratch(spark), land_deliveries(spark, data_dir), year)
 
 
+def strict_export_load(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+    """Load the deliveries but for files with an over-long record, and report every file."""
+    warehouse, paths = Warehouse.scratch(spark), list_files(spark, land_deliveries(spark, data_dir))
+    load_files(warehouse, paths, year, LoadOptions(strict=True))
+    return file_outcomes(warehouse).select(
+        "file_id", "feed", "status", "rows_loaded", "bad_record_no", "record_cells", "header_cells"
+    )
+
+
+def exports_to_declared(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+    """Fill the wide legs, payments and tickets tables from the deliveries, and return their rows."""
+    warehouse, paths = Warehouse.scratch(spark), list_files(spark, land_deliveries(spark, data_dir))
+    load_files(warehouse, paths, year, LoadOptions(more_headers=DECLARED_HEADERS))
+    declared.refresh_declared(warehouse)
+
+    def as_stored(feed: Feed) -> DataFrame:
+        rows = warehouse.read(feed.declared_table)
+        return rows.withColumnRenamed(declared.SURROGATE_KEYS[feed], "surrogate_id")
+
+    position = [numbered_folder("source_file", "file_id"), "record_no"]
+    rows = layers.per_feed(CHILD_FEEDS, as_stored)
+    return rows.select("feed", "surrogate_id", *position, *_DECLARED_COLUMNS)
+
+
 def append_deliveries_and_refresh(
     spark: SparkSession, data_dir: str, year: int = YEAR
 ) -> DataFrame:
@@ -59,6 +91,46 @@ def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored("ingest_audit", layers.ingest_audit(read_raw_layer(spark, data_dir)))
 
 
+def incomplete_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which loads have too few legs, payments or tickets for their number of trips."""
+    return raw_care.incomplete_loads(read_raw_layer(spark, data_dir))
+
+
+def withdraw_loads(
+    spark: SparkSession, data_dir: str, load_ids: Collection[int] = (10, 18)
+) -> DataFrame:
+    """Store raw and silver, take two loads back out, and report what that did to each feed."""
+    warehouse = Warehouse.scratch(spark)
+    layers.import_raw(warehouse, read_raw_layer(spark, data_dir))
+    refresh_silver(warehouse)
+    return raw_care.withdraw_loads(warehouse, load_ids)
+
+
+def compact_raw_layer(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+    """Load the deliveries, merge the raw files, resume loading, and count rows and files."""
+    warehouse, paths = Warehouse.scratch(spark), list_files(spark, land_deliveries(spark, data_dir))
+    load_files(warehouse, paths, year)
+    files_before = {feed: len(warehouse.read(feed.raw_table).inputFiles()) for feed in FEEDS}
+    raw_care.compact_raw_layer(warehouse)
+    load_files(warehouse, paths, year)
+
+    def contents(feed: Feed) -> DataFrame:
+        rows = warehouse.read(feed.raw_table)
+        storage = {
+            "files_before": files_before[feed],
+            "files_after": len(rows.inputFiles()),
+            "bytes_after": sum(warehouse.partition_bytes(feed.raw_table).values()),
+        }
+        return rows.agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("source_file").alias("source_files"),
+            F.count_if("malformed").alias("malformed_rows"),
+            *(F.lit(figure).cast("bigint").alias(name) for name, figure in storage.items()),
+        )
+
+    return layers.per_feed(FEEDS, contents)
+
+
 def csv_scan_trips(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Every record of the delivered trip files as text columns, bound by header."""
     return deliveries.read_feed(spark, land_deliveries(spark, data_dir), year, TRIPS)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tripledger.plans.silver import CLEANERS
 from tripledger.schema import Feed
 from tripledger.sources.dataset import read_raw
+from tripledger.sources.jdbc import Database
 from tripledger.sources.warehouse import Warehouse
 
 # Queries that need a past and a present, such as a base and an increment or a training and a
@@ -18,6 +19,8 @@ CUTOFF = date(2025, 7, 1)
 # The year whose exports and trips the queries work on unless they are given another.
 YEAR = 2025
 
+DATABASE_SETTING = "spark.tripledger.jdbc.url"
+
 
 def read_silver(spark: SparkSession, data_dir: str, feed: Feed, *keep: str) -> DataFrame:
     """A feed's silver rows and the raw columns ``keep``, cleaned as they are read."""
@@ -29,5 +32,14 @@ def stored(table: str, rows: DataFrame) -> DataFrame:
     return Warehouse.scratch(rows.sparkSession).replace(table, rows)
 
 
+def database_at(spark: SparkSession, url: str | None = None) -> Database:
+    """The database at ``url`` or at the address in the setting ``spark.tripledger.jdbc.url``.
+
+    Without either, a new embedded one, which only a session in local mode can reach.
+    """
+    url = url or spark.conf.get(DATABASE_SETTING, None)
+    return Database(spark, url) if url else Database.embedded(spark)
+
+
 def loaded_before(day: date) -> Column:
     return F.col("loaded_at") < F.lit(day.isoformat()).cast("timestamp_ntz")
