@@ -10,11 +10,11 @@ and of shuffle partitions, not the number of records.
 
 from __future__ import annotations
 
-import json
 import math
 from collections import Counter
 from itertools import count
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
@@ -59,12 +59,12 @@ def assign_shards(
     weight = F.greatest(size.cast("long"), F.lit(1)).alias("size")
     splitters, ranges = _cut(materialize(records.select(position, weight)), shards, tolerance)
 
-    place = F.get(_places(ranges, len(splitters) + 1, shards), "range")
+    shard, first_slot = _places(ranges, len(splitters) + 1, shards)
     within = F.row_number().over(Window.partitionBy("range").orderBy("position")) - 1
     placed = (
         records.select(F.struct("*").alias("record"), position)
         .withColumn("range", _range_number(splitters))
-        .withColumns({"shard": place["shard"], "slot": place["first_slot"] + within})
+        .withColumns({"shard": shard.cast("int"), "slot": first_slot + within})
     )
     record = F.col("record").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
     return placed.select(record.alias("record")).select("record.*")
@@ -93,18 +93,20 @@ def _cut(weights: DataFrame, shards: int, tolerance: float) -> tuple[list[Splitt
         splitters = sorted({*splitters, *_splitters_at(quantiles, ranges)})
 
 
-def _constant(values: list, element_type: str) -> Column:
-    """A long list as one array literal, which is quicker to build and plan than one per value."""
-    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+def _constant(values: list, element_type: type = np.int64) -> Column:
+    """A long list as one array literal, which is quicker to plan than one literal per value."""
+    return F.lit(np.array(values, element_type))
 
 
 def _range_number(splitters: list[Splitter]) -> Column:
     """The number of splitters below the row's ``position``, by binary search."""
-    table = _constant([{"key": k, "tie": t} for k, t in splitters], "struct<key: long, tie: long>")
+    keys, ties = (_constant([splitter[part] for splitter in splitters]) for part in (0, 1))
     strides = [1 << power for power in range(len(splitters).bit_length(), -1, -1)]
 
     def advance(below: Column, stride: Column) -> Column:
-        passed = F.get(table, below + stride - 1) < F.col("position")
+        key, tie = F.get(keys, below + stride - 1), F.get(ties, below + stride - 1)
+        own_key, own_tie = F.col("position.key"), F.col("position.tie")
+        passed = (key < own_key) | ((key == own_key) & (tie < own_tie))
         return F.when(passed, below + stride).otherwise(below)
 
     return F.aggregate(F.lit(strides), F.lit(0), advance)
@@ -150,7 +152,8 @@ def _sample_quantiles(numbered: DataFrame, steps: dict[int, float], seed: int) -
     A record is drawn with a chance in proportion to its size, and then stands for the size
     between two draws or for its own, whichever is more.
     """
-    step = F.get(_constant([steps.get(n) for n in range(max(steps) + 1)], "double"), "range")
+    by_range = [steps.get(number, math.inf) for number in range(max(steps) + 1)]
+    step = F.get(_constant(by_range, float), "range")
     spacing = step / _DRAWS_PER_PIECE
     drawn = numbered.where(uniform("position", F.lit(seed)) * spacing < F.col("size"))
     sample = drawn.groupBy("range", "position").agg(F.sum("size").alias("size"))
@@ -179,13 +182,13 @@ def _splitters_at(quantiles: list[Row], ranges: list[Row]) -> set[Splitter]:
     return splitters
 
 
-def _places(ranges: list[Row], range_count: int, shards: int) -> Column:
-    """By range number, the shard in which the range's middle falls and its first slot there."""
-    total = sum(part.size for part in ranges)
-    places, filled, start = [None] * range_count, Counter(), 0
+def _places(ranges: list[Row], range_count: int, shards: int) -> tuple[Column, Column]:
+    """The shard in which the middle of the row's range falls, and the range's first slot there."""
+    total, start, filled = sum(part.size for part in ranges), 0, Counter()
+    shard_of, first_slot_of = [0] * range_count, [0] * range_count
     for part in ranges:
         shard = (2 * start + part.size) * shards // (2 * total)
-        places[part.range] = {"shard": shard, "first_slot": filled[shard]}
+        shard_of[part.range], first_slot_of[part.range] = shard, filled[shard]
         filled[shard] += part.records
         start += part.size
-    return _constant(places, "struct<shard: int, first_slot: long>")
+    return F.get(_constant(shard_of), "range"), F.get(_constant(first_slot_of), "range")
