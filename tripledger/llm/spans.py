@@ -108,7 +108,7 @@ def _valid_numbers(text: str, stretches: list[tuple[int, int]]) -> Iterator[Span
 def _numbers(text: str, stretches: list[tuple[int, int]]) -> Iterator[Span]:
     for match in (match for stretch in stretches for match in _NUMBER.finditer(text, *stretch)):
         digits = len(digits_of(match[0]))
-        if _DOTTED_QUAD.fullmatch(match[0]):
+        if digits <= 12 and _DOTTED_QUAD.fullmatch(match[0]):
             yield Span("ip", *match.span(), False)
         elif _NATIONAL_ID.fullmatch(match[0]):
             yield Span("national_id", *match.span(), False)
