@@ -79,6 +79,9 @@ def test_the_index_is_compacted_reopened_and_survives_a_failed_batch(spark, tmp_
     index, docs = reopened(), corpus(spark, rows)
     assert [(run.first, run.last, run.level) for run in index.runs] == [(0, 3, 2), (4, 4, 0)]
     assert len(index.superseded_folders()) == 6
+    for entries in (spark.read.parquet(index.runs[0].folder), index.common_lines()):
+        hashes = [row.hash for row in entries.collect()]
+        assert len(set(hashes)) == len(hashes) > 0
     found = without_common_lines(docs, hashed_lines(docs), index)
     assert rows_of(found, *SHOWN) == brute_force(rows, 3)
 

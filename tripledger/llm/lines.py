@@ -108,7 +108,9 @@ class LineIndex:
     def _merged(self, runs: list[Run]) -> DataFrame:
         if not runs:
             return self.spark.createDataFrame([], _ENTRY)
-        entries = reduce(DataFrame.union, map(self._read, runs))
+        # Spark merges equally bucketed runs bucket by bucket, without a shuffle. In 4.1 it plans for
+        # that even when it unites bare columnar scans, but then fails to; a filter prevents this.
+        entries = reduce(DataFrame.union, (self._read(run).where("documents > 0") for run in runs))
         totals = F.sum("documents").alias("documents"), F.max("keeper").alias("keeper")
         return entries.groupBy("hash").agg(*totals)
 
