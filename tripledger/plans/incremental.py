@@ -50,7 +50,8 @@ class BatchState:
         sizes = self.warehouse.partition_bytes(table)
         if merged := parts_to_merge({n: size for n, size in sizes.items() if n < self.batch_no}):
             parts = self._read(name, F.col(BATCH).isin(merged))
-            in_order = parts.repartitionByRange(key, F.xxhash64("*")).sortWithinPartitions(key)
+            dealt = parts.repartitionByRange(key, F.xxhash64(*parts.columns))
+            in_order = dealt.sortWithinPartitions(key)
             self.warehouse.put_partition(table, in_order, BATCH, merged[-1], drop=merged)
         self.warehouse.put_partition(table, rows.sortWithinPartitions(key), BATCH, self.batch_no)
         return self._read(name, F.col(BATCH) == self.batch_no)
