@@ -146,10 +146,11 @@ def _usual(volumes: np.ndarray) -> float:
 
 
 def _last_busy_month(month: np.ndarray, trips: np.ndarray) -> int:
-    """The month after which the trips come, on average, more thinly than in a thin month."""
+    """The end of the period with the most trips in excess of a thin month's for each month."""
     months, month_of = np.unique(month, return_inverse=True)
     volumes = np.bincount(month_of, trips)
-    return int(months[np.argmax(volumes.cumsum() - _THIN_MONTH * _usual(volumes) * months)])
+    excess = volumes.cumsum() - _THIN_MONTH * _usual(volumes) * months
+    return int(months[np.argmax(excess - np.minimum.accumulate(excess - volumes))])
 
 
 def _loaded_shares(
