@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripledger.llm.arrays import chunks, lists, offsets, opens_run
+from tripledger.llm.arrays import chunks, offsets, opens_run, scramble
 from tripledger.llm.words import Words
 from tripledger.runtime import prepare_workers, shuffle_width
 
@@ -41,7 +41,8 @@ COVERS = {
 _MIN_ANCHOR_WORDS = 8
 _TEXT_BYTES_PER_BUCKET = 32 << 20
 _BUCKETS_PER_TASK = 4
-_PACKED = "bucket long, key array<long>, check array<long>, doc array<long>, start array<int>"
+_PACKED = "bucket long, planes binary"
+_OCCURRENCE = np.dtype([("key", "i8"), ("check", "i8"), ("doc", "i8"), ("start", "i4")])
 
 
 class _Occurrences(NamedTuple):
@@ -58,7 +59,7 @@ class _Occurrences(NamedTuple):
 
 @dataclass(frozen=True)
 class _Windows:
-    """What is done to a chunk of ``doc_id``, ``text`` and, where needed, marked ``starts``."""
+    """What is done to a chunk of ``doc_id``, ``text`` and, where needed, ``starts``: a bit per word."""
 
     width: int
     period: int
@@ -143,31 +144,29 @@ def _repeats(
     """By ``doc_id``, the ``starts`` of those of the occurrences that repeat an earlier one.
 
     ``with_first`` adds the earliest occurrence of everything that is repeated. Occurrences travel
-    in one row per batch and bucket. Repeats found within a batch are final already, and pass the
-    shuffle under a negative bucket number.
+    packed, first to the bucket of their hash and then to that of their document. Repeats found
+    within a batch are final already, and pass the first shuffle under a negative bucket number.
     """
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, map(pa.RecordBatch.drop_null, batches)):
             found = _together([find(batch[part]) for part in chunks(batch["text"])])
             firsts, repeats = _fold(found, with_first)
-            yield _grouped(firsts, "bucket", (firsts.key >> 16) % buckets)
-            yield _grouped(_places(repeats), "bucket", -1 - repeats.doc % buckets)
+            yield _packed(firsts, (firsts.key >> 16) % buckets)
+            yield _packed(_places(repeats), -1 - _bucket_of(repeats.doc, buckets))
 
-    def gather(
+    def compare(
         bucket: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
         seen = []
-        for batch in batches:
-            found = _Occurrences(*(batch[name].flatten().to_numpy() for name in _Occurrences._fields))
+        for found in map(_unpacked, batches):
             if bucket[0].as_py() >= 0:
                 firsts, found = _fold(_together([*seen, found]), with_first)
                 seen = [firsts]
-            yield _grouped(found, "doc_id", found.doc).select(["doc_id", "start"])
+            yield _packed(_places(found), _bucket_of(found.doc, buckets))
 
-    packed = rows.mapInArrow(scatter, _PACKED)
-    repeats = packed.groupBy("bucket").applyInArrow(gather, "doc_id long, start array<int>")
-    return repeats.groupBy("doc_id").agg(F.flatten(F.collect_list("start")).alias("starts"))
+    repeats = rows.mapInArrow(scatter, _PACKED).groupBy("bucket").applyInArrow(compare, _PACKED)
+    return repeats.groupBy("bucket").applyInArrow(_as_bits, "doc_id long, starts binary")
 
 
 def _fold(found: _Occurrences, with_first: bool) -> tuple[_Occurrences, _Occurrences]:
@@ -192,19 +191,42 @@ def _places(found: _Occurrences) -> _Occurrences:
     return found._replace(key=np.zeros_like(found.key), check=np.zeros_like(found.key))
 
 
-def _grouped(found: _Occurrences, name: str, group: np.ndarray) -> pa.RecordBatch:
-    """One row of lists for each value of ``group``."""
-    order = np.lexsort((found.doc, group))
-    firsts = np.flatnonzero(opens_run(group[order]))
-    packed = (lists(np.append(firsts, len(order)), column) for column in found.take(order))
-    return pa.record_batch([group[order[firsts]], *packed], [name, *found._fields])
+def _bucket_of(docs: np.ndarray, buckets: int) -> np.ndarray:
+    return scramble(docs.view(np.uint64)).view(np.int64) % buckets
 
 
-def _marked(words: Words, starts: pa.ListArray, length: int) -> np.ndarray:
+def _packed(found: _Occurrences, bucket: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket, with the first bytes of all its occurrences, then the second, and so on.
+
+    In this order the high bytes of ids and positions form long runs, which the shuffle compresses.
+    """
+    order = np.argsort(bucket, kind="stable")
+    firsts = np.flatnonzero(opens_run(bucket[order]))
+    octets = np.hstack([column[:, None].view(np.uint8) for column in found.take(order)])
+    planes = pa.array([part.T.tobytes() for part in np.split(octets, firsts)[1:]], pa.binary())
+    return pa.record_batch([bucket[order[firsts]], planes], ["bucket", "planes"])
+
+
+def _unpacked(batch: pa.RecordBatch) -> _Occurrences:
+    rows = (np.frombuffer(row, np.uint8) for row in batch["planes"].to_pylist())
+    planes = np.hstack([row.reshape(_OCCURRENCE.itemsize, -1) for row in rows])
+    found = np.ascontiguousarray(planes.T).view(_OCCURRENCE)[:, 0]
+    return _Occurrences(*(found[name].copy() for name in _Occurrences._fields))
+
+
+def _as_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For every document with occurrences, a bit for each word that tells whether one starts there."""
+    docs, starts = map(np.concatenate, zip(*(_unpacked(batch)[2:] for batch in batches)))
+    order = np.argsort(docs)
+    firsts = np.flatnonzero(opens_run(docs[order]))
+    bits = [np.packbits(np.bincount(own)).tobytes() for own in np.split(starts[order], firsts[1:])]
+    yield pa.record_batch([docs[order[firsts]], bits], ["doc_id", "starts"])
+
+
+def _marked(words: Words, starts: pa.Array, length: int) -> np.ndarray:
     """For every word, whether it is one of its text's ``starts`` and begins ``length`` words."""
-    text = np.repeat(np.arange(len(starts)), starts.value_lengths().fill_null(0).to_numpy())
-    start = starts.flatten().to_numpy()
-    fits = start + length <= words.counts[text]
     marked = np.zeros(len(words.starts), bool)
-    marked[words.bounds[text[fits]] + start[fits]] = True
+    for bits, first, count in zip(starts.to_pylist(), words.bounds, words.counts - length + 1):
+        if bits and count > 0:
+            marked[first : first + count] = np.unpackbits(np.frombuffer(bits, np.uint8), count=count)
     return marked
