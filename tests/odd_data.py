@@ -105,7 +105,9 @@ def csv_file(rng: random.Random, feed: Feed, records: int) -> bytes:
         )
         return ";".join(quoted) + rng.choice(["\n", "\r\n", "\r\n", "\n\r\n"])
 
-    known = ((header, column) for column, header in DECLARED_HEADERS.items() if column in feed.cells)
+    known = (
+        (header, column) for column, header in DECLARED_HEADERS.items() if column in feed.cells
+    )
     columns = [pair for pair in known if rng.random() < 0.93]
     extras = ["Razão", "razão", "a.b `c`", "status", "ROW_ID", "path", "", "x;y", "${a,b}"]
     columns += [(header, "reason") for header in rng.sample(extras, 2)] + columns[:1]

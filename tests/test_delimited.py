@@ -64,7 +64,11 @@ def test_stray_quotes_beside_multi_line_cells(spark, tmp_path, settings, split_b
     settings("spark.sql.files.maxPartitionBytes", split_bytes)
     settings("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
     rng = random.Random(1)
-    bodies = ['1;"a\nb";5"\n2;x;3\n3;y;7"\n4;z;1', '1;tela 5";"a\nb"\n2;tela 7";3', '5" disk\n"open;end']
+    bodies = [
+        '1;"a\nb";5"\n2;x;3\n3;y;7"\n4;z;1',
+        '1;tela 5";"a\nb"\n2;tela 7";3',
+        '5" disk\n"open;end',
+    ]
     for _ in range(6):
         body = "".join(rng.choices(["a", "b c", ";", ";", '"', ';"', '";', '""', "\n"], k=400))
         bodies.append(body + 'x"' * (body.count('"') % 2) + "x")

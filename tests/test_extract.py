@@ -74,15 +74,24 @@ def test_a_stopped_load_is_finished_without_repeats(warehouse, tmp_path, table):
 def test_a_strict_load_rejects_over_long_records_and_takes_more_headers(warehouse, tmp_path):
     export(tmp_path / "file_id=1", LEGS, "trip_id Ordem", ["1", "1"], ["2", "1", None], "3456")
     export(tmp_path / "file_id=2", LEGS, "trip_id Ordem", ["7", '"1;2"'], ["8"])
-    extract(warehouse, str(tmp_path), 2025, LoadOptions(strict=True, more_headers={"leg_sequence": "Ordem"}))
+    extract(
+        warehouse,
+        str(tmp_path),
+        2025,
+        LoadOptions(strict=True, more_headers={"leg_sequence": "Ordem"}),
+    )
     shown = ("file_id", "status", "rows_loaded", "bad_record_no", "record_cells", "header_cells")
     assert rows_of(file_outcomes(warehouse), *shown) == [
         (1, "rejected", 0, 2, 3, 2),
         (2, "loaded", 2, None, None, None),
     ]
-    assert rows_of(warehouse.read(LEGS.raw_table), "row_id", "leg_sequence") == [(1, "1;2"), (2, None)]
+    assert rows_of(
+        warehouse.read(LEGS.raw_table), "row_id", "leg_sequence"
+    ) == [(1, "1;2"), (2, None)]
 
 
 def test_null_tokens_are_counted_under_a_repeated_header(spark, tmp_path):
     export(tmp_path, PAYMENTS, "amount amount", ["1", "N/A"])
-    assert rows_of(null_token_counts(spark, str(tmp_path), 2025)) == [("payments", "Valor", "N/A", 1)]
+    assert rows_of(
+        null_token_counts(spark, str(tmp_path), 2025)
+    ) == [("payments", "Valor", "N/A", 1)]

@@ -50,7 +50,9 @@ def test_twenty_batches_of_new_keys_read_no_history_and_leave_few_partitions(spa
 def test_only_the_state_of_the_last_two_batches_is_carried(spark, warehouse):
     for batch_no in (1, 2, 5, 5):
         state, one = BatchState(warehouse, "job", batch_no), spark.range(1, 2)
-        total = state.carry("total", state.previous("total", one).union(one).agg(F.sum("id").alias("id")))
+        total = state.carry(
+            "total", state.previous("total", one).union(one).agg(F.sum("id").alias("id"))
+        )
     assert rows_of(total) == [(3,)]
     assert warehouse.partitions("job_total") == {2, 5}
 
@@ -59,4 +61,6 @@ def test_merges_fold_the_small_segments_of_the_silver_table(spark, warehouse):
     for number in range(MAX_PARTS + 1):
         merge_new_trips(warehouse, raw(spark, TRIPS, "trip_id agency_name", (str(number), "A")))
     assert len(warehouse.partitions(TRIPS.silver_table)) <= MAX_PARTS
-    assert rows_of(warehouse.read(TRIPS.silver_table), "trip_key") == list(zip(range(MAX_PARTS + 1)))
+    assert rows_of(
+        warehouse.read(TRIPS.silver_table), "trip_key"
+    ) == list(zip(range(MAX_PARTS + 1)))

@@ -159,10 +159,14 @@ def test_forecast_sees_through_late_loading(spark):
 
     rows.append(("A", date(2024, 6, 1), datetime(2032, 1, 1), Decimal(1)))
     trips = frame(spark, FORECAST_INPUT, rows)
-    after_a_stray_load = rows_of(forecast.agency_spend_forecast(trips), "forecast_month", "forecast_cost")
+    after_a_stray_load = rows_of(
+        forecast.agency_spend_forecast(trips), "forecast_month", "forecast_cost"
+    )
     assert after_a_stray_load == [(row[1], pytest.approx(400, abs=1)) for row in found]
     later = forecast.agency_spend_forecast(trips, months=1, as_of=date(2025, 3, 31))
-    assert rows_of(later, "forecast_month", "forecast_cost") == [(date(2025, 4, 1), pytest.approx(400, abs=1))]
+    assert rows_of(later, "forecast_month", "forecast_cost") == [
+        (date(2025, 4, 1), pytest.approx(400, abs=1))
+    ]
 
 
 def test_forecast_beats_the_recent_mean_on_held_out_months(spark, sample_data):
@@ -205,22 +209,34 @@ def test_a_rare_but_costly_purpose_gets_a_topic_of_its_own(spark):
     # Made-up reasons, each naming one of 3,000 made-up places.
     rng = random.Random(9)
     places = ["".join(rng.choices("bcdfgjaeiou", k=9)) for _ in range(3_000)]
-    purposes = [("Ministrar curso", 5_000, 1), ("Vistoriar obra", 5_000, 1), ("Socorrer náufragos", 90, 11_000)]
+    purposes = [
+        ("Ministrar curso", 5_000, 1),
+        ("Vistoriar obra", 5_000, 1),
+        ("Socorrer náufragos", 90, 11_000),
+    ]
     rows = [
         (f"{purpose} em {rng.choice(places)}.", Decimal(cost))
         for purpose, trips, cost in purposes
         for _ in range(trips)
     ]
-    found = topics.trip_reason_topics(frame(spark, "reason string, total_amount decimal(20,2)", rows), 3)
-    assert rows_of(found, "trip_count", "total_cost") == [(90, 990_000), (5_000, 5_000), (5_000, 5_000)]
+    found = topics.trip_reason_topics(
+        frame(spark, "reason string, total_amount decimal(20,2)", rows), 3
+    )
+    assert rows_of(found, "trip_count", "total_cost") == [
+        (90, 990_000), (5_000, 5_000), (5_000, 5_000)
+    ]
     assert found.where("trip_count = 90").first().keywords.startswith("naufragos, socorrer")
 
 
 def test_an_outlier_ranks_first_however_few_peers_it_has(spark):
     sizes = (1, 5, 19, 20)
-    cases = [(f"type {n}", 9_000_000 if peer == 0 else 95 + peer) for n in sizes for peer in range(n)]
+    cases = [
+        (f"type {n}", 9_000_000 if peer == 0 else 95 + peer) for n in sizes for peer in range(n)
+    ]
     payments = [(str(key), kind, str(paid)) for key, (kind, paid) in enumerate(cases)]
-    trips = raw(spark, TRIPS, "trip_id agency_name other_amount", *((p[0], "A", "100") for p in payments))
+    trips = raw(
+        spark, TRIPS, "trip_id agency_name other_amount", *((p[0], "A", "100") for p in payments)
+    )
     payments = raw(spark, PAYMENTS, "trip_id payment_type amount", *payments)
     scores = anomalies.payment_anomaly_scores(
         clean_payments(payments, keep=["row_id", "paying_agency"]), clean_trips(trips)

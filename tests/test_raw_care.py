@@ -22,7 +22,9 @@ def test_findings_of_loads_against_the_median_ratio(spark):
         TICKETS: [4, 4, 4, 0, 1, 0],
     }
     layer = {
-        feed: raw(spark, feed, "load_id", *([n] for n, rows in enumerate(counts) for _ in range(rows)))
+        feed: raw(
+            spark, feed, "load_id", *([n] for n, rows in enumerate(counts) for _ in range(rows))
+        )
         for feed, counts in rows_by_load.items()
     }
     found = rows_of(raw_care.incomplete_loads(layer).where("load_id > 2"))
@@ -36,13 +38,17 @@ def test_findings_of_loads_against_the_median_ratio(spark):
 
 def test_a_withdrawn_trip_falls_back_to_its_next_delivery(spark, warehouse):
     columns = "load_id trip_id agency_name other_amount"
-    trips = raw(spark, TRIPS, columns, (1, "a", "A", "1"), (1, "b", "A", "20"), (2, "a", "B", "300"))
+    trips = raw(
+        spark, TRIPS, columns, (1, "a", "A", "1"), (1, "b", "A", "20"), (2, "a", "B", "300")
+    )
     children = {feed: raw(spark, feed, "load_id trip_id", (1, "1"), (2, "1")) for feed in FEEDS}
     import_raw(warehouse, {**children, TRIPS: trips})
     refresh_silver(warehouse)
 
     report = rows_of(raw_care.withdraw_loads(warehouse, [1, 99]))
-    assert [report[0], report[-1]] == [("legs", 1, 2, 1, 0, None, None), ("trips", 2, 2, 1, 1, 21, 300)]
+    assert [report[0], report[-1]] == [
+        ("legs", 1, 2, 1, 0, None, None), ("trips", 2, 2, 1, 1, 21, 300)
+    ]
     assert rows_of(warehouse.read(gold.TOP_AGENCIES.table)) == [("B", 300)]
 
 

@@ -102,11 +102,15 @@ ANSWERS = {
     "legs_outside_trip_dates": [("1", JAN_30, FEB, 2, 1, 0, 1)],
     "overlapping_trips": [("2", "A", "Ana", JAN_31, FEB, 0)],
     "duplicate_payments": [(1, 2, "DIÁRIAS", 20, 2, 2, 20)],
-    "tickets_without_leg": [(2, 1, "Sé", "Lua", 30, "other_route"), (3, 3, "Lar", "Sé", 40, "no_legs")],
+    "tickets_without_leg": [
+        (2, 1, "Sé", "Lua", 30, "other_route"), (3, 3, "Lar", "Sé", 40, "no_legs")
+    ],
     "monetary_unit_sample": [(6, 9, 49950, 50140, 1)],
     "city_spelling_variants": [("x", "ses", 1, "se", 2)],
     "agency_code_conflicts": [("10", "a", "b", 1, 500)],
-    "destination_list_mismatch": [("1", 2, "lua", None), ("2", 2, None, "ses"), ("4", 0, "mar", None)],
+    "destination_list_mismatch": [
+        ("1", 2, "lua", None), ("2", 2, None, "ses"), ("4", 0, "mar", None)
+    ],
     "traveler_identities": [(1, 1, 1), (2, 1, 1), (3, 3, 1)],
 }
 

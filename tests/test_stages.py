@@ -110,13 +110,17 @@ def files_of(warehouse, condition):
 
 
 def test_backfills_and_corrections_leave_the_files_of_other_years_alone(spark, warehouse):
-    rows = dated(spark, (1, "a", "1/1/2024"), (2, "a", "1/1/2025"), (3, "b", "1/1/2025"), (4, "c", None))
+    rows = dated(
+        spark, (1, "a", "1/1/2024"), (2, "a", "1/1/2025"), (3, "b", "1/1/2025"), (4, "c", None)
+    )
     maintenance.merge_new_trips(warehouse, rows)
     other_years = files_of(warehouse, "trip_id != 'b'")
 
     maintenance.upsert_latest_trips(warehouse, dated(spark, (9, "b", "1/1/2026")))
     maintenance.backfill_year(warehouse, rows, 2025)
-    stored = warehouse.read(TRIPS.silver_table).select(F.year("start_date"), "trip_id", "total_amount")
+    stored = warehouse.read(TRIPS.silver_table).select(
+        F.year("start_date"), "trip_id", "total_amount"
+    )
     assert rows_of(stored) == [(2024, "a", 0), (2025, "b", Decimal("1234.56")), (None, "c", 0)]
     assert files_of(warehouse, "trip_id != 'b'") == other_years
 
@@ -126,7 +130,9 @@ def test_all_writers_share_the_silver_table_that_gold_and_sql_read(spark, wareho
         gold.build_gold(warehouse)
         create_views(warehouse)
         assert warehouse.read(TRIPS.silver_table).schema == TRIPS.silver_schema
-        [(total,)] = spark.sql(f"SELECT sum(valor_total) FROM {warehouse.name_of('silver_viagem')}").collect()
+        [(total,)] = spark.sql(
+            f"SELECT sum(valor_total) FROM {warehouse.name_of('silver_viagem')}"
+        ).collect()
         assert rows_of(warehouse.read("gold_orgao_maior_gasto")) == [("A", total)]
         return total
 

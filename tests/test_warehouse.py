@@ -38,7 +38,9 @@ def test_a_reader_keeps_its_version_and_a_table_can_be_built_from_itself(spark,
 
 
 @pytest.mark.parametrize("partitioned", [False, True])
-def test_a_change_of_schema_stopped_at_any_statement_shows_old_or_new(spark, warehouse, partitioned):
+def test_a_change_of_schema_stopped_at_any_statement_shows_old_or_new(
+    spark, warehouse, partitioned
+):
     def store(rows):
         if partitioned:
             warehouse.put_partitions("t", rows, "part", whole=True)

@@ -123,7 +123,9 @@ def _yardsticks(measured: DataFrame) -> DataFrame:
     )
 
     yardsticks = measured.select("peers").distinct()
-    yardsticks = yardsticks.withColumn("paid_as_stated", _yardstick(F.lit(0.0), F.lit(_MIN_LOG_SPREAD)))
+    yardsticks = yardsticks.withColumn(
+        "paid_as_stated", _yardstick(F.lit(0.0), F.lit(_MIN_LOG_SPREAD))
+    )
     for view, (group, _, wider) in views.items():
         own = norms.where(F.col("view") == view).drop("view")
         joined = yardsticks.withColumn("group", group).join(own, "group", "left")

@@ -53,13 +53,15 @@ def _month_number(day: str) -> Column:
     return F.year(day) * 12 + F.month(day) - 1
 
 
-def agency_spend_forecast(trips: DataFrame, months: int = 6, as_of: date | None = None) -> DataFrame:
+def agency_spend_forecast(
+    trips: DataFrame, months: int = 6, as_of: date | None = None
+) -> DataFrame:
     """Each agency's expected cost in each of the ``months`` after the month of ``as_of``.
 
     By default that is the month in which the trips peter out. ``trips`` must have kept
     ``loaded_at``. Spellings of an agency are merged under the commonest. ``low_cost`` and
-    ``high_cost`` bound an 80% interval, and ``unloaded_cost`` estimates what the agency has spent on
-    past trips that are still to be loaded.
+    ``high_cost`` bound an 80% interval, and ``unloaded_cost`` estimates what the agency has spent
+    on past trips that are still to be loaded.
     """
     cells = materialize(
         trips.where(F.isnotnull("start_date"))
@@ -131,10 +133,12 @@ def _fit_calendar(cells: DataFrame, ahead: int, as_of: date | None) -> _Calendar
 
     ages = np.maximum(_last_busy_month(loaded, trips) - months, 0)
     delays = np.clip(loaded - started, 0, ages[month_of])
-    shares = _loaded_shares(delays, ages[month_of], trips * weights[month_of], _THIN_MONTH * thin)[ages]
+    evidence = trips * weights[month_of]
+    shares = _loaded_shares(delays, ages[month_of], evidence, _THIN_MONTH * thin)[ages]
 
     steps = np.concatenate([months, last_month + 1 + np.arange(ahead)]) - last_month
-    past, future = np.split(_fit_shape(steps, np.bincount(month_of, costs) / shares, weights), [-ahead])
+    shape = _fit_shape(steps, np.bincount(month_of, costs) / shares, weights)
+    past, future = np.split(shape, [-ahead])
     history = pa.table({"month": months, "weight": weights, "exposure": past * shares})
     fullness = np.minimum(volumes / shares / _usual(volumes), 1) * (months <= last_month)
     return _Calendar(last_month, future, history, float(past * fullness @ (1 - shares)))

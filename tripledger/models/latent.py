@@ -1,7 +1,7 @@
 """Latent semantic analysis of texts with any vocabulary, by subspace iteration.
 
 A text is a row of ``slots`` (its hashed words), their ``values`` and a ``weight``. The matrix of
-all texts is never formed: each step multiplies it with a narrow basis of fixed size, batch by batch.
+all texts is never formed: each step multiplies it with a narrow basis of fixed size.
 """
 
 from __future__ import annotations
@@ -50,7 +50,9 @@ def with_coordinates(texts: DataFrame, directions: np.ndarray) -> DataFrame:
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             coordinates = _Batch(batch, shared.value[0]).times(shared.value[1])
-            yield batch.append_column("coordinates", pa.array(list(coordinates), pa.list_(pa.float64())))
+            yield batch.append_column(
+                "coordinates", pa.array(list(coordinates), pa.list_(pa.float64()))
+            )
 
     placeholder = F.lit(None).cast("array<double>")
     return texts.mapInArrow(project, texts.withColumn("coordinates", placeholder).schema)
@@ -66,7 +68,9 @@ def _multiply(texts: DataFrame, basis: np.ndarray) -> np.ndarray:
         sums = np.zeros(rows.shape)
         for batch in batches:
             matrix = _Batch(batch, used)
-            sums += matrix.transposed_times(matrix.times(rows) * batch["weight"].to_numpy()[:, None])
+            sums += matrix.transposed_times(
+                matrix.times(rows) * batch["weight"].to_numpy()[:, None]
+            )
         met = sums.any(axis=1)
         yield pa.record_batch([used[met], *sums[met].T], ["slot", *names])
 
@@ -100,5 +104,9 @@ class _Batch:
     def transposed_times(self, dense: np.ndarray) -> np.ndarray:
         return self._product(self._columns, self._rows, dense, self._shape[1])
 
-    def _product(self, into: np.ndarray, along: np.ndarray, dense: np.ndarray, size: int) -> np.ndarray:
-        return np.column_stack([np.bincount(into, self._values * part[along], size) for part in dense.T])
+    def _product(
+        self, into: np.ndarray, along: np.ndarray, dense: np.ndarray, size: int
+    ) -> np.ndarray:
+        return np.column_stack(
+            [np.bincount(into, self._values * part[along], size) for part in dense.T]
+        )

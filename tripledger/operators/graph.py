@@ -58,7 +58,7 @@ def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
 
 
 def _shares(edges: DataFrame, nodes: DataFrame) -> StoredSide:
-    """The ``share`` of a source that goes to each target, and a link that ``stays`` for each node."""
+    """The ``share`` of a source that goes to each target, and for each node a link that stays."""
     hubs = find_hot_keys(edges, ["source"])
     sources = nodes.withColumnRenamed("node", "source")
     weighed = salted_join(edges, sources, ["source"], spread_by="target", hot=hubs)
@@ -96,7 +96,8 @@ def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
     nodes = edges.select(F.col("target").alias("node")).union(starts.select("node")).distinct()
     stays = nodes.select(_edge(F.col("node"), F.col("node"), price=free, length=F.lit(0)))
     goes = edges.select("source", "target", F.col("cost").alias("price"), F.lit(1).alias("length"))
-    moves = StoredSide(goes.unionByName(stays), "source", "target", find_hot_keys(edges, ["source"]))
+    hubs = find_hot_keys(edges, ["source"])
+    moves = StoredSide(goes.unionByName(stays), "source", "target", hubs)
 
     # Ordered by cost and hops; on a tie the old path wins, so the node does not count as improved.
     path = F.struct(

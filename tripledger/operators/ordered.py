@@ -70,7 +70,8 @@ def running_total(
     so_far = Window.partitionBy(SLICE).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     within = F.sum(F.coalesce(value, F.lit(0))).over(so_far)
     sliced = pinned(with_slice(df, F.col(order), cuts_from).withColumn(name, within))
-    return sliced.withColumn(name, _total_of_earlier_slices(sliced, value) + F.col(name)).drop(SLICE)
+    total = _total_of_earlier_slices(sliced, value) + F.col(name)
+    return sliced.withColumn(name, total).drop(SLICE)
 
 
 def surrogate_key(

@@ -201,7 +201,9 @@ def destination_list_mismatch(trips: DataFrame, typed_legs: DataFrame) -> DataFr
     cities = F.transform(entries, lambda entry: fold(F.substring_index(entry, "/", 1)))
     listing = with_costly_columns(trips, {"listed": F.array_remove(cities, "")})
 
-    place = F.struct(F.isnull("leg_sequence").alias("unnumbered"), "leg_sequence", "row_id", "origin")
+    place = F.struct(
+        F.isnull("leg_sequence").alias("unnumbered"), "leg_sequence", "row_id", "origin"
+    )
     itineraries = (
         typed_legs.groupBy("trip_key", "destination")
         .agg(F.count("*").alias("legs"), F.min(place).alias("first"))

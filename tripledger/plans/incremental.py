@@ -94,7 +94,9 @@ def record_trips(state: BatchState, raw_trips: DataFrame, any_order: bool) -> Da
     ignored. If rows may come in ``any_order``, one with a lower ``row_id`` replaces it.
     """
     incoming = clean_trips(raw_trips, keep=["row_id"]).select(*_TRIP_STATE, F.lit(1).alias("sign"))
-    nearby = state.earlier("trips", incoming, raw_trips.withColumn("trip_key", trip_key()), "trip_key")
+    nearby = state.earlier(
+        "trips", incoming, raw_trips.withColumn("trip_key", trip_key()), "trip_key"
+    )
     logged = touched_by(nearby, raw_trips, "trip_id")
     if not any_order:
         return state.log("trips", incoming.join(logged, "trip_id", "left_anti"), "trip_key")

@@ -26,15 +26,20 @@ def incomplete_loads(raw: Mapping[Feed, DataFrame]) -> DataFrame:
     'missing' or 'short' from a load that is 'all_low', as when it mostly delivers trips again.
     """
     counts = (F.count_if(F.col("feed") == feed.name).alias(feed.name) for feed in FEEDS)
-    loads = per_feed(FEEDS, lambda feed: raw[feed].select("load_id")).groupBy("load_id").agg(*counts)
+    arrivals = per_feed(FEEDS, lambda feed: raw[feed].select("load_id"))
+    loads = arrivals.groupBy("load_id").agg(*counts)
     rows = loads.withColumnRenamed(TRIPS.name, "trip_rows").unpivot(
         ["load_id", "trip_rows"], [feed.name for feed in CHILD_FEEDS], "feed", "row_count"
     )
 
     feed = Window.partitionBy("feed")
-    place = F.row_number().over(feed.orderBy(F.try_divide("row_count", "trip_rows").asc_nulls_last()))
+    place = F.row_number().over(
+        feed.orderBy(F.try_divide("row_count", "trip_rows").asc_nulls_last())
+    )
     middle = F.ceil(F.count_if(F.col("trip_rows") > 0).over(feed) / 2)
-    fraction = F.struct(*(F.col(n).cast("decimal(18)").alias(n) for n in ("row_count", "trip_rows")))
+    fraction = F.struct(
+        *(F.col(n).cast("decimal(18)").alias(n) for n in ("row_count", "trip_rows"))
+    )
     finding = (
         F.when(F.col("trip_rows") == 0, "no_trips")
         .when(~F.col("low"), "ok")
@@ -46,7 +51,9 @@ def incomplete_loads(raw: Mapping[Feed, DataFrame]) -> DataFrame:
     return (
         rows.withColumn("is_median", place == middle)
         .withColumn("usual", F.max(F.when(F.col("is_median"), fraction)).over(feed))
-        .withColumn("low", F.expr("usual.trip_rows * (4 * row_count) < usual.row_count * (3 * trip_rows)"))
+        .withColumn(
+            "low", F.expr("usual.trip_rows * (4 * row_count) < usual.row_count * (3 * trip_rows)")
+        )
         .select(
             "load_id",
             "feed",
@@ -87,7 +94,9 @@ def withdraw_loads(
             warehouse.put_partitions(feed.raw_table, rest, LAST_LOAD, clear=homes)
 
     before = materialize(totals("before"))
-    origins = warehouse.stored(TRIPS.silver_table).select("trip_id", F.col("row_id").alias("origin"))
+    origins = warehouse.stored(TRIPS.silver_table).select(
+        "trip_id", F.col("row_id").alias("origin")
+    )
     run_together(warehouse.spark, take_out, FEEDS)
     refresh_silver(warehouse, thousands=thousands, subtract_refunds=subtract_refunds)
     build_gold(warehouse, per_trip=per_trip)

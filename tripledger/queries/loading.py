@@ -53,7 +53,7 @@ def strict_export_load(spark: SparkSession, data_dir: str, year: int = YEAR) ->
 
 
 def exports_to_declared(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
-    """Fill the wide legs, payments and tickets tables from the deliveries, and return their rows."""
+    """Fill the wide legs, payments and tickets tables from the deliveries, and return them."""
     warehouse, paths = Warehouse.scratch(spark), list_files(spark, land_deliveries(spark, data_dir))
     load_files(warehouse, paths, year, LoadOptions(more_headers=DECLARED_HEADERS))
     declared.refresh_declared(warehouse)

@@ -69,9 +69,13 @@ def maintain_silver_trips(
         trips = warehouse.read(TRIPS.silver_table)
         ranking = warehouse.replace(gold.TOP_AGENCIES.table, gold.top_agencies(trips))
         ranks = gold.summarize({gold.TOP_AGENCIES: ranking}).select("subject", "rank_no")
-        return materialize(tally(trips, "agency_name", "total_amount").join(ranks, "subject", "left"))
+        return materialize(
+            tally(trips, "agency_name", "total_amount").join(ranks, "subject", "left")
+        )
 
-    stages = union_labelled("stage", {stage: costs_after(change) for stage, change in changes.items()})
+    stages = union_labelled(
+        "stage", {stage: costs_after(change) for stage, change in changes.items()}
+    )
     return stages.toDF("stage", "agency_name", "trip_count", "total_cost", "gold_rank")
 
 

@@ -84,7 +84,9 @@ def idle_scratch_folders(spark: SparkSession, idle_for: timedelta) -> list[str]:
     """
     filesystem, pattern = _located(spark, f"{shared_folder(spark)}/tripledger-*/step-*")
     limit = 1000 * (time.time() - idle_for.total_seconds())
-    idle = (entry for entry in filesystem.globStatus(pattern) if entry.getModificationTime() <= limit)
+    idle = (
+        entry for entry in filesystem.globStatus(pattern) if entry.getModificationTime() <= limit
+    )
     return sorted(entry.getPath().toString() for entry in idle)
 
 
@@ -149,7 +151,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def materialize_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``materialize`` in buckets sorted by ``keys``, so that joins on them shuffle only the rest."""
+    """``materialize`` in buckets sorted by ``keys``, which joins on them need not shuffle."""
     spark = df.sparkSession
     path, buckets = scratch_path(spark, "step"), shuffle_width(spark)
     write_buckets(df.repartition(buckets, *keys), path, keys, buckets)
@@ -159,7 +161,9 @@ def materialize_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def write_buckets(df: DataFrame, folder: str, keys: Sequence[str], buckets: int) -> None:
     """Write ``df`` to a new folder as Parquet files that are bucketed and sorted by ``keys``."""
     table = f"buckets_{uuid.uuid4().hex}"
-    df.write.format("parquet").bucketBy(buckets, *keys).sortBy(*keys).saveAsTable(table, path=folder)
+    df.write.format("parquet").bucketBy(buckets, *keys).sortBy(*keys).saveAsTable(
+        table, path=folder
+    )
     # Bucketing needs a catalog entry. The table is external, so its files outlive the entry.
     df.sparkSession.sql(f"DROP TABLE {table}")
 
@@ -189,7 +193,8 @@ def pinned(df: DataFrame, tasks: Iterable[int] | None = None) -> DataFrame:
     if tasks is not None:
         wanted = spark._jvm.PythonUtils.toSeq(sorted(tasks)).toSet()
         rows = spark._jvm.org.apache.spark.rdd.PartitionPruningRDD.create(rows, wanted)
-    return DataFrame(spark._jsparkSession.internalCreateDataFrame(rows, plan.schema(), False), spark)
+    fixed = spark._jsparkSession.internalCreateDataFrame(rows, plan.schema(), False)
+    return DataFrame(fixed, spark)
 
 
 def run_together(

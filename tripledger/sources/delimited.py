@@ -69,10 +69,14 @@ class CsvScan:
         named = describe_files(spark, paths).select("path", "file_name", _file_hash("path"))
         splits = materialize(_carry_across_splits(summaries).join(named, "file"))
         self._splits: dict[str, dict[tuple[int, int], Split]] = defaultdict(dict)
-        rows = splits.select("file_name", "file", "split", "header_runs_on", *Split._fields).collect()
+        rows = splits.select(
+            "file_name", "file", "split", "header_runs_on", *Split._fields
+        ).collect()
         for row in rows:
             self._splits[row.file_name][row.file, row.split] = Split(*row[4:])
-        self._files = self._with_header(splits, {row.file_name for row in rows if row.header_runs_on})
+        self._files = self._with_header(
+            splits, {row.file_name for row in rows if row.header_runs_on}
+        )
 
     @property
     def files(self) -> DataFrame:
@@ -143,10 +147,16 @@ class CsvScan:
 
     def _with_header(self, splits: DataFrame, with_long_header: set[str]) -> DataFrame:
         """One row per file. Its header is the first record of whichever split that begins in."""
-        files = splits.where("has_header").withColumn("line", F.decode("first_record", self._encoding))
+        files = splits.where("has_header").withColumn(
+            "line", F.decode("first_record", self._encoding)
+        )
         if with_long_header:
-            crossing = union_all(map(self._crossing_records, with_long_header)).where("record_no = 0")
-            files = files.join(crossing.select("file", F.col("line").alias("whole")), "file", "left")
+            crossing = union_all(
+                map(self._crossing_records, with_long_header)
+            ).where("record_no = 0")
+            files = files.join(
+                crossing.select("file", F.col("line").alias("whole")), "file", "left"
+            )
             files = materialize(files.withColumn("line", F.coalesce("whole", "line")))
         header = F.transform(_written_cells(self._separator), clean_header).alias("header")
         return files.select("file", "path", "file_name", header, "record_count")
@@ -157,12 +167,16 @@ class CsvScan:
 
     def _crossing_records(self, file_name: str) -> DataFrame:
         splits = self._splits[file_name]
-        crossed = {at: split for at, split in splits.items() if split.begins_inside or split.runs_on}
+        crossed = {
+            at: split for at, split in splits.items() if split.begins_inside or split.runs_on
+        }
         part = F.struct("split", F.decode("text", self._encoding).alias("line"))
         line = F.array_join(F.sort_array(F.collect_list(part))["line"], "\n").alias("line")
         return self._cut(file_name, crossed, whole=False).groupBy("file", "record_no").agg(line)
 
-    def _cut(self, file_name: str, splits: Mapping[tuple[int, int], Split], whole: bool) -> DataFrame:
+    def _cut(
+        self, file_name: str, splits: Mapping[tuple[int, int], Split], whole: bool
+    ) -> DataFrame:
         if not splits:
             return self._spark.createDataFrame([], RECORDS).limit(0)
         wanted, separator = self._spark.sparkContext.broadcast(splits), ord(self._separator)
@@ -255,7 +269,9 @@ def _with_cells(records: DataFrame, width: int, separator: str) -> DataFrame:
         "columnNameOfCorruptRecord": "flaw",
     }
     padded = F.concat("line", F.repeat(F.lit(separator), width - F.col("header_cells")))
-    parsed = F.when(F.octet_length("line") < _PARSER_CELLS - width, F.from_csv(padded, layout, dialect))
+    parsed = F.when(
+        F.octet_length("line") < _PARSER_CELLS - width, F.from_csv(padded, layout, dialect)
+    )
     doubts = ", ".join(f"startswith(parsed.{name}, '\"')" for name in names)
     doubtful = F.expr(f"greatest(parsed IS NULL, parsed.flaw IS NOT NULL, {doubts})")
     by_pattern = F.when(doubtful, F.transform(_written_cells(separator), _unquoted))

@@ -85,7 +85,9 @@ def summarize(batches: Iterable[pa.RecordBatch], separator: int) -> Iterator[pa.
             for way, inside in enumerate([lines.inside(state) for state in is_open]):
                 starts = lines.filled & ~inside[:-1]
                 if way == 0 and started[0] <= 1:
-                    own = np.flatnonzero((started[0] + starts.cumsum() == 1) & (starts | inside[:-1]))
+                    own = np.flatnonzero(
+                        (started[0] + starts.cumsum() == 1) & (starts | inside[:-1])
+                    )
                     first_record += [lines.text(own[0], own[-1] + 1)] if len(own) else []
                 started[way], is_open[way] = started[way] + int(starts.sum()), bool(inside[-1])
         values = (*place, quotes, *started, *is_open, b"".join(first_record)[:-1])
@@ -119,7 +121,9 @@ def _cut(pieces: Iterator[_Lines], split: Split) -> Iterator[tuple[int, pa.Array
             unfinished.append(lines.text(0, -1))
             continue
         if inside:
-            yield record_no, pa.array([b"".join([*unfinished, lines.text(0, borders[0])])]), began_here
+            yield record_no, pa.array(
+                [b"".join([*unfinished, lines.text(0, borders[0])])]
+            ), began_here
         records = lines.between(borders).filter(lines.filled[borders[:-1]])
         yield record_no + 1, records, True
         unfinished, began_here = [lines.text(borders[-1], -1)], True

@@ -69,7 +69,7 @@ class SilverTable:
     def merge(self, rows: DataFrame, label: str, replace: Replace = Replace.NEVER) -> None:
         """Insert the unknown ones of ``rows``, and let known ones ``replace`` their stored rows.
 
-        A trip is known by its id, any other row by its ``row_id``, so merging twice changes nothing.
+        A trip is known by its id, any other row by its ``row_id``, so a repeat changes nothing.
         """
         self.create()
         rows = materialize(_as_new(rows, label))

@@ -277,7 +277,8 @@ class Warehouse:
         return int(shown[1]) if shown else 0
 
     def _partition_column(self, table: str, version: int) -> str:
-        return self._metadata(self._versions, f"{table}_v{version}").partitionColumnNames().mkString()
+        metadata = self._metadata(self._versions, f"{table}_v{version}")
+        return metadata.partitionColumnNames().mkString()
 
     def _partition_folders(self, table: str, version: int) -> dict[Partition, str]:
         """SQL would give away only one partition's folder per statement."""

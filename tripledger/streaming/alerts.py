@@ -62,7 +62,8 @@ def follow_unmatched_payments(
         if disorder is not None:
             times = arrivals.select("arrived_at")
             times = state.previous("clock", like=times).union(times)
-            latest = state.carry("clock", times.agg(F.max("arrived_at").alias("arrived_at"))).scalar()
+            clock = times.agg(F.max("arrived_at").alias("arrived_at"))
+            latest = state.carry("clock", clock).scalar()
             overdue = F.coalesce(deadline < latest - F.lit(disorder), overdue)
         judged = materialize(unmatched.withColumn("overdue", overdue))
         state.log("alerts", judged.where("overdue").drop("overdue"), "row_id")
