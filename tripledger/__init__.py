@@ -1,3 +1,3 @@
 """Business-travel spending on PySpark: messy CSV exports in, clean tables and answers out."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
