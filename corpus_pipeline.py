@@ -35,8 +35,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop boilerplate lines and bring ``n_chars`` up to date.
 
-    Every row stays, even if nothing is left of its text. Rows with a null id or text are unchanged,
-    and repeated rows count as one document.
+    A document that was nothing but boilerplate goes. Rows with a null id or a null or empty text
+    are unchanged, and repeated rows count as one document.
     """
     shortened = drop_common_lines(docs.select("doc_id", "text", F.struct("*").alias("before")))
     after = F.col("before").withField("text", F.col("text"))
@@ -44,7 +44,8 @@ def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         changed = F.col("n_dropped") > 0
         after = after.withField("n_chars", F.when(changed, length).otherwise(F.col("before.n_chars")))
-    return shortened.select(after.alias("after")).select("after.*")
+    left = shortened.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
+    return left.select(after.alias("after")).select("after.*")
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

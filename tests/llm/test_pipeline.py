@@ -25,6 +25,7 @@ TEXTS = {
     **{number: " ".join(words) for number, words in CLEAN.items()},
     **{number: f"BUY{number}!! NOW!! " * 80 for number in range(30, 40)},
     **{number: f"{BOILERPLATE}\n{' '.join(prose(RNG, 200))}" for number in range(40, 45)},
+    -1: f"{BOILERPLATE}\n",
     50: " ".join(edited(RNG, CLEAN[3], 2)),
     **{number: " ".join([*prose(RNG, 99), ITEM, *prose(RNG, 99)]) for number in range(60, 65)},
 }
@@ -50,7 +51,7 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, folder):
         before, docs = docs, materialize(stage(spark, docs, folder))
         assert docs.dtypes == columns
         lost.append([key for (key,) in rows_of(before.join(docs, "doc_id", "anti"), "doc_id")])
-    assert lost == [list(range(30, 40)), [], [50], list(range(60, 65))]
+    assert lost == [list(range(30, 40)), [-1], [50], list(range(60, 65))]
     assert rows_of(docs.where(F.col("text").contains(BOILERPLATE)), "doc_id") == [(44,)]
     assert docs.where("n_chars != length(text)").isEmpty()
 
