@@ -38,7 +38,8 @@ def stream_export_ingest(spark: SparkSession, data_dir: str, year: int = YEAR) -
     warehouse = Warehouse.scratch(spark)
     files_per_batch = max(math.ceil(read_archive(spark, data_dir).count() / _PARTS), 1)
     ingest.catch_up(warehouse, land_deliveries(spark, data_dir), year, files_per_batch)
-    return file_outcomes(warehouse).drop("path", "delivery_id")
+    counts = ["rows_loaded", "malformed_rows", "rows_without_id"]
+    return file_outcomes(warehouse).select("file_id", "feed", "status", *counts)
 
 
 def stream_silver_trips(spark: SparkSession, data_dir: str) -> DataFrame:
