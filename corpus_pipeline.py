@@ -42,8 +42,8 @@ def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     after = F.col("before").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        changed = F.col("n_dropped") > 0
-        after = after.withField("n_chars", F.when(changed, length).otherwise(F.col("before.n_chars")))
+        n_chars = F.when(F.col("n_dropped") > 0, length).otherwise(F.col("before.n_chars"))
+        after = after.withField("n_chars", n_chars)
     left = shortened.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
     return left.select(after.alias("after")).select("after.*")
 

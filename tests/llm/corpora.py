@@ -22,7 +22,9 @@ ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "\n", "one", "\x00", "É é  😀 
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
-def prose(rng: random.Random, count: int, syllables: str = "ka lo mi ne su ta vé ro pu din") -> list[str]:
+def prose(
+    rng: random.Random, count: int, syllables: str = "ka lo mi ne su ta vé ro pu din"
+) -> list[str]:
     return ["".join(rng.choices(syllables.split(), k=rng.randint(1, 5))) for _ in range(count)]
 
 

@@ -44,7 +44,9 @@ def with_changed_rows(sample_data, folder, table, column, doc_ids, value):
 def test_quality_is_right_on_held_out_labels_that_it_never_saw(spark, sample_data, tmp_path):
     truth = dict(rows_of(queries.read_table(spark, sample_data, "labels"), "doc_id", "quality"))
     scored = rows_of(queries.quality_scores(spark, sample_data))
-    guesses = {key: predicted for key, held_out, _, predicted in scored if held_out and key in truth}
+    guesses = {
+        key: predicted for key, held_out, _, predicted in scored if held_out and key in truth
+    }
     for label in (0, 1):
         assert np.mean([guesses[key] == label for key in guesses if truth[key] == label]) > 0.9
 
@@ -104,7 +106,9 @@ def test_a_rare_language_is_learnt_and_odd_rows_get_a_verdict(spark):
 
     rows = [(n, text(lang), lang) for n, lang in enumerate(["aa"] * 900 + ["bb"] * 90 + ["cc"] * 4)]
     rows += [rows[0], (None, "x", "dd"), (-1, None, "dd"), (-2, "123", "dd"), (-3, "x", None)]
-    model = fit_languages(frame(spark, "doc_id long, text string, lang string", rows), max_examples=60)
+    model = fit_languages(
+        frame(spark, "doc_id long, text string, lang string", rows), max_examples=60
+    )
     assert model.languages == list(LANGUAGES)
 
     texts = [text("cc", 3), text("aa"), "1 " * 400_000 + text("bb"), *ODD_TEXTS]

@@ -62,7 +62,9 @@ def test_odd_rows_and_the_exact_threshold(spark):
 
     wanted = brute_force(rows, 5)
     assert (19, 5, 18, False) in wanted
-    assert rows_of(group_near_copies(docs)) == [*sorted([*wanted, wanted[4]]), (None, 1, None, True)]
+    assert rows_of(group_near_copies(docs)) == [
+        *sorted([*wanted, wanted[4]]), (None, 1, None, True)
+    ]
     staying = drop_near_copies(docs)
     assert staying.columns == docs.columns
     assert rows_of(staying, "doc_id") == [*((key,) for key, *_, kept in wanted if kept), (None,)]

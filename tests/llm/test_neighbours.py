@@ -37,7 +37,9 @@ def test_without_relaxation_the_search_is_exact_for_any_lengths_and_ties(spark):
     rows = list(zip(random.permutation(3_000).tolist(), matrix.tolist()))
     table = vectors(spark, rows)
     index = build_index(table, shard_numbers=900)
-    found = nearest_neighbours(index, table.where("vec_id % 20 = 0"), 7, relaxation=1, block_rows=60)
+    found = nearest_neighbours(
+        index, table.where("vec_id % 20 = 0"), 7, relaxation=1, block_rows=60
+    )
     assert rows_of(found) == brute_force(rows, 7, 20)
     assert max(count for _, count in index.groupBy("shard").count().collect()) < 400
 
@@ -47,7 +49,9 @@ def test_relaxing_prunes_more_and_keeps_its_guarantee():
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     askers, points = points[:200], points[200:]
     order, radii = arrange(points)
-    exact, relaxed = (Search(order, points[order], radii, askers, 10, factor) for factor in (1, 1.5))
+    exact, relaxed = (
+        Search(order, points[order], radii, askers, 10, factor) for factor in (1, 1.5)
+    )
 
     assert exact.scores == pytest.approx(-np.sort(-askers @ points.T)[:, :10])
     assert relaxed.compared < exact.compared < 0.25 * 200 * 20_000

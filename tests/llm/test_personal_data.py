@@ -33,7 +33,9 @@ RULES = {
     "card": (r"[0-9]([\x20-]?[0-9])+", lambda v: 14 <= len(digits(v)) <= 19 and luhn(digits(v))),
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: 10 <= len(digits(v)) <= 15),
 }
-FRAGMENTS = "a|é😀|@|@b.c|.|-| |+|(|)|0|00255|256|1.2.3|+1 (2|5550123456|4111 1111|11111111|\n".split("|")
+FRAGMENTS = [
+    *"aé😀@.- +()0\n", *"@b.c|00255|256|1.2.3|+1 (2|5550123456|4111 1111|11111111".split("|")
+]
 
 
 def by_the_rules(text):
@@ -99,4 +101,6 @@ def test_the_query_counts_the_certain_spans_and_leaves_clean_documents_alone(spa
         return doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed
 
     docs = rows_of(queries.read_table(spark, sample_data, "documents"), "doc_id", "text")
-    assert rows_of(queries.personal_data_spans(spark, sample_data)) == [report(*doc) for doc in docs]
+    assert rows_of(
+        queries.personal_data_spans(spark, sample_data)
+    ) == [report(*doc) for doc in docs]

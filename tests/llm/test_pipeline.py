@@ -36,7 +36,9 @@ def folder(spark, tmp_path_factory):
     root = tmp_path_factory.mktemp("corpus")
     tables = {
         "documents": corpus(spark, TEXTS.items()).withColumn("n_chars", F.length("text")),
-        "labels": frame(spark, "doc_id long, quality int", ((n, int(n < 30)) for n in range(10, 37))),
+        "labels": frame(
+            spark, "doc_id long, quality int", ((n, int(n < 30)) for n in range(10, 37))
+        ),
         "benchmark": frame(spark, "item_id long, text string", [(1, ITEM), (2, None)]),
     }
     for name, rows in tables.items():

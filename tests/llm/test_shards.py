@@ -14,7 +14,9 @@ from tripledger.llm.shards import assign_shards, write_shards
 
 def assigned(spark, rows, shards):
     records = frame(spark, "key long, tie long, size long", rows)
-    return assign_shards(records, shards, key=F.col("key"), tie_break=F.col("tie"), size=F.col("size"))
+    return assign_shards(
+        records, shards, key=F.col("key"), tie_break=F.col("tie"), size=F.col("size")
+    )
 
 
 def assert_even_and_gapless(rows, shards):
@@ -64,6 +66,8 @@ def test_odd_rows_are_all_placed_and_written(spark, tmp_path):
 def test_the_query_sizes_and_balances_every_document(spark, sample_data):
     docs = rows_of(queries.read_table(spark, sample_data, "documents"), "doc_id", "text")
     rows = sorted(queries.document_shards(spark, sample_data).collect())
-    wanted = [(key, len(text.encode()) + 16, zlib.crc32(text.encode()), "bytes") for key, text in docs]
+    wanted = [
+        (key, len(text.encode()) + 16, zlib.crc32(text.encode()), "bytes") for key, text in docs
+    ]
     assert [row[:4] for row in rows] == wanted
     assert_even_and_gapless(rows, 40)

@@ -16,8 +16,12 @@ TEXTS = st.lists(st.none() | st.text("aaaaab\x00é😀 \n\x0b\x1c", max_size=60)
 @given(TEXTS)
 def test_words_are_split_at_white_space_and_hash_alike_only_if_equal(texts):
     words = Words(pa.array(["skipped", *texts], pa.string())[1:])
-    found = [words.data[start:end].tobytes().decode() for start, end in zip(words.starts, words.ends)]
-    assert [found[a:b] for a, b in zip(words.bounds, words.bounds[1:])] == list(map(words_of, texts))
+    found = [
+        words.data[start:end].tobytes().decode() for start, end in zip(words.starts, words.ends)
+    ]
+    assert [
+        found[a:b] for a, b in zip(words.bounds, words.bounds[1:])
+    ] == list(map(words_of, texts))
     assert len(set(found)) == len(set(words.hashes)) == len(set(zip(found, words.hashes)))
 
 

@@ -38,5 +38,7 @@ def _ends(links: DataFrame) -> DataFrame:
 
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that has a parent is in no other link."""
-    uses = _ends(links).groupBy("end").agg(F.count("*").alias("n"), F.max("is_child").alias("child"))
+    uses = _ends(links).groupBy("end").agg(
+        F.count("*").alias("n"), F.max("is_child").alias("child")
+    )
     return uses.where("child = 1 AND n > 1").count() == 0

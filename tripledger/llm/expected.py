@@ -7,8 +7,10 @@ WITH RECURSIVE worded AS (
         '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), shingles AS (
-    SELECT DISTINCT doc_id, unnest([array_to_string(words[i:i + 3], ' ')
-                                    FOR i IN generate_series(1, greatest(len(words) - 3, 1))]) AS shingle
+    SELECT DISTINCT doc_id, unnest([
+        array_to_string(words[i:i + 3], ' ')
+        FOR i IN generate_series(1, greatest(len(words) - 3, 1))
+    ]) AS shingle
     FROM worded WHERE len(words) > 0
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles
@@ -68,6 +70,7 @@ WITH split AS (
     FROM keyed WINDOW same_key AS (PARTITION BY line_key)
 )
 SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
-    sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), '')) AS kept_sha256
+    sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), ''))
+        AS kept_sha256
 FROM judged GROUP BY doc_id
 """

@@ -49,7 +49,8 @@ def train(pattern_counts: Mapping[int, int]) -> SpanClassifier:
     by_votes[-1] = _logit(_PRIOR_SHARE)
     # What a fixed rule accepts is known to be personal data, whatever the others say.
     labels = np.maximum(labels, features[:, 0])
-    *weights, bias = _regress(np.column_stack([features, np.ones(len(counts))]), labels, counts, by_votes)
+    with_constant = np.column_stack([features, np.ones(len(counts))])
+    *weights, bias = _regress(with_constant, labels, counts, by_votes)
     names = (labeler.__name__ for labeler in LABELERS)
     return SpanClassifier(dict(zip(names, reliabilities.tolist())), weights, bias)
 
@@ -60,7 +61,8 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> tuple[np.nd
     for _ in range(_ITERATIONS):
         likely = _sigmoid(_logit(_PRIOR_SHARE) + votes @ _logit(reliabilities))
         right = (counts * likely) @ (votes > 0) + (counts * (1 - likely)) @ (votes < 0)
-        shares = (right + _PRIOR_SPANS * _PRIOR_RELIABILITY) / (counts @ (votes != 0) + _PRIOR_SPANS)
+        cast = counts @ (votes != 0)
+        shares = (right + _PRIOR_SPANS * _PRIOR_RELIABILITY) / (cast + _PRIOR_SPANS)
         reliabilities = shares.clip(0.5, _MAX_RELIABILITY)
     return reliabilities, likely
 

@@ -13,6 +13,8 @@ from tripledger.llm.spans import KINDS, Span
 
 _CONTEXT_CHARACTERS = 40
 _CONTEXT_WORDS = 3
+# No usual form is longer than an e-mail address may be.
+_LONGEST_VALUE = 254
 _LETTERS = re.compile(r"[^\W\d_]+")
 
 # How each kind is usually written, and how dates, years and amounts are.
@@ -55,7 +57,9 @@ _CUES = {
     "email": frozenset("contact correo courriel email mail write".split()),
     "ip": frozenset("address client host ip login".split()),
     "card": frozenset("amex card carte cartão karte mastercard tarjeta visa".split()),
-    "phone": frozenset("call cell fax mobile phone tel telefon telefone teléfono téléphone".split()),
+    "phone": frozenset(
+        "call cell fax mobile phone tel telefon telefone teléfono téléphone".split()
+    ),
     "national_id": frozenset("cpf security ssn taxpayer".split()),
     "name": spans.TITLES | spans.GREETINGS | {"name", "nom", "nombre", "nome", "signed"},
 }
@@ -85,7 +89,9 @@ def usual_form(mention: Mention) -> int:
         return -(mention.value.count(" ") > 3)
     if mention.kind != "ip" and _OTHER_FORMS.fullmatch(mention.value):
         return -1
-    return int(len(mention.value) <= 254 and bool(_USUAL_FORMS[mention.kind].fullmatch(mention.value)))
+    if len(mention.value) > _LONGEST_VALUE:
+        return 0
+    return int(bool(_USUAL_FORMS[mention.kind].fullmatch(mention.value)))
 
 
 def check_digits(mention: Mention) -> int:
@@ -151,7 +157,7 @@ FEATURES = 2 * len(LABELERS) + len(KINDS) + len(_SEPARATORS)
 
 
 def evidence(text: str, span: Span) -> int:
-    """``FEATURES`` bits, from the lowest: votes for, votes against, the kind, the separators used."""
+    """``FEATURES`` bits, from the lowest: votes for, votes against, kind, separators used."""
     before = text[max(span.start - _CONTEXT_CHARACTERS, 0) : span.start]
     mention = Mention(
         span.kind,

@@ -97,7 +97,8 @@ class _SizeClass:
         self._walks = enough_walks(self.width, edits, sampled, recall)
         keys = self._walks.keys(words.hashes[words.bounds[items, None] + np.arange(self.width)])
         order = np.argsort(keys, axis=None)
-        self._keys, self._items = keys.ravel()[order], items[order // keys.shape[1]].astype(np.int32)
+        self._keys = keys.ravel()[order]
+        self._items = items[order // keys.shape[1]].astype(np.int32)
 
     def candidates(self, words: Words, known_before: np.ndarray) -> Iterator[np.ndarray]:
         """Rows of an item and the first word of a window that shares one of its keys.
@@ -115,13 +116,18 @@ class _SizeClass:
         at_once = max(_WINDOW_WORDS_AT_ONCE // self.width, 1)
         for at in range(0, len(starts), at_once):
             places = starts[at : at + at_once, None] + np.arange(self.width)
-            windows = words.hashes.take(places, mode="clip") * (places < ends[at : at + at_once, None])
-            keys = self._walks.keys(windows)
-            low = np.searchsorted(self._keys, keys)
-            window, walk = np.nonzero(self._keys.take(low, mode="clip") == keys)
-            low = low[window, walk]
-            hit, place = enumerate_runs(np.searchsorted(self._keys, keys[window, walk], "right") - low)
-            yield np.column_stack([self._items[low[hit] + place], starts[at + window[hit]]])
+            in_text = places < ends[at : at + at_once, None]
+            item, window = self._sharing_a_key(words.hashes.take(places, mode="clip") * in_text)
+            yield np.column_stack([item, starts[at + window]])
+
+    def _sharing_a_key(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """An item and a row of ``windows`` for every key that the two have in common."""
+        keys = self._walks.keys(windows)
+        first = np.searchsorted(self._keys, keys)
+        found = self._keys.take(first, mode="clip") == keys
+        first, end = first[found], np.searchsorted(self._keys, keys[found], "right")
+        hit, place = enumerate_runs(end - first)
+        return self._items[first[hit] + place], np.nonzero(found)[0][hit]
 
 
 class _ItemIndex:
@@ -129,7 +135,8 @@ class _ItemIndex:
 
     def __init__(self, items: pa.Table, search: LeakSearch) -> None:
         words = _plain_words(items["text"].combine_chunks())
-        self._ids, self._hashes, self._bounds = items["item_id"].to_pylist(), words.hashes, words.bounds
+        self._ids = items["item_id"].to_pylist()
+        self._hashes, self._bounds = words.hashes, words.bounds
         self._edits = np.floor(words.counts * search.edit_rate + 1e-9).astype(int)
         worded = np.flatnonzero(words.counts)
         self._classes = [

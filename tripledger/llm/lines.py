@@ -108,8 +108,8 @@ class LineIndex:
     def _merged(self, runs: list[Run]) -> DataFrame:
         if not runs:
             return self.spark.createDataFrame([], _ENTRY)
-        # Spark merges equally bucketed runs bucket by bucket, without a shuffle. In 4.1 it plans for
-        # that even when it unites bare columnar scans, but then fails to; a filter prevents this.
+        # Spark merges equally bucketed runs bucket by bucket, without a shuffle. Version 4.1 plans
+        # that for bare columnar scans too, but then only concatenates them. A filter prevents it.
         entries = reduce(DataFrame.union, (self._read(run).where("documents > 0") for run in runs))
         totals = F.sum("documents").alias("documents"), F.max("keeper").alias("keeper")
         return entries.groupBy("hash").agg(*totals)
@@ -124,7 +124,9 @@ class LineIndex:
         return run
 
     def _read(self, run: Run) -> DataFrame:
-        return read_buckets(self.spark, StructType.fromDDL(_ENTRY), run.folder, ["hash"], run.buckets)
+        return read_buckets(
+            self.spark, StructType.fromDDL(_ENTRY), run.folder, ["hash"], run.buckets
+        )
 
     def _complete_runs(self) -> list[Run]:
         found = map(_RUN_FOLDER.match, glob(self.spark, self.folder, "batches-*/_SUCCESS"))
@@ -142,7 +144,7 @@ def hashed_lines(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     The key is the line without ASCII white space at its ends, and with A to Z in lower case.
     """
     texts = docs.where("doc_id IS NOT NULL").select(*_identity(), "text")
-    lines = texts.select("doc_id", "text_hash", F.posexplode(_lines("text")).alias("line_no", "line"))
+    lines = texts.select("*", F.posexplode(_lines("text")).alias("line_no", "line"))
     stripped = F.btrim("line", F.lit(_WHITE_SPACE))
     digest = F.unhex(F.md5(F.translate(stripped, _UPPER_CASE, _UPPER_CASE.lower())))
     long_lines = lines.where(is_long_line(F.col("line"), min_length))
@@ -192,7 +194,7 @@ def drop_common_lines(
     """
     spark = docs.sparkSession
     lines = materialize(hashed_lines(docs, min_length))
-    index = LineIndex(spark, scratch_path(spark, "line-index"), min_documents)
+    index = LineIndex(spark, scratch_path(spark, "step-line-index"), min_documents)
     for batch in range(batches):
         index.add(batch, lines.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == batch))
     return without_common_lines(docs, lines, index)

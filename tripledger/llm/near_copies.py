@@ -54,7 +54,7 @@ def group_near_copies(
     profile = model_udf(
         docs.sparkSession, scheme, _profiles, "n_shingles long, digest binary, buckets array<long>"
     )
-    profiles = materialize(texts.select("doc_id", profile("text").alias("p")).select("doc_id", "p.*"))
+    profiles = _stored_by_id(texts, profile("text"))
     takes_part = F.isnotnull("doc_id") & (F.col("n_shingles") > 0)
     firsts = materialize(
         profiles.where(takes_part)
@@ -96,7 +96,7 @@ def _connect(texts: DataFrame, firsts: DataFrame, scheme: MinHash, block_load: i
     detail = model_udf(texts.sparkSession, scheme, _details, detail_type)
     candidates = members.select("doc_id").distinct().hint("shuffle_hash")
     wanted = texts.join(candidates, "doc_id", "left_semi")
-    details = materialize(wanted.select("doc_id", detail("text").alias("d")).select("doc_id", "d.*"))
+    details = _stored_by_id(wanted, detail("text"))
 
     def compare(residents: DataFrame, visits: DataFrame) -> DataFrame:
         return _compare(residents, visits, details, scheme, block_load)
@@ -111,6 +111,10 @@ def _connect(texts: DataFrame, firsts: DataFrame, scheme: MinHash, block_load: i
     return smallest_reachable(stars.union(further))
 
 
+def _stored_by_id(texts: DataFrame, fields: Column) -> DataFrame:
+    return materialize(texts.withColumn("fields", fields).select("doc_id", "fields.*"))
+
+
 def _with_group(docs: DataFrame, stars: DataFrame) -> DataFrame:
     joined = docs.join(stars.toDF("doc_id", "group"), "doc_id", "left")
     return joined.withColumn("group", F.coalesce("group", "doc_id"))

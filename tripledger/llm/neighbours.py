@@ -32,7 +32,8 @@ def build_index(vectors: DataFrame, *, shard_numbers: int = 4_000_000) -> DataFr
     prepare_workers(spark)
     usable = materialize(_usable(vectors))
     rows, width = usable.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    shards = max(math.ceil(rows * (width or 0) / shard_numbers), spark.sparkContext.defaultParallelism)
+    needed = math.ceil(rows * (width or 0) / shard_numbers)
+    shards = max(needed, spark.sparkContext.defaultParallelism)
 
     def plant(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("vec_id")
@@ -97,7 +98,9 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    typed = vectors.selectExpr("bigint(vec_id) vec_id", "CAST(embedding AS array<double>) embedding")
+    typed = vectors.selectExpr(
+        "bigint(vec_id) vec_id", "CAST(embedding AS array<double>) embedding"
+    )
     finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     nonzero = F.exists("embedding", lambda value: value != 0)
     usable = typed.where(F.isnotnull("vec_id") & finite & nonzero)

@@ -127,7 +127,9 @@ def _term_weights(texts: pa.Array) -> np.ndarray:
 def _sparse_terms(_: None, texts: pa.Array) -> pa.ListArray:
     weights = _term_weights(texts).astype(np.float32)
     text, term = np.nonzero(weights)
-    cells = pa.StructArray.from_arrays([term.astype(np.int32), weights[text, term]], ["at", "weight"])
+    cells = pa.StructArray.from_arrays(
+        [term.astype(np.int32), weights[text, term]], ["at", "weight"]
+    )
     return lists(offsets(np.count_nonzero(weights, axis=1)), cells)
 
 

@@ -54,7 +54,9 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.xxhash64("text").alias("key"),
     )
     assigned = assign_shards(
-        materialize(records), _SHARDS, key=F.col("key"), tie_break=F.col("doc_id"), size=F.col("size")
+        materialize(records), _SHARDS, key=F.col("key"), tie_break=F.col(
+            "doc_id"
+        ), size=F.col("size")
     )
     law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return assigned.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
@@ -126,7 +128,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each document's words lie in runs of 20 seen earlier, and a digest of the rest."""
+    """How many words of a document lie in runs of 20 seen earlier, and a digest of the rest."""
     cut = cut_repeated_passages(read_table(spark, data_dir, "documents"), window=20)
     single_spaced = F.trim(F.regexp_replace(_or_empty("text"), r"\s{2,}|[\t-\r]", " "))
     digest = F.sha2(single_spaced, 256).alias("kept_sha256")
