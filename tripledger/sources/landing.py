@@ -17,7 +17,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tripledger.runtime import make_folder
+from tripledger.runtime import make_folder, prepare_workers
 
 _MAX_NAME_LENGTH = 200
 
@@ -50,6 +50,7 @@ def unpack_archive(archive: DataFrame, folder: str) -> None:
     ``archive`` has ``delivery_id``, ``file_id``, ``file_name`` and ``file_bytes``. A file gets its
     name only when it is complete, so neither a watcher nor a retried task sees half of it.
     """
+    prepare_workers(archive.sparkSession)
     uri = make_folder(archive.sparkSession, folder)
     filesystem, root = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
