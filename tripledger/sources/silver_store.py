@@ -71,19 +71,21 @@ class SilverTable:
 
         A trip is known by its id, any other row by its ``row_id``, so a repeat changes nothing.
         """
-        self.create()
-        rows = materialize(_as_new(rows, label))
+        rows = _as_new(rows, label)
         if not self.warehouse.partitions(self._name):
             self._store(rows)
             return
 
-        is_new = F.isnull(_SEGMENT)
-        winners = materialize(
+        rows, is_new = materialize(rows), F.isnull(_SEGMENT)
+        winners = (
             rows.join(self._stored_versions(rows), self._identity, "left")
             .where(is_new | F.expr(replace.value))
             .withColumn("change_kind", F.when(is_new, "inserted").otherwise("updated"))
         )
-        rewritten = self._small_segments() | _segments(winners)
+        rewritten = self._small_segments()
+        if rewritten or replace is not Replace.NEVER:
+            winners = materialize(winners)
+            rewritten |= _segments(winners)
         self._store(self._patched(rewritten, winners.select(rows.columns)), drop=rewritten)
 
     @property
