@@ -20,7 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tripledger.llm.arrays import chunks, offsets, opens_run, scramble
@@ -40,8 +40,7 @@ COVERS = {
 # Shorter anchors would often be equal by chance, and be extended in vain.
 _MIN_ANCHOR_WORDS = 8
 _TEXT_BYTES_PER_BUCKET = 32 << 20
-_BUCKETS_PER_TASK = 4
-_PACKED = "bucket long, planes binary"
+_PACKED = "bucket int, planes binary"
 _OCCURRENCE = np.dtype([("key", "i8"), ("check", "i8"), ("doc", "i8"), ("start", "i4")])
 
 
@@ -119,7 +118,7 @@ def cut_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     windows = _Windows(window, max(period for period in COVERS if period <= longest_period))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(_BUCKETS_PER_TASK * shuffle_width(spark), math.ceil(size / _TEXT_BYTES_PER_BUCKET))
+    buckets = max(shuffle_width(spark), math.ceil(size / _TEXT_BYTES_PER_BUCKET))
 
     # Both joins take the very same left side, so that Spark shuffles the texts only once.
     shared = _repeats(texts, windows.anchors, buckets, with_first=True)
@@ -165,8 +164,12 @@ def _repeats(
                 seen = [firsts]
             yield _packed(_places(found), _bucket_of(found.doc, buckets))
 
-    repeats = rows.mapInArrow(scatter, _PACKED).groupBy("bucket").applyInArrow(compare, _PACKED)
-    return repeats.groupBy("bucket").applyInArrow(_as_bits, "doc_id long, starts binary")
+    def by_bucket(packed: DataFrame) -> GroupedData:
+        # Hashing the bucket numbers would give some tasks several buckets and others none.
+        return packed.repartitionById(shuffle_width(rows.sparkSession), "bucket").groupBy("bucket")
+
+    repeats = by_bucket(rows.mapInArrow(scatter, _PACKED)).applyInArrow(compare, _PACKED)
+    return by_bucket(repeats).applyInArrow(_as_bits, "doc_id long, starts binary")
 
 
 def _fold(found: _Occurrences, with_first: bool) -> tuple[_Occurrences, _Occurrences]:
@@ -204,7 +207,7 @@ def _packed(found: _Occurrences, bucket: np.ndarray) -> pa.RecordBatch:
     firsts = np.flatnonzero(opens_run(bucket[order]))
     octets = np.hstack([column[:, None].view(np.uint8) for column in found.take(order)])
     planes = pa.array([part.T.tobytes() for part in np.split(octets, firsts)[1:]], pa.binary())
-    return pa.record_batch([bucket[order[firsts]], planes], ["bucket", "planes"])
+    return pa.record_batch([bucket[order[firsts]].astype(np.int32), planes], ["bucket", "planes"])
 
 
 def _unpacked(batch: pa.RecordBatch) -> _Occurrences:
