@@ -58,7 +58,7 @@ class _Occurrences(NamedTuple):
 
 @dataclass(frozen=True)
 class _Windows:
-    """What is done to a chunk of ``doc_id``, ``text`` and, where needed, ``starts``: a bit per word."""
+    """What is done to a chunk of ``doc_id``, ``text`` and marked ``starts``, a bit per word."""
 
     width: int
     period: int
@@ -94,7 +94,9 @@ class _Windows:
         texts = rows["text"].cast(pa.binary()).to_pylist()
         for row in np.flatnonzero(n_removed):
             own, text = slice(*words.bounds[row : row + 2]), np.frombuffer(texts[row], np.uint8)
-            lengths = np.diff(words.starts[own] - words.text_starts[row], prepend=0, append=len(text))
+            lengths = np.diff(
+                words.starts[own] - words.text_starts[row], prepend=0, append=len(text)
+            )
             texts[row] = text[np.repeat(np.append(True, ~removed[own]), lengths)].tobytes()
         columns = [rows["doc_id"], pa.array(texts, pa.binary()), words.counts, n_removed]
         return pa.record_batch(columns, ["doc_id", "text", "n_words", "n_removed"])
@@ -108,7 +110,7 @@ def cut_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
 
     Returns ``doc_id``, the remaining ``text``, ``n_words`` and ``n_removed`` for every row, and
     ignores other columns. Null, empty and short texts stay as they are. Rows without an id neither
-    count nor change. Rows that share an id do not repeat each other, and are cut at the same places.
+    count nor change. Rows that share an id do not repeat each other, and are cut alike.
     """
     if window < 1:
         raise ValueError("a window has at least one word")
@@ -218,7 +220,7 @@ def _unpacked(batch: pa.RecordBatch) -> _Occurrences:
 
 
 def _as_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For every document with occurrences, a bit for each word that tells whether one starts there."""
+    """For every document with occurrences, a bit for each word: whether one starts there."""
     docs, starts = map(np.concatenate, zip(*(_unpacked(batch)[2:] for batch in batches)))
     order = np.argsort(docs)
     firsts = np.flatnonzero(opens_run(docs[order]))
@@ -231,5 +233,6 @@ def _marked(words: Words, starts: pa.Array, length: int) -> np.ndarray:
     marked = np.zeros(len(words.starts), bool)
     for bits, first, count in zip(starts.to_pylist(), words.bounds, words.counts - length + 1):
         if bits and count > 0:
-            marked[first : first + count] = np.unpackbits(np.frombuffer(bits, np.uint8), count=count)
+            packed = np.frombuffer(bits, np.uint8)
+            marked[first : first + count] = np.unpackbits(packed, count=count)
     return marked

@@ -22,7 +22,7 @@ class Words:
     """The words of some texts, numbered through. A null text has none.
 
     Word ``i`` is ``data[starts[i]:ends[i]]``, and text ``t`` has the words from ``bounds[t]`` to
-    ``bounds[t + 1]``. In ``data`` that text begins at ``text_starts[t]`` and ends in an added space.
+    ``bounds[t + 1]``. In ``data`` that text begins at ``text_starts[t]``, and a space ends it.
     """
 
     def __init__(
