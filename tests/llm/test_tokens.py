@@ -61,7 +61,7 @@ def test_the_transducer_is_exact_for_ranks_in_any_order(seed):
 def test_lookahead_does_not_grow_with_the_piece(vocabulary, unit):
     transducer, state, longest = MergeTransducer(vocabulary.ranks), b"", 0
     for byte in unit * 2_000:
-        _, state = transducer.step(state, byte)
+        _, state = transducer.feed(state, bytes([byte]))
         longest = max(longest, len(state))
     assert longest <= 2 * max(map(len, vocabulary.ranks))
 
@@ -88,7 +88,9 @@ def test_a_character_is_given_out_as_soon_as_it_is_complete():
 def test_odd_rows_each_get_their_tokens_without_a_shuffle(spark, vocabulary, wanted_ids):
     long = " ".join(prose(random.Random(1), 150_000))
     rows = [*enumerate([*ODD_TEXTS, long, "x" * 20_000, "<|endoftext|>"]), (None, "a"), (4, "one")]
-    ids = corpus(spark, rows).select("doc_id", tokens.encode(spark, vocabulary, "text").alias("ids"))
+    ids = corpus(spark, rows).select(
+        "doc_id", tokens.encode(spark, vocabulary, "text").alias("ids")
+    )
     result = ids.withColumn("text", tokens.decode(spark, vocabulary, "ids"))
     assert rows_of(result) == in_order((key, wanted_ids(t or ""), t or "") for key, t in rows)
     assert "Exchange" not in plan_of(result)

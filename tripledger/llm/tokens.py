@@ -6,7 +6,7 @@ import base64
 import os
 from array import array
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from functools import cached_property
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
@@ -66,7 +66,9 @@ class Vocabulary:
         return tokens
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        pieces, packed_ids = regex.compile(self.pattern).findall, self._packed_ids.__getitem__
+        # By default the interpreter lock is given up and taken back for every single piece.
+        pieces = partial(regex.compile(self.pattern).findall, concurrent=False)
+        packed_ids = self._packed_ids.__getitem__
         packed = [b"".join(map(packed_ids, pieces(text))) for text in strings(texts)]
         bounds = offsets([len(ids) // 4 for ids in packed])
         return lists(bounds, np.frombuffer(b"".join(packed), np.int32))

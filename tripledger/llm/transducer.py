@@ -6,7 +6,7 @@ import math
 from collections.abc import Callable, Hashable, Mapping
 
 _BYTES = [bytes([value]) for value in range(256)]
-_MAX_TRANSITIONS = 340_000
+_MAX_TRANSITIONS = 690_000
 
 
 class Memo(dict):
@@ -40,11 +40,14 @@ class MergeTransducer:
         self._last_token = Memo(self._find_last_token, _MAX_TRANSITIONS)
         self._transitions = Memo(self._determinise, _MAX_TRANSITIONS)
 
-    def step(self, state: bytes, byte: int) -> tuple[list[int], bytes]:
-        """The ids to emit on reading ``byte``, and the next state. The first state is empty."""
-        read = state + _BYTES[byte]
-        settled = self._transitions[read]
-        return (self.flush(read[:settled]), read[settled:]) if settled else ([], read)
+    def feed(self, state: bytes, data: bytes) -> tuple[list[int], bytes]:
+        """The ids emitted on reading ``data`` from ``state``, at first empty, and the new state."""
+        ids, start, tape, transitions = [], 0, state + data, self._transitions
+        for end in range(len(state) + 1, len(tape) + 1):
+            if settled := transitions[tape[start:end]]:
+                ids += self.flush(tape[start : start + settled])
+                start += settled
+        return ids, tape[start:]
 
     def flush(self, state: bytes) -> list[int]:
         """The ids to emit if the input ends in ``state``."""
@@ -59,10 +62,7 @@ class MergeTransducer:
         """The ids of ``piece``. A piece that is a token stays whole, even if no merge makes it."""
         if piece in self._ranks:
             return [self._ranks[piece]]
-        ids, state = [], b""
-        for byte in piece:
-            emitted, state = self.step(state, byte)
-            ids += emitted
+        ids, state = self.feed(b"", piece)
         return ids + self.flush(state)
 
     def _determinise(self, read: bytes) -> int:
