@@ -120,7 +120,8 @@ def cut_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     windows = _Windows(window, max(period for period in COVERS if period <= longest_period))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(shuffle_width(spark), math.ceil(size / _TEXT_BYTES_PER_BUCKET))
+    tasks = shuffle_width(spark)
+    buckets = tasks * max(math.ceil(size / tasks / _TEXT_BYTES_PER_BUCKET), 1)
 
     # Both joins take the very same left side, so that Spark shuffles the texts only once.
     shared = _repeats(texts, windows.anchors, buckets, with_first=True)
@@ -147,6 +148,8 @@ def _repeats(
     ``with_first`` adds the earliest occurrence of everything that is repeated. Occurrences travel
     packed, first to the bucket of their hash and then to that of their document. Repeats found
     within a batch are final already, and pass the first shuffle under a negative bucket number.
+    That leads to the same task as their hash, so a task that is run again with other batches still
+    sends every occurrence to the same place.
     """
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,7 +157,7 @@ def _repeats(
             found = _together([find(batch[part]) for part in chunks(batch["text"])])
             firsts, repeats = _fold(found, with_first)
             yield _packed(firsts, (firsts.key >> 16) % buckets)
-            yield _packed(_places(repeats), -1 - _bucket_of(repeats.doc, buckets))
+            yield _packed(_places(repeats), (repeats.key >> 16) % buckets - buckets)
 
     def compare(
         bucket: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
