@@ -250,7 +250,7 @@ def _written_cells(separator: str) -> Column:
 
 def _unquoted(cell: Column) -> Column:
     inner, rest = (F.regexp_extract(cell, rf'(?s)\A(?:"({_QUOTED})")?(.*)', n) for n in (1, 2))
-    return F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)
+    return F.when(~cell.isin("", '""'), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest))
 
 
 def _with_cells(records: DataFrame, width: int, separator: str) -> DataFrame:
@@ -276,10 +276,8 @@ def _with_cells(records: DataFrame, width: int, separator: str) -> DataFrame:
     doubtful = F.expr(f"greatest(parsed IS NULL, parsed.flaw IS NOT NULL, {doubts})")
     by_pattern = F.when(doubtful, F.transform(_written_cells(separator), _unquoted))
 
-    cells = ", ".join(
-        f"if(by_pattern IS NULL, parsed.{name}, nullif(get(by_pattern, {place}), ''))"
-        for place, name in enumerate(names)
-    )
+    filled_up = F.concat("by_pattern", F.array_repeat(F.lit(None).cast("string"), width))
+    cells = F.coalesce(F.slice(filled_up, 1, width), F.array(*(f"parsed.{n}" for n in names)))
     counted = F.coalesce(F.array_size("by_pattern"), "header_cells")
     read = records.withColumn("parsed", parsed).withColumn("by_pattern", by_pattern)
-    return read.withColumns({"cells": F.expr(f"array({cells})"), "record_cells": counted})
+    return read.withColumns({"cells": cells, "record_cells": counted})
