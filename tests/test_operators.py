@@ -55,6 +55,14 @@ def test_salted_join_equals_plain_join(spark, skewed, how):
     assert Counter(salted.collect()) == Counter(skewed.join(few, "key", how).collect())
 
 
+@pytest.mark.parametrize("hot", [None, {}])
+def test_salted_join_compares_further_columns_with_or_without_hot_keys(spark, skewed, hot):
+    many = skewed.withColumn("kind", F.col("id") % 10_000)
+    few = frame(spark, "key long, kind long", [(7, 1), (15_000, 5_001)])
+    joined = salted_join(many, few, ["key"], spread_by="id", hot=hot, also_on=["kind"])
+    assert rows_of(joined, "id") == [(1,), (10_001,), (45_001,)]
+
+
 def test_salted_join_balances_its_tasks(skewed, settings):
     settings("spark.sql.autoBroadcastJoinThreshold", -1)
     settings("spark.sql.adaptive.enabled", False)

@@ -69,7 +69,7 @@ def salted_join(
         raise ValueError(f"a {how} join would repeat the rows that salting copies")
     hot = find_hot_keys(many, on) if hot is None else hot
     if not hot:
-        return many.join(few, list(on), how)
+        return many.join(few, [*on, *also_on], how)
 
     parts = _parts(many, on, hot)
     spread, copied = _spread(many, parts, spread_by), _copied(few, parts)
