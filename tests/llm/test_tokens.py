@@ -46,6 +46,17 @@ def test_any_text_is_encoded_like_the_library_and_decoded_again(vocabulary, want
     assert result == {"token_ids": wanted_ids(text), "decoded": text}
 
 
+def test_every_code_point_is_split_off_like_in_the_library():
+    # A character merges with the "a" or "1" before it only if the two are in one piece.
+    merged = [bytes([first, second]) for first in b"a1" for second in range(256)]
+    ranks = SINGLE_BYTES | {token: 256 + rank for rank, token in enumerate(merged)}
+    vocabulary, wanted = Vocabulary(ranks), library_encoder(ranks)
+    blocks = [*range(0, 0xD800, 0x800), *range(0xE000, 0x40000, 0x800)]
+    texts = ["".join(f"a{chr(at)}1{chr(at)}" for at in range(n, n + 0x800)) for n in blocks]
+    found = vocabulary.encode(pa.array(texts)).to_pylist()
+    assert [hex(n) for n, text, ids in zip(blocks, texts, found) if ids != wanted(text)] == []
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_the_transducer_is_exact_for_ranks_in_any_order(seed):
     rng = random.Random(seed)

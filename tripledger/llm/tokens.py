@@ -11,6 +11,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 
@@ -22,6 +23,21 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # The pieces that the public 50k vocabularies encode separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits that were added after Unicode 16, as ranges of code points. tiktoken splits
+# them as signs, whereas the ``regex`` module may already know them.
+_NEWER_RANGES = """
+    558-558 58B-58C 88F-88F C5C-C5C CDC-CDC 208F-208F 209D-209F A7CE-A7CF A7D2-A7D2 A7D4-A7D4
+    A7DD-A7DD A7E2-A7E2 A7F1-A7F1 AB6C-AB6D 107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE
+    11B0A-11B0A 11DB0-11DDB 11DE0-11DE9 11DF1-11DF1 1246F-1246F 12475-1247F 12550-12686 16EA0-16EB8
+    16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2
+    1B123-1B128 1B168-1B168 1D6A6-1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE
+    1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E-2B81E 2CEA2-2CEAD
+    323B0-33479 3D000-3FC3F
+""".split()
+_NEWER = "[{}]".format(
+    "".join("-".join(chr(int(end, 16)) for end in ends.split("-")) for ends in _NEWER_RANGES)
+)
+
 MAX_TOKENS = 1 << 20
 _REMEMBERED_PIECES = 340_000
 _IDS_PER_PORTION = 4_096
@@ -66,10 +82,9 @@ class Vocabulary:
         return tokens
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        # By default the interpreter lock is given up and taken back for every single piece.
-        pieces = partial(regex.compile(self.pattern).findall, concurrent=False)
-        packed_ids = self._packed_ids.__getitem__
-        packed = [b"".join(map(packed_ids, pieces(text))) for text in strings(texts)]
+        has_newer = pc.match_substring_regex(texts, _NEWER).to_pylist()
+        split = map(partial(_pieces, regex.compile(self.pattern)), strings(texts), has_newer)
+        packed = [b"".join(map(self._packed_ids.__getitem__, pieces)) for pieces in split]
         bounds = offsets([len(ids) // 4 for ids in packed])
         return lists(bounds, np.frombuffer(b"".join(packed), np.int32))
 
@@ -113,3 +128,12 @@ def round_trip(spark: SparkSession, vocabulary: Vocabulary, text: Column | str)
     """``encode`` and then ``decode`` in one pass: a struct of ``token_ids`` and ``decoded``."""
     result = "struct<token_ids: array<int>, decoded: string>"
     return model_udf(spark, vocabulary, Vocabulary.round_trip, result)(text)
+
+
+def _pieces(pattern: regex.Pattern, text: str, has_newer: bool) -> list[str]:
+    """The matches of ``pattern`` in ``text``, by the character classes of Unicode 16."""
+    if has_newer:
+        with_signs = regex.sub(_NEWER, "\N{REPLACEMENT CHARACTER}", text)
+        return [text[match.start() : match.end()] for match in pattern.finditer(with_signs)]
+    # By default the interpreter lock is given up and taken back for every single piece.
+    return pattern.findall(text, concurrent=False)
