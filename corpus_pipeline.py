@@ -26,9 +26,10 @@ _MIN_REMNANT_WORDS = 8
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects, which includes null and empty texts.
 
-    Every row is judged by its text, whatever its id. If no document has a label, all stay.
+    It learns from the folder's ``documents``, which the labels refer to, so ``docs`` may be a new
+    batch. Every row is judged by its text, whatever its id. If no document has a label, all stay.
     """
-    model = fit_quality(docs, read_table(spark, sf_dir, "labels"))
+    model = fit_quality(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return docs.where(quality_score(spark, model, "text") >= ACCEPTED_FROM)
 
 

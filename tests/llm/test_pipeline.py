@@ -62,6 +62,13 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, folder):
     assert encoded.where("lossless AND n_tokens > 200").count() == 35
 
 
+def test_new_documents_are_judged_by_the_labelled_ones_whatever_their_ids(spark, folder):
+    poor, good = TEXTS[38], TEXTS[2]
+    batch = corpus(spark, [(10, poor), (35, good), (1_000, poor), (1_001, good)])
+    kept = corpus_pipeline.keep_good_documents(spark, batch, folder)
+    assert rows_of(kept, "doc_id") == [(35,), (1_001,)]
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_copes_with_odd_rows_and_with_none(spark, folder, name, stage):
     long = " ".join(prose(random.Random(18), 100_000))
