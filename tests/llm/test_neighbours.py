@@ -59,6 +59,34 @@ def test_relaxing_prunes_more_and_keeps_its_guarantee():
     assert np.mean([np.isin(a, b).mean() for a, b in zip(exact.places, relaxed.places)]) > 0.9
 
 
+def share_found(askers, points, relaxation):
+    order, radii = arrange(points)
+    search = Search(order, points[order], radii, askers, 10, relaxation)
+    wanted = np.argsort(-askers @ points.T)[:, :10]
+    return np.mean([np.isin(*pair).mean() for pair in zip(wanted, order[search.places])])
+
+
+@pytest.mark.parametrize("width", [5, 64])
+@pytest.mark.parametrize(("spread", "longest"), [(0, 3), (0, 100), (0.5, 1), (1, 1)])
+def test_recall_holds_when_vectors_differ_in_length(width, spread, longest):
+    random = np.random.default_rng(19)
+    points = random.normal(size=(5_000, width)) * random.lognormal(0, spread, (5_000, 1))
+    points[0] *= longest
+    assert share_found(random.normal(size=(100, width)), points, 1.5) >= 0.95
+
+
+def test_recall_holds_for_queries_far_from_every_vector():
+    random = np.random.default_rng(20)
+    points = random.normal(size=64) + 0.1 * random.normal(size=(5_000, 64))
+    assert share_found(random.normal(size=(100, 64)), points, 1.5) >= 0.95
+
+
+@pytest.mark.parametrize("scale", [1e-200, 1e200])
+def test_lengths_whose_squares_are_out_of_range_do_no_harm(scale):
+    askers, points = np.split(np.random.default_rng(21).normal(size=(520, 4)), [20])
+    assert share_found(askers / scale, points * scale, 1) == 1
+
+
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
     rows = [(1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [-3.0]), (3, [0.0, 1.0, 5.0]), (None, [1.0])]

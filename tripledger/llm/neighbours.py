@@ -57,7 +57,8 @@ def nearest_neighbours(
 
     The score is the inner product in double precision, ties go to the smaller id, and a query
     never finds its own id. With a ``relaxation`` of 1 the search is exact. A larger one prunes
-    more, and may return a neighbour that is up to that many times as distant as the true one.
+    more, and may miss a neighbour that is better by less than that factor in both score and
+    distance.
 
     Queries meet the shards in blocks of about ``block_rows``, so a task's memory is bounded
     however many there are of either.

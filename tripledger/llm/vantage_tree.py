@@ -20,8 +20,9 @@ _CELLS_AT_ONCE = 1 << 18
 
 def arrange(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The tree's order of ``vectors``, and by place the radius that parts a subtree's halves."""
-    squares = np.square(vectors).sum(axis=1)
-    points = np.column_stack([vectors, np.sqrt(squares.max() - squares)]) / np.sqrt(squares.max())
+    lengths = _lengths(vectors)
+    lift = np.sqrt(1 - np.square(lengths / lengths.max()))
+    points = np.column_stack([vectors / lengths.max(), lift])
     order, radii = np.arange(len(points)), np.zeros(len(points))
     subtrees = [(0, len(points))]
     while subtrees:
@@ -43,8 +44,8 @@ def arrange(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 class Search:
     """The ``k`` best ``scores`` and their ``places`` in an arranged tree, for every query.
 
-    A subtree is skipped if the triangle inequality puts it farther from a query than the query's
-    last neighbour so far divided by ``relaxation``. ``compared`` counts the pairs looked at.
+    A subtree is skipped if the triangle inequality shows that it holds nothing ``relaxation`` times
+    better than a query's last neighbour so far. ``compared`` counts the pairs looked at.
     """
 
     def __init__(
@@ -58,8 +59,9 @@ class Search:
     ) -> None:
         self._ids, self._vectors, self._radii = ids, vectors, radii
         self._queries, self._k, self._relaxation = queries, k, relaxation
-        self._scale = np.linalg.norm(queries, axis=1) * np.linalg.norm(vectors, axis=1).max()
-        self._directions = queries / self._scale[:, None]
+        self._query_lengths, self._longest = _lengths(queries), _lengths(vectors).max()
+        self._directions = queries / self._query_lengths[:, None]
+        self._points = vectors / self._longest
         self.scores = np.full((len(queries), k), -np.inf)
         self.places = np.zeros((len(queries), k), int)
         self.compared = 0
@@ -79,8 +81,7 @@ class Search:
                 self._descend(*half, askers[chosen])
 
     def _explore(self, start: int, stop: int, askers: np.ndarray, at_least: np.ndarray) -> None:
-        reach = _distance(self.scores[askers, -1] / self._scale[askers]) / self._relaxation
-        hopeful = at_least <= reach + _DISTANCE_SLACK
+        hopeful = at_least <= self._reach(askers) + _DISTANCE_SLACK
         askers, at_least = askers[hopeful], at_least[hopeful]
         if stop - start <= _LEAF_SIZE:
             self._offer(start, stop, askers[self._first_leaf[askers] != start])
@@ -90,14 +91,27 @@ class Search:
             for half, gap in zip(_halves(start, stop), (beyond, -beyond)):
                 self._explore(*half, askers, np.maximum(at_least, gap))
 
+    def _reach(self, askers: np.ndarray) -> np.ndarray:
+        """How far a vector can be that is ``relaxation`` times better, in distance or in score.
+
+        Distance alone would not do. Where one vector is much longer than the rest, or a query
+        points away from all, their distances are nearly equal, and every subtree would be skipped.
+        """
+        last = self._last_cosine(askers)
+        better = np.maximum(last * self._relaxation, last / self._relaxation)
+        return np.maximum(_distance(last) / self._relaxation, _distance(better))
+
+    def _last_cosine(self, askers: np.ndarray) -> np.ndarray:
+        return self.scores[askers, -1] / self._query_lengths[askers] / self._longest
+
     def _beyond_radius(self, vantage: int, askers: np.ndarray) -> np.ndarray:
-        return _distance(self._directions[askers] @ self._vectors[vantage]) - self._radii[vantage]
+        return _distance(self._directions[askers] @ self._points[vantage]) - self._radii[vantage]
 
     def _offer(self, start: int, stop: int, askers: np.ndarray) -> None:
         """Let ``askers`` take those vectors of a stretch that beat their neighbours so far."""
-        cosines = self._directions[askers] @ self._vectors[start:stop].T
+        cosines = self._directions[askers] @ self._points[start:stop].T
         self.compared += cosines.size
-        to_beat = self.scores[askers, -1] / self._scale[askers] - _COSINE_SLACK
+        to_beat = self._last_cosine(askers) - _COSINE_SLACK
         row, column = np.nonzero(cosines >= to_beat[:, None])
         takers, row = np.unique(askers[row], return_inverse=True)
 
@@ -123,5 +137,11 @@ def _halves(start: int, stop: int) -> tuple[tuple[int, int], tuple[int, int]]:
     return (start + 1, middle), (middle, stop)
 
 
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    """Of non-zero vectors, also where the squares of their components would be out of range."""
+    largest = np.abs(vectors).max(axis=1)
+    return largest * np.linalg.norm(vectors / largest[:, None], axis=1)
+
+
 def _distance(cosines: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * cosines, 0))
