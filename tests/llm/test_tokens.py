@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import pickle
 import random
 import struct
 
@@ -77,6 +78,11 @@ def test_lookahead_does_not_grow_with_the_piece(vocabulary, unit):
     assert longest <= 2 * max(map(len, vocabulary.ranks))
 
 
+def test_a_vocabulary_that_has_been_used_can_still_be_sent():
+    used, texts = Vocabulary(SINGLE_BYTES), pa.array(["ab", None])
+    assert used.encode(texts) == pickle.loads(pickle.dumps(used)).encode(texts)
+
+
 def test_a_full_memo_starts_afresh():
     squares = Memo(lambda number: number**2, capacity=3)
     assert [squares[number] for number in range(10)] == [number**2 for number in range(10)]

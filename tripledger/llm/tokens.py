@@ -54,6 +54,10 @@ class Vocabulary:
             raise ValueError(f"ranks must lie between 0 and {MAX_TOKENS}")
         self.ranks, self.pattern = dict(ranks), pattern
 
+    def __reduce__(self) -> tuple:
+        """Travel to the executors without what has been remembered here."""
+        return type(self), (self.ranks, self.pattern)
+
     @classmethod
     def load(cls, path: str | None = None, pattern: str = SPLIT_PATTERN) -> Vocabulary:
         """Read lines of a Base64 token and its rank, by default from ``$TOKENIZER_DIR``.
