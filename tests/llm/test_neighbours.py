@@ -38,7 +38,7 @@ def test_without_relaxation_the_search_is_exact_for_any_lengths_and_ties(spark):
     table = vectors(spark, rows)
     index = build_index(table, shard_numbers=900)
     found = nearest_neighbours(
-        index, table.where("vec_id % 20 = 0"), 7, relaxation=1, block_rows=60
+        index, table.where("vec_id % 20 = 0"), 7, relaxation=1, block_numbers=600
     )
     assert rows_of(found) == brute_force(rows, 7, 20)
     assert max(count for _, count in index.groupBy("shard").count().collect()) < 400

@@ -20,6 +20,7 @@ from tripledger.llm.vantage_tree import Search, arrange
 from tripledger.runtime import materialize, prepare_workers
 
 _INDEX = "vec_id long, embedding array<double>, shard int, place long, radius double"
+_QUERIES_AT_ONCE = 4_096
 
 
 def build_index(vectors: DataFrame, *, shard_numbers: int = 4_000_000) -> DataFrame:
@@ -51,7 +52,7 @@ def nearest_neighbours(
     k: int,
     *,
     relaxation: float = 1.5,
-    block_rows: int = 4_096,
+    block_numbers: int = 4_000_000,
 ) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's ``k`` best found.
 
@@ -60,27 +61,35 @@ def nearest_neighbours(
     more, and may miss a neighbour that is better by less than that factor in both score and
     distance.
 
-    Queries meet the shards in blocks of about ``block_rows``, so a task's memory is bounded
-    however many there are of either.
+    Queries meet the shards in blocks of about ``block_numbers`` components and neighbours, so a
+    task's memory is bounded however many there are of either. Every shard is copied once per block
+    and every block once per shard, so the least is shuffled when the two are of like size.
     """
     if k < 1 or relaxation < 1:
         raise ValueError("k and relaxation must be at least 1")
     prepare_workers(index.sparkSession)
     askers = materialize(_usable(queries))
-    blocks = max(math.ceil(askers.count() / block_rows), 1)
+    numbers = askers.agg(F.sum(F.size("embedding") + k)).first()[0] or 1
+    blocks = math.ceil(numbers / block_numbers)
     shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
 
     def search(tree: pa.Table, block: pa.Table) -> pa.Table:
         tree = tree.sort_by("place")
-        ids, query_ids = tree["vec_id"].to_numpy(), block["vec_id"].to_numpy()
+        ids = tree["vec_id"].to_numpy()
         if not (len(tree) and len(block)):
             return pa.table({"query_id": ids[:0], "vec_id": ids[:0], "score": np.empty(0)})
         width = max(_width(tree), _width(block))
         vectors, radii = _matrix(tree, width), tree["radius"].to_numpy()
-        found = Search(ids, vectors, radii, _matrix(block, width), k + 1, relaxation)
-        row, rank = np.nonzero((found.scores > -np.inf) & (ids[found.places] != query_ids[:, None]))
-        columns = [query_ids[row], ids[found.places[row, rank]], found.scores[row, rank]]
-        return pa.table(columns, ["query_id", "vec_id", "score"])
+
+        def best(some: pa.Table) -> pa.Table:
+            own = some["vec_id"].to_numpy()
+            found = Search(ids, vectors, radii, _matrix(some, width), k + 1, relaxation)
+            row, rank = np.nonzero((found.scores > -np.inf) & (ids[found.places] != own[:, None]))
+            columns = [own[row], ids[found.places[row, rank]], found.scores[row, rank]]
+            return pa.table(columns, ["query_id", "vec_id", "score"])
+
+        starts = range(0, len(block), _QUERIES_AT_ONCE)
+        return pa.concat_tables(best(block.slice(start, _QUERIES_AT_ONCE)) for start in starts)
 
     trees = index.withColumn("block", _each_of(blocks)).groupBy("shard", "block")
     asked = askers.withColumn("block", _part(blocks)).withColumn("shard", _each_of(shards))
