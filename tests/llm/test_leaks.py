@@ -40,9 +40,8 @@ def test_edited_items_are_found_at_the_target_recall_and_nothing_else(spark, par
     for doc_id in range(620):
         item_id, item = doc_id % len(items), items[doc_id % len(items)]
         edits = rng.choice([0, 1, len(item) // 5, len(item) // 5, len(item) // 3])
-        words = prose(
-            rng, rng.randrange(20)
-        ) + edited(rng, item, edits) + prose(rng, rng.randrange(20))
+        before = prose(rng, rng.randrange(20))
+        words = before + edited(rng, item, edits) + prose(rng, rng.randrange(20))
         rows.append((doc_id, " ".join(words)))
         if (distance := fewest_edits(item, words)[0]) <= len(item) // 5:
             wanted.add((doc_id, item_id, distance))

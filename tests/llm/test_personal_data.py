@@ -101,6 +101,5 @@ def test_the_query_counts_the_certain_spans_and_leaves_clean_documents_alone(spa
         return doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed
 
     docs = rows_of(queries.read_table(spark, sample_data, "documents"), "doc_id", "text")
-    assert rows_of(
-        queries.personal_data_spans(spark, sample_data)
-    ) == [report(*doc) for doc in docs]
+    found = queries.personal_data_spans(spark, sample_data)
+    assert rows_of(found) == [report(*doc) for doc in docs]

@@ -53,11 +53,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.crc32(_or_empty("text").cast("binary")).alias("text_crc32"),
         F.xxhash64("text").alias("key"),
     )
-    assigned = assign_shards(
-        materialize(records), _SHARDS, key=F.col("key"), tie_break=F.col(
-            "doc_id"
-        ), size=F.col("size")
-    )
+    order = {"key": F.col("key"), "tie_break": F.col("doc_id")}
+    assigned = assign_shards(materialize(records), _SHARDS, size=F.col("size"), **order)
     law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return assigned.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
 
