@@ -85,13 +85,11 @@ def test_a_strict_load_rejects_over_long_records_and_takes_more_headers(warehous
         (1, "rejected", 0, 2, 3, 2),
         (2, "loaded", 2, None, None, None),
     ]
-    assert rows_of(
-        warehouse.read(LEGS.raw_table), "row_id", "leg_sequence"
-    ) == [(1, "1;2"), (2, None)]
+    legs = warehouse.read(LEGS.raw_table)
+    assert rows_of(legs, "row_id", "leg_sequence") == [(1, "1;2"), (2, None)]
 
 
 def test_null_tokens_are_counted_under_a_repeated_header(spark, tmp_path):
     export(tmp_path, PAYMENTS, "amount amount", ["1", "N/A"])
-    assert rows_of(
-        null_token_counts(spark, str(tmp_path), 2025)
-    ) == [("payments", "Valor", "N/A", 1)]
+    counts = null_token_counts(spark, str(tmp_path), 2025)
+    assert rows_of(counts) == [("payments", "Valor", "N/A", 1)]

@@ -61,6 +61,5 @@ def test_merges_fold_the_small_segments_of_the_silver_table(spark, warehouse):
     for number in range(MAX_PARTS + 1):
         merge_new_trips(warehouse, raw(spark, TRIPS, "trip_id agency_name", (str(number), "A")))
     assert len(warehouse.partitions(TRIPS.silver_table)) <= MAX_PARTS
-    assert rows_of(
-        warehouse.read(TRIPS.silver_table), "trip_key"
-    ) == list(zip(range(MAX_PARTS + 1)))
+    stored = warehouse.read(TRIPS.silver_table)
+    assert rows_of(stored, "trip_key") == list(zip(range(MAX_PARTS + 1)))

@@ -151,12 +151,9 @@ class CsvScan:
             "line", F.decode("first_record", self._encoding)
         )
         if with_long_header:
-            crossing = union_all(
-                map(self._crossing_records, with_long_header)
-            ).where("record_no = 0")
-            files = files.join(
-                crossing.select("file", F.col("line").alias("whole")), "file", "left"
-            )
+            crossing = union_all(map(self._crossing_records, with_long_header))
+            headers = crossing.where("record_no = 0").select("file", F.col("line").alias("whole"))
+            files = files.join(headers, "file", "left")
             files = materialize(files.withColumn("line", F.coalesce("whole", "line")))
         header = F.transform(_written_cells(self._separator), clean_header).alias("header")
         return files.select("file", "path", "file_name", header, "record_count")

@@ -121,9 +121,8 @@ def _cut(pieces: Iterator[_Lines], split: Split) -> Iterator[tuple[int, pa.Array
             unfinished.append(lines.text(0, -1))
             continue
         if inside:
-            yield record_no, pa.array(
-                [b"".join([*unfinished, lines.text(0, borders[0])])]
-            ), began_here
+            finished = b"".join([*unfinished, lines.text(0, borders[0])])
+            yield record_no, pa.array([finished]), began_here
         records = lines.between(borders).filter(lines.filled[borders[:-1]])
         yield record_no + 1, records, True
         unfinished, began_here = [lines.text(borders[-1], -1)], True
