@@ -40,6 +40,9 @@ SESSION_DEFAULTS = {
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 4 << 20
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# For sessions whose executors have not all arrived yet.
+_MIN_LISTING_TASKS = 32
 _CODE_ARCHIVE = "tripledger-workers.zip"
 _shipping = threading.Lock()
 
@@ -114,6 +117,17 @@ def folder_bytes(spark: SparkSession, folder: str) -> int:
     return filesystem.getContentSummary(path).getLength()
 
 
+def prepare_listing(spark: SparkSession) -> None:
+    """Have Spark list many paths in about one task per core, instead of one task per path.
+
+    A task's own report is several times larger than the entry of a file. A number of tasks that
+    the session has set itself is left as it is.
+    """
+    if spark.conf.get(_LISTING_TASKS_SETTING, None) is None:
+        tasks = max(spark.sparkContext.defaultParallelism, _MIN_LISTING_TASKS)
+        spark.conf.set(_LISTING_TASKS_SETTING, tasks)
+
+
 def prepare_workers(spark: SparkSession) -> None:
     """Make the library importable in Python tasks, and keep their batches of long texts small.
 

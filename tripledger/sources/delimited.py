@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tripledger.functions.text import clean_header
 from tripledger.operators.columns import null_tokens, union_all, union_labelled
-from tripledger.runtime import materialize, pinned, prepare_workers, run_together
+from tripledger.runtime import materialize, pinned, prepare_listing, prepare_workers, run_together
 from tripledger.sources.landing import describe_files
 from tripledger.sources.record_bounds import RECORDS, SUMMARY, Split, cut_records, summarize
 
@@ -54,6 +54,7 @@ class CsvScan:
         encoding: str = "ISO-8859-1",
     ):
         """Look through the files whose URIs are ``paths``. The encoding must extend ASCII."""
+        prepare_listing(spark)
         prepare_workers(spark)
         self._spark, self._separator, self._encoding = spark, separator, encoding
         self._few_files, self._carried = len(paths) <= _BROADCAST_FILES, []

@@ -17,13 +17,14 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tripledger.runtime import make_folder, prepare_workers
+from tripledger.runtime import make_folder, prepare_listing, prepare_workers
 
 _MAX_NAME_LENGTH = 200
 
 
 def list_files(spark: SparkSession, folder: str) -> list[str]:
     """The URIs of all files under ``folder``, empty ones too, spelled as in ``_metadata``."""
+    prepare_listing(spark)
     listing = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
     return sorted(uri.replace(":///", ":/", 1) for uri in listing.inputFiles())
 

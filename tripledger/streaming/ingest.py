@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tripledger.plans.extract import load_files
+from tripledger.runtime import prepare_listing
 from tripledger.sources.landing import list_files
 from tripledger.sources.warehouse import Warehouse
 from tripledger.streaming.runner import start_job
@@ -25,6 +26,7 @@ def watch_exports(
     The stream carries only paths. Contents are read by the extract stage, which splits large
     files over many tasks and whose load log makes a repeated batch harmless.
     """
+    prepare_listing(warehouse.spark)
     files = (
         warehouse.spark.readStream.format("binaryFile")
         .schema(_FILE_COLUMNS)
