@@ -5,9 +5,10 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripledger.operators.columns import union_all
 from tripledger.runtime import materialize_by, shuffle_width
 
 HotKeys = Mapping[int, int]
@@ -17,6 +18,7 @@ _PROBE_FRACTION = 0.01
 _MIN_PROBE_HITS = 5
 _PARTS_PER_TASK = 8
 _SALT = "_salt"
+_COPY = "_copy"
 
 
 def touched_by(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
@@ -76,6 +78,26 @@ def salted_join(
     return spread.join(copied, [*on, *also_on, _SALT], how).drop(_SALT)
 
 
+def with_group_minimum(
+    df: DataFrame, name: str, value: Column, keys: Sequence[str], *, spread_by: str
+) -> DataFrame:
+    """Add the least ``value`` among the rows with the same ``keys``, where null equals null.
+
+    The rows are shuffled once. Those of a hot key are spread as in ``salted_join``, and each part
+    is sent a copy of the key's minimum.
+    """
+    rows, hot = df.withColumn(name, value), find_hot_keys(df, keys)
+    if not hot:
+        return rows.withColumn(name, F.min(name).over(Window.partitionBy(*keys)))
+
+    parts = _parts(df, keys, hot)
+    minima = rows.where(parts > 1).groupBy(*keys).agg(F.min(name).alias(name))
+    copies = _copied(minima, parts).withColumn(_COPY, F.lit(True))
+    both = union_all([_spread(rows, parts, spread_by), copies])
+    least = F.min(name).over(Window.partitionBy(*keys, _SALT))
+    return both.withColumn(name, least).where(F.isnull(_COPY)).drop(_SALT, _COPY)
+
+
 class StoredSide:
     """The large, fixed side of a join that is repeated, salted and bucketed once by ``key``."""
 

@@ -16,6 +16,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripledger.operators.columns import union_all
 from tripledger.runtime import materialize, pinned, shuffle_width
 
 SLICE = "_slice"
@@ -52,6 +53,19 @@ def with_slice(df: DataFrame, position: Column, cuts_from: DataFrame | None = No
     return sliced.withColumn(SLICE, F.col(SLICE).cast("int")).drop("_at")
 
 
+def sliced_join(df: DataFrame, notes: DataFrame, order: str) -> DataFrame:
+    """Left join ``notes`` on the unique number ``order``, and add its ``SLICE``.
+
+    Both sides meet in the slices of that order, so a ``running_total`` or ``surrogate_key`` along
+    it needs no further shuffle.
+    """
+    both = union_all([df.withColumn("_note", F.lit(False)), notes.withColumn("_note", F.lit(True))])
+    same = Window.partitionBy(SLICE).orderBy(order).rangeBetween(0, 0)
+    noted = {name: F.max(name).over(same) for name in notes.columns if name != order}
+    sliced = with_slice(both, F.col(order), cuts_from=df)
+    return sliced.withColumns(noted).where(~F.col("_note")).drop("_note")
+
+
 def _total_of_earlier_slices(sliced: DataFrame, value: Column) -> Column:
     """The sum of ``value`` over all slices before the row's own, from one total per slice."""
     totals = dict(sliced.groupBy(SLICE).agg(F.sum(value)).collect())
@@ -66,19 +80,31 @@ def running_total(
 
     The totals of the slices are taken from the same shuffle as the result, so ``df`` is computed
     once, and for the cuts only if there is no table ``cuts_from`` with much the same ``order``.
+    The result of a ``sliced_join`` on ``order`` keeps the slices that it has.
     """
+    if SLICE not in df.columns:
+        df = with_slice(df, F.col(order), cuts_from)
     so_far = Window.partitionBy(SLICE).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     within = F.sum(F.coalesce(value, F.lit(0))).over(so_far)
-    sliced = pinned(with_slice(df, F.col(order), cuts_from).withColumn(name, within))
+    sliced = pinned(df.withColumn(name, within))
     total = _total_of_earlier_slices(sliced, value) + F.col(name)
     return sliced.withColumn(name, total).drop(SLICE)
 
 
 def surrogate_key(
-    df: DataFrame, name: str, order: str, cuts_from: DataFrame | None = None
+    df: DataFrame,
+    name: str,
+    order: str,
+    cuts_from: DataFrame | None = None,
+    only: Column | None = None,
 ) -> DataFrame:
-    """Put a key in front that counts 1 to n without gaps, along the unique number ``order``."""
-    return running_total(df, name, F.lit(1), order, cuts_from).select(name, *df.columns)
+    """Put a key in front that counts 1 to n without gaps, along the unique number ``order``.
+
+    Rows that do not meet the condition ``only`` stay, but are not counted and get a null key.
+    """
+    counted = F.lit(True) if only is None else only
+    rows = running_total(df, name, counted.cast("int"), order, cuts_from)
+    return rows.select(F.when(counted, F.col(name)).alias(name), *df.drop(SLICE).columns)
 
 
 def with_rank(df: DataFrame, name: str, metric: str, tie_break: Sequence[str] = ()) -> DataFrame:

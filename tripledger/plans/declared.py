@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from tripledger.functions.parsing import whole_number
 from tripledger.operators import constraints
+from tripledger.operators.columns import any_null, union_all
 from tripledger.operators.conform import conform_dates, conform_money
 from tripledger.operators.constraints import Rule
-from tripledger.operators.joins import salted_join
-from tripledger.operators.ordered import surrogate_key
+from tripledger.operators.joins import find_hot_keys, salted_join, with_group_minimum
+from tripledger.operators.ordered import sliced_join, surrogate_key
 from tripledger.plans.layers import per_feed
 from tripledger.plans.silver import keyed_rows, trip_key, type_trips
-from tripledger.runtime import materialize, run_together
+from tripledger.runtime import materialize, pinned, run_together
 from tripledger.schema import CHILD_FEEDS, LEGS, PAYMENTS, TICKETS, TRIP_AMOUNTS, TRIPS, Feed
 from tripledger.sources.warehouse import Warehouse
 
@@ -122,26 +123,40 @@ def constrained_load(warehouse: Warehouse, raw: Mapping[Feed, DataFrame]) -> Dat
     The tables are ``constrained_<feed>`` and ``constrained_<feed>_quarantine``; none is published
     before all are written. Returns the ``row_count`` of each feed, load and ``outcome``, which is
     'accepted' or the first kind of constraint that the row breaks.
+
+    A feed's whole rows are shuffled once, and both of its tables are written from that shuffle.
     """
-    spark = warehouse.spark
     accepted = F.col("outcome") == "accepted"
-    trips = materialize(_judge_trips(raw[TRIPS]))
-    trip_keys = trips.where(accepted).select(trip_key().alias("trip_key")).distinct()
+    trips = pinned(_judge_trips(raw[TRIPS]))
+    trip_keys = materialize(trips.where(accepted).select(trip_key().alias("trip_key")).distinct())
     children = run_together(
-        spark, lambda feed: materialize(_judge_children(raw[feed], feed, trip_keys)), CHILD_FEEDS
+        warehouse.spark, lambda feed: _judge_children(raw[feed], feed, trip_keys), CHILD_FEEDS
     )
     judged = {TRIPS: trips, **dict(zip(CHILD_FEEDS, children))}
 
-    sound = run_together(
-        spark, lambda feed: _as_declared(judged[feed].where(accepted), feed), judged
-    )
-    tables = {f"constrained_{feed.name}": rows for feed, rows in zip(judged, sound)}
+    tables = {}
     for feed, rows in judged.items():
-        tables[f"constrained_{feed.name}_quarantine"] = rows.where(~accepted)
+        rejected = rows.where(~accepted).select(*feed.raw_schema.names, "outcome")
+        tables[f"constrained_{feed.name}"] = _as_declared(rows.where(accepted), feed)
+        tables[f"constrained_{feed.name}_quarantine"] = rejected
     warehouse.replace_all(tables)
 
-    outcomes = per_feed(judged, lambda feed: judged[feed].select("load_id", "outcome"))
-    return outcomes.groupBy("feed", "load_id", "outcome").agg(F.count("*").alias("row_count"))
+    def counts(feed: Feed) -> DataFrame:
+        return _outcome_counts(raw[feed], warehouse.read(f"constrained_{feed.name}_quarantine"))
+
+    return per_feed(judged, counts)
+
+
+def _outcome_counts(raw: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """The rows of each load and outcome. Those that are not in quarantine were accepted."""
+    accepted, one = F.lit("accepted").alias("outcome"), F.lit(1).alias("change")
+    changes = [
+        raw.select("load_id", accepted, one),
+        quarantine.select("load_id", accepted, F.lit(-1).alias("change")),
+        quarantine.select("load_id", "outcome", one),
+    ]
+    by_outcome = union_all(changes).groupBy("load_id", "outcome")
+    return by_outcome.agg(F.sum("change").alias("row_count")).where("row_count > 0")
 
 
 def _cell_outcome(feed: Feed) -> Column:
@@ -163,35 +178,51 @@ def _reject(rows: DataFrame, condition: Column, outcome: str) -> DataFrame:
     )
 
 
-def _reject_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Of the accepted rows that share a key without nulls, keep only the first accepted."""
-    repeated = (
-        rows.where("outcome = 'accepted'")
-        .groupBy(*keys)
-        .agg(F.min("row_id").alias("first_row_id"), F.count("*").alias("copies"))
-        .where("copies > 1")
-    )
-    compared = salted_join(rows, repeated, keys, "left", spread_by="row_id")
-    return _reject(compared, F.col("row_id") > F.col("first_row_id"), "duplicate_key")
+def _with_first_row_id(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For a key without nulls, add the lowest id among its rows that are accepted so far."""
+    rival = F.when((F.col("outcome") == "accepted") & ~any_null(keys), F.col("row_id"))
+    return with_group_minimum(rows, "first_row_id", rival, keys, spread_by="row_id")
+
+
+def _reject_repeats(rows: DataFrame) -> DataFrame:
+    return _reject(rows, F.col("row_id") > F.col("first_row_id"), "duplicate_key")
 
 
 def _judge_trips(raw: DataFrame) -> DataFrame:
-    rows = _reject_repeats(raw.withColumn("outcome", _cell_outcome(TRIPS)), ["trip_id"])
-    return rows.select(*TRIPS.raw_schema.names, "outcome")
+    rows = _with_first_row_id(raw.withColumn("outcome", _cell_outcome(TRIPS)), ["trip_id"])
+    return _reject_repeats(rows).select(*TRIPS.raw_schema.names, "outcome")
 
 
-def _judge_children(raw: DataFrame, feed: Feed, trip_keys: DataFrame) -> DataFrame:
+def _rejected_children(raw: DataFrame, feed: Feed, trip_keys: DataFrame) -> DataFrame:
+    """The ``row_id`` and ``outcome`` of each row that breaks a constraint, shuffling no cells."""
     rows = raw.withColumns({"outcome": _cell_outcome(feed), "trip_key": trip_key()})
+    hot = find_hot_keys(rows, ["trip_key"])
+    if feed is LEGS:
+        # Legs with the same key all have a trip or all lack one, so the join can come later.
+        numbered = rows.withColumn("sequence_no", _leg_sequence())
+        rows = _with_first_row_id(numbered, ["trip_key", "sequence_no"])
     known = trip_keys.withColumn("has_trip", F.lit(True))
-    rows = salted_join(rows, known, ["trip_key"], "left", spread_by="row_id")
+    rows = salted_join(rows, known, ["trip_key"], "left", spread_by="row_id", hot=hot)
     rows = _reject(rows, F.isnull("has_trip"), "foreign_key")
     if feed is LEGS:
-        numbered = materialize(rows.withColumn("sequence_no", _leg_sequence()))
-        rows = _reject_repeats(numbered, ["trip_key", "sequence_no"])
-    return rows.select(*feed.raw_schema.names, "outcome")
+        rows = _reject_repeats(rows)
+    return rows.where("outcome != 'accepted'").select("row_id", "outcome")
+
+
+def _judge_children(raw: DataFrame, feed: Feed, trip_keys: DataFrame) -> DataFrame:
+    """The raw rows with their ``outcome`` and, if they are accepted, their surrogate id."""
+    rejected = _rejected_children(raw, feed, trip_keys)
+    rows = sliced_join(raw.select(*feed.raw_schema.names), rejected, "row_id")
+    rows = rows.fillna({"outcome": "accepted"})
+    return surrogate_key(rows, SURROGATE_KEYS[feed], "row_id", only=F.col("outcome") == "accepted")
 
 
 def _as_declared(rows: DataFrame, feed: Feed) -> DataFrame:
-    typed = type_trips(rows) if feed is TRIPS else declared_children(rows, feed)
+    if feed is TRIPS:
+        typed = type_trips(rows)
+    else:
+        key = SURROGATE_KEYS[feed]
+        typed = typed_children(rows, feed, [key])
+        typed = typed.select(key, *typed.drop(key).columns)
     narrow = {name: kind for name, kind in _NARROW_TYPES.items() if name in typed.columns}
     return typed.withColumns({name: F.col(name).cast(kind) for name, kind in narrow.items()})
