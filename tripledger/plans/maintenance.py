@@ -7,14 +7,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripledger.functions.text import content_digest
 from tripledger.operators.columns import union_all
-from tripledger.operators.joins import salted_join
+from tripledger.operators.joins import with_group_minimum
 from tripledger.operators.ordered import version_history
 from tripledger.operators.ranking import dedup_first
 from tripledger.plans.layers import per_feed
 from tripledger.plans.silver import clean_trips, type_trips, valid_trip_rows
-from tripledger.runtime import materialize, run_together
+from tripledger.runtime import run_together
 from tripledger.schema import TRIPS, Feed
 from tripledger.sources.silver_store import Replace, SilverTable
 from tripledger.sources.warehouse import Warehouse
@@ -58,18 +57,12 @@ def backfill_year(warehouse: Warehouse, raw_trips: DataFrame, year: int) -> None
 def without_reloaded_rows(raw: DataFrame, feed: Feed) -> DataFrame:
     """``raw`` without the rows whose cells an earlier load had already brought.
 
-    Repeats within the first load that has them stay, as they may be real. Contents are compared
-    by digest, so long texts take no part in the search.
+    Repeats within the first load that has them stay, as they may be real. Equal contents meet in
+    one shuffle of the rows, where their cells are compared exactly.
     """
-    digest = content_digest(*map(F.col, feed.cells)).alias("digest")
-    digests = materialize(raw.select("row_id", "load_id", digest))
-    repeated = (
-        digests.groupBy("digest")
-        .agg(F.min("load_id").alias("first_load"), F.max("load_id").alias("last_load"))
-        .where("first_load < last_load")
-    )
-    compared = salted_join(digests, repeated, ["digest"], spread_by="row_id")
-    return raw.join(compared.where("load_id > first_load").select("row_id"), "row_id", "left_anti")
+    rows = with_group_minimum(raw, "_first_load", F.col("load_id"), feed.cells, spread_by="row_id")
+    reloaded = F.col("load_id") > F.col("_first_load")
+    return rows.where(~reloaded.eqNullSafe(True)).drop("_first_load")
 
 
 def repair_raw_layer(warehouse: Warehouse, raw: Mapping[Feed, DataFrame]) -> DataFrame:
