@@ -8,6 +8,8 @@ from collections.abc import Iterator
 import pytest
 
 from tests.builders import export, rows_of
+from tests.odd_data import write_data_set
+from tripledger.queries import loading
 from tripledger.schema import LEGS
 from tripledger.sources.landing import list_files
 from tripledger.streaming.ingest import watch_exports
@@ -64,3 +66,15 @@ def test_a_session_keeps_its_own_number_of_listing_tasks(spark, landing, job_gro
     spark.conf.set(SETTING, 3)
     assert len(list_files(spark, landing)) == FILES
     assert listing_tasks(spark, job_group) == 3
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        loading.strict_export_load,
+    ],
+)
+def test_deliveries_are_not_listed_in_a_task_each(spark, tmp_path, job_group, query):
+    data_dir = write_data_set(str(tmp_path), rows=0, deliveries=45)
+    assert query(spark, data_dir).collect()
+    assert listing_tasks(spark, job_group) <= few_tasks(spark)
