@@ -77,6 +77,7 @@ def test_a_session_keeps_its_own_number_of_listing_tasks(spark, landing, job_gro
         loading.extract_raw_layer,
         loading.append_deliveries_and_refresh,
         loading.export_header_drift,
+        loading.exports_to_declared,
     ],
 )
 def test_deliveries_are_not_listed_in_a_task_each(spark, tmp_path, job_group, query):
