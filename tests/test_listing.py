@@ -1,4 +1,4 @@
-"""A landing folder with many small files is listed in few tasks."""
+"""A landing folder with many small files is listed and read in few tasks."""
 
 from __future__ import annotations
 
@@ -11,11 +11,14 @@ from tests.builders import export, rows_of
 from tests.odd_data import write_data_set
 from tripledger.queries import loading
 from tripledger.schema import LEGS
+from tripledger.sources.delimited import CsvScan
 from tripledger.sources.landing import list_files
 from tripledger.streaming.ingest import watch_exports
 
 FILES = 80
 SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+OPEN_COST = "spark.sql.files.openCostInBytes"
+MIN_SPLITS = "spark.sql.files.minPartitionNum"
 
 
 @pytest.fixture(autouse=True)
@@ -84,3 +87,47 @@ def test_deliveries_are_not_listed_in_a_task_each(spark, tmp_path, job_group, qu
     data_dir = write_data_set(str(tmp_path), rows=0, deliveries=45)
     assert query(spark, data_dir).collect()
     assert listing_tasks(spark, job_group) <= few_tasks(spark)
+
+
+@pytest.fixture
+def small_splits(spark, settings) -> Iterator[None]:
+    """Splits of 4 MB, however many cores there are to keep busy."""
+    settings("spark.sql.files.maxPartitionBytes", "4m")
+    spark.conf.set(MIN_SPLITS, 1)
+    spark.conf.unset(OPEN_COST)
+    yield
+    spark.conf.unset(MIN_SPLITS)
+    spark.conf.unset(OPEN_COST)
+
+
+def widest_stage(spark, job_group: str) -> int:
+    """The most tasks that any stage of the group's jobs had."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(job_group))
+    stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+    return max(stage.numTasks for stage in stages if stage)
+
+
+@pytest.mark.parametrize("open_cost, tasks", [(None, 3), ("4m", FILES)])
+def test_a_scan_respects_and_keeps_the_cost_of_opening_a_file(
+    spark, landing, small_splits, open_cost, tasks
+):
+    if open_cost:
+        spark.conf.set(OPEN_COST, open_cost)
+    records = CsvScan(spark, list_files(spark, landing)).records(LEGS.file_name(2025))
+    assert spark.conf.get(OPEN_COST, None) == open_cost
+    assert records.rdd.getNumPartitions() == tasks
+    assert sorted(int(record.cells[0]) for record in records.collect()) == list(range(FILES))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        loading.strict_export_load,
+    ],
+)
+def test_small_deliveries_share_their_tasks(spark, tmp_path, job_group, small_splits, query):
+    data_dir = write_data_set(str(tmp_path), rows=0, deliveries=20)
+    assert query(spark, data_dir).collect()
+    assert widest_stage(spark, job_group) <= few_tasks(spark)

@@ -8,9 +8,9 @@ import threading
 import time
 import uuid
 import zipfile
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import closing
+from contextlib import closing, contextmanager
 from datetime import timedelta
 from pathlib import Path
 from typing import TypeVar
@@ -43,7 +43,10 @@ _BATCH_BYTES = 4 << 20
 _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 # For sessions whose executors have not all arrived yet.
 _MIN_LISTING_TASKS = 32
+_OPEN_COST_SETTING = "spark.sql.files.openCostInBytes"
+_OPEN_COST = 128 << 10
 _CODE_ARCHIVE = "tripledger-workers.zip"
+_packing = threading.Lock()
 _shipping = threading.Lock()
 
 
@@ -128,6 +131,25 @@ def prepare_listing(spark: SparkSession) -> None:
         spark.conf.set(_LISTING_TASKS_SETTING, tasks)
 
 
+@contextmanager
+def packing_small_files(spark: SparkSession) -> Iterator[None]:
+    """Let the scans that are ``pinned`` inside give many small files to each task.
+
+    Spark counts 4 MB for opening a file, so the tasks, their reports and the files they write grow
+    with the number of files read, however small. A cost that the session has set itself is left as
+    it is.
+    """
+    with _packing:
+        unset = spark.conf.get(_OPEN_COST_SETTING, None) is None
+        if unset:
+            spark.conf.set(_OPEN_COST_SETTING, _OPEN_COST)
+        try:
+            yield
+        finally:
+            if unset:
+                spark.conf.unset(_OPEN_COST_SETTING)
+
+
 def prepare_workers(spark: SparkSession) -> None:
     """Make the library importable in Python tasks, and keep their batches of long texts small.
 

@@ -23,7 +23,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tripledger.functions.text import clean_header
 from tripledger.operators.columns import null_tokens, union_all, union_labelled
-from tripledger.runtime import materialize, pinned, prepare_listing, prepare_workers, run_together
+from tripledger.runtime import (
+    materialize,
+    packing_small_files,
+    pinned,
+    prepare_listing,
+    prepare_workers,
+    run_together,
+)
 from tripledger.sources.landing import describe_files
 from tripledger.sources.record_bounds import RECORDS, SUMMARY, Split, cut_records, summarize
 
@@ -62,9 +69,11 @@ class CsvScan:
         for path in paths:
             by_name[path.rpartition("/")[2]].append(path)
         lines = run_together(spark, partial(_read_lines, spark), by_name.values())
-        self._lines = dict(zip(by_name, lines))
+        with packing_small_files(spark):
+            # Both passes must see the same splits.
+            self._lines = dict(zip(by_name, map(pinned, lines)))
 
-        summaries = union_all(lines).mapInArrow(
+        summaries = union_all(self._lines.values()).mapInArrow(
             partial(summarize, separator=ord(separator)), from_arrow_schema(SUMMARY)
         )
         named = describe_files(spark, paths).select("path", "file_name", _file_hash("path"))
@@ -191,17 +200,16 @@ def _file_hash(path: str) -> Column:
 
 
 def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The lines of the files without their line ends, split alike whenever they are read."""
+    """The lines of the files without their line ends, each with its task, file and split."""
     literal_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(path)) for path in paths]
     value, size = F.col("value"), F.octet_length("value")
     content = F.substring(value.cast("binary"), 1, size - value.endswith("\r").cast("int"))
-    lines = spark.read.text(literal_paths, lineSep="\n").select(
+    return spark.read.text(literal_paths, lineSep="\n").select(
         F.spark_partition_id().alias("task"),
         _file_hash("_metadata.file_path"),
         F.col("_metadata.file_block_start").alias("split"),
         content.alias("line"),
     )
-    return pinned(lines)
 
 
 def _is_odd(count: Column) -> Column:
